@@ -68,6 +68,10 @@ class Dataset:
     def name(self) -> str:
         return self.endpoint.replace("/", "_")
 
+    @property
+    def list_path(self) -> str:
+        return f"$.{self.list_field}"
+
     @property
     def staging_table(self) -> str:
         return f"stg.stg_{self.name}"

@@ -28,6 +28,12 @@ def unwrap_envelope(text: Column) -> Column:
     return F.coalesce(F.when(F.size(F.json_object_keys(text)) == 1, array_text), text)
 
 
+def join_objects(*objects: Column) -> Column:
+    """One object with the members of several that share no key."""
+    members = F.array(*(F.regexp_extract(text, r'(?s)(".*)\}', 1) for text in objects))
+    return F.concat(F.lit("{"), F.array_join(F.array_remove(members, ""), ","), F.lit("}"))
+
+
 def single_line(text: Column) -> Column:
     """Remove line breaks, tabs and indentation. Valid JSON holds them only between tokens."""
     return F.trim(F.regexp_replace(text, r"[\r\n\t]\s*", ""))

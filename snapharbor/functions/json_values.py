@@ -86,6 +86,16 @@ def members_at(value: Column, path: str = "$") -> Column:
     return F.try_variant_get(value, path, "map<string,variant>")
 
 
+def keys_of(value: Column) -> Column:
+    """The keys of a JSON object, else null. Its values are read as structs without fields, so none is copied."""
+    return F.map_keys(F.try_variant_get(value, "$", "map<string,struct<>>"))
+
+
+def length_at(value: Column, path: str) -> Column:
+    """The length of the JSON array at ``path``, else 0. As in ``keys_of``, no element is copied."""
+    return F.zeroifnull(F.array_size(F.try_variant_get(value, path, "array<struct<>>")))
+
+
 def typed_field(value: Column, name: str, kind: str) -> Column:
     """The top-level field ``name`` if it is of the declared ``kind``: 'string', 'bigint' or 'double'."""
     read = {"string": string_at, "bigint": bigint_at, "double": double_at}[kind]

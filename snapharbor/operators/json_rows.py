@@ -5,48 +5,71 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snapharbor.functions.json_values import items_at, members_at, parse_framed, unframe
-from snapharbor.session import materialize
+from snapharbor.functions.json_values import items_at, json_type, members_at, parse_framed, unframe
+from snapharbor.session import scratch_folder
 
 _LEVELS_PER_PASS = 7
 
 
-def with_json(rows: DataFrame, text: Column) -> DataFrame:
-    """Add ``document``: ``text`` parsed as a variant, or null unless it is exactly one JSON value.
+def once(value: Column) -> Column:
+    """``value`` as a column that is computed once per row, and that no filter on it is pushed through.
 
-    The one-item explode keeps Catalyst from copying the parse into every filter and column that uses the document.
-    Filters on other columns still reach the scan.
+    Catalyst copies an expression into every filter that uses it. It cannot do so through an explode, even one of a
+    single item. Filters on other columns still reach the scan.
     """
+    return F.explode(F.array(value))
+
+
+def with_json(rows: DataFrame, text: Column) -> DataFrame:
+    """Add ``document``: ``text`` parsed as a variant, or null unless it is exactly one JSON value."""
     framed = rows.withColumn("_framed", parse_framed(text))
-    return framed.withColumn("document", F.explode(F.array(unframe(F.col("_framed"))))).drop("_framed")
+    return framed.withColumn("document", once(unframe(F.col("_framed")))).drop("_framed")
 
 
-def json_leaves(documents: DataFrame) -> DataFrame:
-    """Replace ``document`` by one row per leaf, with its JSON Pointer as ``path`` and the variant ``value``.
+def json_leaves(documents: DataFrame, text: str) -> DataFrame:
+    """Replace the valid JSON in the column ``text`` by one row per leaf: a scalar, an empty object or an empty array.
 
-    Leaves are scalars, empty objects and empty arrays. Each pass opens several levels without a shuffle, and only the
-    branches that go deeper enter the next pass, so there is no limit on depth.
+    A leaf has its JSON Pointer as ``path``, its ``json_type``, and a ``text_value`` or ``number_value``. Each pass
+    opens several levels without a shuffle and is stored in the shared folder. Only branches that go deeper enter the
+    next pass, so depth has no limit and costs only where it occurs.
     """
-    carried = [name for name in documents.columns if name != "document"]
-    value = F.col("value")
-    children = F.greatest(F.size(members_at(value)), F.size(items_at(value)), F.lit(0))
-    branches = documents.select(*carried, F.lit("").alias("path"), F.col("document").alias("value"))
+    spark = documents.sparkSession
+    carried = [name for name in documents.columns if name != text]
+    branches = documents.select(*carried, F.lit("").alias("path"), F.col(text).alias("text_value"))
     leaves = []
-    while True:
-        nodes = materialize(_open_levels(branches, carried).withColumn("_is_branch", children > 0))
-        leaves.append(nodes.where(~F.col("_is_branch")).drop("_is_branch"))
-        branches = nodes.where("_is_branch").drop("_is_branch")
-        if branches.isEmpty():
-            return reduce(DataFrame.unionByName, leaves)
+    while not leaves or not branches.isEmpty():
+        nodes = _describe(_open_levels(branches.withColumn("value", F.parse_json("text_value")), carried))
+        folder = scratch_folder(spark)
+        nodes.write.parquet(folder)
+        nodes = spark.read.schema(nodes.schema).parquet(folder)
+        leaves.append(nodes.where(~F.col("is_branch")).drop("is_branch"))
+        branches = nodes.where("is_branch")
+    return reduce(DataFrame.unionByName, leaves)
+
+
+def _describe(nodes: DataFrame) -> DataFrame:
+    """Replace the variant ``value`` by plain columns. A branch keeps its JSON as ``text_value``."""
+    value, kind = F.col("value"), F.col("json_type")
+    is_branch = kind.isin("object", "array") & ~F.to_json(value).isin("{}", "[]")
+    values = {
+        "text_value": F.when(kind.isin("string", "boolean") | F.col("is_branch"), value.cast("string")),
+        "number_value": F.when(kind == "number", value.try_cast("double")),
+    }
+    typed = nodes.withColumn("json_type", json_type(value)).withColumn("is_branch", is_branch)
+    return typed.withColumns(values).drop("value")
 
 
 def _open_levels(nodes: DataFrame, carried: list[str]) -> DataFrame:
     """Replace containers by their children, ``_LEVELS_PER_PASS`` times over. Leaves pass through."""
-    members = F.explode_outer(members_at(F.col("value"))).alias("_key", "_member")
-    items = F.posexplode_outer(items_at(F.col("value"))).alias("_index", "_item")
+    value = F.col("value")
+    children = {"_members": members_at(value), "_items": items_at(value)}
+    only_if_leaf = F.when(F.greatest(F.array_size("_items"), F.size("_members"), F.lit(0)) == 0, value)
+    each_member = F.explode_outer("_members").alias("_key", "_member")
+    each_item = F.posexplode_outer("_items").alias("_index", "_item")
     escaped_key = F.replace(F.replace("_key", F.lit("~"), F.lit("~0")), F.lit("/"), F.lit("~1"))
     path = F.concat_ws("/", "path", escaped_key, F.col("_index").cast("string")).alias("path")
     child = F.coalesce("_member", "_item", "value").alias("value")
     for _ in range(_LEVELS_PER_PASS):
-        nodes = nodes.select("*", members).select("*", items).select(*carried, path, child)
+        opened = nodes.withColumns(children).withColumn("value", only_if_leaf)
+        nodes = opened.select("*", each_member).select("*", each_item).select(*carried, path, child)
     return nodes

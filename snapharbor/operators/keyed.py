@@ -8,6 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_ROWS = 200_000
+MAX_BROADCAST_HASHES = 1_000_000
+
+_MAX_HOT_KEYS = 100
+_SALTS_PER_TASK = 4
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -35,6 +39,32 @@ def lookup(
     return rows.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def salted_lookup(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:
+    """``lookup`` that deals each hot key's rows out to all tasks itself. ``rows`` is read twice.
+
+    This is for joins whose work lies after the match. Adaptive execution goes by compressed bytes, so it overlooks a
+    hot key whose rows are tiny and alike but each pick up a large value to process.
+    """
+    fingerprint = F.xxhash64(*key)
+    (hot,) = rows.select(fingerprint.alias("key")).freqItems(["key"], support=1 / _MAX_HOT_KEYS).first()
+    salts = _SALTS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ways = F.when(fingerprint.isin(hot), salts).otherwise(1)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), ways))
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
+    return lookup(salted, copies, [*key, "_salt"]).drop("_salt")
+
+
+def narrow_to_batch(table: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Spare a small, stored ``batch`` the shuffle of a large ``table`` by first dropping rows of other keys.
+
+    The result holds at least the rows whose key is in the batch. For a batch too large to broadcast, it holds all.
+    """
+    if batch.count() > MAX_BROADCAST_HASHES:
+        return table
+    wanted = F.broadcast(batch.select(F.xxhash64(*key).alias("_wanted")))
+    return table.join(wanted, F.xxhash64(*key) == F.col("_wanted"), "left_semi")
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Count a narrow, materialized table, and mark it for broadcast if it is small. A larger one is shuffled."""
     return F.broadcast(table) if table.count() <= MAX_BROADCAST_ROWS else table

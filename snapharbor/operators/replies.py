@@ -8,14 +8,17 @@ from pyspark.sql import functions as F
 from snapharbor.domain import REQUEST_KEY
 from snapharbor.functions.calls import HTTP_OK, is_good_reply
 from snapharbor.functions.dates import midnight_stamp, seoul_day
-from snapharbor.functions.json_values import is_object, members_at, records_of, string_at
+from snapharbor.functions.json_text import join_objects
+from snapharbor.functions.json_values import is_object, keys_of, members_at, records_of, string_at, value_at
 from snapharbor.functions.naming import table_name
-from snapharbor.operators.json_rows import with_json
+from snapharbor.operators.json_rows import once, with_json
 from snapharbor.operators.keyed import latest_per_key
 
 # Replies are ordered by time. Call ids do not follow time and only break ties.
 REPLY_ORDER = ("called_at", "call_id")
 
+_LEADING_NULL_DATE = r'\A\s*\{\s*"date"\s*:\s*null\s*,?'
+
 
 def with_document(replies: DataFrame) -> DataFrame:
     """Add ``document``: the parsed body of a reply with status 200 and valid JSON, else null."""
@@ -45,8 +48,8 @@ def daily_documents(replies: DataFrame, endpoint: str, fields: Sequence[Column])
 
 def request_outcomes(replies: DataFrame) -> DataFrame:
     """One row per request: its number of ``replies``, ``first_success_at``, ``last_called_at`` and ``last_status``."""
-    judged = replies.withColumn("succeeded_at", F.when(is_good_reply(), F.col("called_at")))
-    return judged.groupBy(*REQUEST_KEY).agg(
+    checked = replies.withColumn("succeeded_at", F.when(is_good_reply(), F.col("called_at")))
+    return checked.groupBy(*REQUEST_KEY).agg(
         F.count("*").alias("replies"),
         F.min("succeeded_at").alias("first_success_at"),
         F.max("called_at").alias("last_called_at"),
@@ -54,37 +57,57 @@ def request_outcomes(replies: DataFrame) -> DataFrame:
     )
 
 
-def enriched_records(replies: DataFrame) -> DataFrame:
-    """Split each parsed ``document`` into records and make every object say whom and which day it describes.
+def enriched_documents(replies: DataFrame) -> DataFrame:
+    """Split each reply's parsed ``document`` into records, and make every object say whom and which day it describes.
 
-    The API leaves the id out of its documents, and gives today's a null date. So the requested ocid is set, and a null
-    date becomes the day of the call; an absent date stays absent. Adds ``record_no``, the original ``record`` and, for
-    an object, its enriched ``members``.
+    The API leaves the id out of its documents and gives today's a null date. So the requested ocid is set, and a null
+    date becomes the day of the call; an absent date stays absent. Each row gets ``record_no``, ``table_nm``, the record
+    as JSON text in ``document``, and that record's ``doc_ocid``, ``doc_date`` and number of ``fields``.
     """
-    records = replies.select("*", F.posexplode(records_of(F.col("document"))).alias("record_no", "record"))
-    records = records.drop("document").withColumns(
-        {"record_no": F.col("record_no").cast("bigint") + 1, "members": members_at(F.col("record"))}
+    record = F.col("_record")
+    new_ocid, new_date = F.col("_set.ocid"), F.col("_set.date")
+    to_set = F.struct(
+        F.when(is_object(record), F.col("ocid")).alias("ocid"),
+        F.when(F.is_variant_null(value_at(record, "$.date")), midnight_stamp(seoul_day("called_at"))).alias("date"),
     )
-    members = F.col("members")
-    call_day = F.when(F.is_variant_null(members["date"]), midnight_stamp(seoul_day("called_at")))
-    candidates = F.create_map(F.lit("date"), call_day.cast("variant"), F.lit("ocid"), F.col("ocid").cast("variant"))
-    added = F.col("_added")
-    kept = F.map_filter(members, lambda key, _: ~F.map_contains_key(added, key))
+    gains_key = new_ocid.isNotNull() & value_at(record, "$.ocid").isNull()
+    columns = {
+        "record_no": F.col("record_no").cast("bigint") + 1,
+        "table_nm": table_name("data_nm"),
+        "doc_ocid": F.coalesce(new_ocid, string_at(record, "$.ocid")),
+        "doc_date": F.coalesce(new_date, string_at(record, "$.date")),
+        "fields": F.array_size(keys_of(record)) + gains_key.cast("bigint"),
+        "document": F.when(is_object(record), _enriched_object()).otherwise(F.to_json(record)),
+    }
+    document = F.col("document")
     return (
-        records.withColumn("_added", F.map_filter(candidates, lambda _, value: value.isNotNull()))
-        .withColumn("members", F.map_concat(added, kept))
-        .drop("_added")
+        replies.withColumn("_text", F.when(is_object(document), F.col("body")))
+        .select("*", F.posexplode(records_of(document)).alias("record_no", "_record"))
+        .withColumn("_set", once(to_set))
+        .withColumns(columns)
+        .drop("body", "_text", "_record", "_set")
     )
 
 
-def enriched_documents(replies: DataFrame) -> DataFrame:
-    """``enriched_records`` as JSON text in ``document``, with their table, id, date and number of ``fields``."""
-    members = F.col("members")
-    columns = {
-        "table_nm": table_name("data_nm"),
-        "doc_ocid": string_at(members["ocid"]),
-        "doc_date": string_at(members["date"]),
-        "fields": F.array_size(F.map_keys(members)).cast("bigint"),
-        "document": F.coalesce(F.to_json(members), F.to_json("record")),
-    }
-    return enriched_records(replies).withColumns(columns).drop("record", "members")
+def _enriched_object() -> Column:
+    """The text of the object ``_record`` with the non-null fields of ``_set``.
+
+    Printing a parsed value costs several times as much as parsing it. So where the record has its own ``_text`` and
+    at most a leading null date has to go, which is nearly always, that text is used.
+    """
+    text, record = F.col("_text"), F.col("_record")
+    sets_ocid, sets_date = F.col("_set.ocid").isNotNull(), F.col("_set.date").isNotNull()
+    must_print = (
+        text.isNull()
+        | sets_ocid & value_at(record, "$.ocid").isNotNull()
+        | sets_date & ~text.rlike(_LEADING_NULL_DATE)
+    )
+    other_members = F.map_filter(
+        members_at(record), lambda key, _: ~(sets_ocid & (key == "ocid") | sets_date & (key == "date"))
+    )
+    kept = (
+        F.when(must_print, F.to_json(other_members))
+        .when(sets_date, F.regexp_replace(text, _LEADING_NULL_DATE, "{"))
+        .otherwise(text)
+    )
+    return join_objects(F.to_json("_set", {"ignoreNullFields": "true"}), kept)

@@ -11,7 +11,7 @@ from snapharbor.operators.messages import accepted, decode_messages, expand_call
 from snapharbor.plans.backfill import names, planning, specs
 from snapharbor.plans.backfill.retries import MAX_ATTEMPTS, call_until_settled, requeue_failures
 from snapharbor.session import materialize
-from snapharbor.sources.api import REPLY_SCHEMA, REQUEST_SCHEMA, RecordedApi
+from snapharbor.sources.api import REPLY_SCHEMA, REQUEST_SCHEMA, RecordedAttempts
 from snapharbor.sources.inputs import read_endpoints, read_table, read_tables
 from snapharbor.sources.live_api import LiveApi
 from snapharbor.sources.queues import FileQueue
@@ -131,7 +131,7 @@ def requeue_failed_calls(spark: SparkSession, data_dir: str, folder: str | None
 def retry_calls_until_settled(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Work through the queue's requests with up to five attempts each, answered by the recorded replies in turn."""
     queue, replies = read_tables(spark, data_dir, "request_queue", "detail_replies")
-    api = RecordedApi.in_order(replies, MAX_ATTEMPTS)
+    api = RecordedAttempts(replies, MAX_ATTEMPTS)
     return call_until_settled(Warehouse(spark, folder), planning.distinct_requests(queue), api)
 
 

@@ -13,7 +13,7 @@ from snapharbor.operators.replies import request_outcomes
 from snapharbor.session import materialize
 from snapharbor.sources.api import REPLY_SCHEMA, REQUEST_SCHEMA, Api
 from snapharbor.sources.queues import Queue
-from snapharbor.sources.tables import TableSpec
+from snapharbor.sources.tables import TableSpec, distinct_rows
 from snapharbor.sources.warehouse import Warehouse
 
 MAX_ATTEMPTS = 5
@@ -22,7 +22,7 @@ ATTEMPTS = TableSpec("call_attempts", f"{REQUEST_SCHEMA}, attempt int, {REPLY_SC
 DEAD_LETTERS = TableSpec(
     "dead_letters",
     f"{REQUEST_SCHEMA}, outcome string, attempts bigint, http_status int, called_at timestamp",
-    merge=lambda letters: letters.distinct(),
+    merge=distinct_rows,
 )
 
 

@@ -4,7 +4,7 @@ WITH numbered AS (
     SELECT *, row_number() OVER (
         PARTITION BY ocid, request_date, data_nm, skill_grade ORDER BY called_at, call_id) AS attempt
     FROM parsed_replies
-), judged AS (
+), checked AS (
     SELECT *,
         CASE
             WHEN is_good THEN 'succeeded'
@@ -13,7 +13,7 @@ WITH numbered AS (
         END AS ending
     FROM numbered WHERE attempt <= 5
 ), last_used AS (
-    SELECT * FROM judged
+    SELECT * FROM checked
     QUALIFY row_number() OVER (PARTITION BY ocid, request_date, data_nm, skill_grade
         ORDER BY CASE WHEN ending IS NOT NULL THEN attempt END NULLS LAST, attempt DESC) = 1
 )

@@ -1,6 +1,6 @@
 -- Each specification's verdict and cost.
 -- uses: resolve_character_names
-WITH judged AS (
+WITH checked AS (
     SELECT *,
         CASE
             WHEN start_date IS NULL OR end_date IS NULL THEN 'bad_date'
@@ -16,4 +16,4 @@ SELECT run_id, start_date, end_date, verdict,
     messages + 10 * len(names) * (end_date - start_date + 1)
         * len([item FOR item IN endpoints IF item = 'character/skill']) AS calls,
     ceil(messages / 5)::BIGINT AS min_seconds
-FROM judged
+FROM checked

@@ -40,16 +40,8 @@ def document_leaves(replies: DataFrame) -> DataFrame:
     """One row per leaf of each request's latest good reply, at any depth, with its JSON Pointer and its value."""
     good = replies.where(is_good_reply()).select(*REQUEST_KEY, *REPLY_ORDER, "body")
     latest = latest_per_key(good, REQUEST_KEY, REPLY_ORDER)
-    leaves = json_leaves(latest.select("call_id", "data_nm", F.parse_json("body").alias("document")))
-    value, kind = F.col("value"), F.col("json_type")
-    return leaves.withColumn("json_type", json_type(value)).select(
-        "call_id",
-        "path",
-        "data_nm",
-        "json_type",
-        F.when(kind.isin("string", "boolean"), value.cast("string")).alias("text_value"),
-        F.when(kind == "number", value.try_cast("double")).alias("number_value"),
-    )
+    leaves = json_leaves(latest.select("call_id", "data_nm", "body"), text="body")
+    return leaves.select("call_id", "path", "data_nm", "json_type", "text_value", "number_value")
 
 
 def content_versions(replies: DataFrame) -> DataFrame:

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapharbor.domain import STAGING
-from snapharbor.plans.ledger import reports
-from snapharbor.plans.ledger.jobs import apply_changes, copy_ledger_to_database, pending_loads_in_database
+from snapharbor.plans.ledger import jobs, reports
 from snapharbor.sources.database import Database
 from snapharbor.sources.inputs import read_table, read_tables
 from snapharbor.sources.warehouse import Warehouse
@@ -18,10 +17,10 @@ DEFAULT_CLAIM_TIME = datetime(2024, 3, 1, 12, tzinfo=UTC)
 def apply_status_changes(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Apply the requested status changes. One row per load, with its status before and after."""
     warehouse = Warehouse.starting_from(spark, data_dir, "load_ledger", folder=folder)
-    before = warehouse.ledger.current().select("uuid", F.col("status").alias("previous_status"))
-    applied = apply_changes(warehouse, read_table(spark, data_dir, "status_changes"))
-    after = warehouse.ledger.current().select("uuid", "status", "update_date")
-    return before.join(after, "uuid").join(applied, "uuid", "left").fillna({"changes": 0})
+    applied = jobs.apply_changes(warehouse, read_table(spark, data_dir, "status_changes"))
+    loads = warehouse.ledger.current().join(applied, "uuid", "left")
+    previous_status = F.coalesce("previous_status", "status").alias("previous_status")
+    return loads.select("uuid", previous_status, "status", "update_date", F.zeroifnull("changes").alias("changes"))
 
 
 def claim_staged_loads(
@@ -39,8 +38,13 @@ def read_ledger_from_database(
 ) -> DataFrame:
     """Copy the ledger into a relational database, and read its pending loads from there."""
     database = database or Database.of_session(spark)
-    copy_ledger_to_database(read_table(spark, data_dir, "load_ledger"), database, table)
-    return pending_loads_in_database(spark, database, table)
+    jobs.copy_ledger_to_database(read_table(spark, data_dir, "load_ledger"), database, table)
+    return jobs.pending_loads_in_database(spark, database, table)
+
+
+def look_up_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Look up every load that the status changes name, to see before applying them which ids are unknown."""
+    return jobs.find_loads(*read_tables(spark, data_dir, "load_ledger", "status_changes"))
 
 
 def ledger_backlog(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Group characters into build types by how their stats are distributed."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,15 +36,16 @@ def cluster_builds(shares: DataFrame) -> DataFrame:
     aggregation that returns at most four rows.
     """
     points = materialize(shares)
-    corners = {cluster: tuple(float(name == share) for name in SHARES) for cluster, share in enumerate(SHARES)}
-    centres = corners
+    largest = F.array_position(F.array(*SHARES), F.greatest(*SHARES)).cast("int") - 1
+    assigned = points.withColumn("cluster", largest)
+    previous, centres = {}, _means(assigned)
     for _ in range(_MAX_STEPS):
-        assigned = points.withColumn("cluster", _nearest(centres))
-        previous, centres = centres, _means(assigned) or corners
-        if all(abs(a - b) < _TOLERANCE for cluster in centres for a, b in zip(centres[cluster], previous[cluster])):
+        if all(name in previous and math.dist(centres[name], previous[name]) < _TOLERANCE for name in centres):
             break
+        assigned = points.withColumn("cluster", _nearest(centres))
+        previous, centres = centres, _means(assigned)
     own = [F.when(F.col("cluster") == cluster, _squared_distance(centre)) for cluster, centre in centres.items()]
-    return assigned.withColumn("distance", F.sqrt(F.coalesce(*own)))
+    return assigned.withColumn("distance", F.sqrt(F.coalesce(*own, F.lit(0.0))))
 
 
 def _means(assigned: DataFrame) -> Centres:

@@ -3,9 +3,12 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from snapharbor.domain import CALLS_PER_SECOND
-from snapharbor.functions.calls import HTTP_THROTTLED, is_fault
+from snapharbor.domain import CALLS_PER_SECOND, REQUEST_KEY
+from snapharbor.functions.calls import HTTP_THROTTLED, is_fault, is_good_reply
 from snapharbor.functions.dates import MICROS_PER_SECOND, SECONDS_PER_HOUR, epoch_hour, seoul_day
+from snapharbor.functions.json_text import record_count
+from snapharbor.functions.naming import table_name
+from snapharbor.operators.json_rows import once
 from snapharbor.operators.keyed import lookup
 from snapharbor.operators.timelines import merge_intervals_in_blocks
 from snapharbor.session import materialize
@@ -68,3 +71,31 @@ def outages(replies: DataFrame) -> DataFrame:
         "faults",
         "characters_hit",
     )
+
+
+def redundant_calls(replies: DataFrame) -> DataFrame:
+    """Per caller and endpoint, the calls for a request that already had its final answer.
+
+    A good reply is final if it was fetched after the requested day had ended; until then the document may still change.
+    """
+    is_final = (seoul_day("called_at") > F.col("request_date")) & is_good_reply()
+    settled = replies.where(is_final).groupBy(*REQUEST_KEY).agg(F.min("called_at").alias("settled_at"))
+    is_redundant = F.col("called_at") > F.col("settled_at")
+    callers = lookup(replies, settled, REQUEST_KEY).groupBy("caller", "data_nm")
+    return callers.agg(
+        F.count("*").alias("calls"),
+        F.count_if(is_redundant).alias("redundant_calls"),
+        (F.count_if(is_redundant) / F.count("*")).alias("redundant_share"),
+    )
+
+
+def table_volumes(replies: DataFrame) -> DataFrame:
+    """Per table, the calls that failed, and the number and size of the documents that the others brought."""
+    good_body = F.col("good_body")
+    checked = replies.withColumn("good_body", once(F.when(is_good_reply(), F.col("body"))))
+    return checked.groupBy(table_name("data_nm").alias("table_nm")).agg(
+        F.count("*").alias("calls"),
+        F.count_if(good_body.isNull()).alias("failed"),
+        F.zeroifnull(F.sum(record_count(good_body))).alias("documents"),
+        F.zeroifnull(F.sum(F.octet_length(good_body))).alias("body_bytes"),
+    )

@@ -16,6 +16,16 @@ def detect_api_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     return health.outages(read_table(spark, data_dir, "detail_replies"))
 
 
+def find_redundant_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each consumer's API budget goes to requests whose final document was fetched already."""
+    return health.redundant_calls(read_table(spark, data_dir, "detail_replies"))
+
+
+def count_documents_by_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many documents and bytes the replies bring to each table, to size its storage."""
+    return health.table_volumes(read_table(spark, data_dir, "detail_replies"))
+
+
 def approx_distinct_characters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate for how many characters each endpoint was called, per day and over the trailing week."""
     return estimates.distinct_characters(read_table(spark, data_dir, "detail_replies"))

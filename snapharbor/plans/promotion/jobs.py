@@ -10,13 +10,13 @@ from snapharbor.operators.keyed import any_null
 from snapharbor.operators.targets import RECENCY, newest_rows
 from snapharbor.session import materialize, run_together
 from snapharbor.sources.ledger import rows_of_loads
-from snapharbor.sources.tables import Table, TableSpec
+from snapharbor.sources.tables import KeyedTable, TableSpec, distinct_rows
 from snapharbor.sources.warehouse import Warehouse
 
 
-def quarantine(warehouse: Warehouse, dataset: Dataset) -> Table:
-    """The rows that could not be promoted because their key holds a null."""
-    return warehouse.table(TableSpec(f"quarantine_{dataset.name}", dataset.schema))
+def quarantine(warehouse: Warehouse, dataset: Dataset) -> KeyedTable:
+    """The distinct rows that could not be promoted because their key holds a null."""
+    return warehouse.keyed_table(TableSpec(f"quarantine_{dataset.name}", dataset.schema, merge=distinct_rows))
 
 
 def promote(warehouse: Warehouse, recency: Sequence[str] = RECENCY) -> None:
@@ -48,6 +48,6 @@ def _merge(warehouse: Warehouse, dataset: Dataset, claimed: DataFrame, recency:
     """Write the target anew: daily snapshots touch nearly every key, so there is little to gain from patching it."""
     target = warehouse.target(dataset)
     staged = rows_of_loads(warehouse.staging(dataset).read(), claimed).drop("copies")
-    candidates = target.read_unmerged().unionByName(staged)
-    quarantine(warehouse, dataset).append(candidates.where(any_null(dataset.key)))
-    target.replace(newest_rows(candidates, dataset, recency))
+    version, candidates = target.version, target.read_unmerged().unionByName(staged)
+    quarantine(warehouse, dataset).upsert(candidates.where(any_null(dataset.key)))
+    target.replace(newest_rows(candidates, dataset, recency), based_on=version)

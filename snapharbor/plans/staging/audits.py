@@ -58,7 +58,7 @@ def element_fields(objects: DataFrame) -> DataFrame:
         F.struct(
             F.lit(dataset.list_field).alias("list_name"),
             F.lit([name for name, _ in dataset.element_fields]).alias("declared"),
-            items_at(F.col("record"), f"$.{dataset.list_field}").alias("items"),
+            items_at(F.col("record"), dataset.list_path).alias("items"),
         )
         for dataset in DATASETS.values()
     ]

@@ -1,13 +1,13 @@
 """Entry points for staging. Those that store something do so in ``folder``, or in a new shared folder."""
 
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapharbor.domain import ACHIEVEMENTS, CHARACTERS, DATASETS, READY
 from snapharbor.functions.json_values import is_json
-from snapharbor.operators.inference import unnest_structs
+from snapharbor.operators.inference import union_inferred, unnest_structs
 from snapharbor.plans.staging import audits, upkeep
 from snapharbor.plans.staging.inferred import stage_inferred
 from snapharbor.plans.staging.jobs import STAGING_LOG, stage_load, stage_pending
@@ -48,7 +48,8 @@ def stage_pending_loads(spark: SparkSession, data_dir: str, folder: str | None =
     """Stage every READY load. One row per load in the ledger afterwards, with what became of those that were tried."""
     warehouse = Warehouse.starting_from(spark, data_dir, "load_ledger", "landed_objects", folder=folder)
     stage_pending(warehouse)
-    return warehouse.ledger.current().select("uuid", "status").join(warehouse.table(STAGING_LOG).read(), "uuid", "left")
+    outcomes = warehouse.keyed_table(STAGING_LOG).read().drop("tried_at")
+    return warehouse.ledger.current().select("uuid", "status").join(outcomes, "uuid", "left")
 
 
 def stage_pending_characters(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -91,7 +92,7 @@ def stage_with_inferred_schema(spark: SparkSession, data_dir: str, folder: str |
         unnest_structs(rows, taken=["dataset"]).select(F.lit(name).alias("dataset"), "*")
         for name, rows in stage_inferred(warehouse).items()
     ]
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
+    return union_inferred(tables)
 
 
 def append_staging_to_database(

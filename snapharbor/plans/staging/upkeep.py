@@ -29,14 +29,14 @@ def compact_staging_table(warehouse: Warehouse, dataset: Dataset) -> DataFrame:
     holds leave staging. A run that stops in between therefore loses no row, and its restart archives none twice.
     """
     staging = warehouse.staging(dataset)
-    rows = staging.read()
+    version, rows = staging.version, staging.read()
     promoted = rows_of_loads(rows, warehouse.ledger.with_status(DONE))
-    archived = staging_archive(warehouse, dataset).append(promoted, label=f"staging-{staging.version}")
+    archived = staging_archive(warehouse, dataset).append(promoted, label=f"staging-{version}")
     remaining = lookup(rows, archived.select("load_id").distinct(), ["load_id"], "left_anti")
     merged = remaining.groupBy("load_id", "date_info", *dataset.value_columns).agg(
         F.min("loaded_at").alias("loaded_at"), F.sum("copies").alias("copies")
     )
-    return staging.replace(merged).select(*merged.columns)
+    return staging.replace(merged, based_on=version).select(*merged.columns)
 
 
 def pack_objects(warehouse: Warehouse, objects: DataFrame) -> DataFrame:

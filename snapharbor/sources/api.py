@@ -1,14 +1,12 @@
-"""What the consumers need from the API, and an API that answers from recorded replies."""
+"""What the consumers need from the API, and two APIs that answer from recorded replies."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapharbor.domain import REQUEST_KEY
-from snapharbor.operators.keyed import latest_per_key, lookup
+from snapharbor.operators.keyed import latest_per_key, lookup, narrow_to_batch, salted_lookup
 from snapharbor.operators.replies import REPLY_ORDER
 from snapharbor.session import materialize
 
@@ -29,30 +27,32 @@ class Api(Protocol):
         """
 
 
-@dataclass(frozen=True)
 class RecordedApi:
-    """Answers calls from a table of earlier replies, to reprocess or rehearse without spending API budget."""
+    """Answers each call with its request's latest recorded reply, to reprocess without spending API budget."""
 
-    answers: DataFrame
-    key: Sequence[str]
+    def __init__(self, replies: DataFrame):
+        latest = latest_per_key(replies.select(*REQUEST_KEY, *REPLY_COLUMNS), REQUEST_KEY, REPLY_ORDER)
+        self._answers = materialize(latest)
 
-    @classmethod
-    def latest(cls, replies: DataFrame) -> "RecordedApi":
-        """Answer each request with its latest reply."""
-        answers = latest_per_key(replies.select(*REQUEST_KEY, *REPLY_COLUMNS), REQUEST_KEY, REPLY_ORDER)
-        return cls(materialize(answers), REQUEST_KEY)
+    def answer(self, calls: DataFrame) -> DataFrame:
+        answers = narrow_to_batch(self._answers, calls, REQUEST_KEY)
+        return _explain_unanswered(salted_lookup(calls, answers, REQUEST_KEY))
 
-    @classmethod
-    def in_order(cls, replies: DataFrame, attempts: int) -> "RecordedApi":
-        """Answer a call whose ``attempt`` is n with the request's nth reply.
 
-        Spark applies the limit on attempts before the shuffle, so a request with very many replies stays small.
-        """
+class RecordedAttempts:
+    """Answers a call whose ``attempt`` is n with its request's nth recorded reply, to try out a retry policy.
+
+    Spark applies the limit on attempts before the shuffle, so a request with very many replies stays small.
+    """
+
+    def __init__(self, replies: DataFrame, max_attempts: int):
         attempt = F.row_number().over(Window.partitionBy(*REQUEST_KEY).orderBy(*REPLY_ORDER))
-        answers = replies.select(*REQUEST_KEY, *REPLY_COLUMNS, attempt.alias("attempt"))
-        return cls(materialize(answers.where(F.col("attempt") <= attempts)), (*REQUEST_KEY, "attempt"))
+        numbered = replies.select(*REQUEST_KEY, *REPLY_COLUMNS, attempt.alias("attempt"))
+        self._answers = materialize(numbered.where(F.col("attempt") <= max_attempts))
 
     def answer(self, calls: DataFrame) -> DataFrame:
-        answered = lookup(calls, self.answers, self.key)
-        error_text = F.when(F.col("call_id").isNull(), NO_REPLY).otherwise(F.col("error_text"))
-        return answered.withColumn("error_text", error_text)
+        return _explain_unanswered(lookup(calls, self._answers, [*REQUEST_KEY, "attempt"]))
+
+
+def _explain_unanswered(replies: DataFrame) -> DataFrame:
+    return replies.withColumn("error_text", F.when(F.col("call_id").isNull(), NO_REPLY).otherwise(F.col("error_text")))

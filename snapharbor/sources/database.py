@@ -1,14 +1,15 @@
 """Read and write tables of a relational database over JDBC."""
 
-import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType, VariantType
 
-from snapharbor.session import runs_locally
+from snapharbor.session import runs_locally, scratch_folder
+from snapharbor.sources import files
 
 SETTINGS_PREFIX = "spark.snapharbor.jdbc."
 
@@ -28,18 +29,24 @@ class Database:
     connections: int = 8
 
     @classmethod
-    def of_session(cls, spark: SparkSession) -> "Database":
-        """The database named by the session's ``spark.snapharbor.jdbc.*`` settings: ``url`` and any JDBC option.
+    def configured(cls, spark: SparkSession) -> "Database | None":
+        """The database, if any, named by the session's ``spark.snapharbor.jdbc.*``: ``url`` and other JDBC options."""
+        options = {
+            name.removeprefix(SETTINGS_PREFIX): value
+            for name, value in spark.conf.getAll.items()
+            if name.startswith(SETTINGS_PREFIX)
+        }
+        return cls(options.pop("url"), options) if "url" in options else None
 
-        A single-machine session that names none gets a new in-memory Derby database, which only it can see.
-        """
-        settings = spark.conf.getAll
-        options = {name.removeprefix(SETTINGS_PREFIX): settings[name] for name in settings if SETTINGS_PREFIX in name}
-        if "url" in options:
-            return cls(options.pop("url"), options)
-        if not runs_locally(spark):
+    @classmethod
+    def of_session(cls, spark: SparkSession) -> "Database":
+        """The configured database. A single-machine session without one gets a new, embedded Derby database."""
+        if database := cls.configured(spark):
+            return database
+        location = urlsplit(files.qualified(spark, scratch_folder(spark)))
+        if not runs_locally(spark) or location.scheme != "file":
             raise RuntimeError(f"set {SETTINGS_PREFIX}url to a database that all executors can reach")
-        return cls(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
+        return cls(f"jdbc:derby:{unquote(location.path)};create=true")
 
     def append(self, rows: DataFrame, table: str, column_types: str | None = None) -> None:
         """Add rows to ``table``, creating it if it is missing, with ``column_types`` in place of the default types.
@@ -60,7 +67,7 @@ class Database:
         ends = spark.read.format("jdbc").options(
             **self._options(query=f'SELECT MIN("{split_on}") AS low, MAX("{split_on}") AS high FROM {table}')
         )
-        low, high = ends.load().selectExpr("CAST(low AS string)", "CAST(high AS string)").first()
+        low, high = ends.load().toDF("low", "high").selectExpr("CAST(low AS string)", "CAST(high AS string)").first()
         reader = spark.read.format("jdbc").options(**self._options(dbtable=table))
         if low is not None:
             reader.options(partitionColumn=split_on, lowerBound=low, upperBound=high, numPartitions=self.connections)

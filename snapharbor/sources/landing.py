@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, Row, SparkSession
 from pyspark.sql import functions as F
 
 from snapharbor.domain import DATASETS
+from snapharbor.functions.dates import parse_compact_day
 from snapharbor.functions.json_values import is_json
 from snapharbor.functions.naming import path_dataset, path_parts
 from snapharbor.operators.keyed import latest_per_key
@@ -74,17 +75,17 @@ class LandingStore:
         return objects.select(*_OBJECT_COLUMNS)
 
     def objects_near(self, loads: DataFrame) -> DataFrame:
-        """The objects of the days that the paths of ``loads`` name. The list of days is bounded by the calendar."""
-        days = loads.select(_folders_of(F.col("source_path"))["day"]).distinct().collect()
-        return self.table.read().where(F.col("day").isin([day for (day,) in days])).select(*_OBJECT_COLUMNS)
+        """The objects in the folders of the paths of ``loads``. There is at most one folder per dataset and day."""
+        needed = loads.select(F.concat_ws("/", *_folders_of(F.col("source_path")).values())).distinct().collect()
+        is_needed = F.concat_ws("/", *_FOLDERS).isin([folder for (folder,) in needed])
+        return self.table.read().where(is_needed).select(*_OBJECT_COLUMNS)
 
 
 def _folders_of(source_path: Column) -> dict[str, Column]:
-    dataset = path_dataset(source_path)
-    return {
-        "dataset": F.when(dataset.isin(*DATASETS), dataset).otherwise(_OTHER),
-        "day": F.coalesce(path_parts(source_path)["date_info"], F.lit(_OTHER)),
-    }
+    """A path's dataset and day. Paths that do not name a known dataset and a real day share one folder."""
+    dataset, day = path_dataset(source_path), path_parts(source_path)["date_info"]
+    is_regular = dataset.isin(*DATASETS) & parse_compact_day(day).isNotNull()
+    return {name: F.when(is_regular, value).otherwise(_OTHER) for name, value in zip(_FOLDERS, (dataset, day))}
 
 
 class ObjectFolder:

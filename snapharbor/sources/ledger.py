@@ -26,23 +26,25 @@ class Ledger:
         self.table = table
 
     def current(self) -> DataFrame:
-        return self.table.read()
+        """Only the loads changed since the last compaction are merged. Filters reach the scan of all the others."""
+        settled, changed = self.table.read_split()
+        return settled if changed is None else settled.join(changed, "uuid", "left_anti").union(LEDGER.merge(changed))
 
     def with_status(self, status: str) -> DataFrame:
         return self.current().where(F.col("status") == status)
 
     def record(self, loads: DataFrame) -> None:
-        """Add new loads. Recording a load again never resets one that has moved on."""
-        self.table.upsert(first_revision(loads))
+        """Add new loads. One that is known already keeps the state it has reached."""
+        self.table.upsert(first_revision(loads).join(self.table.read_unmerged(), "uuid", "left_anti"))
 
-    def update(self, loads: DataFrame) -> DataFrame:
-        """Store changed rows of ``current``, and return them as stored."""
-        return self.table.upsert(loads.withColumn("revision", F.col("revision") + 1))
-
-    def set_status(self, loads: DataFrame, status: str, at: Column | None = None) -> DataFrame:
+    def set_status(self, loads: DataFrame, status: Column | str, at: Column | None = None) -> DataFrame:
         """Move rows of ``current`` to ``status``, now unless ``at`` is given, and return them as stored."""
-        at = F.current_timestamp() if at is None else at
-        return self.update(loads.withColumns({"status": F.lit(status), "update_date": at}))
+        changes = {
+            "status": F.lit(status),
+            "update_date": F.current_timestamp() if at is None else at,
+            "revision": F.col("revision") + 1,
+        }
+        return self.table.upsert(loads.withColumns(changes))
 
     def claim(self, at: Column | None = None) -> DataFrame | None:
         """Move every STAGING load to PROCESSING and return those loads. With none, write nothing and return None."""

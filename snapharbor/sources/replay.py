@@ -31,13 +31,23 @@ def replay_table(
     rows = read_table(spark, data_dir, name)
     folder = table_path(data_dir, name)
     if _count_files(spark, folder) < batches:
-        folder = f"{spool_folder}/{name}"
-        rows_per_file = math.ceil(rows.count() / (batches * spark.sparkContext.defaultParallelism))
-        if not files.exists(spark, f"{folder}/_SUCCESS"):
-            rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
+        folder = _spool(rows, f"{spool_folder}/{name}", batches * spark.sparkContext.defaultParallelism)
     files_per_batch = max(_count_files(spark, folder) // batches, 1)
     return stream_folder(spark, folder, rows.schema, min(files_per_batch, MAX_FILES_PER_BATCH))
 
 
+def _spool(rows: DataFrame, parent: str, pieces: int) -> str:
+    """The folder under ``parent`` that holds ``rows`` in about ``pieces`` files. A half-written one is passed over."""
+    spark = rows.sparkSession
+    attempts = [f"{parent}/{name}" for name in files.list_names(spark, parent)]
+    for folder in attempts:
+        if files.exists(spark, f"{folder}/_complete"):
+            return folder
+    folder = f"{parent}/attempt-{len(attempts)}"
+    rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / pieces)).parquet(folder)
+    files.create_file(spark, f"{folder}/_complete")
+    return folder
+
+
 def _count_files(spark: SparkSession, folder: str) -> int:
     return sum(name.endswith(".parquet") for name in files.list_names(spark, folder))

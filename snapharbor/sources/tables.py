@@ -1,13 +1,16 @@
 """Parquet tables whose writes appear all at once.
 
-Every write goes to a new folder, ``write=<id>``, and counts only once a marker in ``_commits`` names it. A reader
+Every write goes to a new folder, ``write-id=<id>``, and counts only once a marker in ``_commits`` names it. A reader
 therefore sees the table before or after a write, never a mix, and a job that stops midway leaves nothing visible.
-Nothing is renamed, overwritten or deleted, so this also holds on object stores. A table has one writer at a time.
+Nothing is renamed, overwritten or deleted, so this also holds on object stores.
+
+Jobs may append to a table at the same time. A replacement is refused if the table changes while it is being written.
 """
 
 import re
 import uuid
 from collections.abc import Callable, Mapping
+from contextlib import suppress
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -20,6 +23,7 @@ from snapharbor.session import run_together
 from snapharbor.sources import files
 
 _APPEND, _REPLACE = "append", "replace"
+_WRITE_COLUMN = "write-id"
 
 # A keyed table is rewritten once a read would have to merge more writes than this.
 MAX_UNMERGED_WRITES = 16
@@ -45,6 +49,10 @@ class TableSpec:
         return cls(name, rows.schema.toNullable().toDDL(), **layout)
 
 
+class ConcurrentWriteError(RuntimeError):
+    """A replacement was refused because it would have discarded another job's write."""
+
+
 class _Commit(NamedTuple):
     number: str
     kind: str
@@ -52,6 +60,10 @@ class _Commit(NamedTuple):
     write_id: str
 
 
+def _last_replacement(commits: list[_Commit]) -> int | None:
+    return max((index for index, commit in enumerate(commits) if commit.kind == _REPLACE), default=None)
+
+
 class Table:
     """A table in ``path``. It starts with the rows of ``initial``, which are read in place until it is replaced."""
 
@@ -80,12 +92,26 @@ class Table:
 
         A ``label`` is written only once: appending under it again stores nothing and returns the earlier rows.
         """
+        if not re.fullmatch(r"[\w-]*", label):
+            raise ValueError(f"a label may hold only letters, digits, '_' and '-': {label!r}")
         earlier = [commit for commit in self._commits() if commit.label == label] if label else []
-        return self._scan(earlier or [self._commit(rows, _APPEND, label)])
+        return self._scan(earlier or [self._commit(self._write(rows), _APPEND, label)])
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Make ``rows``, which may be computed from this table, its whole content, and return them as stored."""
-        return self._scan([self._commit(rows, _REPLACE, "")])
+    def replace(self, rows: DataFrame, based_on: int | None = None) -> DataFrame:
+        """Make ``rows`` the table's whole content, and return them as stored.
+
+        If they are computed from this table, ``based_on`` is its ``version`` from before it was read.
+        """
+        based_on = self.version if based_on is None else based_on
+        write_id = self._write(rows)
+        if self.version != based_on:
+            raise ConcurrentWriteError(f"{self.spec.name} has changed since version {based_on}; run the job again")
+        return self._scan([self._commit(write_id, _REPLACE)])
+
+    def obsolete_folders(self) -> list[str]:
+        """The folders of writes that were replaced. They can be deleted once no reader has an old version open."""
+        commits = self._commits()
+        return [self._folder(commit.write_id) for commit in commits[: _last_replacement(commits) or 0]]
 
     def _commits(self) -> list[_Commit]:
         return [_Commit(*name.split(".")) for name in files.list_names(self.spark, f"{self.path}/_commits")]
@@ -93,20 +119,21 @@ class Table:
     def _live_parts(self) -> tuple[DataFrame | None, list[_Commit]]:
         """The initial rows and the writes that no later replacement has made obsolete."""
         commits = self._commits()
-        replacements = [index for index, commit in enumerate(commits) if commit.kind == _REPLACE]
-        return (None, commits[replacements[-1] :]) if replacements else (self._initial, commits)
+        start = _last_replacement(commits)
+        return (self._initial, commits) if start is None else (None, commits[start:])
 
     def _folder(self, write_id: str) -> str:
-        return f"{self.path}/write={write_id}"
+        return f"{self.path}/{_WRITE_COLUMN}={write_id}"
 
-    def _commit(self, rows: DataFrame, kind: str, label: str) -> _Commit:
-        if not re.fullmatch(r"[\w-]*", label):
-            raise ValueError(f"a label may hold only letters, digits, '_' and '-': {label!r}")
+    def _write(self, rows: DataFrame) -> str:
         write_id = uuid.uuid4().hex
         rows = self._conform(rows)
         if self.spec.rebalance:
             rows = rows.hint("rebalance", *self.spec.partition_by)
         self._write_files(rows, self._folder(write_id))
+        return write_id
+
+    def _commit(self, write_id: str, kind: str, label: str = "") -> _Commit:
         commit = _Commit(f"{self.version + 1:010d}", kind, label, write_id)
         files.create_file(self.spark, f"{self.path}/_commits/{'.'.join(commit)}")
         return commit
@@ -131,7 +158,7 @@ class Table:
         if not commits:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
             return self.spark.range(0).select(*nulls).limit(0)
-        reader = self._reader().schema(StructType([*self.schema, StructField("write", StringType())]))
+        reader = self._reader().schema(StructType([*self.schema, StructField(_WRITE_COLUMN, StringType())]))
         rows = reader.option("basePath", self.path).load([self._folder(commit.write_id) for commit in commits])
         # Spark reads an empty partition value back as null, so it is restored where the column cannot be null.
         for name in self.spec.partition_by:
@@ -156,21 +183,30 @@ class KeyedTable(Table):
         """Every stored row, including those that ``merge`` would discard."""
         return super().read()
 
+    def read_split(self) -> tuple[DataFrame, DataFrame | None]:
+        """The oldest part of the table, which is usually most of it, and the unmerged rows written since, if any."""
+        initial, commits = self._live_parts()
+        oldest, later = (commits[:1], commits[1:]) if initial is None else ([], commits)
+        return self._read(initial, oldest), self._scan(later) if later else None
+
     def upsert(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Merge a batch that is small beside the table, and return the batch as stored. See ``append`` on labels."""
         stored = self.append(self.spec.merge(self._conform(rows)), label)
         _, commits = self._live_parts()
         if len(commits) > MAX_UNMERGED_WRITES:
-            self.compact()
+            with suppress(ConcurrentWriteError):
+                self.compact()
         return stored
 
-    def rewrite_with(self, rows: DataFrame) -> DataFrame:
-        """Merge a batch that touches most keys by writing the whole table anew, and return the new table."""
-        return self.replace(self.spec.merge(self.read_unmerged().union(self._conform(rows))))
-
     def compact(self) -> DataFrame:
         """Store the merged table, so that reading it needs no shuffle."""
-        return self.replace(self.read())
+        version = self.version
+        return self.replace(self.read(), based_on=version)
+
+
+def distinct_rows(rows: DataFrame) -> DataFrame:
+    """The ``merge`` of a table whose key is the whole row, so that a repeated job adds nothing to it."""
+    return rows.distinct()
 
 
 def append_all(writes: Mapping[Table, DataFrame], label: str = "") -> list[DataFrame]:

@@ -15,6 +15,12 @@ from snapharbor.sources.ledger import LEDGER, Ledger, first_revision
 from snapharbor.sources.queues import FileQueue
 from snapharbor.sources.tables import KeyedTable, Table, TableSpec
 
+ADOPTABLE_TABLES = (
+    "load_ledger",
+    "landed_objects",
+    *(f"{stage}_{dataset.subject}" for stage in ("staged", "target") for dataset in DATASETS.values()),
+)
+
 
 class Warehouse:
     """The ledger, landed snapshots, queues, staging and target tables under one ``folder``.
@@ -30,7 +36,7 @@ class Warehouse:
 
     @classmethod
     def starting_from(cls, spark: SparkSession, data_dir: str, *inputs: str, folder: str | None = None) -> "Warehouse":
-        """A warehouse that takes over the named input tables: the ledger, landed objects, staging or targets."""
+        """A warehouse that takes over some of the ``ADOPTABLE_TABLES`` in ``data_dir``."""
         tables = {name: read_table(spark, data_dir, name) for name in inputs}
         if LEDGER.name in tables:
             tables[LEDGER.name] = first_revision(tables[LEDGER.name])
@@ -43,6 +49,13 @@ class Warehouse:
             warehouse.landing.put(landed_objects)
         return warehouse
 
+    def import_initial_rows(self) -> None:
+        """Copy the tables that were taken over into the folder, after which it can be opened without them."""
+        per_dataset = [table(dataset) for dataset in DATASETS.values() for table in (self.staging, self.target)]
+        for table in (self.ledger.table, *per_dataset):
+            if table.spec.name in self._initial:
+                table.replace(table.read())
+
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 

@@ -30,14 +30,14 @@ class WideningTable(Table):
 
     def append_records(self, records: DataFrame, shape: StructType) -> None:
         """Add rows that have the fixed columns and ``members`` of the given ``shape``."""
-        stored, old_schema = self.read(), self.schema
+        version, stored, old_schema = self.version, self.read(), self.schema
         self._widen_to(shape)
         rows = records.select(*self._fixed.names, *typed_columns(F.col("members"), self._shape, self._fixed.names))
         if _only_adds_fields(old_schema, self.schema):
             self.append(rows)
         else:
             retyped = stored.select(F.to_variant_object(F.struct("*")).try_cast(self.schema).alias("row"))
-            self.replace(retyped.select("row.*").union(rows))
+            self.replace(retyped.select("row.*").union(rows), based_on=version)
 
     def _widen_to(self, shape: StructType) -> None:
         self._shape = widen(self._shape, shape)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from snapharbor.domain import MESSAGE_KEY
 from snapharbor.functions.dates import seoul_day
-from snapharbor.operators.keyed import latest_per_key, lookup
+from snapharbor.operators.keyed import latest_per_key, lookup, narrow_to_batch
 from snapharbor.operators.messages import valid_messages
 from snapharbor.session import materialize
 from snapharbor.sources.tables import TableSpec
@@ -36,6 +36,7 @@ def drop_repeats(warehouse: Warehouse, messages: DataFrame) -> None:
         requests = materialize(latest_per_key(batch, DAILY_REQUEST_KEY, position))
         days = [day for (day,) in requests.select("publish_day").distinct().collect()]
         seen = output.read().where(F.col("publish_day").isin(days)).select(*DAILY_REQUEST_KEY)
+        seen = narrow_to_batch(seen, requests, DAILY_REQUEST_KEY)
         output.append(lookup(requests, seen, DAILY_REQUEST_KEY, "left_anti"), label)
 
     requests = valid_messages(messages).withColumn("publish_day", seoul_day("published_at"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from snapharbor.domain import MESSAGE_KEY
 from snapharbor.functions.dates import MICROS_PER_SECOND
-from snapharbor.operators.keyed import lookup
+from snapharbor.operators.keyed import narrow_to_batch
 from snapharbor.operators.messages import valid_messages
 from snapharbor.operators.running import with_min_before
 from snapharbor.sources.tables import TableSpec
@@ -36,8 +36,8 @@ FIRST_REPLIES = TableSpec(
 def track_lag(warehouse: Warehouse, messages: DataFrame, replies: DataFrame) -> None:
     """Keep each message's earliest reply within the timeout in ``FIRST_REPLIES``.
 
-    A batch can only affect journal rows of its own requests that lie within the timeout of its own rows, so only those
-    are matched again. Of a message's old and new match, the earlier one stays.
+    A batch can only affect journal rows of its own requests that lie within the timeout of its own rows, so the rest
+    need not be matched again. Of a message's old and new match, the earlier one stays.
     """
     asked = valid_messages(messages).select(*MESSAGE_KEY, F.unix_micros("published_at").alias("at"), *_MESSAGE_ID)
     answered = replies.select(*MESSAGE_KEY, F.unix_micros("called_at").alias("at"), "call_id", "http_status")
@@ -48,7 +48,7 @@ def track_lag(warehouse: Warehouse, messages: DataFrame, replies: DataFrame) ->
         new = journal.append(batch, label)
         reach = new.agg(F.min("at") - TIMEOUT_MICROS, F.max("at") + TIMEOUT_MICROS).first()
         nearby = journal.read().where(F.col("at").between(*reach))
-        affected = lookup(nearby, new.select(*MESSAGE_KEY).distinct(), MESSAGE_KEY, "left_semi")
+        affected = narrow_to_batch(nearby, new, MESSAGE_KEY)
         warehouse.keyed_table(FIRST_REPLIES).upsert(_with_first_reply(affected), label)
 
     drain(warehouse, "lag", events, store_batch)

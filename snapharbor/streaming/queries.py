@@ -107,7 +107,7 @@ def _replay(warehouse: Warehouse, data_dir: str, name: str) -> DataFrame:
 
 
 def _recorded_api(spark: SparkSession, data_dir: str) -> RecordedApi:
-    return RecordedApi.latest(read_table(spark, data_dir, "detail_replies"))
+    return RecordedApi(read_table(spark, data_dir, "detail_replies"))
 
 
 def _halves(queue: DataFrame) -> tuple[DataFrame, DataFrame]:
