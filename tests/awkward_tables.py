@@ -44,8 +44,9 @@ ARROW_TYPES = {
 SEOUL_MIDNIGHT = datetime(2024, 2, 29, 15, tzinfo=UTC)
 DAYS = [date(2024, 2, day) for day in (9, 10, 19, 26, 27, 29)] + [date(2024, 3, 1), date(2024, 3, 2)]
 ACCOUNTS = ["a1", "a1", "A1", "a2", "a3", "", None]
-OCIDS = ["o1", "o1", "o1", "O1", "o2", "o 3&x=~*/별", "￿", "😀", "", None]
-NAMES = ["Ann", "ann", "Ann ", " Ann", "Anne", "An", "Nan", "é", "é", "É", "별빛", "별😀", "O'N\\\"", "x", "", None]
+OCIDS = ["o1", "o1", "o1", "O1", "o2", "o 3&x=~*/별", "\uffff", "😀", "", None]
+NAMES = ["Ann", "ann", "Ann ", " Ann", "Anne", "An", "Nan", "O'N\\\"", "x", "", None]
+NAMES += ["\u00e9", "e\u0301", "\u00c9", "별빛", "별😀"]
 ENDPOINTS = ["character/" + name for name in ("basic", "stat", "skill", "item-equipment", "popularity", "dojang")]
 SNAPSHOT_ENDPOINTS = ["character/list"] * 4 + ["user/achievement"] * 3 + ["character_list", "user/event_log"]
 STATUSES = ["READY", "READY", "STAGING", "STAGING", "PROCESSING", "DONE", "FAIL", "FAIL", "ready", "READY "]

@@ -30,7 +30,7 @@ def sample_dir():
 
 @pytest.fixture(scope="session")
 def large_dir():
-    """Enough realistic rows to judge estimates and models."""
+    """Enough realistic rows to measure estimates and models."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
 
 

@@ -1,7 +1,9 @@
 """Build small frames, run SQL in DuckDB and compare results."""
 
+import io
 from collections import Counter
-from contextlib import closing, contextmanager
+from contextlib import closing, contextmanager, redirect_stdout
+from pathlib import Path
 from unittest.mock import patch
 
 import duckdb
@@ -9,7 +11,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from snapharbor.sources.tables import Table
+from snapharbor.sources import files
+from snapharbor.sources.warehouse import Warehouse
 from tests.awkward_tables import SCHEMAS, as_arrow
 
 
@@ -47,15 +50,38 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     )
 
 
+def commits(warehouse: Warehouse) -> set[Path]:
+    """The markers of all writes so far."""
+    return set(Path(warehouse.folder).glob("*/_commits/*"))
+
+
+def stop_before_commit(table: str):
+    """Expect the enclosed job to die when it has written a table's files, but before they count."""
+    return _stop_at_marker(f"/{table}/_commits/", create_first=False)
+
+
+def stop_after_commit(table: str, version: int):
+    """Expect the enclosed job to die just after a table has reached ``version``."""
+    return _stop_at_marker(f"/{table}/_commits/{version:010d}", create_first=True)
+
+
 @contextmanager
-def stop_before_commit(table_name: str, after_writes: int = 0):
-    """Expect the enclosed job to die when it has written a table's files but not yet committed them."""
-    write_files = Table._write_files
+def _stop_at_marker(marker: str, create_first: bool):
+    create_file = files.create_file
 
-    def write_and_stop(table: Table, *arguments) -> None:
-        write_files(table, *arguments)
-        if table.spec.name == table_name and table.version >= after_writes:
+    def create_or_stop(spark: SparkSession, path: str, *text: str) -> None:
+        if create_first or marker not in path:
+            create_file(spark, path, *text)
+        if marker in path:
             raise RuntimeError("stopped by the test")
 
-    with patch.object(Table, "_write_files", write_and_stop), pytest.raises(Exception, match="stopped by the test"):
+    with patch.object(files, "create_file", create_or_stop), pytest.raises(Exception, match="stopped by the test"):
         yield
+
+
+def final_plan(result: DataFrame) -> str:
+    """The physical plan that computed ``result``, after adaptive execution has had its say."""
+    result.collect()
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()

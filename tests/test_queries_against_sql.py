@@ -19,7 +19,7 @@ def folders(sample_dir, awkward_dir, empty_dir):
 
 @pytest.fixture(scope="module")
 def results(request, spark, folders):
-    """The selected cases, started a few at a time ahead of their tests, since one small query leaves most cores idle."""
+    """The selected cases, started a few at a time ahead of their tests, as one small query leaves most cores idle."""
 
     def run(name, tables):
         return QUERIES[name](spark, folders[tables]).toArrow()
