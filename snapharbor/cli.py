@@ -131,8 +131,9 @@ def _live_api(args: Arguments) -> LiveApi:
 
 def _queue(warehouse: Warehouse, args: Arguments) -> Queue:
     if args.kafka:
-        return KafkaQueue(warehouse.spark, args.kafka, args.topic, args.partitions)
-    return FileQueue(warehouse.spark, args.queue) if args.queue else warehouse.queue()
+        return KafkaQueue(warehouse.spark, args.kafka, args.topic, args.partitions, args.batch_size)
+    folder = args.queue or warehouse.queue().path
+    return FileQueue(warehouse.spark, folder, messages_per_file=args.batch_size, files_per_batch=1)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -203,6 +204,7 @@ def _queue_options(command: argparse.ArgumentParser) -> None:
     place.add_argument("--kafka", metavar="SERVERS", help="use the Kafka cluster at these bootstrap servers")
     command.add_argument("--topic", default="character_requests", help="the Kafka topic")
     command.add_argument("--partitions", type=int, default=1, help="the number of partitions of that topic")
+    command.add_argument("--batch-size", type=int, default=10_000, help="the most messages per batch and queue file")
 
 
 def _query_options(command: argparse.ArgumentParser) -> None:

@@ -3,6 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Spark's JSON parser refuses a string of over 20 million characters, so longer texts are cut into pieces like this one.
+PIECE_OF_TEXT = r"(?s).{1,1000000}+"
+
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _ARRAY_UNDER_FIRST_KEY = rf"(?s)\A\s*\{{\s*{_STRING}\s*:\s*(\[.*\])\s*\}}\s*\z"
 
@@ -40,13 +43,18 @@ def single_line(text: Column) -> Column:
 
 
 def unescape_non_ascii(text: Column) -> Column:
-    """Write out escaped characters beyond ASCII and change nothing else.
+    """Write out the escaped characters beyond ASCII in ``single_line`` text, and change nothing else.
 
-    All other escapes and the quotes are protected, and the whole text is then decoded once as a JSON string.
+    All other escapes and the quotes are protected, and the text is then decoded as if it were one JSON string. A long
+    text is decoded in pieces, each of which ends before a comma and so never inside an escape.
     """
-    protected = F.replace(F.regexp_replace(text, _ESCAPE, "$1$2$2"), F.lit('"'), F.lit('\\"'))
-    decoded = F.try_parse_json(F.concat(F.lit('"'), protected, F.lit('"'))).cast("string")
-    return F.coalesce(F.when(text.contains("\\u"), decoded), text)
+
+    def decode(piece: Column) -> Column:
+        protected = F.replace(F.regexp_replace(piece, _ESCAPE, "$1$2$2"), F.lit('"'), F.lit('\\"'))
+        return F.parse_json(F.concat(F.lit('"'), protected, F.lit('"'))).cast("string")
+
+    pieces = F.regexp_extract_all(text, F.lit(f"{PIECE_OF_TEXT}[^,]*+"), 0)
+    return F.when(text.contains("\\u"), F.array_join(F.transform(pieces, decode), "")).otherwise(text)
 
 
 def plain_numbers(printed: Column) -> Column:

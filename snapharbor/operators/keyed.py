@@ -43,7 +43,8 @@ def salted_lookup(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> Data
     """``lookup`` that deals each hot key's rows out to all tasks itself. ``rows`` is read twice.
 
     This is for joins whose work lies after the match. Adaptive execution goes by compressed bytes, so it overlooks a
-    hot key whose rows are tiny and alike but each pick up a large value to process.
+    hot key whose rows are tiny and alike but each pick up a large value to process. Rows are dealt by their own
+    hash, so they should differ in some column.
     """
     fingerprint = F.xxhash64(*key)
     (hot,) = rows.select(fingerprint.alias("key")).freqItems(["key"], support=1 / _MAX_HOT_KEYS).first()

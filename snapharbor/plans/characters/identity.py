@@ -37,8 +37,11 @@ def identities(sightings: DataFrame) -> DataFrame:
     links = lookup(named, named.groupBy(*alias).agg(F.min("ocid").alias("first_ocid")), alias)
     roots = component_roots(links.select("ocid", "first_ocid")).withColumnRenamed("node", "ocid")
 
-    members = lookup(seen, roots, ["ocid"]).withColumn("identity_id", F.coalesce("root", "ocid"))
-    sizes = members.groupBy("identity_id").agg(
-        F.count_distinct("ocid").alias("ocids"), F.count_distinct("character_name").alias("names")
-    )
-    return lookup(members.select("ocid", "identity_id").distinct(), sizes, ["identity_id"])
+    def with_identity(*columns: str) -> DataFrame:
+        rooted = lookup(seen.select(*columns).distinct(), roots, ["ocid"])
+        return rooted.select(*columns, F.coalesce("root", "ocid").alias("identity_id"))
+
+    members, bearers = with_identity("ocid"), with_identity("ocid", "character_name")
+    ocids = members.groupBy("identity_id").agg(F.count("*").alias("ocids"))
+    names = bearers.groupBy("identity_id").agg(F.count_distinct("character_name").alias("names"))
+    return lookup(members, ocids.join(names, "identity_id"), ["identity_id"])

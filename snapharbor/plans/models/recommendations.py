@@ -53,7 +53,8 @@ def _with_segment(accounts: DataFrame) -> DataFrame:
     counts = HashingTF(inputCol="held", outputCol="counts", numFeatures=_HASHED_FEATURES).transform(accounts)
     weighted = IDF(inputCol="counts", outputCol="weights").fit(counts).transform(counts)
     vectors = Normalizer(inputCol="weights", outputCol="features").transform(weighted)
-    model = KMeans(k=SEGMENTS, seed=_SEED, predictionCol="segment").fit(vectors)
+    # The block solver fails when there are fewer different accounts than segments.
+    model = KMeans(k=SEGMENTS, seed=_SEED, solver="row", predictionCol="segment").fit(vectors)
     return materialize(model.transform(vectors).select(*accounts.columns, "segment"))
 
 

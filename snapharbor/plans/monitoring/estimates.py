@@ -1,6 +1,6 @@
-"""Estimates and samples of the call log, from summaries of fixed size that tasks build and Spark merges."""
+"""Estimates and samples of the call log, from small summaries that tasks build and Spark merges."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapharbor.functions.dates import seoul_day
@@ -10,9 +10,6 @@ from snapharbor.session import materialize
 # 2^14 registers give a standard error of 0.8 percent.
 _HLL_REGISTER_BITS = 14
 
-# An estimated quantile is off by at most one rank in this many.
-_QUANTILE_ACCURACY = 10_000
-
 # With 3,000 counters a count is off by under 0.1 percent of all calls. Reporting from 0.9 percent therefore finds every
 # character with 1 percent and none under 0.8.
 _HOT_COUNTERS = 3_000
@@ -40,15 +37,28 @@ def distinct_characters(replies: DataFrame) -> DataFrame:
 
 
 def latency_percentiles(replies: DataFrame) -> DataFrame:
-    """Estimate each endpoint's median and tail latency and its tail reply size."""
-    quantiles = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
-    endpoints = replies.groupBy("data_nm").agg(
-        F.count("elapsed_ms").alias("timed_calls"),
-        F.percentile_approx("elapsed_ms", list(quantiles.values()), _QUANTILE_ACCURACY).alias("latencies"),
-        F.percentile_approx(F.octet_length("body"), 0.99, _QUANTILE_ACCURACY).cast("bigint").alias("p99_bytes"),
+    """Each endpoint's median and tail latency and its tail reply size, read off histograms.
+
+    Milliseconds and bytes are whole numbers in a limited range, so a count per value stays small however many calls
+    there are. It is exact and is summed in parallel, whereas one task would have to merge an endpoint's sketches.
+    """
+    measures = F.create_map(F.lit("ms"), "elapsed_ms", F.lit("bytes"), F.octet_length("body"))
+    values = replies.select("data_nm", F.explode(measures).alias("unit", "value"))
+    histogram = values.groupBy("data_nm", "unit", "value").agg(F.count("value").alias("calls"))
+    whole = Window.partitionBy("data_nm", "unit")
+    ranked = histogram.withColumns(
+        {"up_to_here": F.sum("calls").over(whole.orderBy("value")), "total": F.sum("calls").over(whole)}
+    )
+
+    def percentile(percent: int, unit: str) -> Column:
+        is_reached = (F.col("unit") == unit) & (F.col("up_to_here") * 100 >= F.col("total") * percent)
+        return F.min(F.when(is_reached, F.col("value"))).cast("bigint").alias(f"p{percent}_{unit}")
+
+    return ranked.groupBy("data_nm").agg(
+        F.sum(F.when(F.col("unit") == "ms", F.col("calls"))).alias("timed_calls"),
+        *(percentile(percent, "ms") for percent in (50, 95, 99)),
+        percentile(99, "bytes"),
     )
-    latencies = [F.col("latencies")[index].cast("bigint").alias(name) for index, name in enumerate(quantiles)]
-    return endpoints.select("data_nm", "timed_calls", *latencies, "p99_bytes")
 
 
 def hot_characters(replies: DataFrame) -> DataFrame:
@@ -70,7 +80,7 @@ def hot_characters(replies: DataFrame) -> DataFrame:
 def stratified_sample(replies: DataFrame, size: int = SAMPLE_SIZE) -> DataFrame:
     """Up to ``size`` replies per endpoint and status, chosen by the hash of their id, with the weight of each.
 
-    The draw reads no bodies and each task keeps only its best ``size`` ids. Bodies are read for the drawn ids alone.
+    The draw reads no bodies and each task keeps only its best ``size`` ids. Bodies join the drawn ids afterwards.
     """
     stratum = ["data_nm", "http_status"]
     place = F.row_number().over(Window.partitionBy(*stratum).orderBy(F.sha2(F.col("call_id").cast("string"), 256)))

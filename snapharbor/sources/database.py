@@ -4,7 +4,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType, VariantType
 
@@ -48,16 +48,16 @@ class Database:
             raise RuntimeError(f"set {SETTINGS_PREFIX}url to a database that all executors can reach")
         return cls(f"jdbc:derby:{unquote(location.path)};create=true")
 
-    def append(self, rows: DataFrame, table: str, column_types: str | None = None) -> None:
-        """Add rows to ``table``, creating it if it is missing, with ``column_types`` in place of the default types.
+    def append(self, rows: DataFrame, table: str) -> None:
+        """Add rows to ``table``, creating it if it is missing.
 
         Nested values are stored as JSON text. Each connection commits its own rows, so a write is at-least-once.
         """
-        nested = {column.name for column in rows.schema if isinstance(column.dataType, _NESTED_TYPES)}
-        writer = rows.withColumns({name: F.to_json(name) for name in nested}).write.format("jdbc").mode("append")
-        if column_types:
-            writer = writer.option("createTableColumnTypes", column_types)
-        writer.options(**self._options(dbtable=table, numPartitions=self.connections)).save()
+        self._writer(rows, table).mode("append").save()
+
+    def create(self, rows: DataFrame, table: str, column_types: str) -> None:
+        """Like ``append``, but ``table`` must be new, and ``column_types`` take the place of the default types."""
+        self._writer(rows, table).option("createTableColumnTypes", column_types).save()
 
     def read(self, spark: SparkSession, table: str, split_on: str) -> DataFrame:
         """Read ``table`` over parallel connections, each taking a range of the number or time column ``split_on``.
@@ -73,6 +73,11 @@ class Database:
             reader.options(partitionColumn=split_on, lowerBound=low, upperBound=high, numPartitions=self.connections)
         return reader.load()
 
+    def _writer(self, rows: DataFrame, table: str) -> DataFrameWriter:
+        nested = [column.name for column in rows.schema if isinstance(column.dataType, _NESTED_TYPES)]
+        writer = rows.withColumns({name: F.to_json(name) for name in nested}).write.format("jdbc")
+        return writer.options(**self._options(dbtable=table, numPartitions=self.connections))
+
     def _options(self, **specific: object) -> dict[str, object]:
         transfer = {"batchsize": _ROWS_PER_TRANSFER, "fetchsize": _ROWS_PER_TRANSFER}
         return {"url": self.url, **transfer, **self.options, **specific}

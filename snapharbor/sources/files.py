@@ -29,6 +29,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(hadoop_path))
 
 
+def size_in_bytes(spark: SparkSession, folder: str) -> int:
+    file_system, hadoop_path = _resolve(spark, folder)
+    return file_system.getContentSummary(hadoop_path).getLength()
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     file_system, hadoop_path = _resolve(spark, folder)
     file_system.mkdirs(hadoop_path)

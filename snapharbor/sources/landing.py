@@ -7,11 +7,13 @@ snapshot, as collectors that upload objects one by one do. Both give rows of ``s
 import re
 from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from snapharbor.domain import DATASETS
 from snapharbor.functions.dates import parse_compact_day
+from snapharbor.functions.json_text import PIECE_OF_TEXT
 from snapharbor.functions.json_values import is_json
 from snapharbor.functions.naming import path_dataset, path_parts
 from snapharbor.operators.keyed import latest_per_key
@@ -35,20 +37,23 @@ _LANDING = TableSpec(
 class _JsonLinesTable(KeyedTable):
     """Stores each object as one line of JSON: ``{"source_path": ..., "modified_at": ..., "body": <the document>}``.
 
-    A body that cannot stand in such a line as it is, because it is cut short or spans lines, goes in as a JSON string.
-    Reading ``body`` as text gives back the original either way.
+    A body that cannot stand in such a line as it is, because it is cut short or spans lines, goes into ``text`` as a
+    list of strings instead, since Spark limits the length of a single one. Either way it is read back unchanged.
     """
 
     def _write_files(self, rows: DataFrame, folder: str) -> None:
-        body = F.col("body")
-        head = F.to_json(F.struct("source_path", "modified_at", "reply_id"), _JSON_OPTIONS)
-        embedded = F.concat(F.rtrim(head, F.lit("}")), F.lit(',"body":'), body, F.lit("}"))
-        quoted = F.to_json(F.struct("source_path", "modified_at", "reply_id", "body"), _JSON_OPTIONS)
-        line = F.when(body.rlike(r"\A[\[{][^\r\n]*[\]}]\z") & is_json(body), embedded).otherwise(quoted)
+        body, labels = F.col("body"), ("source_path", "modified_at", "reply_id")
+        head = F.rtrim(F.to_json(F.struct(*labels), _JSON_OPTIONS), F.lit("}"))
+        embedded = F.concat(head, F.lit(',"body":'), body, F.lit("}"))
+        pieces = F.regexp_extract_all(body, F.lit(PIECE_OF_TEXT), 0).alias("text")
+        fits_in_line = body.rlike(r"\A[\[{][^\r\n]*[\]}]\z") & is_json(body)
+        line = F.when(fits_in_line, embedded).otherwise(F.to_json(F.struct(*labels, pieces), _JSON_OPTIONS))
         rows.select(line, *_FOLDERS).write.partitionBy(*_FOLDERS).text(folder)
 
-    def _reader(self) -> DataFrameReader:
-        return self.spark.read.format("json").options(mode="FAILFAST", **_JSON_OPTIONS)
+    def _read_files(self, folders: list[str], schema: StructType) -> DataFrame:
+        with_text = StructType([*schema, StructField("text", ArrayType(StringType()))])
+        lines = self.spark.read.load(folders, "json", with_text, basePath=self.path, mode="FAILFAST", **_JSON_OPTIONS)
+        return lines.withColumn("body", F.coalesce("body", F.array_join("text", "")))
 
 
 class LandingStore:

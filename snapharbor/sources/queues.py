@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapharbor.sources import files
-from snapharbor.sources.replay import MAX_FILES_PER_BATCH, stream_folder
+from snapharbor.sources.replay import MAX_FILES_PER_BATCH, MAX_ROWS_PER_FILE, stream_folder
 
 QUEUE_SCHEMA = (
     "partition_id bigint, msg_offset bigint, published_at timestamp, msg_key binary, msg_value binary, "
@@ -33,11 +33,15 @@ class Queue(Protocol):
 
 @dataclass(frozen=True)
 class FileQueue:
-    """A queue in a folder of Parquet files. Each publish adds one numbered segment."""
+    """A queue in a folder of Parquet files. Each publish adds one numbered segment.
+
+    A batch holds at most ``messages_per_file`` times ``files_per_batch`` messages. The defaults suit reprocessing on a
+    large cluster; at the live API's pace, batches should be small so that little is fetched again after a stop.
+    """
 
     spark: SparkSession
     path: str
-    messages_per_file: int = 1_000_000
+    messages_per_file: int = MAX_ROWS_PER_FILE
     files_per_batch: int = MAX_FILES_PER_BATCH
 
     def publish(self, messages: DataFrame) -> None:

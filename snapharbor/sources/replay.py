@@ -9,6 +9,7 @@ from snapharbor.sources import files
 from snapharbor.sources.inputs import read_table, table_path
 
 MAX_FILES_PER_BATCH = 2_000
+MAX_ROWS_PER_FILE = 1_000_000
 MIN_REPLAY_BATCHES = 2
 
 
@@ -44,7 +45,8 @@ def _spool(rows: DataFrame, parent: str, pieces: int) -> str:
         if files.exists(spark, f"{folder}/_complete"):
             return folder
     folder = f"{parent}/attempt-{len(attempts)}"
-    rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / pieces)).parquet(folder)
+    rows_per_file = min(math.ceil(rows.count() / pieces), MAX_ROWS_PER_FILE)
+    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
     files.create_file(spark, f"{folder}/_complete")
     return folder
 

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -25,8 +25,10 @@ from snapharbor.sources import files
 _APPEND, _REPLACE = "append", "replace"
 _WRITE_COLUMN = "write-id"
 
-# A keyed table is rewritten once a read would have to merge more writes than this.
-MAX_UNMERGED_WRITES = 16
+# After every so many upserts, a keyed table is rewritten if they have added this share to its size. Going by size keeps
+# the total cost of rewriting proportional to what is written, even for a table that grows for years.
+UPSERTS_PER_SIZE_CHECK = 16
+GROWTH_BEFORE_COMPACTION = 0.25
 
 
 @dataclass(frozen=True)
@@ -146,8 +148,8 @@ class Table:
     def _write_files(self, rows: DataFrame, folder: str) -> None:
         rows.write.partitionBy(*self.spec.partition_by).parquet(folder)
 
-    def _reader(self) -> DataFrameReader:
-        return self.spark.read.format("parquet")
+    def _read_files(self, folders: list[str], schema: StructType) -> DataFrame:
+        return self.spark.read.load(folders, "parquet", schema, basePath=self.path)
 
     def _read(self, initial: DataFrame | None, commits: list[_Commit]) -> DataFrame:
         if initial is None:
@@ -158,8 +160,8 @@ class Table:
         if not commits:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
             return self.spark.range(0).select(*nulls).limit(0)
-        reader = self._reader().schema(StructType([*self.schema, StructField(_WRITE_COLUMN, StringType())]))
-        rows = reader.option("basePath", self.path).load([self._folder(commit.write_id) for commit in commits])
+        folders = [self._folder(commit.write_id) for commit in commits]
+        rows = self._read_files(folders, StructType([*self.schema, StructField(_WRITE_COLUMN, StringType())]))
         # Spark reads an empty partition value back as null, so it is restored where the column cannot be null.
         for name in self.spec.partition_by:
             if not self.schema[name].nullable:
@@ -192,8 +194,7 @@ class KeyedTable(Table):
     def upsert(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Merge a batch that is small beside the table, and return the batch as stored. See ``append`` on labels."""
         stored = self.append(self.spec.merge(self._conform(rows)), label)
-        _, commits = self._live_parts()
-        if len(commits) > MAX_UNMERGED_WRITES:
+        if self._is_due_for_compaction():
             with suppress(ConcurrentWriteError):
                 self.compact()
         return stored
@@ -203,6 +204,13 @@ class KeyedTable(Table):
         version = self.version
         return self.replace(self.read(), based_on=version)
 
+    def _is_due_for_compaction(self) -> bool:
+        _, commits = self._live_parts()
+        if len(commits) % UPSERTS_PER_SIZE_CHECK:
+            return False
+        oldest, *later = (files.size_in_bytes(self.spark, self._folder(commit.write_id)) for commit in commits)
+        return sum(later) >= oldest * GROWTH_BEFORE_COMPACTION
+
 
 def distinct_rows(rows: DataFrame) -> DataFrame:
     """The ``merge`` of a table whose key is the whole row, so that a repeated job adds nothing to it."""

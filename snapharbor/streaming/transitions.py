@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapharbor.domain import DONE, FAIL, OPEN_STATUSES
-from snapharbor.operators.keyed import latest_per_key, lookup
+from snapharbor.operators.keyed import latest_per_key, lookup, narrow_to_batch
 from snapharbor.plans.ledger.jobs import CHANGE_SCHEMA
 from snapharbor.session import materialize
 from snapharbor.sources.tables import TableSpec
@@ -32,9 +32,10 @@ def track_transitions(warehouse: Warehouse, changes: DataFrame) -> None:
     journal = warehouse.table(CHANGE_JOURNAL)
 
     def store_batch(batch: DataFrame, label: str) -> None:
-        touched = journal.append(batch, label).select("uuid").distinct()
-        history = materialize(lookup(journal.read(), touched, ["uuid"], "left_semi").distinct())
-        warehouse.keyed_table(LOAD_STATES).upsert(replay_changes(warehouse.ledger.current(), history), label)
+        new = journal.append(batch, label)
+        history = materialize(narrow_to_batch(journal.read(), new, ["uuid"]).distinct())
+        loads = narrow_to_batch(warehouse.ledger.current(), new, ["uuid"])
+        warehouse.keyed_table(LOAD_STATES).upsert(replay_changes(loads, history), label)
 
     drain(warehouse, "transitions", changes, store_batch)
 

@@ -15,6 +15,7 @@ from snapharbor.plain_sql import plain_sql
 from snapharbor.plans.models import queries as models
 from snapharbor.plans.models.builds import SHARES, cluster_builds
 from snapharbor.plans.models.failure_risk import score_calls
+from snapharbor.plans.models.recommendations import recommend
 from snapharbor.plans.monitoring import queries as monitoring
 from snapharbor.plans.monitoring.estimates import distinct_characters, hot_characters
 from snapharbor.sources.inputs import read_table
@@ -156,3 +157,12 @@ def test_recommendations_are_complete_and_recover_more_than_popularity(spark, da
         recovered += sum(marks)
         recovered_by_popularity += hidden.get(account) in candidates[:5]
     assert len(hidden) < 200 or recovered > 1.5 * recovered_by_popularity
+
+
+@pytest.mark.parametrize(
+    ("held", "expected"),
+    [({"a": [1]}, []), ({"a": [1], "b": [1], "c": [1, 2]}, [("a", 1, 2), ("b", 1, 2)])],
+)
+def test_recommendations_need_no_minimum_of_accounts(spark, held, expected):
+    accounts = spark.createDataFrame(list(held.items()), "account_id string, held array<bigint>")
+    assert_same_rows(recommend(accounts).select("account_id", "place", "achievement_id"), expected)

@@ -76,6 +76,12 @@ def test_an_unpaired_surrogate_stays_escaped(spark):
     assert evaluate(spark, [text], json_text.unescape_non_ascii(F.col("text"))) == ['["\\ud83dé","\\\\u00e9"]']
 
 
+def test_a_text_of_several_pieces_is_unescaped_throughout(spark):
+    names = ["별😀\\u"] * 150_000
+    (landed,) = evaluate(spark, [json.dumps(names)], json_text.unescape_non_ascii(F.col("text")))
+    assert set(landed[1:-1].split(", ")) == {'"별😀\\\\u"'} and len(json.loads(landed)) == len(names)
+
+
 def test_equal_numbers_get_one_spelling(spark):
     texts = ['[100,0,0.0000001,"1.0",1' + "0" * 30 + "]", '[1e2,-0e0,1E-7,"1.0",1e30]', '[100.0,-0.0,1e-7,"1.0",1E30]']
     assert evaluate(spark, texts, json_text.plain_numbers(F.to_json("document"))) == [texts[0]] * 3

@@ -97,6 +97,16 @@ def test_the_landing_store_gives_back_every_object_unchanged(spark, warehouse, a
     assert_same_rows(warehouse.landing.objects().select(*objects.columns), objects)
 
 
+def test_a_very_long_unreadable_object_stops_no_other_load(warehouse_with):
+    cut_short = '["' + "x😀" * 8_000_000
+    warehouse = warehouse_with(
+        load_ledger=[load("u1", "READY"), load("u2", "READY", f"big{PATH}")],
+        landed_objects=[(PATH, roster("x"), NOON), (f"big{PATH}", cut_short, NOON)],
+    )
+    stage_pending(warehouse, CHARACTERS)
+    assert statuses(warehouse) == {"u1": "STAGING", "u2": "FAIL"}
+
+
 def test_the_whole_flow_closes_its_loads_and_a_second_run_changes_nothing(spark, warehouse):
     achievements = '{"account_id":"a","achievement_achieve":[{"achievement_id":7,"score":1}]}'
     replies = [

@@ -65,7 +65,7 @@ def test_odd_partition_values_come_back_unchanged(spark, warehouse):
 
 
 def test_upserts_merge_by_key_before_and_after_compaction(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_UNMERGED_WRITES", 2)
+    monkeypatch.setattr(tables, "UPSERTS_PER_SIZE_CHECK", 3)
     table = warehouse.keyed_table(KEYED)
     table.upsert(frame(spark, SCHEMA, [("a", 2), ("a", 1), ("b", 1)]), label="first")
     table.upsert(frame(spark, SCHEMA, [("a", 1), ("b", 2)]))
@@ -75,6 +75,14 @@ def test_upserts_merge_by_key_before_and_after_compaction(spark, warehouse, monk
     assert_same_rows(table.read_unmerged(), [("a", 2), ("b", 2), ("c", 1)])
 
 
+def test_small_upserts_do_not_rewrite_a_large_table(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(tables, "UPSERTS_PER_SIZE_CHECK", 2)
+    table = warehouse.keyed_table(KEYED)
+    table.upsert(spark.range(5_000).selectExpr("md5(string(id)) AS key", "1 AS version"))
+    table.upsert(frame(spark, SCHEMA, [("a", 1)]))
+    assert table.obsolete_folders() == []
+
+
 def add_records(spark, path, records):
     """Add JSON records under their ids, through a table that is opened anew, and return all its rows as dicts."""
     texts = frame(spark, "id int, text string", [(key, json.dumps(record)) for key, record in records.items()])
