@@ -54,6 +54,11 @@ def _import(spark: SparkSession, args: Arguments) -> None:
     Warehouse.starting_from(spark, args.data_dir, *found, folder=args.warehouse).import_initial_rows()
 
 
+def _import_objects(spark: SparkSession, args: Arguments) -> None:
+    """Copy a bucket that holds one JSON file per snapshot into the warehouse's store."""
+    Warehouse(spark, args.warehouse).landing.put(ObjectFolder(spark, args.store).objects(args.bucket))
+
+
 def _collect(spark: SparkSession, args: Arguments) -> None:
     """Land the daily snapshots and record each attempt in the ledger."""
     collect_snapshots(Warehouse(spark, args.warehouse), _snapshot_replies(spark, args))
@@ -141,6 +146,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
     for name, run, option_groups in (
         ("import", _import, [_warehouse_option, _data_option]),
+        ("import-objects", _import_objects, [_warehouse_option, _bucket_options]),
         ("collect", _collect, [_warehouse_option, _api_options, _collection_options]),
         ("stage-load", _stage_load, [_warehouse_option, _load_options]),
         ("stage", _stage, [_warehouse_option, _dataset_option]),
@@ -166,6 +172,11 @@ def _data_option(command: argparse.ArgumentParser) -> None:
     command.add_argument("--data-dir", required=True, help="a folder with one <table>.parquet per input table")
 
 
+def _bucket_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--store", required=True, help="the root under which the bucket lies, such as s3a://")
+    command.add_argument("--bucket", required=True, help="the bucket's name")
+
+
 def _dataset_option(command: argparse.ArgumentParser) -> None:
     command.add_argument("--dataset", choices=DATASETS, help="stage only this dataset")
 

@@ -42,14 +42,16 @@ def lookup(
 def salted_lookup(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:
     """``lookup`` that deals each hot key's rows out to all tasks itself. ``rows`` is read twice.
 
-    This is for joins whose work lies after the match. Adaptive execution goes by compressed bytes, so it overlooks a
-    hot key whose rows are tiny and alike but each pick up a large value to process. Rows are dealt by their own
-    hash, so they should differ in some column.
+    Adaptive execution goes by compressed bytes, so it can overlook a hot key whose rows are tiny and alike but each
+    pick up a large value to process. Here a sketch finds the hot keys, and each gets salts in proportion to its
+    share. Rows choose a salt by their own hash, so they should differ in some column.
     """
     fingerprint = F.xxhash64(*key)
-    (hot,) = rows.select(fingerprint.alias("key")).freqItems(["key"], support=1 / _MAX_HOT_KEYS).first()
+    top = F.call_function("approx_top_k", fingerprint, F.lit(_MAX_HOT_KEYS), F.lit(10 * _MAX_HOT_KEYS))
+    total, busiest = rows.agg(F.count("*"), top).first()
     salts = _SALTS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ways = F.when(fingerprint.isin(hot), salts).otherwise(1)
+    shares = {hot: count * salts // total for hot, count in busiest}
+    ways = F.coalesce(*(F.when(fingerprint == hot, share) for hot, share in shares.items() if share > 1), F.lit(1))
     salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), ways))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
     return lookup(salted, copies, [*key, "_salt"]).drop("_salt")

@@ -12,7 +12,8 @@ def join_within_one_edit(left: DataFrame, left_text: str, right: DataFrame, righ
     """
     probes = _with_edit_keys(left, left_text, if_shorter="insert", if_longer="delete")
     index = _with_edit_keys(right, right_text, if_shorter="delete", if_longer="insert")
-    pairs = probes.join(index, "_edit_key").drop("_edit_key")
+    # Spark's size estimates do not count the many keys per text, so neither side may be broadcast on their strength.
+    pairs = probes.join(index.hint("merge"), "_edit_key").drop("_edit_key")
     # The distance is -1 beyond one edit, which happens only if two hashes collide.
     return pairs.withColumn("edits", F.levenshtein(left_text, right_text, 1)).where(F.col("edits") >= 0).distinct()
 

@@ -18,6 +18,7 @@ from snapharbor.sources.queues import FileQueue
 from snapharbor.sources.tables import TableSpec
 from snapharbor.sources.warehouse import Warehouse
 
+# A placeholder address and a fixed day, so that a run without arguments is repeatable.
 DEFAULT_BASE_URL = "https://api.game.invalid/v1/"
 DEFAULT_TODAY = date(2024, 3, 1)
 

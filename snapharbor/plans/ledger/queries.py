@@ -11,6 +11,7 @@ from snapharbor.sources.database import Database
 from snapharbor.sources.inputs import read_table, read_tables
 from snapharbor.sources.warehouse import Warehouse
 
+# A fixed time, so that a run without arguments is repeatable.
 DEFAULT_CLAIM_TIME = datetime(2024, 3, 1, 12, tzinfo=UTC)
 
 

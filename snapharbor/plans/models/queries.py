@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from snapharbor.functions.dates import seoul_day
 from snapharbor.plans.models.builds import cluster_builds, stat_shares
 from snapharbor.plans.models.failure_risk import score_calls, with_outcome
-from snapharbor.plans.models.recommendations import hold_out, recommend
+from snapharbor.plans.models.recommendations import held_achievements, hide_one, recommend
 from snapharbor.sources.inputs import read_table
 
 DEFAULT_FIRST_SCORED_DAY = date(2024, 2, 24)
@@ -31,6 +31,6 @@ def cluster_character_builds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommend_achievements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five achievements each account is most likely to gain. ``is_hidden`` marks the held-out ones it recovers."""
-    picks = recommend(hold_out(read_table(spark, data_dir, "staged_achievements")))
+    picks = recommend(hide_one(held_achievements(read_table(spark, data_dir, "staged_achievements"))))
     is_hidden = F.col("achievement_id").eqNullSafe(F.col("hidden")).alias("is_hidden")
     return picks.select("account_id", "place", "achievement_id", "affinity", is_hidden)

@@ -5,14 +5,18 @@ that holds it, blended with its share among all accounts. Nothing here pairs acc
 Lists and windows hold each achievement at most once, so their size is that of the game's list of achievements.
 """
 
+import math
+from functools import partial
+
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IDF, HashingTF, Normalizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapharbor.domain import ACHIEVEMENTS
 from snapharbor.operators.keyed import broadcast_if_small, lookup
-from snapharbor.session import materialize
+from snapharbor.session import materialize, run_together
 
 PLACES = 5
 SEGMENTS = 8
@@ -20,52 +24,82 @@ MIN_HELD_TO_HIDE = 3
 
 _SEGMENT_WEIGHT = 0.75
 _HASHED_FEATURES = 1 << 12
+_MAX_STEPS = 10
 _SEED = 7
 
 
-def hold_out(snapshots: DataFrame) -> DataFrame:
-    """One row per account: the achievements to learn from as ``held``, and one set aside for testing as ``hidden``."""
-    pairs = snapshots.select(*ACHIEVEMENTS.key).dropna().distinct()
-    draw = F.sha2(F.concat_ws(":", "account_id", F.col("achievement_id").cast("string")), 256)
-    accounts = pairs.groupBy("account_id").agg(
-        F.collect_list("achievement_id").alias("held"),
-        F.when(F.count("*") >= MIN_HELD_TO_HIDE, F.min_by("achievement_id", draw)).alias("hidden"),
-    )
-    return accounts.withColumn("held", F.array_except("held", F.array("hidden")))
+def held_achievements(snapshots: DataFrame) -> DataFrame:
+    """One row per account, with the list of achievements that it has ever ``held``."""
+    pairs = snapshots.select(*ACHIEVEMENTS.key).dropna()
+    return pairs.groupBy("account_id").agg(F.collect_set("achievement_id").alias("held"))
 
 
-def recommend(accounts: DataFrame, places: int = PLACES) -> DataFrame:
-    """For accounts with a ``held`` list, one row per ``place`` with an ``achievement_id`` and its ``affinity``."""
-    segmented = _with_segment(materialize(accounts))
-    charts = broadcast_if_small(materialize(_segment_charts(segmented)))
-    # The best achievements that an account lacks lie within the first ``places`` plus as many as it holds.
-    depth = F.explode(F.sequence(F.lit(1), F.size("held") + places))
-    charted = lookup(segmented.withColumn("rank", depth), charts, ["segment", "rank"], "inner")
-    candidates = charted.where(~F.array_contains("held", F.col("achievement_id"))).drop("held", "segment")
-    place = F.row_number().over(Window.partitionBy("account_id").orderBy("rank"))
-    return candidates.withColumn("place", place).where(F.col("place") <= places).drop("rank")
+def hide_one(accounts: DataFrame) -> DataFrame:
+    """Move one achievement, chosen by hash, from ``held`` to ``hidden``, where the account has enough to spare one."""
 
+    def with_draw(achievement: Column) -> Column:
+        return F.struct(F.sha2(F.concat_ws(":", "account_id", achievement), 256), achievement.alias("id"))
 
-def _with_segment(accounts: DataFrame) -> DataFrame:
-    """Cluster accounts by the direction of their achievements, in which those that nearly all hold count little."""
+    hidden = F.when(F.size("held") >= MIN_HELD_TO_HIDE, F.array_min(F.transform("held", with_draw))["id"])
+    return accounts.withColumn("hidden", hidden).withColumn("held", F.array_except("held", F.array("hidden")))
+
+
+def recommend(accounts: DataFrame) -> DataFrame:
+    """For accounts with a ``held`` list, one row per ``place`` with an ``achievement_id`` and its ``affinity``.
+
+    The segments first have to prove themselves by recovering achievements that were hidden from them. Unless they beat
+    plain popularity by two standard deviations, popularity is used.
+    """
+    accounts = materialize(accounts)
     if accounts.isEmpty():
-        return accounts.withColumn("segment", F.lit(0))
-    counts = HashingTF(inputCol="held", outputCol="counts", numFeatures=_HASHED_FEATURES).transform(accounts)
-    weighted = IDF(inputCol="counts", outputCol="weights").fit(counts).transform(counts)
-    vectors = Normalizer(inputCol="weights", outputCol="features").transform(weighted)
-    # The block solver fails when there are fewer different accounts than segments.
-    model = KMeans(k=SEGMENTS, seed=_SEED, solver="row", predictionCol="segment").fit(vectors)
-    return materialize(model.transform(vectors).select(*accounts.columns, "segment"))
+        return _picks(accounts.withColumn("segment", F.lit(0)), segment_weight=0)
+    trial = hide_one(accounts)
+    segments = _learn_segments(trial)
+    trial = _with_segment(trial, segments)
+    tries = (partial(_recovered, trial, weight) for weight in (0, _SEGMENT_WEIGHT))
+    by_popularity, by_segment = run_together(accounts.sparkSession, tries)
+    segments_help = by_segment - by_popularity > 2 * math.sqrt(by_segment + by_popularity)
+    return _picks(_with_segment(accounts, segments), _SEGMENT_WEIGHT if segments_help else 0)
+
+
+def _learn_segments(accounts: DataFrame) -> PipelineModel:
+    """Cluster accounts by the direction of their achievements, in which those that nearly all hold count little."""
+    stages = [
+        HashingTF(inputCol="held", outputCol="counts", numFeatures=_HASHED_FEATURES),
+        IDF(inputCol="counts", outputCol="weights"),
+        Normalizer(inputCol="weights", outputCol="features"),
+        # The block solver fails when there are fewer different accounts than segments.
+        KMeans(k=SEGMENTS, maxIter=_MAX_STEPS, seed=_SEED, solver="row", predictionCol="segment"),
+    ]
+    return Pipeline(stages=stages).fit(accounts)
+
+
+def _with_segment(accounts: DataFrame, segments: PipelineModel) -> DataFrame:
+    return materialize(segments.transform(accounts).select(*accounts.columns, "segment"))
+
+
+def _recovered(trial: DataFrame, segment_weight: float) -> int:
+    return _picks(trial, segment_weight).where(F.col("achievement_id") == F.col("hidden")).count()
+
+
+def _picks(segmented: DataFrame, segment_weight: float) -> DataFrame:
+    charts = broadcast_if_small(materialize(_charts(segmented, segment_weight)))
+    # The best achievements that an account lacks lie within the first ``PLACES`` plus as many as it holds.
+    depth = F.explode(F.sequence(F.lit(1), F.size("held") + PLACES))
+    charted = lookup(segmented.withColumn("rank", depth), charts, ["segment", "rank"], "inner")
+    candidates = charted.where(~F.array_contains("held", F.col("achievement_id"))).drop("held", "segment")
+    place = F.row_number().over(Window.partitionBy("account_id").orderBy("rank"))
+    return candidates.withColumn("place", place).where(F.col("place") <= PLACES).drop("rank")
 
 
-def _segment_charts(segmented: DataFrame) -> DataFrame:
+def _charts(segmented: DataFrame, segment_weight: float) -> DataFrame:
     """Every known achievement with its ``affinity`` and ``rank`` in every segment."""
     sizes = dict(segmented.groupBy("segment").count().collect())
     held = segmented.select("segment", F.explode("held").alias("achievement_id"))
     overall = F.count("*") / max(sum(sizes.values()), 1)
     within = [F.count_if(F.col("segment") == segment) / sizes.get(segment, 1) for segment in range(SEGMENTS)]
     shares = held.groupBy("achievement_id").agg(overall.alias("overall"), F.array(*within).alias("within"))
-    affinity = _SEGMENT_WEIGHT * F.col("share") + (1 - _SEGMENT_WEIGHT) * F.col("overall")
+    affinity = segment_weight * F.col("share") + (1 - segment_weight) * F.col("overall")
     charts = shares.select("*", F.posexplode("within").alias("segment", "share")).withColumn("affinity", affinity)
     rank = F.row_number().over(Window.partitionBy("segment").orderBy(F.desc("affinity"), "achievement_id"))
     return charts.select("segment", rank.alias("rank"), "achievement_id", "affinity")

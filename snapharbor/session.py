@@ -20,15 +20,14 @@ REQUIRED_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Split the partition of a hot join key even if a later step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The default INT96 timestamps have no statistics, so a time filter could not skip files.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
-# Settings that help, but can only be given when a session starts.
+# Defaults for a session that is started here. No result depends on them.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.session.timeZone": "UTC",
 }
 

@@ -2,7 +2,6 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -43,10 +42,10 @@ class Database:
         """The configured database. A single-machine session without one gets a new, embedded Derby database."""
         if database := cls.configured(spark):
             return database
-        location = urlsplit(files.qualified(spark, scratch_folder(spark)))
-        if not runs_locally(spark) or location.scheme != "file":
+        location = files.qualified(spark, scratch_folder(spark))
+        if not runs_locally(spark) or not location.startswith("file:"):
             raise RuntimeError(f"set {SETTINGS_PREFIX}url to a database that all executors can reach")
-        return cls(f"jdbc:derby:{unquote(location.path)};create=true")
+        return cls(f"jdbc:derby:{location.removeprefix('file:')};create=true")
 
     def append(self, rows: DataFrame, table: str) -> None:
         """Add rows to ``table``, creating it if it is missing.

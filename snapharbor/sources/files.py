@@ -16,9 +16,9 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def qualified(spark: SparkSession, path: str) -> str:
-    """``path`` as an absolute URI with its scheme."""
+    """``path`` as an absolute path with its scheme, the way Spark reports it."""
     file_system, hadoop_path = _resolve(spark, path)
-    return file_system.makeQualified(hadoop_path).toUri().toASCIIString()
+    return file_system.makeQualified(hadoop_path).toString()
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:

@@ -6,7 +6,9 @@ snapshot, as collectors that upload objects one by one do. Both give rows of ``s
 
 import re
 from collections.abc import Iterator
+from urllib.parse import quote
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
@@ -107,20 +109,25 @@ class ObjectFolder:
         location = self.root + source_path
         if not files.exists(self.spark, location):
             return self.spark.createDataFrame([], "source_path string, modified_at timestamp, body string")
-        file = self.spark.read.text(re.sub(r"([\\*?\[\]{}])", r"\\\1", location), wholetext=True)
+        file = self.spark.read.text(_literal_path(location), wholetext=True)
         return file.select(F.lit(source_path), "_metadata.file_modification_time", "value").toDF(*_OBJECT_COLUMNS)
 
+    def objects(self, bucket: str) -> DataFrame:
+        """Every non-empty object of one bucket, ready for ``LandingStore.put``."""
+        folder = files.qualified(self.spark, self.root + bucket).rstrip("/")
+        found = self.spark.read.load(_literal_path(folder), "binaryFile", recursiveFileLookup=True)
+        source_path = F.concat(F.lit(bucket), F.substr("path", F.lit(len(folder) + 1)))
+        return found.select(source_path, "modificationTime", F.col("content").cast("string")).toDF(*_OBJECT_COLUMNS)
+
     @classmethod
     def export(cls, objects: DataFrame, root: str) -> "ObjectFolder":
         """Unpack objects into a folder that does not exist yet. The tasks write the files themselves."""
         spark = objects.sparkSession
         if files.exists(spark, root):
             raise FileExistsError(root)
-        root_uri = re.sub(r"\As3a:", "s3:", files.qualified(spark, root))
+        root_uri = quote(re.sub(r"\As3a:", "s3:", files.qualified(spark, root)), safe=":/@")
 
         def write_objects(rows: Iterator[Row]) -> None:
-            from pyarrow.fs import FileSystem
-
             file_system, folder = FileSystem.from_uri(root_uri)
             for source_path, body in rows:
                 if ".." in source_path.split("/"):
@@ -132,3 +139,8 @@ class ObjectFolder:
 
         objects.select("source_path", "body").foreachPartition(write_objects)
         return cls(spark, root)
+
+
+def _literal_path(path: str) -> str:
+    """Keep Spark from reading a path as a pattern."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)

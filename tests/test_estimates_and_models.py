@@ -2,6 +2,7 @@
 
 import hashlib
 import math
+import random
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from datetime import timedelta
@@ -166,3 +167,17 @@ def test_recommendations_are_complete_and_recover_more_than_popularity(spark, da
 def test_recommendations_need_no_minimum_of_accounts(spark, held, expected):
     accounts = spark.createDataFrame(list(held.items()), "account_id string, held array<bigint>")
     assert_same_rows(recommend(accounts).select("account_id", "place", "achievement_id"), expected)
+
+
+def test_accounts_without_any_pattern_get_the_most_popular_achievements(spark):
+    draw = random.Random(1)
+    held = {f"a{number}": {int(draw.random() ** 2 * 60) for _ in range(6)} for number in range(300)}
+    popularity = Counter(achievement for own in held.values() for achievement in own)
+    chart = sorted(popularity, key=lambda achievement: (-popularity[achievement], achievement))
+    expected = [
+        (account, place, achievement)
+        for account, own in held.items()
+        for place, achievement in enumerate([entry for entry in chart if entry not in own][:5], start=1)
+    ]
+    accounts = spark.createDataFrame([(account, list(own)) for account, own in held.items()], ["account_id", "held"])
+    assert_same_rows(recommend(accounts).select("account_id", "place", "achievement_id"), expected)

@@ -158,6 +158,7 @@ def test_one_load_is_staged_from_its_file_whatever_its_status_and_only_once(spar
     warehouse = warehouse_with(load_ledger=[load("u1", "DONE", path), load("u2", "READY")])
     store = ObjectFolder.export(frame(spark, "landed_objects", [(path, roster("x"), NOON)]), str(tmp_path / "a store"))
     assert (tmp_path / "a store" / path).read_text() == roster("x")
+    assert_same_rows(store.objects("b[1] 별"), store.find(path))
     for _ in range(2):
         assert_same_rows(stage_load(warehouse, "u1", store).select("ocid", "load_id"), [("x", "u1")])
     assert statuses(warehouse) == {"u1": "STAGING", "u2": "READY"}
