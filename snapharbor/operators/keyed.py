@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 200_000
 MAX_BROADCAST_HASHES = 1_000_000
 
+MIN_HOT_ROWS = 10_000
 _MAX_HOT_KEYS = 100
-_SALTS_PER_TASK = 4
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -39,22 +39,22 @@ def lookup(
     return rows.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
-def salted_lookup(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:
-    """``lookup`` that deals each hot key's rows out to all tasks itself. ``rows`` is read twice.
+def split_lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
+    """``lookup`` that keeps hot keys out of the shuffle. ``rows`` is read more than once, so it should be stored.
 
-    Adaptive execution goes by compressed bytes, so it can overlook a hot key whose rows are tiny and alike but each
-    pick up a large value to process. Here a sketch finds the hot keys, and each gets salts in proportion to its
-    share. Rows choose a salt by their own hash, so they should differ in some column.
+    Adaptive execution goes by compressed bytes, so it underrates a hot key whose rows are copies or nearly so. Here a
+    sketch finds the hot keys. Their rows stay where they are, and only their entries in ``table`` are broadcast.
     """
     fingerprint = F.xxhash64(*key)
     top = F.call_function("approx_top_k", fingerprint, F.lit(_MAX_HOT_KEYS), F.lit(10 * _MAX_HOT_KEYS))
     total, busiest = rows.agg(F.count("*"), top).first()
-    salts = _SALTS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shares = {hot: count * salts // total for hot, count in busiest}
-    ways = F.coalesce(*(F.when(fingerprint == hot, share) for hot, share in shares.items() if share > 1), F.lit(1))
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), ways))
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
-    return lookup(salted, copies, [*key, "_salt"]).drop("_salt")
+    rows_per_task = total / int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot = [value for value, count in busiest if count >= max(rows_per_task / 2, MIN_HOT_ROWS)]
+    if not hot:
+        return lookup(rows, table, key, how)
+    is_hot = fingerprint.isin(hot)
+    in_place = lookup(rows.where(is_hot), F.broadcast(table.where(is_hot)), key, how)
+    return in_place.union(lookup(rows.where(~is_hot), table, key, how))
 
 
 def narrow_to_batch(table: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:

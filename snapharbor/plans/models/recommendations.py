@@ -93,7 +93,7 @@ def _picks(segmented: DataFrame, segment_weight: float) -> DataFrame:
 
 
 def _charts(segmented: DataFrame, segment_weight: float) -> DataFrame:
-    """Every known achievement with its ``affinity`` and ``rank`` in every segment."""
+    """Every known achievement with its ``affinity`` and ``rank`` in each of the few segments."""
     sizes = dict(segmented.groupBy("segment").count().collect())
     held = segmented.select("segment", F.explode("held").alias("achievement_id"))
     overall = F.count("*") / max(sum(sizes.values()), 1)

@@ -9,7 +9,7 @@ from snapharbor.functions.dates import MICROS_PER_SECOND, SECONDS_PER_HOUR, epoc
 from snapharbor.functions.json_text import record_count
 from snapharbor.functions.naming import table_name
 from snapharbor.operators.json_rows import once
-from snapharbor.operators.keyed import lookup, salted_lookup
+from snapharbor.operators.keyed import lookup, split_lookup
 from snapharbor.operators.timelines import merge_intervals_in_blocks
 from snapharbor.session import materialize
 
@@ -81,7 +81,7 @@ def redundant_calls(replies: DataFrame) -> DataFrame:
     is_final = (seoul_day("called_at") > F.col("request_date")) & is_good_reply()
     settled = replies.where(is_final).groupBy(*REQUEST_KEY).agg(F.min("called_at").alias("settled_at"))
     is_redundant = F.col("called_at") > F.col("settled_at")
-    calls = salted_lookup(replies.select(*REQUEST_KEY, "call_id", "caller", "called_at"), settled, REQUEST_KEY)
+    calls = split_lookup(replies, settled, REQUEST_KEY)
     return calls.groupBy("caller", "data_nm").agg(
         F.count("*").alias("calls"),
         F.count_if(is_redundant).alias("redundant_calls"),

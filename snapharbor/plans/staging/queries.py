@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from snapharbor.domain import ACHIEVEMENTS, CHARACTERS, DATASETS, READY
@@ -21,27 +21,26 @@ from snapharbor.sources.warehouse import Warehouse
 _CHARACTER_COLUMNS = ("ocid", "account_id", "character_name", "world_name", "character_class", "character_level")
 
 
-def stage_one_load(
-    spark: SparkSession, data_dir: str, folder: str | None = None, load_id: str | None = None
-) -> DataFrame:
-    """Stage one character load from its JSON file and return its rows. By default it is the largest pending one."""
+def stage_one_load(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Stage a single load from its JSON file and return its rows. It takes the largest pending character list."""
     warehouse = Warehouse.starting_from(spark, data_dir, "load_ledger", folder=folder)
-    ledger, objects = warehouse.ledger.current(), read_table(spark, data_dir, "landed_objects")
-    load_id = _largest_pending_load(ledger, objects) if load_id is None else load_id
-    if load_id is None:
+    objects = read_table(spark, data_dir, "landed_objects")
+    load = _largest_pending_load(warehouse.ledger.current(), objects)
+    if load is None:
         rows = warehouse.staging(CHARACTERS).read().limit(0).withColumn("staging_table", F.lit(""))
     else:
-        snapshot = objects.join(ledger.where(F.col("uuid") == load_id), "source_path", "left_semi")
-        rows = stage_load(warehouse, load_id, ObjectFolder.export(snapshot, scratch_folder(spark)))
+        store = ObjectFolder(spark, scratch_folder(spark))
+        store.add(load.source_path, objects)
+        rows = stage_load(warehouse, load.uuid, store)
     return rows.select("load_id", "date_info", "staging_table", *_CHARACTER_COLUMNS)
 
 
-def _largest_pending_load(ledger: DataFrame, objects: DataFrame) -> str | None:
+def _largest_pending_load(ledger: DataFrame, objects: DataFrame) -> Row | None:
     pending = ledger.where((F.col("status") == READY) & (F.col("data_name") == CHARACTERS.endpoint))
     body = F.col("body")
     arrays = objects.where(body.rlike(r"\A\s*\[") & is_json(body)).select("source_path", F.length(body).alias("size"))
     candidates = pending.groupBy("source_path").agg(F.min("uuid").alias("uuid")).join(arrays, "source_path")
-    return candidates.agg(F.min_by("uuid", F.struct(-F.col("size"), "uuid"))).first()[0]
+    return candidates.orderBy(F.desc("size"), "uuid").first()
 
 
 def stage_pending_loads(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

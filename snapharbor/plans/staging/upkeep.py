@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from snapharbor.domain import DONE, Dataset
 from snapharbor.functions.naming import path_parts
-from snapharbor.operators.keyed import lookup
+from snapharbor.operators.keyed import split_lookup
 from snapharbor.sources.ledger import rows_of_loads
 from snapharbor.sources.tables import Table, TableSpec
 from snapharbor.sources.warehouse import Warehouse
@@ -32,7 +32,7 @@ def compact_staging_table(warehouse: Warehouse, dataset: Dataset) -> DataFrame:
     version, rows = staging.version, staging.read()
     promoted = rows_of_loads(rows, warehouse.ledger.with_status(DONE))
     archived = staging_archive(warehouse, dataset).append(promoted, label=f"staging-{version}")
-    remaining = lookup(rows, archived.select("load_id").distinct(), ["load_id"], "left_anti")
+    remaining = split_lookup(rows, archived.select("load_id").distinct(), ["load_id"], "left_anti")
     merged = remaining.groupBy("load_id", "date_info", *dataset.value_columns).agg(
         F.min("loaded_at").alias("loaded_at"), F.sum("copies").alias("copies")
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapharbor.domain import REQUEST_KEY
-from snapharbor.operators.keyed import latest_per_key, lookup, narrow_to_batch, salted_lookup
+from snapharbor.operators.keyed import latest_per_key, lookup, narrow_to_batch, split_lookup
 from snapharbor.operators.replies import REPLY_ORDER
 from snapharbor.session import materialize
 
@@ -36,7 +36,7 @@ class RecordedApi:
 
     def answer(self, calls: DataFrame) -> DataFrame:
         answers = narrow_to_batch(self._answers, calls, REQUEST_KEY)
-        return _explain_unanswered(salted_lookup(calls, answers, REQUEST_KEY))
+        return _explain_unanswered(split_lookup(calls, answers, REQUEST_KEY))
 
 
 class RecordedAttempts:

@@ -39,6 +39,12 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(hadoop_path)
 
 
+def move(spark: SparkSession, source: str, destination: str) -> None:
+    file_system, hadoop_path = _resolve(spark, source)
+    if not file_system.rename(hadoop_path, _resolve(spark, destination)[1]):
+        raise OSError(f"could not move {source} to {destination}")
+
+
 def create_file(spark: SparkSession, path: str, text: str = "") -> None:
     """Create a small file that does not exist yet. An empty one appears all at once on every file system."""
     file_system, hadoop_path = _resolve(spark, path)

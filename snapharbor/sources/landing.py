@@ -5,11 +5,9 @@ snapshot, as collectors that upload objects one by one do. Both give rows of ``s
 """
 
 import re
-from collections.abc import Iterator
-from urllib.parse import quote
+import uuid
 
-from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
@@ -104,9 +102,7 @@ class ObjectFolder:
 
     def find(self, source_path: str) -> DataFrame:
         """The object at one path, if any."""
-        if ".." in source_path.split("/"):
-            raise ValueError(f"the path {source_path!r} leads out of the store")
-        location = self.root + source_path
+        location = self._locate(source_path)
         if not files.exists(self.spark, location):
             return self.spark.createDataFrame([], "source_path string, modified_at timestamp, body string")
         file = self.spark.read.text(_literal_path(location), wholetext=True)
@@ -114,31 +110,26 @@ class ObjectFolder:
 
     def objects(self, bucket: str) -> DataFrame:
         """Every non-empty object of one bucket, ready for ``LandingStore.put``."""
-        folder = files.qualified(self.spark, self.root + bucket).rstrip("/")
+        folder = files.qualified(self.spark, self._locate(bucket)).rstrip("/")
         found = self.spark.read.load(_literal_path(folder), "binaryFile", recursiveFileLookup=True)
         source_path = F.concat(F.lit(bucket), F.substr("path", F.lit(len(folder) + 1)))
         return found.select(source_path, "modificationTime", F.col("content").cast("string")).toDF(*_OBJECT_COLUMNS)
 
-    @classmethod
-    def export(cls, objects: DataFrame, root: str) -> "ObjectFolder":
-        """Unpack objects into a folder that does not exist yet. The tasks write the files themselves."""
-        spark = objects.sparkSession
-        if files.exists(spark, root):
-            raise FileExistsError(root)
-        root_uri = quote(re.sub(r"\As3a:", "s3:", files.qualified(spark, root)), safe=":/@")
-
-        def write_objects(rows: Iterator[Row]) -> None:
-            file_system, folder = FileSystem.from_uri(root_uri)
-            for source_path, body in rows:
-                if ".." in source_path.split("/"):
-                    raise ValueError(f"the path {source_path!r} leads out of the store")
-                location = f"{folder}/{source_path}"
-                file_system.create_dir(location.rpartition("/")[0])
-                with file_system.open_output_stream(location, compression=None) as file:
-                    file.write(body.encode())
-
-        objects.select("source_path", "body").foreachPartition(write_objects)
-        return cls(spark, root)
+    def add(self, source_path: str, objects: DataFrame) -> None:
+        """Store the one of ``objects`` that has ``source_path`` as a new file, ending in a line break."""
+        location = self._locate(source_path)
+        if files.exists(self.spark, location):
+            raise FileExistsError(location)
+        # Spark chooses its own file names, so the file is written in a hidden folder and then moved up.
+        folder = f"{location.rpartition('/')[0]}/_upload-{uuid.uuid4().hex}"
+        objects.where(F.col("source_path") == source_path).select("body").limit(1).write.text(folder)
+        (name,) = (name for name in files.list_names(self.spark, folder) if name.startswith("part-"))
+        files.move(self.spark, f"{folder}/{name}", location)
+
+    def _locate(self, source_path: str) -> str:
+        if ".." in source_path.split("/"):
+            raise ValueError(f"the path {source_path!r} leads out of the store")
+        return self.root + source_path
 
 
 def _literal_path(path: str) -> str:

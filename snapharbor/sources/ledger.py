@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapharbor.domain import PROCESSING, STAGING
-from snapharbor.operators.keyed import latest_per_key, lookup
+from snapharbor.operators.keyed import latest_per_key, split_lookup
 from snapharbor.sources.tables import KeyedTable, TableSpec
 
 LEDGER = TableSpec(
@@ -64,4 +64,4 @@ def load_ids(loads: DataFrame) -> DataFrame:
 
 def rows_of_loads(staged: DataFrame, loads: DataFrame) -> DataFrame:
     """The staged rows that belong to the given ledger rows."""
-    return lookup(staged, load_ids(loads), ["load_id"], "left_semi")
+    return split_lookup(staged, load_ids(loads), ["load_id"], "left_semi")

@@ -93,6 +93,7 @@ class KafkaQueue:
             subscribe=self.topic,
             startingOffsets="earliest",
             maxOffsetsPerTrigger=self.messages_per_batch,
+            minPartitions=self.spark.sparkContext.defaultParallelism,
             includeHeaders=True,
             **self._connection(),
         )

@@ -1,7 +1,9 @@
 import os
+from unittest.mock import patch
 
 import pytest
 
+from snapharbor.operators import keyed
 from snapharbor.session import build_session
 from snapharbor.sources.warehouse import Warehouse
 from tests import awkward_tables
@@ -22,6 +24,13 @@ def spark():
     session.stop()
 
 
+@pytest.fixture(scope="session", autouse=True)
+def hot_keys_of_any_size():
+    """Let the busy keys of small tables take the same way through joins as those of large ones."""
+    with patch.object(keyed, "MIN_HOT_ROWS", 10):
+        yield
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     """Realistic input tables."""

@@ -35,6 +35,10 @@ def ordered_rows(spark, groups):
     return frame(spark, "name string, step bigint, value bigint", listed)
 
 
+def largest_task(result):
+    return max(count for _, count in rows(result.groupBy(F.spark_partition_id()).count()))
+
+
 def test_latest_per_key_takes_the_whole_winner_with_nulls_lowest(spark):
     table = frame(spark, "key string, day int, name string", [("a", 2, None), ("a", 1, "x"), (None, None, "y")] * 2)
     assert_same_rows(keyed.latest_per_key(table, ["key"], ["day"]), [("a", 2, None), (None, None, "y")])
@@ -51,12 +55,13 @@ def test_lookup_splits_a_hot_key_even_against_an_aggregate(spark, many_tasks):
         assert "skew=true" in final_plan(keyed.lookup(facts, table, ["key"]))
 
 
-def test_salted_lookup_spreads_a_hot_key_and_matches_every_row_once(spark, many_tasks):
-    facts = spark.range(9_000).select("id", F.when(F.col("id") >= 6_000, F.col("id")).alias("key"))
-    table = frame(spark, "key bigint, label string", [(None, "hot"), (6_000, "cold"), (1, "unused")])
-    joined = keyed.salted_lookup(facts, table, ["key"])
-    assert_same_rows(joined, keyed.lookup(facts, table, ["key"]))
-    assert max(count for _, count in rows(joined.groupBy(F.spark_partition_id()).count())) < 3_000
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_split_lookup_gathers_no_hot_key_and_matches_every_row_once(spark, many_tasks, how):
+    facts = spark.range(45_000, numPartitions=8).selectExpr("array(NULL, -1, id)[int(id % 3)] AS key")
+    table = frame(spark, "key bigint, label string", [(None, "hot"), (2, "cold"), (1, "unused")])
+    joined = keyed.split_lookup(facts, table, ["key"], how)
+    assert_same_rows(joined, keyed.lookup(facts, table, ["key"], how))
+    assert largest_task(joined) < 5_000
 
 
 def test_broadcasts_happen_only_below_their_limits(spark, many_tasks, monkeypatch):
@@ -77,7 +82,7 @@ def test_running_sums_carry_across_slices(spark, many_tasks, groups):
         for index, (value, total) in enumerate(zip(values, accumulate(values, initial=0)))
     ]
     assert_same_rows(result, expected)
-    assert result.where("name = 'hot' AND total IS NOT NULL").rdd.glom().map(len).max() < len(groups["hot"]) * 0.6
+    assert largest_task(result.where("total > 0")) < len(groups["hot"]) * 0.6
 
 
 def test_running_minimum_follows_a_descending_order(spark, many_tasks, groups):

@@ -156,8 +156,9 @@ def test_staging_that_stops_before_marking_leaves_each_row_once_after_a_restart(
 def test_one_load_is_staged_from_its_file_whatever_its_status_and_only_once(spark, warehouse_with, tmp_path):
     path = "b[1] 별/character/list/20240301_data.json"
     warehouse = warehouse_with(load_ledger=[load("u1", "DONE", path), load("u2", "READY")])
-    store = ObjectFolder.export(frame(spark, "landed_objects", [(path, roster("x"), NOON)]), str(tmp_path / "a store"))
-    assert (tmp_path / "a store" / path).read_text() == roster("x")
+    store = ObjectFolder(spark, str(tmp_path / "a store"))
+    store.add(path, frame(spark, "landed_objects", [(PATH, roster("y"), NOON), (path, roster("x"), NOON)]))
+    assert (tmp_path / "a store" / path).read_text() == roster("x") + "\n"
     assert_same_rows(store.objects("b[1] 별"), store.find(path))
     for _ in range(2):
         assert_same_rows(stage_load(warehouse, "u1", store).select("ocid", "load_id"), [("x", "u1")])
@@ -179,8 +180,9 @@ def test_a_load_that_cannot_be_staged_is_an_error_and_changes_nothing(warehouse_
 def test_a_folder_of_objects_is_never_left_or_overwritten(spark, tmp_path):
     with pytest.raises(ValueError, match="out of the store"):
         ObjectFolder(spark, str(tmp_path)).find("b/../../elsewhere")
+    (tmp_path / "taken").write_text("[]")
     with pytest.raises(FileExistsError):
-        ObjectFolder.export(frame(spark, "landed_objects", []), str(tmp_path))
+        ObjectFolder(spark, str(tmp_path)).add("taken", frame(spark, "landed_objects", []))
 
 
 def test_inferred_staging_holds_the_declared_rows_and_the_undeclared_fields(spark, sample_dir):
