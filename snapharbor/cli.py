@@ -11,24 +11,29 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from snapharbor.domain import CHARACTERS, DATASETS
+from snapharbor.plans.backfill.retries import requeue_failures
 from snapharbor.plans.backfill.specs import SPEC_SCHEMA, SpecError, publish_specs
 from snapharbor.plans.collection.jobs import collect_snapshots, run_snapshot_flow
+from snapharbor.plans.ledger.jobs import apply_changes
 from snapharbor.plans.promotion.jobs import promote, resume_promotion
 from snapharbor.plans.staging.jobs import LoadError, stage_load, stage_pending
+from snapharbor.plans.staging.upkeep import compact_warehouse
 from snapharbor.registry import all_queries
 from snapharbor.session import build_session
-from snapharbor.sources import files
 from snapharbor.sources.api import RecordedApi
 from snapharbor.sources.database import Database
-from snapharbor.sources.inputs import table_path
+from snapharbor.sources.inputs import has_table
 from snapharbor.sources.landing import ObjectFolder
 from snapharbor.sources.live_api import LiveApi
 from snapharbor.sources.queues import FileQueue, KafkaQueue, Queue
 from snapharbor.sources.warehouse import ADOPTABLE_TABLES, Warehouse
-from snapharbor.streaming.consumer import consume
+from snapharbor.streaming.consumer import consume, received_replies
+from snapharbor.views import create_views
 
 API_KEY_VARIABLE = "SNAPHARBOR_API_KEY"
 
+_DATA_DIR_HELP = "a folder with one <table>.parquet per input table, or catalog:<database>"
+
 Arguments = argparse.Namespace
 
 
@@ -50,13 +55,13 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _import(spark: SparkSession, args: Arguments) -> None:
     """Start a warehouse from an existing ledger, landed objects, staging tables and targets."""
-    found = [name for name in ADOPTABLE_TABLES if files.exists(spark, table_path(args.data_dir, name))]
+    found = [name for name in ADOPTABLE_TABLES if has_table(spark, args.data_dir, name)]
     Warehouse.starting_from(spark, args.data_dir, *found, folder=args.warehouse).import_initial_rows()
 
 
 def _import_objects(spark: SparkSession, args: Arguments) -> None:
     """Copy a bucket that holds one JSON file per snapshot into the warehouse's store."""
-    Warehouse(spark, args.warehouse).landing.put(ObjectFolder(spark, args.store).objects(args.bucket))
+    Warehouse(spark, args.warehouse).landing.copy_from(ObjectFolder(spark, args.store).objects(args.bucket))
 
 
 def _collect(spark: SparkSession, args: Arguments) -> None:
@@ -112,9 +117,36 @@ def _backfill(spark: SparkSession, args: Arguments) -> None:
     _consume(spark, args)
 
 
+def _requeue(spark: SparkSession, args: Arguments) -> None:
+    """Publish the consumer's failed calls again if their error may pass, and dead-letter the others."""
+    warehouse = Warehouse(spark, args.warehouse)
+    requeue_failures(warehouse, received_replies(warehouse), _queue(warehouse, args))
+
+
+def _apply_changes(spark: SparkSession, args: Arguments) -> None:
+    """Apply a table of status changes to the ledger, for example to have failed loads staged again."""
+    apply_changes(Warehouse(spark, args.warehouse), spark.read.parquet(args.changes))
+
+
+def _compact(spark: SparkSession, args: Arguments) -> None:
+    """Archive promoted loads, merge small writes, and print the folders that are no longer needed."""
+    for folder in compact_warehouse(Warehouse(spark, args.warehouse)):
+        print(folder)
+
+
 def _query(spark: SparkSession, args: Arguments) -> None:
-    """Run a query on a folder of input tables, and show or store its result."""
-    result = all_queries()[args.name](spark, args.data_dir)
+    """Run a query on a warehouse or on input tables, and show or store its result."""
+    data_dir = args.data_dir or create_views(Warehouse(spark, args.warehouse))
+    _deliver(all_queries()[args.name](spark, data_dir), args)
+
+
+def _sql(spark: SparkSession, args: Arguments) -> None:
+    """Run a SQL query on the tables of a warehouse, and show or store its result."""
+    create_views(Warehouse(spark, args.warehouse))
+    _deliver(spark.sql(args.statement), args)
+
+
+def _deliver(result: DataFrame, args: Arguments) -> None:
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -155,7 +187,11 @@ def _parser() -> argparse.ArgumentParser:
         ("publish", _publish, [_warehouse_option, _spec_options, _queue_options]),
         ("consume", _consume, [_warehouse_option, _queue_options, _api_options]),
         ("backfill", _backfill, [_warehouse_option, _spec_options, _queue_options, _api_options]),
-        ("query", _query, [_query_options, _data_option]),
+        ("requeue", _requeue, [_warehouse_option, _queue_options]),
+        ("apply-changes", _apply_changes, [_warehouse_option, _changes_option]),
+        ("compact", _compact, [_warehouse_option]),
+        ("query", _query, [_query_options, _output_option]),
+        ("sql", _sql, [_warehouse_option, _statement_option, _output_option]),
     ):
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
@@ -169,7 +205,11 @@ def _warehouse_option(command: argparse.ArgumentParser) -> None:
 
 
 def _data_option(command: argparse.ArgumentParser) -> None:
-    command.add_argument("--data-dir", required=True, help="a folder with one <table>.parquet per input table")
+    command.add_argument("--data-dir", required=True, help=_DATA_DIR_HELP)
+
+
+def _changes_option(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--changes", required=True, help="a Parquet table of change_id, uuid, status and changed_at")
 
 
 def _bucket_options(command: argparse.ArgumentParser) -> None:
@@ -220,4 +260,14 @@ def _queue_options(command: argparse.ArgumentParser) -> None:
 
 def _query_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("name", choices=sorted(all_queries()), metavar="name", help="one of: %(choices)s")
+    source = command.add_mutually_exclusive_group(required=True)
+    source.add_argument("--data-dir", help=_DATA_DIR_HELP)
+    source.add_argument("--warehouse", help="read the tables of this warehouse instead, without changing them")
+
+
+def _statement_option(command: argparse.ArgumentParser) -> None:
+    command.add_argument("statement", help="Spark SQL, such as 'SHOW VIEWS' or 'SELECT * FROM load_ledger'")
+
+
+def _output_option(command: argparse.ArgumentParser) -> None:
     command.add_argument("--output", help="a new folder for the result as Parquet; else the first rows are shown")

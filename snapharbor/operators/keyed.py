@@ -43,7 +43,8 @@ def split_lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str
     """``lookup`` that keeps hot keys out of the shuffle. ``rows`` is read more than once, so it should be stored.
 
     Adaptive execution goes by compressed bytes, so it underrates a hot key whose rows are copies or nearly so. Here a
-    sketch finds the hot keys. Their rows stay where they are, and only their entries in ``table`` are broadcast.
+    sketch finds the hot keys. Their rows stay where they are, and only their entries in ``table`` are broadcast. As
+    ``table`` must have one row per key, these are at most ``_MAX_HOT_KEYS`` rows.
     """
     fingerprint = F.xxhash64(*key)
     top = F.call_function("approx_top_k", fingerprint, F.lit(_MAX_HOT_KEYS), F.lit(10 * _MAX_HOT_KEYS))
@@ -68,9 +69,14 @@ def narrow_to_batch(table: DataFrame, batch: DataFrame, key: Sequence[str]) -> D
     return table.join(wanted, F.xxhash64(*key) == F.col("_wanted"), "left_semi")
 
 
+def is_small(table: DataFrame) -> bool:
+    """Count a narrow, stored table to tell whether it may be broadcast."""
+    return table.count() <= MAX_BROADCAST_ROWS
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Count a narrow, materialized table, and mark it for broadcast if it is small. A larger one is shuffled."""
-    return F.broadcast(table) if table.count() <= MAX_BROADCAST_ROWS else table
+    """Mark a table for broadcast if it ``is_small``. A larger one is shuffled."""
+    return F.broadcast(table) if is_small(table) else table
 
 
 def any_null(columns: Sequence[str]) -> Column:

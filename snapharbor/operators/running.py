@@ -29,6 +29,11 @@ def with_min_before(rows: DataFrame, name: str, value: Column, group: Sequence[s
     return _with_running(rows, name, value, group, order, F.min, F.least)
 
 
+def with_max_before(rows: DataFrame, name: str, value: Column, group: Sequence[str], order: Order) -> DataFrame:
+    """Add ``name``: the greatest non-null ``value`` of the group's earlier rows."""
+    return _with_running(rows, name, value, group, order, F.max, F.greatest)
+
+
 def with_position(rows: DataFrame, name: str, group: Sequence[str], order: Order) -> DataFrame:
     """Add ``name``: the row's position in its group, from 0."""
     return with_sum_before(rows, name, F.lit(1), group, order)

@@ -1,8 +1,4 @@
-"""Accounts and their achievements.
-
-The windows over achievements see one row per achievement, so their size is that of the game's list of achievements and
-does not grow with accounts or snapshots.
-"""
+"""Accounts and their achievements."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,7 +6,7 @@ from pyspark.sql import functions as F
 from snapharbor.domain import ACHIEVEMENTS
 from snapharbor.functions.dates import parse_compact_day
 from snapharbor.operators.keyed import latest_per_key, lookup
-from snapharbor.operators.running import with_sum_before
+from snapharbor.operators.running import with_position, with_sum_before
 from snapharbor.session import materialize
 
 SCORE_DECIMALS = 6
@@ -53,24 +49,27 @@ def unlocks(snapshots: DataFrame) -> DataFrame:
     """When each account gained each achievement: after ``absent_on`` and no later than ``first_seen``."""
     held = _held(snapshots)
     spans = held.groupBy(*ACHIEVEMENTS.key).agg(F.min("day").alias("first_seen"), F.max("day").alias("last_seen"))
-    account = Window.partitionBy("account_id")
-    days = held.select("account_id", F.col("day").alias("first_seen")).distinct()
-    days = days.withColumn("absent_on", F.lag("first_seen").over(account.orderBy("first_seen")))
-    unlock_no = F.row_number().over(account.orderBy("first_seen", "achievement_id")).cast("bigint").alias("unlock_no")
-    return spans.join(days, ["account_id", "first_seen"]).select(*spans.columns, "absent_on", unlock_no)
+    absent_on = F.lag("day").over(Window.partitionBy("account_id").orderBy("day")).alias("absent_on")
+    days = held.select("account_id", "day").distinct().select("account_id", F.col("day").alias("first_seen"), absent_on)
+    numbered = with_position(spans, "position", group=["account_id"], order=["first_seen", "achievement_id"])
+    unlock_no = (F.col("position") + 1).alias("unlock_no")
+    return lookup(numbered, days, ["account_id", "first_seen"]).select(*spans.columns, "absent_on", unlock_no)
 
 
 def rarity(snapshots: DataFrame) -> DataFrame:
-    """The share of each day's accounts that hold each achievement, ranked from the rarest."""
+    """The share of each day's accounts that hold each achievement, ranked from the rarest.
+
+    Only the different holder counts of a day are ranked. Having n of them takes at least n²/2 rows, so they are few.
+    """
     held = _held(snapshots).withColumnRenamed("day", "snapshot_date")
     holders = held.groupBy("achievement_id", "snapshot_date").agg(F.count_distinct("account_id").alias("holders"))
+    holders = materialize(holders)
     accounts = held.groupBy("snapshot_date").agg(F.count_distinct("account_id").alias("accounts"))
-    return holders.join(accounts, "snapshot_date").select(
-        *holders.columns,
-        "accounts",
-        (F.col("holders") / F.col("accounts")).alias("share"),
-        F.rank().over(Window.partitionBy("snapshot_date").orderBy("holders")).cast("bigint").alias("rarity_rank"),
-    )
+    tie = ["snapshot_date", "holders"]
+    rarer = F.sum("count").over(Window.partitionBy("snapshot_date").orderBy("holders")) - F.col("count")
+    ranks = holders.groupBy(*tie).count().withColumn("rarity_rank", rarer + 1).join(accounts, "snapshot_date")
+    share = (F.col("holders") / F.col("accounts")).alias("share")
+    return lookup(holders, ranks, tie).select(*holders.columns, "accounts", share, "rarity_rank")
 
 
 def _held(snapshots: DataFrame) -> DataFrame:

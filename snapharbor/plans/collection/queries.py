@@ -7,7 +7,7 @@ from snapharbor.domain import ACHIEVEMENTS, CHARACTERS, FAIL, READY
 from snapharbor.functions.json_text import record_count
 from snapharbor.operators.targets import key_first
 from snapharbor.plans.collection.jobs import collect_snapshots, run_snapshot_flow
-from snapharbor.sources.inputs import read_table
+from snapharbor.sources.inputs import read_for_parsing
 from snapharbor.sources.warehouse import Warehouse
 
 
@@ -16,7 +16,7 @@ def collect_character_lists(
 ) -> DataFrame:
     """Collect the daily character lists. One row per attempt: its ledger entry and whether the store kept it."""
     warehouse = Warehouse(spark, folder)
-    attempts = collect_snapshots(warehouse, read_table(spark, data_dir, "snapshot_replies"), endpoint)
+    attempts = collect_snapshots(warehouse, read_for_parsing(spark, data_dir, "snapshot_replies"), endpoint)
     sizes = attempts.select("reply_id", "uuid", record_count(F.col("body")).alias("records"))
     kept = warehouse.landing.objects().select("reply_id", F.lit(True).alias("is_stored"))
     return (
@@ -32,7 +32,7 @@ def collect_user_achievements(
 ) -> DataFrame:
     """Collect the daily achievements. One row per path: its attempts and the document that the store now holds."""
     warehouse = Warehouse(spark, folder)
-    collect_snapshots(warehouse, read_table(spark, data_dir, "snapshot_replies"), endpoint)
+    collect_snapshots(warehouse, read_for_parsing(spark, data_dir, "snapshot_replies"), endpoint)
     loads = warehouse.ledger.current().where(F.col("data_name") == endpoint)
     attempts = loads.groupBy("source_path").agg(
         F.count_if(F.col("status") == READY).alias("ready_rows"),
@@ -52,5 +52,5 @@ def collect_user_achievements(
 def snapshots_to_target(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Collect, stage and promote all snapshot replies in one run, and return the new character target."""
     warehouse = Warehouse.starting_from(spark, data_dir, "target_characters", "target_achievements", folder=folder)
-    run_snapshot_flow(warehouse, read_table(spark, data_dir, "snapshot_replies"))
+    run_snapshot_flow(warehouse, read_for_parsing(spark, data_dir, "snapshot_replies"))
     return key_first(warehouse.target(CHARACTERS).read(), CHARACTERS).drop("load_id")

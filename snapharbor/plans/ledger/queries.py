@@ -63,6 +63,11 @@ def reconcile_ledger_and_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.reconcile(*read_tables(spark, data_dir, "load_ledger", "landed_objects"))
 
 
+def plan_object_purge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which landed objects can be removed from the store without losing anything, and why each other one must stay."""
+    return reports.purge_plan(*read_tables(spark, data_dir, "load_ledger", "landed_objects"))
+
+
 def collections_to_retry(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily collections that never succeeded, and whether another try makes sense."""
     return reports.failed_collections(read_table(spark, data_dir, "load_ledger"))

@@ -3,25 +3,30 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from snapharbor.domain import DATASETS, FAIL, OPEN_STATUSES, READY, STAGING
+from snapharbor.domain import DATASETS, DONE, FAIL, OPEN_STATUSES, READY, STAGING, SUPERSEDED
 from snapharbor.functions.calls import HTTP_THROTTLED, is_passing_error, status_in_failure_text
 from snapharbor.functions.dates import MICROS_PER_SECOND, SECONDS_PER_HOUR, days_inclusive, parse_compact_day
 from snapharbor.functions.naming import path_bucket
 
 OVERDUE_AFTER_HOURS = 24
+KEEP_OBJECTS_HOURS = 7 * 24
+
+_MICROS_PER_HOUR = SECONDS_PER_HOUR * MICROS_PER_SECOND
 
 
 def _has_failed() -> Column:
     return F.col("status") == FAIL
 
 
+def _micros_since(instant: str, ledger: DataFrame) -> Column:
+    """The ledger's last change stands for the present, so that a report does not depend on when it is run."""
+    return F.unix_micros(ledger.agg(F.max("update_date")).scalar()) - F.unix_micros(instant)
+
+
 def backlog(ledger: DataFrame) -> DataFrame:
     """Count loads per endpoint and status. READY and STAGING always get a row, since a zero there means no work."""
-    newest_update = ledger.agg(F.max("update_date")).scalar()
-    waited = F.unix_micros(newest_update) - F.unix_micros("update_date")
-    is_overdue = F.col("status").isin(*OPEN_STATUSES) & (
-        waited > OVERDUE_AFTER_HOURS * SECONDS_PER_HOUR * MICROS_PER_SECOND
-    )
+    waited = _micros_since("update_date", ledger)
+    is_overdue = F.col("status").isin(*OPEN_STATUSES) & (waited > OVERDUE_AFTER_HOURS * _MICROS_PER_HOUR)
     counted = (
         ledger.withColumn("is_overdue", is_overdue)
         .groupBy("data_name", "status")
@@ -85,6 +90,29 @@ def reconcile(ledger: DataFrame, objects: DataFrame) -> DataFrame:
     return both.withColumn("finding", finding).drop("all_failed")
 
 
+def purge_plan(ledger: DataFrame, objects: DataFrame, keep_hours: int = KEEP_OBJECTS_HOURS) -> DataFrame:
+    """Give every landed object a ``verdict``: 'purge', or the first reason for keeping it.
+
+    An object may go once it was promoted ``keep_hours`` ago, has not been replaced since, and no load still needs it.
+    A status that is not known counts as such a need.
+    """
+    status, promoted_at = F.col("status"), F.col("promoted_at")
+    paths = ledger.groupBy("source_path").agg(
+        F.bool_or(~status.isin(DONE, FAIL, SUPERSEDED)).alias("is_in_use"),
+        F.max(F.when(status == DONE, F.col("update_date"))).alias("promoted_at"),
+    )
+    verdict = (
+        F.when(F.col("is_in_use"), "in_use")
+        .when(promoted_at.isNull(), "never_promoted")
+        .when(F.col("modified_at") > promoted_at, "changed_since")
+        .when(_micros_since("promoted_at", ledger) < keep_hours * _MICROS_PER_HOUR, "recent")
+        .otherwise("purge")
+    )
+    sizes = objects.select("source_path", "modified_at", F.octet_length("body").cast("bigint").alias("object_bytes"))
+    known = sizes.join(paths, "source_path", "left")
+    return known.select("source_path", "object_bytes", promoted_at, verdict.alias("verdict"))
+
+
 def failed_collections(ledger: DataFrame) -> DataFrame:
     """The paths whose every attempt failed, with the last error's status and whether it may pass."""
     attempt = F.struct("update_date", "uuid", "data_name", "date_info", status_in_failure_text("msg").alias("status"))

@@ -31,6 +31,6 @@ def cluster_character_builds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommend_achievements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five achievements each account is most likely to gain. ``is_hidden`` marks the held-out ones it recovers."""
-    picks = recommend(hide_one(held_achievements(read_table(spark, data_dir, "staged_achievements"))))
-    is_hidden = F.col("achievement_id").eqNullSafe(F.col("hidden")).alias("is_hidden")
-    return picks.select("account_id", "place", "achievement_id", "affinity", is_hidden)
+    remaining, hidden = hide_one(held_achievements(read_table(spark, data_dir, "staged_achievements")))
+    picks = recommend(remaining).join(hidden.withColumn("is_hidden", F.lit(True)), hidden.columns, "left")
+    return picks.fillna({"is_hidden": False}).select("account_id", "place", "achievement_id", "affinity", "is_hidden")

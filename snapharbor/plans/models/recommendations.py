@@ -1,27 +1,30 @@
 """Recommend the achievements that an account is most likely to gain next.
 
 Accounts are grouped into segments of similar players. An achievement's affinity is the share of the account's segment
-that holds it, blended with its share among all accounts. Nothing here pairs accounts or achievements with one another.
-Lists and windows hold each achievement at most once, so their size is that of the game's list of achievements.
+that holds it, blended with its share among all accounts. Each segment has a *chart*: all achievements by affinity.
+Nothing here pairs accounts or achievements with one another, or gathers an account's achievements in one place.
 """
 
 import math
-from functools import partial
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IDF, HashingTF, Normalizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapharbor.domain import ACHIEVEMENTS
 from snapharbor.operators.keyed import broadcast_if_small, lookup
-from snapharbor.session import materialize, run_together
+from snapharbor.operators.running import with_position
+from snapharbor.session import materialize
 
 PLACES = 5
 SEGMENTS = 8
 MIN_HELD_TO_HIDE = 3
 
+# The chart of plain popularity is numbered after those of the segments.
+_POPULARITY = SEGMENTS
+
 _SEGMENT_WEIGHT = 0.75
 _HASHED_FEATURES = 1 << 12
 _MAX_STEPS = 10
@@ -29,43 +32,60 @@ _SEED = 7
 
 
 def held_achievements(snapshots: DataFrame) -> DataFrame:
-    """One row per account, with the list of achievements that it has ever ``held``."""
-    pairs = snapshots.select(*ACHIEVEMENTS.key).dropna()
-    return pairs.groupBy("account_id").agg(F.collect_set("achievement_id").alias("held"))
-
+    """One row per account and achievement that it has ever held."""
+    return snapshots.select(*ACHIEVEMENTS.key).dropna().distinct()
 
-def hide_one(accounts: DataFrame) -> DataFrame:
-    """Move one achievement, chosen by hash, from ``held`` to ``hidden``, where the account has enough to spare one."""
 
-    def with_draw(achievement: Column) -> Column:
-        return F.struct(F.sha2(F.concat_ws(":", "account_id", achievement), 256), achievement.alias("id"))
+def hide_one(held: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split ``held`` into remaining and hidden rows. An account that can spare one hides one, chosen by hash."""
+    draw = F.sha2(F.concat_ws(":", *ACHIEVEMENTS.key), 256)
+    drawn = held.groupBy("account_id").agg(
+        F.count("*").alias("held"), F.min_by("achievement_id", draw).alias("achievement_id")
+    )
+    hidden = materialize(drawn.where(F.col("held") >= MIN_HELD_TO_HIDE).drop("held"))
+    return held.join(hidden, list(ACHIEVEMENTS.key), "left_anti"), hidden
 
-    hidden = F.when(F.size("held") >= MIN_HELD_TO_HIDE, F.array_min(F.transform("held", with_draw))["id"])
-    return accounts.withColumn("hidden", hidden).withColumn("held", F.array_except("held", F.array("hidden")))
 
-
-def recommend(accounts: DataFrame) -> DataFrame:
-    """For accounts with a ``held`` list, one row per ``place`` with an ``achievement_id`` and its ``affinity``.
+def recommend(held: DataFrame) -> DataFrame:
+    """For each account of ``held``, one row per ``place`` with an ``achievement_id`` and its ``affinity``.
 
     The segments first have to prove themselves by recovering achievements that were hidden from them. Unless they beat
     plain popularity by two standard deviations, popularity is used.
     """
-    accounts = materialize(accounts)
-    if accounts.isEmpty():
-        return _picks(accounts.withColumn("segment", F.lit(0)), segment_weight=0)
-    trial = hide_one(accounts)
-    segments = _learn_segments(trial)
-    trial = _with_segment(trial, segments)
-    tries = (partial(_recovered, trial, weight) for weight in (0, _SEGMENT_WEIGHT))
-    by_popularity, by_segment = run_together(accounts.sparkSession, tries)
-    segments_help = by_segment - by_popularity > 2 * math.sqrt(by_segment + by_popularity)
-    return _picks(_with_segment(accounts, segments), _SEGMENT_WEIGHT if segments_help else 0)
+    held = materialize(held)
+    accounts = _accounts(held)
+    if segments := _proven_segments(held):
+        accounts = segments.transform(accounts)
+    else:
+        accounts = accounts.withColumn("segment", F.lit(_POPULARITY))
+    segmented = _with_segment(held, accounts)
+    return _picks(segmented, _charts(segmented)).drop("segment")
+
+
+def _accounts(held: DataFrame) -> DataFrame:
+    """Each account's number of achievements, and their ids folded into at most ``_HASHED_FEATURES`` ``terms``."""
+    terms = F.collect_set(F.pmod(F.xxhash64("achievement_id"), F.lit(_HASHED_FEATURES)))
+    return held.groupBy("account_id").agg(F.count("*").alias("held"), terms.alias("terms"))
+
+
+def _proven_segments(held: DataFrame) -> PipelineModel | None:
+    if held.isEmpty():
+        return None
+    remaining, hidden = hide_one(held)
+    accounts = materialize(_accounts(remaining))
+    segments = _learn_segments(accounts)
+    trial = _with_segment(remaining, segments.transform(accounts))
+    on_both_charts = trial.withColumn("segment", F.explode(F.array("segment", F.lit(_POPULARITY))))
+    recovered = _picks(on_both_charts, _charts(trial)).join(hidden, list(ACHIEVEMENTS.key))
+    is_popularity = F.col("segment") == _POPULARITY
+    by_popularity, by_segment = recovered.agg(F.count_if(is_popularity), F.count_if(~is_popularity)).first()
+    return segments if by_segment - by_popularity > 2 * math.sqrt(by_segment + by_popularity) else None
 
 
 def _learn_segments(accounts: DataFrame) -> PipelineModel:
     """Cluster accounts by the direction of their achievements, in which those that nearly all hold count little."""
     stages = [
-        HashingTF(inputCol="held", outputCol="counts", numFeatures=_HASHED_FEATURES),
+        HashingTF(inputCol="terms", outputCol="counts", numFeatures=_HASHED_FEATURES),
         IDF(inputCol="counts", outputCol="weights"),
         Normalizer(inputCol="weights", outputCol="features"),
         # The block solver fails when there are fewer different accounts than segments.
@@ -74,32 +94,34 @@ def _learn_segments(accounts: DataFrame) -> PipelineModel:
     return Pipeline(stages=stages).fit(accounts)
 
 
-def _with_segment(accounts: DataFrame, segments: PipelineModel) -> DataFrame:
-    return materialize(segments.transform(accounts).select(*accounts.columns, "segment"))
-
+def _with_segment(held: DataFrame, accounts: DataFrame) -> DataFrame:
+    return materialize(lookup(held, accounts.select("account_id", "held", "segment"), ["account_id"]))
 
-def _recovered(trial: DataFrame, segment_weight: float) -> int:
-    return _picks(trial, segment_weight).where(F.col("achievement_id") == F.col("hidden")).count()
 
+def _charts(segmented: DataFrame) -> DataFrame:
+    """Every known achievement with its ``affinity`` and its ``rank``, from 1, on each chart."""
+    sizes = dict(segmented.groupBy("segment").agg(F.count_distinct("account_id")).collect())
+    overall = F.count("*") / max(sum(sizes.values()), 1)
+    within = (F.count_if(F.col("segment") == segment) / sizes.get(segment, 1) for segment in range(SEGMENTS))
+    blended = [_SEGMENT_WEIGHT * share + (1 - _SEGMENT_WEIGHT) * overall for share in within]
+    affinities = segmented.groupBy("achievement_id").agg(F.array(*blended, overall).alias("affinities"))
+    entries = affinities.select("achievement_id", F.posexplode("affinities").alias("segment", "affinity"))
+    ranked = with_position(entries, "rank", group=["segment"], order=[F.desc("affinity"), "achievement_id"])
+    return broadcast_if_small(materialize(ranked.withColumn("rank", F.col("rank") + 1)))
 
-def _picks(segmented: DataFrame, segment_weight: float) -> DataFrame:
-    charts = broadcast_if_small(materialize(_charts(segmented, segment_weight)))
-    # The best achievements that an account lacks lie within the first ``PLACES`` plus as many as it holds.
-    depth = F.explode(F.sequence(F.lit(1), F.size("held") + PLACES))
-    charted = lookup(segmented.withColumn("rank", depth), charts, ["segment", "rank"], "inner")
-    candidates = charted.where(~F.array_contains("held", F.col("achievement_id"))).drop("held", "segment")
-    place = F.row_number().over(Window.partitionBy("account_id").orderBy("rank"))
-    return candidates.withColumn("place", place).where(F.col("place") <= PLACES).drop("rank")
 
+def _picks(segmented: DataFrame, charts: DataFrame) -> DataFrame:
+    """The first ``PLACES`` entries of its chart that each account lacks.
 
-def _charts(segmented: DataFrame, segment_weight: float) -> DataFrame:
-    """Every known achievement with its ``affinity`` and ``rank`` in each of the few segments."""
-    sizes = dict(segmented.groupBy("segment").count().collect())
-    held = segmented.select("segment", F.explode("held").alias("achievement_id"))
-    overall = F.count("*") / max(sum(sizes.values()), 1)
-    within = [F.count_if(F.col("segment") == segment) / sizes.get(segment, 1) for segment in range(SEGMENTS)]
-    shares = held.groupBy("achievement_id").agg(overall.alias("overall"), F.array(*within).alias("within"))
-    affinity = segment_weight * F.col("share") + (1 - segment_weight) * F.col("overall")
-    charts = shares.select("*", F.posexplode("within").alias("segment", "share")).withColumn("affinity", affinity)
-    rank = F.row_number().over(Window.partitionBy("segment").orderBy(F.desc("affinity"), "achievement_id"))
-    return charts.select("segment", rank.alias("rank"), "achievement_id", "affinity")
+    Each of them lies at most ``PLACES`` below the top of the chart or below an entry that the account holds, so only
+    those ranks are looked at. Spark keeps each task's best ``PLACES`` of them before the last shuffle.
+    """
+    account, rank = ("account_id", "segment"), F.col("rank")
+    ranked = lookup(segmented, charts, ["segment", "achievement_id"], "inner")
+    near_top = F.when(rank < F.col("held") + PLACES, rank)
+    anchors = ranked.select(*account, F.explode(F.array(F.lit(0), near_top)).alias("rank")).dropna().distinct()
+    steps = anchors.withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(PLACES))))
+    ranks = steps.groupBy(*account, (rank + F.col("step")).alias("rank")).agg((F.min("step") > 0).alias("is_lacking"))
+    place = F.row_number().over(Window.partitionBy(*account).orderBy(rank))
+    best = ranks.where("is_lacking").select(*account, rank, place.alias("place")).where(F.col("place") <= PLACES)
+    return lookup(best, charts, ["segment", "rank"], "inner").drop("rank")

@@ -1,15 +1,16 @@
-"""Exact checks on the log of API calls."""
+"""Exact checks on the log of API calls and on the queue that causes them."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapharbor.domain import CALLS_PER_SECOND, REQUEST_KEY
-from snapharbor.functions.calls import HTTP_THROTTLED, is_fault, is_good_reply
+from snapharbor.functions.calls import HTTP_THROTTLED, divide_up, is_fault, is_good_reply
 from snapharbor.functions.dates import MICROS_PER_SECOND, SECONDS_PER_HOUR, epoch_hour, seoul_day
 from snapharbor.functions.json_text import record_count
 from snapharbor.functions.naming import table_name
 from snapharbor.operators.json_rows import once
 from snapharbor.operators.keyed import lookup, split_lookup
+from snapharbor.operators.running import with_max_before
 from snapharbor.operators.timelines import merge_intervals_in_blocks
 from snapharbor.session import materialize
 
@@ -99,3 +100,22 @@ def table_volumes(replies: DataFrame) -> DataFrame:
         F.zeroifnull(F.sum(record_count(good_body))).alias("documents"),
         F.zeroifnull(F.sum(F.octet_length(good_body))).alias("body_bytes"),
     )
+
+
+def queue_order(queue: DataFrame) -> DataFrame:
+    """Per queue partition, its missing offsets and the late messages, which stand behind a more recent one.
+
+    ``max_delay_seconds`` is the least watermark with which a stream reading that partition would have dropped nothing.
+    """
+    messages = queue.select("partition_id", "msg_offset", F.unix_micros("published_at").alias("micros"))
+    in_order = with_max_before(messages, "newest", F.col("micros"), group=["partition_id"], order=["msg_offset"])
+    delay = F.greatest(F.col("newest") - F.col("micros"), F.lit(0))
+    first, last = F.min("msg_offset"), F.max("msg_offset")
+    return in_order.groupBy("partition_id").agg(
+        F.count("*").alias("messages"),
+        first.alias("first_offset"),
+        last.alias("last_offset"),
+        (last - first + 1 - F.count("*")).alias("missing_offsets"),
+        F.count_if(delay > 0).alias("late_messages"),
+        divide_up(F.max(delay), MICROS_PER_SECOND).alias("max_delay_seconds"),
+    )

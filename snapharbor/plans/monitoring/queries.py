@@ -11,6 +11,11 @@ def audit_rate_limit(spark: SparkSession, data_dir: str) -> DataFrame:
     return health.pace_audit(read_table(spark, data_dir, "detail_replies"))
 
 
+def audit_queue_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each queue partition's lost offsets and late messages, and the watermark that a stream on it would need."""
+    return health.queue_order(read_table(spark, data_dir, "request_queue"))
+
+
 def detect_api_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of hours in which the API was mostly failing, and how many characters were hit."""
     return health.outages(read_table(spark, data_dir, "detail_replies"))

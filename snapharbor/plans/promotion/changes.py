@@ -1,4 +1,4 @@
-"""What a promotion of characters changes: a preview, and a merge that also notices deletions."""
+"""What a promotion of characters changes: a preview, a check afterwards, and a merge that also notices deletions."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,6 +30,25 @@ def change_feed(target: DataFrame, staged: DataFrame) -> DataFrame:
     return best(staged, "new").join(best(target, "old"), "ocid", "left").select("ocid", change.alias("change"), *sides)
 
 
+def target_findings(target: DataFrame, promoted: DataFrame) -> DataFrame:
+    """Say for each character whether ``target`` lacks it, is behind the ``promoted`` rows, or holds it twice.
+
+    Both tables go into one aggregation, so each is reduced before the only shuffle and no join is needed.
+    """
+    sides = target.select("ocid", F.col("date_info").alias("target_day")).unionByName(
+        promoted.select("ocid", F.col("date_info").alias("promoted_day")), allowMissingColumns=True
+    )
+    last_days = [F.max(name).alias(name) for name in ("target_day", "promoted_day")]
+    characters = sides.dropna(subset="ocid").groupBy("ocid").agg(F.count("target_day").alias("target_rows"), *last_days)
+    finding = (
+        F.when(F.col("target_rows") == 0, "missing")
+        .when(F.col("target_day") < F.col("promoted_day"), "behind")
+        .when(F.col("target_rows") > 1, "repeated")
+        .otherwise("ok")
+    )
+    return characters.withColumn("finding", finding)
+
+
 def merge_with_deletes(target: DataFrame, staged: DataFrame) -> DataFrame:
     """Merge full snapshots into ``target``, and mark the characters that their account has stopped listing.
 

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapharbor.domain import ACHIEVEMENTS, CHARACTERS, STAGING, Dataset
+from snapharbor.domain import ACHIEVEMENTS, CHARACTERS, DONE, STAGING, Dataset
 from snapharbor.operators.targets import key_first
-from snapharbor.plans.promotion.changes import SYNCED_CHARACTERS, change_feed, merge_with_deletes
+from snapharbor.plans.promotion.changes import SYNCED_CHARACTERS, change_feed, merge_with_deletes, target_findings
 from snapharbor.plans.promotion.jobs import promote, resume_promotion
 from snapharbor.sources.inputs import read_tables
 from snapharbor.sources.ledger import rows_of_loads
@@ -36,12 +36,17 @@ def restart_promotion_after_stop(spark: SparkSession, data_dir: str, folder: str
 
 def promotion_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview what promoting the STAGING loads would do to each character. No table changes."""
-    return change_feed(*_target_and_waiting_rows(spark, data_dir))
+    return change_feed(*_target_and_staged_rows(spark, data_dir, STAGING))
+
+
+def audit_character_target(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check that the loads marked DONE really reached the target: no character missing, out of date or held twice."""
+    return target_findings(*_target_and_staged_rows(spark, data_dir, DONE))
 
 
 def sync_characters_with_deletes(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Merge the STAGING loads into a target in which characters that are no longer listed are marked as deleted."""
-    target, staged = _target_and_waiting_rows(spark, data_dir)
+    target, staged = _target_and_staged_rows(spark, data_dir, STAGING)
     table = Warehouse(spark, folder).table(SYNCED_CHARACTERS)
     synced = table.replace(merge_with_deletes(table.read() if table.exists() else target, staged))
     last_seen = F.col("date_info").alias("last_seen")
@@ -58,6 +63,6 @@ def _tables_of(dataset: Dataset) -> tuple[str, str]:
     return f"staged_{dataset.subject}", f"target_{dataset.subject}"
 
 
-def _target_and_waiting_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def _target_and_staged_rows(spark: SparkSession, data_dir: str, status: str) -> tuple[DataFrame, DataFrame]:
     ledger, staged, target = read_tables(spark, data_dir, "load_ledger", *_tables_of(CHARACTERS))
-    return target, rows_of_loads(staged, ledger.where(F.col("status") == STAGING))
+    return target, rows_of_loads(staged, ledger.where(F.col("status") == status))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snapharbor.domain import DONE, Dataset
+from snapharbor.domain import DATASETS, DONE, Dataset
 from snapharbor.functions.naming import path_parts
 from snapharbor.operators.keyed import split_lookup
 from snapharbor.sources.ledger import rows_of_loads
@@ -39,6 +39,18 @@ def compact_staging_table(warehouse: Warehouse, dataset: Dataset) -> DataFrame:
     return staging.replace(merged, based_on=version).select(*merged.columns)
 
 
+def compact_warehouse(warehouse: Warehouse) -> list[str]:
+    """Compact staging and the ledger. Returns the folders that they and the targets and store no longer need."""
+    staged = [dataset for dataset in DATASETS.values() if warehouse.staging(dataset).exists()]
+    if warehouse.ledger.table.exists():
+        warehouse.ledger.table.compact()
+    for dataset in staged:
+        compact_staging_table(warehouse, dataset)
+    per_dataset = [table(dataset) for dataset in DATASETS.values() for table in (warehouse.staging, warehouse.target)]
+    tables = (warehouse.ledger.table, warehouse.landing.table, *per_dataset)
+    return [folder for table in tables for folder in table.obsolete_folders()]
+
+
 def pack_objects(warehouse: Warehouse, objects: DataFrame) -> DataFrame:
     """Pack landed objects into large files by endpoint and day, and return a manifest computed from the packed copy."""
     packed = warehouse.table(PACKED_OBJECTS).replace(objects.withColumns(path_parts("source_path")))

@@ -1,28 +1,60 @@
-"""Read the service's tables from a folder that holds one ``<name>.parquet`` file or directory per table."""
+"""Read the service's tables from wherever ``data_dir`` says they are.
+
+It is either a folder with one ``<name>.parquet`` file or directory per table, or ``catalog:<database>`` for the tables
+and views of a database that the session knows.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from snapharbor.session import prepare
+from snapharbor.sources import files
 
+CATALOG_PREFIX = "catalog:"
 MAX_CATALOG_ENDPOINTS = 10_000
 
+# By default, Spark gives no scan task less than this many bytes of a file.
+_MIN_SPLIT_BYTES = 4 << 20
+
+
+def table_path(data_dir: str, name: str) -> str | None:
+    """Where a table's files lie, or None if that is left to the catalog."""
+    return None if data_dir.startswith(CATALOG_PREFIX) else f"{data_dir}/{name}.parquet"
 
-def table_path(data_dir: str, name: str) -> str:
-    return f"{data_dir}/{name}.parquet"
+
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    path = table_path(data_dir, name)
+    return files.exists(spark, path) if path else spark.catalog.tableExists(_catalog_name(data_dir, name))
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table. The session gets the settings that the jobs rely on."""
-    return prepare(spark).read.parquet(table_path(data_dir, name))
+    reader, path = prepare(spark).read, table_path(data_dir, name)
+    return reader.parquet(path) if path else reader.table(_catalog_name(data_dir, name))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """``read_table`` for a job that takes every JSON body apart.
+
+    JSON compresses so well that a table too small to give each core a split can still be long work for one. Such a
+    table is dealt out to all cores. A larger one is read as it lies, without a shuffle.
+    """
+    rows, path = read_table(spark, data_dir, name), table_path(data_dir, name)
+    cores = spark.sparkContext.defaultParallelism
+    leaves_cores_idle = path and files.size_in_bytes(spark, path) < cores * _MIN_SPLIT_BYTES
+    return rows.repartition(cores) if leaves_cores_idle else rows
+
+
 def read_endpoints(spark: SparkSession, data_dir: str) -> list[str]:
     """The endpoint catalog in its order. It is configuration, so its size is checked and it becomes a plain list."""
     catalog = read_table(spark, data_dir, "endpoint_catalog").orderBy("catalog_no").take(MAX_CATALOG_ENDPOINTS + 1)
     if len(catalog) > MAX_CATALOG_ENDPOINTS:
         raise ValueError(f"the endpoint catalog has more than {MAX_CATALOG_ENDPOINTS} rows")
     return [endpoint.data_nm for endpoint in catalog]
+
+
+def _catalog_name(data_dir: str, name: str) -> str:
+    return f"{data_dir.removeprefix(CATALOG_PREFIX)}.{name}"

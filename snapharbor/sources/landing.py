@@ -64,9 +64,11 @@ class LandingStore:
 
     def put(self, objects: DataFrame) -> None:
         """Land objects, each replacing an older one of its path. An optional ``reply_id`` decides at equal times."""
-        if "reply_id" not in objects.columns:
-            objects = objects.withColumn("reply_id", F.lit(None))
-        self.table.upsert(objects.withColumns(_folders_of(F.col("source_path"))))
+        self.table.upsert(_as_stored(objects))
+
+    def copy_from(self, objects: DataFrame) -> None:
+        """``put`` for the objects of another store. It holds each path once, which saves a shuffle of all bodies."""
+        self.table.upsert_unique(_as_stored(objects))
 
     def objects(self) -> DataFrame:
         """Every path's object, with the ``reply_id`` it came from."""
@@ -86,6 +88,12 @@ class LandingStore:
         return self.table.read().where(is_needed).select(*_OBJECT_COLUMNS)
 
 
+def _as_stored(objects: DataFrame) -> DataFrame:
+    if "reply_id" not in objects.columns:
+        objects = objects.withColumn("reply_id", F.lit(None))
+    return objects.withColumns(_folders_of(F.col("source_path")))
+
+
 def _folders_of(source_path: Column) -> dict[str, Column]:
     """A path's dataset and day. Paths that do not name a known dataset and a real day share one folder."""
     dataset, day = path_dataset(source_path), path_parts(source_path)["date_info"]
@@ -109,7 +117,7 @@ class ObjectFolder:
         return file.select(F.lit(source_path), "_metadata.file_modification_time", "value").toDF(*_OBJECT_COLUMNS)
 
     def objects(self, bucket: str) -> DataFrame:
-        """Every non-empty object of one bucket, ready for ``LandingStore.put``."""
+        """Every non-empty object of one bucket, ready for ``LandingStore.copy_from``."""
         folder = files.qualified(self.spark, self._locate(bucket)).rstrip("/")
         found = self.spark.read.load(_literal_path(folder), "binaryFile", recursiveFileLookup=True)
         source_path = F.concat(F.lit(bucket), F.substr("path", F.lit(len(folder) + 1)))

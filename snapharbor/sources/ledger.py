@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapharbor.domain import PROCESSING, STAGING
-from snapharbor.operators.keyed import latest_per_key, split_lookup
+from snapharbor.operators.keyed import is_small, latest_per_key, split_lookup
 from snapharbor.sources.tables import KeyedTable, TableSpec
 
 LEDGER = TableSpec(
@@ -34,8 +34,8 @@ class Ledger:
         return self.current().where(F.col("status") == status)
 
     def record(self, loads: DataFrame) -> None:
-        """Add new loads. One that is known already keeps the state it has reached."""
-        self.table.upsert(first_revision(loads).join(self.table.read_unmerged(), "uuid", "left_anti"))
+        """Add new loads, each with an id of its own. One that is known already keeps the state it has reached."""
+        self.table.upsert_unique(first_revision(loads).join(self.table.read_unmerged(), "uuid", "left_anti"))
 
     def set_status(self, loads: DataFrame, status: Column | str, at: Column | None = None) -> DataFrame:
         """Move rows of ``current`` to ``status``, now unless ``at`` is given, and return them as stored."""
@@ -44,7 +44,7 @@ class Ledger:
             "update_date": F.current_timestamp() if at is None else at,
             "revision": F.col("revision") + 1,
         }
-        return self.table.upsert(loads.withColumns(changes))
+        return self.table.upsert_unique(loads.withColumns(changes))
 
     def claim(self, at: Column | None = None) -> DataFrame | None:
         """Move every STAGING load to PROCESSING and return those loads. With none, write nothing and return None."""
@@ -63,5 +63,8 @@ def load_ids(loads: DataFrame) -> DataFrame:
 
 
 def rows_of_loads(staged: DataFrame, loads: DataFrame) -> DataFrame:
-    """The staged rows that belong to the given ledger rows."""
-    return split_lookup(staged, load_ids(loads), ["load_id"], "left_semi")
+    """The staged rows that belong to the given ledger rows. Unless those are very many, no staged row is shuffled."""
+    ids = load_ids(loads)
+    if is_small(ids):
+        return staged.join(F.broadcast(ids), "load_id", "left_semi").select(*staged.columns)
+    return split_lookup(staged, ids, ["load_id"], "left_semi")

@@ -1,6 +1,7 @@
 """Read stored rows as a stream, in batches of bounded size."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -22,19 +23,31 @@ def stream_folder(
 
 
 def replay_table(
-    spark: SparkSession, data_dir: str, name: str, spool_folder: str, batches: int = MIN_REPLAY_BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    spool_folder: str,
+    batches: int = MIN_REPLAY_BATCHES,
+    without: Sequence[str] = (),
 ) -> DataFrame:
-    """An input table as a stream of at least ``batches`` batches, if it has that many rows.
+    """An input table, ``without`` some columns, as a stream of at least ``batches`` batches if it has that many rows.
 
-    A batch is a number of whole files. A table with enough files is streamed where it lies; a smaller one is first
-    split into files under ``spool_folder``, once, so that a restarted stream finds the same files again.
+    A batch is a number of whole files. A table with enough files is streamed where it lies; any other is first split
+    into files under ``spool_folder``, once, so that a restarted stream finds the same files again.
     """
-    rows = read_table(spark, data_dir, name)
+    rows = read_table(spark, data_dir, name).drop(*without)
     folder = table_path(data_dir, name)
-    if _count_files(spark, folder) < batches:
+    if folder is None or _count_files(spark, folder) < batches:
         folder = _spool(rows, f"{spool_folder}/{name}", batches * spark.sparkContext.defaultParallelism)
-    files_per_batch = max(_count_files(spark, folder) // batches, 1)
-    return stream_folder(spark, folder, rows.schema, min(files_per_batch, MAX_FILES_PER_BATCH))
+    return stream_folder(spark, folder, rows.schema, _files_per_batch(_count_files(spark, folder), batches))
+
+
+def _files_per_batch(count: int, batches: int) -> int:
+    """An even share, rounded up to avoid a last batch of leftovers unless that would leave too few batches."""
+    share = math.ceil(count / batches)
+    if share * (batches - 1) >= count:
+        share -= 1
+    return min(max(share, 1), MAX_FILES_PER_BATCH)
 
 
 def _spool(rows: DataFrame, parent: str, pieces: int) -> str:

@@ -19,12 +19,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from snapharbor.session import run_together
+from snapharbor.session import run_together, temporary_settings
 from snapharbor.sources import files
 
 _APPEND, _REPLACE = "append", "replace"
 _WRITE_COLUMN = "write-id"
 
+# Creating a file takes time however little it holds, so even a small write to many folders is shared among tasks.
+_MANY_FOLDERS_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
+
 # After every so many upserts, a keyed table is rewritten if they have added this share to its size. Going by size keeps
 # the total cost of rewriting proportional to what is written, even for a table that grows for years.
 UPSERTS_PER_SIZE_CHECK = 16
@@ -129,10 +132,12 @@ class Table:
 
     def _write(self, rows: DataFrame) -> str:
         write_id = uuid.uuid4().hex
-        rows = self._conform(rows)
+        rows, folder = self._conform(rows), self._folder(write_id)
         if self.spec.rebalance:
-            rows = rows.hint("rebalance", *self.spec.partition_by)
-        self._write_files(rows, self._folder(write_id))
+            with temporary_settings(self.spark, _MANY_FOLDERS_SETTINGS):
+                self._write_files(rows.hint("rebalance", *self.spec.partition_by), folder)
+        else:
+            self._write_files(rows, folder)
         return write_id
 
     def _commit(self, write_id: str, kind: str, label: str = "") -> _Commit:
@@ -193,7 +198,11 @@ class KeyedTable(Table):
 
     def upsert(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Merge a batch that is small beside the table, and return the batch as stored. See ``append`` on labels."""
-        stored = self.append(self.spec.merge(self._conform(rows)), label)
+        return self.upsert_unique(self.spec.merge(self._conform(rows)), label)
+
+    def upsert_unique(self, rows: DataFrame, label: str = "") -> DataFrame:
+        """``upsert`` for a batch that has one row per key already, and so needs no shuffle."""
+        stored = self.append(rows, label)
         if self._is_due_for_compaction():
             with suppress(ConcurrentWriteError):
                 self.compact()

@@ -46,7 +46,7 @@ class Warehouse:
         landed_objects = tables.pop("landed_objects", None)
         warehouse = cls(spark, folder, tables)
         if landed_objects is not None and not warehouse.landing.table.exists():
-            warehouse.landing.put(landed_objects)
+            warehouse.landing.copy_from(landed_objects)
         return warehouse
 
     def import_initial_rows(self) -> None:

@@ -33,4 +33,4 @@ def track_call_health(warehouse: Warehouse, replies: DataFrame) -> None:
     updates = periods.withColumn("period_start", F.col("window.start"))
     health = warehouse.keyed_table(CALL_HEALTH)
     # A repeated batch must run in full to rebuild Spark's state, so it is not skipped by its label.
-    drain(warehouse, "call_health", updates, lambda batch, _: health.upsert(batch), output_mode="update")
+    drain(warehouse, "call_health", updates, lambda batch, _: health.upsert_unique(batch), output_mode="update")

@@ -49,7 +49,7 @@ def track_lag(warehouse: Warehouse, messages: DataFrame, replies: DataFrame) ->
         reach = new.agg(F.min("at") - TIMEOUT_MICROS, F.max("at") + TIMEOUT_MICROS).first()
         nearby = journal.read().where(F.col("at").between(*reach))
         affected = narrow_to_batch(nearby, new, MESSAGE_KEY)
-        warehouse.keyed_table(FIRST_REPLIES).upsert(_with_first_reply(affected), label)
+        warehouse.keyed_table(FIRST_REPLIES).upsert_unique(_with_first_reply(affected), label)
 
     drain(warehouse, "lag", events, store_batch)
 

@@ -3,6 +3,9 @@
 Positions and results are kept in ``folder``, or in a new shared folder.
 """
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +14,7 @@ from snapharbor.operators.keyed import lookup
 from snapharbor.operators.running import with_position
 from snapharbor.operators.targets import key_first
 from snapharbor.plans.backfill.specs import publish_specs
-from snapharbor.session import materialize
+from snapharbor.session import materialize, run_together
 from snapharbor.sources.api import RecordedApi
 from snapharbor.sources.inputs import read_endpoints, read_table, read_tables
 from snapharbor.sources.replay import replay_table
@@ -22,7 +25,9 @@ from snapharbor.streaming import call_health, consumer, dedup, lag, sessions, sn
 def consume_request_queue(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Drain the request queue against the recorded replies. One row per message and stored document."""
     warehouse = Warehouse(spark, folder)
-    consumer.consume(warehouse, _replay(warehouse, data_dir, "request_queue"), _recorded_api(spark, data_dir))
+    open_queue = partial(_replay, warehouse, data_dir, "request_queue")
+    messages, api = run_together(spark, [open_queue, partial(_recorded_api, spark, data_dir)])
+    consumer.consume(warehouse, messages, api)
     documents = warehouse.table(consumer.CONSUMER_DOCUMENTS).read()
     ocid = F.col("doc_ocid").alias("ocid")
     return documents.select("partition_id", "msg_offset", "call_id", "record_no", "table_nm", ocid, "doc_date")
@@ -33,8 +38,9 @@ def backfill_end_to_end(spark: SparkSession, data_dir: str, folder: str | None =
     warehouse = Warehouse(spark, folder)
     queue = warehouse.queue()
     specs, characters = read_tables(spark, data_dir, "backfill_specs", "target_characters")
-    publish_specs(warehouse, specs, characters, queue, read_endpoints(spark, data_dir))
-    consumer.consume(warehouse, queue.stream(), _recorded_api(spark, data_dir))
+    publish = partial(publish_specs, warehouse, specs, characters, queue, read_endpoints(spark, data_dir))
+    _, api = run_together(spark, [publish, partial(_recorded_api, spark, data_dir)])
+    consumer.consume(warehouse, queue.stream(), api)
     return consumer.run_totals(warehouse)
 
 
@@ -44,8 +50,8 @@ def resume_consumer_after_stop(spark: SparkSession, data_dir: str, folder: str |
     The first run finds the first half of each partition, the second the rest, and the third nothing.
     """
     warehouse = Warehouse(spark, folder)
-    queue, api = warehouse.queue(), _recorded_api(spark, data_dir)
-    halves = _halves(read_table(spark, data_dir, "request_queue"))
+    queue, messages = warehouse.queue(), read_table(spark, data_dir, "request_queue")
+    halves, api = run_together(spark, [partial(_halves, messages), partial(_recorded_api, spark, data_dir)])
     for run_no, arrivals in enumerate((*halves, None), start=1):
         if arrivals is not None:
             queue.deliver(arrivals)
@@ -84,7 +90,7 @@ def stream_dedup_requests(spark: SparkSession, data_dir: str, folder: str | None
 def stream_consumer_sessions(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Each queue partition's bursts of work, ending where a consumer would stop after ten idle seconds."""
     warehouse = Warehouse(spark, folder)
-    sessions.track_activity(warehouse, _replay(warehouse, data_dir, "request_queue"))
+    sessions.track_activity(warehouse, _replay(warehouse, data_dir, "request_queue", without=["msg_value"]))
     return sessions.current_sessions(warehouse)
 
 
@@ -98,12 +104,13 @@ def stream_call_health(spark: SparkSession, data_dir: str, folder: str | None =
 def stream_match_requests_to_replies(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """How long each message waited for its first reply, and which messages were not served within ten minutes."""
     warehouse = Warehouse(spark, folder)
-    lag.track_lag(warehouse, *(_replay(warehouse, data_dir, name) for name in ("request_queue", "detail_replies")))
+    replays = (partial(_replay, warehouse, data_dir, name, ["body"]) for name in ("request_queue", "detail_replies"))
+    lag.track_lag(warehouse, *run_together(spark, replays))
     return lag.message_lags(warehouse)
 
 
-def _replay(warehouse: Warehouse, data_dir: str, name: str) -> DataFrame:
-    return replay_table(warehouse.spark, data_dir, name, warehouse.path("spool"))
+def _replay(warehouse: Warehouse, data_dir: str, name: str, without: Sequence[str] = ()) -> DataFrame:
+    return replay_table(warehouse.spark, data_dir, name, warehouse.path("spool"), without=without)
 
 
 def _recorded_api(spark: SparkSession, data_dir: str) -> RecordedApi:

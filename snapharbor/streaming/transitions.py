@@ -35,7 +35,7 @@ def track_transitions(warehouse: Warehouse, changes: DataFrame) -> None:
         new = journal.append(batch, label)
         history = materialize(narrow_to_batch(journal.read(), new, ["uuid"]).distinct())
         loads = narrow_to_batch(warehouse.ledger.current(), new, ["uuid"])
-        warehouse.keyed_table(LOAD_STATES).upsert(replay_changes(loads, history), label)
+        warehouse.keyed_table(LOAD_STATES).upsert_unique(replay_changes(loads, history), label)
 
     drain(warehouse, "transitions", changes, store_batch)
 

@@ -1,13 +1,15 @@
 """The command line, from an imported warehouse to fetched documents."""
 
+from pathlib import Path
+
 import pytest
 
 from snapharbor.cli import API_KEY_VARIABLE, main
-from snapharbor.domain import CHARACTERS
+from snapharbor.domain import ACHIEVEMENTS, CHARACTERS
 from snapharbor.plain_sql import plain_sql
 from snapharbor.streaming.consumer import CONSUMER_DOCUMENTS
 from tests import awkward_tables
-from tests.helpers import assert_same_rows, rows, run_sql
+from tests.helpers import assert_same_rows, commits, rows, run_sql
 
 DAY, TIME = awkward_tables.DAYS[0], awkward_tables.SEOUL_MIDNIGHT
 
@@ -45,6 +47,69 @@ def test_a_query_stores_its_result(spark, sample_dir, tmp_path):
     assert_same_rows(spark.read.parquet(output), run_sql(sample_dir, plain_sql("ledger_backlog")))
 
 
+@pytest.fixture
+def result_of(spark, warehouse, tmp_path_factory):
+    """Run ``query`` or ``sql`` on the warehouse and read back what it stored."""
+
+    def run(command, subject):
+        output = str(tmp_path_factory.mktemp("result") / "rows")
+        assert main([command, subject, "--warehouse", warehouse.folder, "--output", output]) == 0
+        return spark.read.parquet(output)
+
+    return run
+
+
+def test_queries_run_on_a_warehouse_as_on_its_source_tables_and_leave_it_alone(warehouse, awkward_dir, result_of):
+    assert main(["import", "--warehouse", warehouse.folder, "--data-dir", awkward_dir]) == 0
+    written = commits(warehouse)
+    for name in ("plan_object_purge", "audit_staged_loads", "stream_promote_characters"):
+        assert_same_rows(result_of("query", name), run_sql(awkward_dir, plain_sql(name)))
+    assert commits(warehouse) == written
+
+
+def test_a_throttled_call_is_requeued_and_fetched_and_a_refused_one_is_not(warehouse, tmp_path, result_of):
+    def reply(call_id, endpoint, status):
+        return call_id, "o1", DAY, endpoint, None, "k", TIME, 5, status, "{}", None
+
+    tables = {
+        "target_characters": [("a", "o1", "Ann", None, None, 1, "20240101", "u0", TIME)],
+        "detail_replies": [reply(1, "busy", 429), reply(2, "unknown", 404)],
+    }
+    first = awkward_tables.write(tmp_path / "first", tables)
+    later = awkward_tables.write(tmp_path / "later", {"detail_replies": [reply(3, "busy", 200)]})
+    backfill = ["--names", "Ann,Ann", "--from-date", str(DAY), "--to-date", str(DAY), "--endpoints", "busy,unknown"]
+    for command in (
+        ["import", "--data-dir", first],
+        ["backfill", *backfill, "--replies", f"{first}/detail_replies.parquet"],
+        ["requeue"],
+        ["consume", "--replies", f"{later}/detail_replies.parquet"],
+        ["requeue"],
+    ):
+        assert main([*command, "--warehouse", warehouse.folder]) == 0
+    counted = ("request_queue", "detail_replies", "consumer_documents", "dead_letters", "endpoint_catalog")
+    counts = ", ".join(f"(SELECT count(*) FROM {view}) AS {view}" for view in counted)
+    assert rows(result_of("sql", f"SELECT {counts}")) == [(5, 3, 1, 1, 22)]
+
+
+def test_compacting_archives_closed_loads_and_names_only_folders_that_are_not_read(spark, warehouse, tmp_path, capsys):
+    tables = {
+        "load_ledger": [(uuid, CHARACTERS.endpoint, "20240101", uuid, "STAGING", "", TIME) for uuid in ("u0", "u1")],
+        "staged_characters": [("a", "o1", "Ann", None, None, 1, "20240101", uuid, TIME) for uuid in ("u0", "u1")],
+        "status_changes": [(1, "u0", "DONE", TIME)],
+    }
+    data_dir = awkward_tables.write(tmp_path / "input", tables)
+    changes = f"{data_dir}/status_changes.parquet"
+    for command in (["import", "--data-dir", data_dir], ["apply-changes", "--changes", changes], ["compact"]):
+        assert main([*command, "--warehouse", warehouse.folder]) == 0
+    ledger, staging = warehouse.ledger.current(), warehouse.staging(CHARACTERS).read()
+    assert_same_rows(ledger.select("uuid", "status"), [("u0", "DONE"), ("u1", "STAGING")])
+    assert_same_rows(staging.select("load_id"), [("u1",)])
+    obsolete = capsys.readouterr().out.splitlines()
+    replaced = ["load_ledger", "load_ledger", CHARACTERS.staging_table, ACHIEVEMENTS.staging_table]
+    assert [Path(folder).parent.name for folder in obsolete if Path(folder).exists()] == replaced
+    assert not any(folder in file for folder in obsolete for file in ledger.inputFiles() + staging.inputFiles())
+
+
 @pytest.mark.parametrize(
     ("options", "complaint"),
     [(["stage-load"], "--load-id"), (["consume", "--base-url", "https://api.invalid/"], API_KEY_VARIABLE)],

@@ -160,13 +160,24 @@ def test_recommendations_are_complete_and_recover_more_than_popularity(spark, da
     assert len(hidden) < 200 or recovered > 1.5 * recovered_by_popularity
 
 
+def recommended(spark, held):
+    pairs = [(account, achievement) for account, own in held.items() for achievement in own]
+    picks = recommend(frame(spark, "account_id string, achievement_id bigint", pairs))
+    return picks.select("account_id", "place", "achievement_id")
+
+
 @pytest.mark.parametrize(
     ("held", "expected"),
     [({"a": [1]}, []), ({"a": [1], "b": [1], "c": [1, 2]}, [("a", 1, 2), ("b", 1, 2)])],
 )
 def test_recommendations_need_no_minimum_of_accounts(spark, held, expected):
-    accounts = spark.createDataFrame(list(held.items()), "account_id string, held array<bigint>")
-    assert_same_rows(recommend(accounts).select("account_id", "place", "achievement_id"), expected)
+    assert_same_rows(recommended(spark, held), expected)
+
+
+def test_an_account_that_holds_nearly_everything_gets_the_few_that_it_lacks(spark):
+    lacking = [3, 4, 9_000, 9_006, 19_998, 19_999]
+    held = {"all": range(20_000), "nearly": set(range(20_000)) - set(lacking)}
+    assert_same_rows(recommended(spark, held), [("nearly", *pick) for pick in enumerate(lacking[:5], start=1)])
 
 
 def test_accounts_without_any_pattern_get_the_most_popular_achievements(spark):
@@ -179,5 +190,4 @@ def test_accounts_without_any_pattern_get_the_most_popular_achievements(spark):
         for account, own in held.items()
         for place, achievement in enumerate([entry for entry in chart if entry not in own][:5], start=1)
     ]
-    accounts = spark.createDataFrame([(account, list(own)) for account, own in held.items()], ["account_id", "held"])
-    assert_same_rows(recommend(accounts).select("account_id", "place", "achievement_id"), expected)
+    assert_same_rows(recommended(spark, held), expected)

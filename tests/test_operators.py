@@ -11,6 +11,7 @@ from snapharbor.operators.components import component_roots
 from snapharbor.operators.near_match import join_within_one_edit
 from snapharbor.operators.timelines import merge_intervals, merge_intervals_in_blocks
 from snapharbor.session import temporary_settings
+from snapharbor.sources.ledger import rows_of_loads
 from tests.helpers import assert_same_rows, final_plan, frame, rows
 
 
@@ -95,6 +96,25 @@ def test_running_minimum_follows_a_descending_order(spark, many_tasks, groups):
     assert_same_rows(result, expected)
 
 
+def test_running_maximum_carries_across_slices(spark, many_tasks, groups):
+    result = running.with_max_before(ordered_rows(spark, groups), "high", F.col("value"), ["name"], ["step"])
+    expected = [
+        (name, 7 * index, value, max(values[:index], default=None))
+        for name, values in groups.items()
+        for index, value in enumerate(values)
+    ]
+    assert_same_rows(result, expected)
+
+
+def test_the_rows_of_very_many_loads_are_found_without_broadcasting_the_loads(spark, many_tasks, monkeypatch):
+    staged = spark.range(400).selectExpr("id AS row_no", "string(id % 200) AS load_id")
+    loads = spark.range(100).selectExpr("string(id) AS uuid")
+    with_few_loads = rows_of_loads(staged, loads)
+    monkeypatch.setattr(keyed, "MAX_BROADCAST_ROWS", 99)
+    assert "Broadcast" in final_plan(with_few_loads) and "Broadcast" not in final_plan(rows_of_loads(staged, loads))
+    assert_same_rows(rows_of_loads(staged, loads), with_few_loads)
+
+
 def test_preceding_values_reach_across_blocks(spark, many_tasks, groups):
     result = running.with_preceding(ordered_rows(spark, groups), "recent", F.col("value"), ["name"], ["step"], count=3)
     found = {(name, step // 7): recent for name, step, _, recent in rows(result)}

@@ -5,6 +5,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from snapharbor.operators import inference
 from snapharbor.operators.inference import as_members, infer_shapes, union_inferred, unnest_structs
 from snapharbor.operators.keyed import latest_per_key
 from snapharbor.sources import tables
@@ -124,6 +125,17 @@ def test_nested_keys_that_differ_only_in_case_stay_apart(spark, tmp_path):
     assert (first["x"], second["x"]) == ({"Name": None, "name_2": "a"}, {"Name": "b", "name_2": None})
 
 
+def test_keys_beyond_the_limit_on_columns_are_kept_as_json(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(inference, "MAX_INFERRED_FIELDS", 2)
+    monkeypatch.setattr(inference, "MAX_DESCRIPTION_LENGTH", 25)
+    records = {1: {"n": 1, "by_id": {"k1": 1}, "k1": [True], "k2": None}, 2: {"n": 2, "by_id": {"k2": 2}}, 3: {}}
+    assert add_records(spark, tmp_path, records) == [
+        {"id": 1, "n": 1, "by_id": '{"k1":1}', "_other_keys": '{"k1":[true],"k2":null}'},
+        {"id": 2, "n": 2, "by_id": '{"k2":2}', "_other_keys": None},
+        {"id": 3, "n": None, "by_id": None, "_other_keys": None},
+    ]
+
+
 def test_inferred_tables_unite_under_flat_columns(spark):
     first = spark.sql("SELECT named_struct('tier', 1, 'deep', named_struct('x', 2)) AS badge, 3 AS badge_tier")
     second = spark.sql("SELECT 'gold' AS badge_tier")
