@@ -18,7 +18,7 @@ from snapharbor.plans.ledger.jobs import apply_changes
 from snapharbor.plans.promotion.jobs import promote, resume_promotion
 from snapharbor.plans.staging.jobs import LoadError, stage_load, stage_pending
 from snapharbor.plans.staging.upkeep import compact_warehouse
-from snapharbor.registry import all_queries
+from snapharbor.registry import all_queries, parse_options
 from snapharbor.session import build_session
 from snapharbor.sources.api import RecordedApi
 from snapharbor.sources.database import Database
@@ -43,6 +43,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = parser.parse_args(argv)
     if getattr(args, "base_url", None) and not os.environ.get(API_KEY_VARIABLE):
         parser.error(f"--base-url needs the API key in the environment variable {API_KEY_VARIABLE}")
+    if args.run is _query:
+        try:
+            args.options = parse_options(all_queries()[args.name], args.set)
+        except ValueError as error:
+            parser.error(str(error))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("snapharbor").setLevel(logging.INFO)
     try:
@@ -137,7 +142,7 @@ def _compact(spark: SparkSession, args: Arguments) -> None:
 def _query(spark: SparkSession, args: Arguments) -> None:
     """Run a query on a warehouse or on input tables, and show or store its result."""
     data_dir = args.data_dir or create_views(Warehouse(spark, args.warehouse))
-    _deliver(all_queries()[args.name](spark, data_dir), args)
+    _deliver(all_queries()[args.name](spark, data_dir, **args.options), args)
 
 
 def _sql(spark: SparkSession, args: Arguments) -> None:
@@ -263,6 +268,7 @@ def _query_options(command: argparse.ArgumentParser) -> None:
     source = command.add_mutually_exclusive_group(required=True)
     source.add_argument("--data-dir", help=_DATA_DIR_HELP)
     source.add_argument("--warehouse", help="read the tables of this warehouse instead, without changing them")
+    command.add_argument("--set", action="append", default=[], help="an option of the query, such as today=2024-03-01")
 
 
 def _statement_option(command: argparse.ArgumentParser) -> None:

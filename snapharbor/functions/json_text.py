@@ -31,10 +31,11 @@ def unwrap_envelope(text: Column) -> Column:
     return F.coalesce(F.when(F.size(F.json_object_keys(text)) == 1, array_text), text)
 
 
-def join_objects(*objects: Column) -> Column:
-    """One object with the members of several that share no key."""
-    members = F.array(*(F.regexp_extract(text, r'(?s)(".*)\}', 1) for text in objects))
-    return F.concat(F.lit("{"), F.array_join(F.array_remove(members, ""), ","), F.lit("}"))
+def prepend_members(strings: Column, text: Column) -> Column:
+    """The object ``text`` with the non-null fields of the struct ``strings`` in front. They must share no key."""
+    head = F.rtrim(F.to_json(strings, {"ignoreNullFields": "true"}), F.lit("}"))
+    needs_comma = (head != "{") & text.contains('"')
+    return F.concat(head, F.when(needs_comma, ",").otherwise(""), F.ltrim(text, F.lit("{ \t\r\n")))
 
 
 def single_line(text: Column) -> Column:

@@ -39,21 +39,29 @@ def lookup(
     return rows.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
-def split_lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
-    """``lookup`` that keeps hot keys out of the shuffle. ``rows`` is read more than once, so it should be stored.
+def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> Column | None:
+    """A condition that holds for the keys that would fill half a shuffle task by themselves, or None without any.
 
-    Adaptive execution goes by compressed bytes, so it underrates a hot key whose rows are copies or nearly so. Here a
-    sketch finds the hot keys. Their rows stay where they are, and only their entries in ``table`` are broadcast. As
-    ``table`` must have one row per key, these are at most ``_MAX_HOT_KEYS`` rows.
+    A sketch finds them in one pass over the key columns. There are never more than ``_MAX_HOT_KEYS``.
     """
     fingerprint = F.xxhash64(*key)
     top = F.call_function("approx_top_k", fingerprint, F.lit(_MAX_HOT_KEYS), F.lit(10 * _MAX_HOT_KEYS))
     total, busiest = rows.agg(F.count("*"), top).first()
     rows_per_task = total / int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     hot = [value for value, count in busiest if count >= max(rows_per_task / 2, MIN_HOT_ROWS)]
-    if not hot:
+    return fingerprint.isin(hot) if hot else None
+
+
+def split_lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
+    """``lookup`` that keeps hot keys out of the shuffle. ``rows`` is read more than once, so it should be stored.
+
+    Adaptive execution goes by compressed bytes, so it underrates a hot key whose rows are copies or nearly so. Here the
+    rows of hot keys stay where they are, and only their entries in ``table`` are broadcast. As ``table`` must have one
+    row per key, these are at most ``_MAX_HOT_KEYS`` rows.
+    """
+    is_hot = find_hot_keys(rows, key)
+    if is_hot is None:
         return lookup(rows, table, key, how)
-    is_hot = fingerprint.isin(hot)
     in_place = lookup(rows.where(is_hot), F.broadcast(table.where(is_hot)), key, how)
     return in_place.union(lookup(rows.where(~is_hot), table, key, how))
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from snapharbor.domain import REQUEST_KEY
 from snapharbor.functions.calls import HTTP_OK, is_good_reply
 from snapharbor.functions.dates import midnight_stamp, seoul_day
-from snapharbor.functions.json_text import join_objects
+from snapharbor.functions.json_text import prepend_members
 from snapharbor.functions.json_values import is_object, keys_of, members_at, records_of, string_at, value_at
 from snapharbor.functions.naming import table_name
 from snapharbor.operators.json_rows import once, with_json
@@ -64,50 +64,50 @@ def enriched_documents(replies: DataFrame) -> DataFrame:
     date becomes the day of the call; an absent date stays absent. Each row gets ``record_no``, ``table_nm``, the record
     as JSON text in ``document``, and that record's ``doc_ocid``, ``doc_date`` and number of ``fields``.
     """
-    record = F.col("_record")
+    record, holds_object = F.col("_record"), F.col("_keys").isNotNull()
     new_ocid, new_date = F.col("_set.ocid"), F.col("_set.date")
     to_set = F.struct(
-        F.when(is_object(record), F.col("ocid")).alias("ocid"),
+        F.when(holds_object, F.col("ocid")).alias("ocid"),
         F.when(F.is_variant_null(value_at(record, "$.date")), midnight_stamp(seoul_day("called_at"))).alias("date"),
     )
-    gains_key = new_ocid.isNotNull() & value_at(record, "$.ocid").isNull()
+    gains_key = new_ocid.isNotNull() & ~F.array_contains("_keys", "ocid")
+    enriched = prepend_members(F.col("_set"), F.col("_kept"))
     columns = {
         "record_no": F.col("record_no").cast("bigint") + 1,
         "table_nm": table_name("data_nm"),
         "doc_ocid": F.coalesce(new_ocid, string_at(record, "$.ocid")),
         "doc_date": F.coalesce(new_date, string_at(record, "$.date")),
-        "fields": F.array_size(keys_of(record)) + gains_key.cast("bigint"),
-        "document": F.when(is_object(record), _enriched_object()).otherwise(F.to_json(record)),
+        "fields": F.array_size("_keys") + gains_key.cast("bigint"),
+        "document": F.when(holds_object, enriched).otherwise(F.to_json(record)),
     }
     document = F.col("document")
     return (
         replies.withColumn("_text", F.when(is_object(document), F.col("body")))
         .select("*", F.posexplode(records_of(document)).alias("record_no", "_record"))
+        .withColumn("_keys", once(keys_of(record)))
         .withColumn("_set", once(to_set))
+        .withColumn("_kept", _kept_members())
         .withColumns(columns)
-        .drop("body", "_text", "_record", "_set")
+        .drop("body", "_text", "_record", "_keys", "_set", "_kept")
     )
 
 
-def _enriched_object() -> Column:
-    """The text of the object ``_record`` with the non-null fields of ``_set``.
+def _kept_members() -> Column:
+    """The text of the object ``_record`` without the keys that have a value in ``_set``.
 
     Printing a parsed value costs several times as much as parsing it. So where the record has its own ``_text`` and
     at most a leading null date has to go, which is nearly always, that text is used.
     """
-    text, record = F.col("_text"), F.col("_record")
+    text = F.col("_text")
     sets_ocid, sets_date = F.col("_set.ocid").isNotNull(), F.col("_set.date").isNotNull()
     must_print = (
-        text.isNull()
-        | sets_ocid & value_at(record, "$.ocid").isNotNull()
-        | sets_date & ~text.rlike(_LEADING_NULL_DATE)
+        text.isNull() | sets_ocid & F.array_contains("_keys", "ocid") | sets_date & ~text.rlike(_LEADING_NULL_DATE)
     )
     other_members = F.map_filter(
-        members_at(record), lambda key, _: ~(sets_ocid & (key == "ocid") | sets_date & (key == "date"))
+        members_at(F.col("_record")), lambda key, _: ~(sets_ocid & (key == "ocid") | sets_date & (key == "date"))
     )
-    kept = (
+    return (
         F.when(must_print, F.to_json(other_members))
         .when(sets_date, F.regexp_replace(text, _LEADING_NULL_DATE, "{"))
         .otherwise(text)
     )
-    return join_objects(F.to_json("_set", {"ignoreNullFields": "true"}), kept)

@@ -1,7 +1,5 @@
 """Entry points for fetched documents. Those that store something do so in ``folder``, or in a new shared folder."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,15 +36,7 @@ def build_typed_endpoint_tables(spark: SparkSession, data_dir: str, folder: str
     """Store each catalog endpoint's documents as a typed table. One row per stored column, with how often it is set."""
     warehouse, replies = Warehouse(spark, folder), _replies_to_parse(spark, data_dir)
     documents = warehouse.table(jobs.DOCUMENTS).replace(enriched_documents(good_replies(replies)))
-    cells = [spark.createDataFrame([], "table_nm string, column_name string, data_type string, is_set boolean")]
-    for name, rows in jobs.store_typed(warehouse, documents, read_endpoints(spark, data_dir)).items():
-        columns = [
-            F.struct(F.lit(name), F.lit(column), F.lit(kind), F.col(f"`{column}`").isNotNull())
-            for column, kind in rows.dtypes
-        ]
-        cells.append(rows.select(F.inline(F.array(*columns))))
-    columns = reduce(DataFrame.union, cells).groupBy("table_nm", "column_name", "data_type")
-    return columns.agg(F.count("*").alias("table_rows"), F.count_if("is_set").alias("filled_rows"))
+    return structure.column_fill(spark, jobs.store_typed(warehouse, documents, read_endpoints(spark, data_dir)))
 
 
 def detail_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,9 @@
 """Views of the documents that need no declared shape: their fields, their leaves and their versions."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapharbor.domain import REQUEST_KEY
@@ -11,7 +14,7 @@ from snapharbor.operators.json_rows import json_leaves
 from snapharbor.operators.keyed import latest_per_key, lookup
 from snapharbor.operators.replies import REPLY_ORDER, good_replies
 from snapharbor.operators.timelines import with_version_no
-from snapharbor.session import materialize
+from snapharbor.session import materialize, no_rows
 
 
 def field_profile(replies: DataFrame) -> DataFrame:
@@ -36,6 +39,20 @@ def field_profile(replies: DataFrame) -> DataFrame:
     return profile.select("data_nm", "field", "json_type", "records", share, "first_date", "last_date", "is_mixed")
 
 
+def column_fill(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per column of the named ``tables``, with its type and the number of rows in which it is set."""
+
+    def counted(name: str, rows: DataFrame) -> DataFrame:
+        columns = [
+            F.struct(F.lit(name), F.lit(column), F.lit(kind), F.count("*"), F.count(f"`{column}`"))
+            for column, kind in rows.dtypes
+        ]
+        return rows.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+
+    schema = "table_nm string, column_name string, data_type string, table_rows bigint, filled_rows bigint"
+    return reduce(DataFrame.union, map(counted, tables, tables.values()), no_rows(spark, schema))
+
+
 def document_leaves(replies: DataFrame) -> DataFrame:
     """One row per leaf of each request's latest good reply, at any depth, with its JSON Pointer and its value."""
     good = replies.where(is_good_reply()).select(*REQUEST_KEY, *REPLY_ORDER, "body")

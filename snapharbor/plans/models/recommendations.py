@@ -9,7 +9,7 @@ import math
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, HashingTF, Normalizer
+from pyspark.ml.feature import IDF, PCA, HashingTF, Normalizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,7 +26,8 @@ MIN_HELD_TO_HIDE = 3
 _POPULARITY = SEGMENTS
 
 _SEGMENT_WEIGHT = 0.75
-_HASHED_FEATURES = 1 << 12
+_MAX_TERMS = 1 << 16
+_HASHED_FEATURES = 1 << 9
 _MAX_STEPS = 10
 _SEED = 7
 
@@ -63,31 +64,39 @@ def recommend(held: DataFrame) -> DataFrame:
 
 
 def _accounts(held: DataFrame) -> DataFrame:
-    """Each account's number of achievements, and their ids folded into at most ``_HASHED_FEATURES`` ``terms``."""
-    terms = F.collect_set(F.pmod(F.xxhash64("achievement_id"), F.lit(_HASHED_FEATURES)))
+    """Each account's number of achievements, and their ids folded into at most ``_MAX_TERMS`` ``terms``."""
+    terms = F.collect_set(F.pmod(F.xxhash64("achievement_id"), F.lit(_MAX_TERMS)))
     return held.groupBy("account_id").agg(F.count("*").alias("held"), terms.alias("terms"))
 
 
 def _proven_segments(held: DataFrame) -> PipelineModel | None:
-    if held.isEmpty():
-        return None
     remaining, hidden = hide_one(held)
     accounts = materialize(_accounts(remaining))
+    if accounts.count() <= SEGMENTS:
+        return None
     segments = _learn_segments(accounts)
     trial = _with_segment(remaining, segments.transform(accounts))
     on_both_charts = trial.withColumn("segment", F.explode(F.array("segment", F.lit(_POPULARITY))))
     recovered = _picks(on_both_charts, _charts(trial)).join(hidden, list(ACHIEVEMENTS.key))
-    is_popularity = F.col("segment") == _POPULARITY
-    by_popularity, by_segment = recovered.agg(F.count_if(is_popularity), F.count_if(~is_popularity)).first()
-    return segments if by_segment - by_popularity > 2 * math.sqrt(by_segment + by_popularity) else None
+    # Only the accounts that one chart gets right and the other does not tell them apart, as in McNemar's test.
+    vote = F.when(F.col("segment") == _POPULARITY, -1).otherwise(1)
+    votes = recovered.groupBy("account_id").agg(F.sum(vote).alias("vote"))
+    wins, losses = votes.agg(F.count_if(F.col("vote") > 0), F.count_if(F.col("vote") < 0)).first()
+    return segments if wins - losses > 2 * math.sqrt(wins + losses) else None
 
 
 def _learn_segments(accounts: DataFrame) -> PipelineModel:
-    """Cluster accounts by the direction of their achievements, in which those that nearly all hold count little."""
+    """Cluster accounts by the direction of their achievements, in which those that nearly all hold count little.
+
+    Two similar accounts may share no achievement at all, which would leave k-means stuck wherever it starts. So it
+    works on the principal components, in which achievements that tend to go together count alike.
+    """
     stages = [
         HashingTF(inputCol="terms", outputCol="counts", numFeatures=_HASHED_FEATURES),
         IDF(inputCol="counts", outputCol="weights"),
-        Normalizer(inputCol="weights", outputCol="features"),
+        Normalizer(inputCol="weights", outputCol="direction"),
+        PCA(inputCol="direction", outputCol="components", k=SEGMENTS),
+        Normalizer(inputCol="components", outputCol="features"),
         # The block solver fails when there are fewer different accounts than segments.
         KMeans(k=SEGMENTS, maxIter=_MAX_STEPS, seed=_SEED, solver="row", predictionCol="segment"),
     ]

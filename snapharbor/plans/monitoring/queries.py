@@ -12,7 +12,7 @@ def audit_rate_limit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_queue_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each queue partition's lost offsets and late messages, and the watermark that a stream on it would need."""
+    """Each queue partition's missing offsets and late messages, and the watermark that a stream on it would need."""
     return health.queue_order(read_table(spark, data_dir, "request_queue"))
 
 

@@ -2,7 +2,8 @@
 
 import inspect
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from datetime import date, datetime
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,8 @@ import snapharbor
 
 Query = Callable[[SparkSession, str], DataFrame]
 
+_PARSERS = {str: str, str | None: str, int: int, date: date.fromisoformat, datetime: datetime.fromisoformat}
+
 
 def all_queries() -> dict[str, Query]:
     """The public functions of every ``queries`` module that need nothing but a session and a folder of tables."""
@@ -24,6 +27,18 @@ def all_queries() -> dict[str, Query]:
     }
 
 
+def parse_options(query: Query, assignments: Iterable[str]) -> dict[str, object]:
+    """Turn ``name=value`` texts into the query's optional arguments. Days and times are written as in ISO 8601."""
+    optional = list(inspect.signature(query).parameters.values())[2:]
+    parsers = {option.name: _PARSERS[option.annotation] for option in optional if option.annotation in _PARSERS}
+    options = {}
+    for name, _, text in (assignment.partition("=") for assignment in assignments):
+        if name not in parsers:
+            raise ValueError(f"{query.__name__} has no option {name!r}; it takes {', '.join(parsers) or 'none'}")
+        options[name] = parsers[name](text)
+    return options
+
+
 def _required(function: Callable) -> list[str]:
     parameters = inspect.signature(function).parameters
     return [name for name, parameter in parameters.items() if parameter.default is inspect.Parameter.empty]

@@ -17,6 +17,7 @@ from snapharbor.functions.json_text import PIECE_OF_TEXT
 from snapharbor.functions.json_values import is_json
 from snapharbor.functions.naming import path_dataset, path_parts
 from snapharbor.operators.keyed import latest_per_key
+from snapharbor.session import no_rows
 from snapharbor.sources import files
 from snapharbor.sources.tables import KeyedTable, TableSpec
 
@@ -112,7 +113,7 @@ class ObjectFolder:
         """The object at one path, if any."""
         location = self._locate(source_path)
         if not files.exists(self.spark, location):
-            return self.spark.createDataFrame([], "source_path string, modified_at timestamp, body string")
+            return no_rows(self.spark, "source_path string, modified_at timestamp, body string")
         file = self.spark.read.text(_literal_path(location), wholetext=True)
         return file.select(F.lit(source_path), "_metadata.file_modification_time", "value").toDF(*_OBJECT_COLUMNS)
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from snapharbor.session import run_together, temporary_settings
+from snapharbor.session import no_rows, run_together, temporary_settings
 from snapharbor.sources import files
 
 _APPEND, _REPLACE = "append", "replace"
@@ -111,7 +111,7 @@ class Table:
         write_id = self._write(rows)
         if self.version != based_on:
             raise ConcurrentWriteError(f"{self.spec.name} has changed since version {based_on}; run the job again")
-        return self._scan([self._commit(write_id, _REPLACE)])
+        return self._scan([self._commit(write_id, _REPLACE, after=based_on)])
 
     def obsolete_folders(self) -> list[str]:
         """The folders of writes that were replaced. They can be deleted once no reader has an old version open."""
@@ -119,7 +119,9 @@ class Table:
         return [self._folder(commit.write_id) for commit in commits[: _last_replacement(commits) or 0]]
 
     def _commits(self) -> list[_Commit]:
-        return [_Commit(*name.split(".")) for name in files.list_names(self.spark, f"{self.path}/_commits")]
+        """The writes in order. An append that raced a replacement for its number follows it, and so is not lost."""
+        commits = (_Commit(*name.split(".")) for name in files.list_names(self.spark, f"{self.path}/_commits"))
+        return sorted(commits, key=lambda commit: (commit.number, commit.kind == _APPEND))
 
     def _live_parts(self) -> tuple[DataFrame | None, list[_Commit]]:
         """The initial rows and the writes that no later replacement has made obsolete."""
@@ -140,8 +142,9 @@ class Table:
             self._write_files(rows, folder)
         return write_id
 
-    def _commit(self, write_id: str, kind: str, label: str = "") -> _Commit:
-        commit = _Commit(f"{self.version + 1:010d}", kind, label, write_id)
+    def _commit(self, write_id: str, kind: str, label: str = "", after: int | None = None) -> _Commit:
+        number = (self.version if after is None else after) + 1
+        commit = _Commit(f"{number:010d}", kind, label, write_id)
         files.create_file(self.spark, f"{self.path}/_commits/{'.'.join(commit)}")
         return commit
 
@@ -163,8 +166,7 @@ class Table:
 
     def _scan(self, commits: list[_Commit]) -> DataFrame:
         if not commits:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
-            return self.spark.range(0).select(*nulls).limit(0)
+            return no_rows(self.spark, self.schema)
         folders = [self._folder(commit.write_id) for commit in commits]
         rows = self._read_files(folders, StructType([*self.schema, StructField(_WRITE_COLUMN, StringType())]))
         # Spark reads an empty partition value back as null, so it is restored where the column cannot be null.

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapharbor.domain import CHARACTERS
-from snapharbor.operators.keyed import lookup
+from snapharbor.operators.keyed import split_lookup
 from snapharbor.operators.running import with_position
 from snapharbor.operators.targets import key_first
 from snapharbor.plans.backfill.specs import publish_specs
@@ -123,6 +123,6 @@ def _halves(queue: DataFrame) -> tuple[DataFrame, DataFrame]:
     numbered = with_position(offsets, "position", group=["partition_id"], order=["msg_offset"])
     middles = offsets.groupBy("partition_id").agg(F.shiftright(F.count("*"), 1).alias("position"))
     cuts = numbered.join(middles, ["partition_id", "position"]).select("partition_id", F.col("msg_offset").alias("cut"))
-    marked = lookup(queue, materialize(cuts), ["partition_id"])
+    marked = split_lookup(queue, materialize(cuts), ["partition_id"])
     is_early = F.col("msg_offset") < F.col("cut")
     return marked.where(is_early).drop("cut"), marked.where(~is_early).drop("cut")

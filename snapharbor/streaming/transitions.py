@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapharbor.domain import DONE, FAIL, OPEN_STATUSES
-from snapharbor.operators.keyed import latest_per_key, lookup, narrow_to_batch
+from snapharbor.operators.keyed import find_hot_keys, latest_per_key, lookup, narrow_to_batch
 from snapharbor.plans.ledger.jobs import CHANGE_SCHEMA
 from snapharbor.session import materialize
 from snapharbor.sources.tables import TableSpec
@@ -52,7 +52,16 @@ def replay_changes(loads: DataFrame, changes: DataFrame) -> DataFrame:
 
     Statuses only move forward, so a load accepts at most one change per open status. Each step finds a load's earliest
     legal change after the last accepted one by aggregation, so no load's changes are ever gathered in one place.
+    The few loads with very many changes are replayed apart, with their states broadcast to where those changes lie.
     """
+    is_hot = find_hot_keys(changes, ["uuid"])
+    if is_hot is None:
+        return _replay(loads, changes)
+    in_place = _replay(loads.where(is_hot), changes.where(is_hot), broadcast=True)
+    return in_place.unionByName(_replay(loads, changes.where(~is_hot)))
+
+
+def _replay(loads: DataFrame, changes: DataFrame, broadcast: bool = False) -> DataFrame:
     changes = changes.select("uuid", F.struct("changed_at", "change_id", "status").alias("change"))
     states = _starting_states(loads).withColumn("last", F.lit(None).cast(changes.schema["change"].dataType))
     change, step = F.col("change"), F.col("step")
@@ -64,8 +73,10 @@ def replay_changes(loads: DataFrame, changes: DataFrame) -> DataFrame:
         "last": F.coalesce(step, "last"),
     }
     for _ in OPEN_STATUSES:
-        met = lookup(changes, states, ["uuid"], "inner").groupBy("uuid", *after_step)
-        states = met.agg(F.count("*").alias("changes"), F.min(F.when(is_acceptable, change)).alias("step"))
+        met = lookup(changes, F.broadcast(states) if broadcast else states, ["uuid"], "inner")
+        states = met.groupBy("uuid", *after_step).agg(
+            F.count("*").alias("changes"), F.min(F.when(is_acceptable, change)).alias("step")
+        )
         states = states.withColumns(after_step).drop("step")
     return states.drop("last")
 

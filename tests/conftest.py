@@ -14,12 +14,15 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        # Thousands of short jobs never repay the JVM's slower, optimizing compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
         # Neither UTC nor Seoul, and not a whole hour from either, so that any reliance on the session's zone shows.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
-    session = build_session("local[*]", settings)
+    # As on a cluster, a task that dies is run again.
+    session = build_session("local[*,2]", settings)
     yield session
     session.stop()
 

@@ -7,6 +7,7 @@ import pytest
 from snapharbor.cli import API_KEY_VARIABLE, main
 from snapharbor.domain import ACHIEVEMENTS, CHARACTERS
 from snapharbor.plain_sql import plain_sql
+from snapharbor.plans.backfill.queries import build_request_urls
 from snapharbor.streaming.consumer import CONSUMER_DOCUMENTS
 from tests import awkward_tables
 from tests.helpers import assert_same_rows, commits, rows, run_sql
@@ -47,6 +48,12 @@ def test_a_query_stores_its_result(spark, sample_dir, tmp_path):
     assert_same_rows(spark.read.parquet(output), run_sql(sample_dir, plain_sql("ledger_backlog")))
 
 
+def test_a_query_takes_its_options_from_the_command_line(spark, awkward_dir, tmp_path):
+    output, options = str(tmp_path / "urls"), ["--set", f"today={DAY}", "--set", "base_url=x=/"]
+    assert main(["query", "build_request_urls", "--data-dir", awkward_dir, "--output", output, *options]) == 0
+    assert_same_rows(spark.read.parquet(output), build_request_urls(spark, awkward_dir, "x=/", DAY))
+
+
 @pytest.fixture
 def result_of(spark, warehouse, tmp_path_factory):
     """Run ``query`` or ``sql`` on the warehouse and read back what it stored."""
@@ -112,7 +119,12 @@ def test_compacting_archives_closed_loads_and_names_only_folders_that_are_not_re
 
 @pytest.mark.parametrize(
     ("options", "complaint"),
-    [(["stage-load"], "--load-id"), (["consume", "--base-url", "https://api.invalid/"], API_KEY_VARIABLE)],
+    [
+        (["stage-load"], "--load-id"),
+        (["consume", "--base-url", "https://api.invalid/"], API_KEY_VARIABLE),
+        (["query", "build_request_urls", "--set", "day=2024-02-09"], "it takes base_url, today"),
+        (["query", "build_request_urls", "--set", "today=soon"], "soon"),
+    ],
 )
 def test_incomplete_commands_are_refused(options, complaint, monkeypatch, capsys):
     monkeypatch.delenv(API_KEY_VARIABLE, raising=False)

@@ -73,10 +73,13 @@ def test_the_deduplicated_output_is_a_queue(spark, awkward_dir, tmp_path):
     assert_same_rows(valid_messages(queue.read()).select(*unique.columns), unique)
 
 
-def test_a_table_of_many_files_is_streamed_without_a_copy(spark, warehouse, tmp_path):
-    spark.range(40, numPartitions=4).write.parquet(str(tmp_path / "numbers.parquet"))
+@pytest.mark.parametrize(
+    ("files", "batches", "expected"), [(4, 2, [20, 20]), (5, 2, [30, 20]), (4, 3, [10, 10, 10, 10])]
+)
+def test_a_table_of_many_files_is_streamed_without_a_copy(spark, warehouse, tmp_path, files, batches, expected):
+    spark.range(10 * files, numPartitions=files).write.parquet(str(tmp_path / "numbers.parquet"))
     sizes = []
-    numbers = replay_table(spark, str(tmp_path), "numbers", warehouse.path("spool"))
+    numbers = replay_table(spark, str(tmp_path), "numbers", warehouse.path("spool"), batches)
     drain(warehouse, "numbers", numbers, lambda batch, _: sizes.append(batch.count()))
-    assert sizes == [20, 20]
+    assert sizes == expected
     assert not Path(warehouse.path("spool")).exists()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from snapharbor.operators import inference
 from snapharbor.operators.inference import as_members, infer_shapes, union_inferred, unnest_structs
 from snapharbor.operators.keyed import latest_per_key
-from snapharbor.sources import tables
+from snapharbor.sources import files, tables
 from snapharbor.sources.tables import Table, TableSpec
 from snapharbor.sources.widening import WideningTable
 from tests.helpers import assert_same_rows, frame, stop_before_commit
@@ -50,6 +50,19 @@ def test_a_replacement_never_discards_a_write_that_it_has_not_seen(spark, wareho
     assert not any(folder in file for folder in table.obsolete_folders() for file in table.read().inputFiles())
 
 
+def test_an_append_in_the_last_instant_before_a_replacement_survives_it(spark, warehouse, monkeypatch):
+    table, create_file = warehouse.table(PLAIN), files.create_file
+
+    def let_another_job_in_first(spark, marker):
+        if ".replace." in marker:
+            table.append(frame(spark, SCHEMA, [("b", 1)]))
+        create_file(spark, marker)
+
+    monkeypatch.setattr(files, "create_file", let_another_job_in_first)
+    table.replace(frame(spark, SCHEMA, [("a", 1)]))
+    assert_same_rows(table.read(), [("a", 1), ("b", 1)])
+
+
 def test_a_label_is_written_once(spark, warehouse):
     table = warehouse.table(PLAIN)
     table.append(frame(spark, SCHEMA, [("a", 1)]), label="batch-0")
