@@ -8,7 +8,7 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
-import snapharbor
+from snapharbor import plans, streaming
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -17,7 +17,11 @@ _PARSERS = {str: str, str | None: str, int: int, date: date.fromisoformat, datet
 
 def all_queries() -> dict[str, Query]:
     """The public functions of every ``queries`` module that need nothing but a session and a folder of tables."""
-    names = (module.name for module in pkgutil.walk_packages(snapharbor.__path__, "snapharbor."))
+    names = (
+        module.name
+        for package in (plans, streaming)
+        for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}.")
+    )
     return {
         name: function
         for module in names
