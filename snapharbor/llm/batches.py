@@ -74,7 +74,8 @@ def from_records(column: pa.Array, layout: str) -> tuple[np.ndarray, ...]:
     """The reverse of ``to_records``: each record's row, then its fields."""
     packed = Texts.of(column)
     records = packed.data.view(layout)
-    return owners(np.diff(packed.offsets) // records.itemsize), *(_widened(records[name]) for name in records.dtype.names)
+    rows = owners(np.diff(packed.offsets) // records.itemsize)
+    return rows, *(_widened(records[name]) for name in records.dtype.names)
 
 
 def _map(rows: DataFrame, kernel: Kernel, schema: str, options: dict, rebatch: Callable) -> DataFrame:

@@ -11,7 +11,13 @@ from snapharbor.session import prepare, scratch_folder, temporary_settings
 KEY = ["doc", "tag"]
 KEY_SCHEMA = "doc long, tag int"
 
-_STEP_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "32m",
+}
+
+# Small row groups keep a writer's buffer small.
+_STEP_FORMAT = {"compression": "zstd", "parquet.block.size": 16 << 20}
 
 
 def text() -> Column:
@@ -44,10 +50,14 @@ def store(rows: DataFrame) -> DataFrame:
     spark = prepare(rows.sparkSession)
     folder = scratch_folder(spark)
     with temporary_settings(spark, _STEP_SETTINGS):
-        rows.write.parquet(folder, compression="zstd")
+        rows.write.options(**_STEP_FORMAT).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def total(rows: DataFrame, value: Column | str) -> int:
+    return rows.agg(F.sum(value)).first()[0] or 0
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once per row, however often and deep inside array functions it is used."""
+    """``body(value)`` with ``value`` computed once per row, however often and wherever it is used."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

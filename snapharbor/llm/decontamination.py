@@ -40,8 +40,8 @@ class Leak:
 
     A passage is aligned if it shares two rare n-grams of ``seed_words`` words with the item, or a quarter of the item's
     n-grams of any frequency. The second way finds an item that is common only because it leaked so often. An n-gram is
-    rare up to ``rare_share`` of the corpus's words. The alignment must score ``min_similarity`` of a perfect copy, or as
-    much as ``min_words`` words copied in a row.
+    rare up to ``rare_share`` of the corpus's words. The alignment must score ``min_similarity`` of a perfect copy, or
+    as much as ``min_words`` words copied in a row.
     """
 
     seed_words: int = 3
@@ -51,13 +51,14 @@ class Leak:
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, leak: Leak = Leak(), block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """Per row: ``doc_id``, ``contaminated``, ``n_items`` found, and the best one's ``item_id``, ``similarity`` and place.
+    """Per row: ``doc_id``, ``contaminated``, ``n_items``, and the best one's ``item_id``, ``similarity`` and place.
 
     ``benchmark`` has an integer ``item_id`` and a ``text``. Case and punctuation are ignored, and ``start`` and ``end``
-    count the document's words. Of equally similar items, the smallest id is named. A clean, null or empty text has nulls
-    there. An item that is null or shorter than a seed matches nothing, and repeated items count once.
+    count the document's words. Of equally similar items, the smallest id is named. A clean, null or empty text has
+    nulls there. An item that is null or shorter than a seed matches nothing, and repeated items count once.
     """
-    best = F.min_by(F.struct("item_id", "similarity", "start", "end"), F.struct(-F.col("similarity"), "item_id", "start"))
+    order = F.struct(-F.col("similarity"), "item_id", "start", "end")
+    best = F.min_by(F.struct("item_id", "similarity", "start", "end"), order)
     found = _matches(docs, benchmark, leak, block_bytes).groupBy(*KEY)
     leaks = found.agg(F.count_distinct(F.struct("item_id")).alias("n_items"), best.alias("best"))
     return keyed(docs, "doc_id").join(leaks, KEY, "left").select(
@@ -92,7 +93,7 @@ def smith_waterman(items: np.ndarray, passages: np.ndarray) -> tuple[np.ndarray,
 
 
 class _ItemIndex:
-    """One block of items. The entries of n-gram ``g`` are ``offsets[g]`` to ``offsets[g + 1]`` of ``item`` and ``at``."""
+    """One block of items. N-gram ``g`` has entries ``offsets[g]`` to ``offsets[g + 1]`` of ``item`` and ``at``."""
 
     def __init__(self, items: pa.Table, seed_words: int):
         words = folded_words(items["text"].combine_chunks())
@@ -129,8 +130,8 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
     items = benchmark.select(F.col("item_id").cast("long"), F.make_valid_utf8(text()).alias("text")).distinct()
     n_bytes = items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0
     n_blocks = -(-n_bytes // block_bytes)
-    blocks = (items.where(F.pmod(F.xxhash64("item_id", "text"), n_blocks) == block).toArrow() for block in range(n_blocks))
-    return filter(len, blocks)
+    own_block = F.pmod(F.xxhash64("item_id", "text"), n_blocks)
+    return filter(len, (items.where(own_block == block).toArrow() for block in range(n_blocks)))
 
 
 def _rare_grams(texts: DataFrame, index: _ItemIndex, leak: Leak) -> np.ndarray:

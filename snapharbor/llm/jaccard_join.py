@@ -1,9 +1,9 @@
 """Exact Jaccard self-join of word shingles by partitioning the token universe (Deng, Li, Wen and Feng, 2015).
 
 Sets fall into size bands, and each band hashes the shingles into a fixed number of segments. Two similar sets differ in
-at most ``d`` shingles. Let a set spend ``d + 1`` *steps* on its segments: one step on a segment finds the sets that equal
-it there, and a second finds those that differ there by one shingle. By the pigeonhole principle it meets every partner.
-The steps are spent where the index lists are shortest, and candidates are verified on their whole sets.
+at most ``d`` shingles. Let a set spend ``d + 1`` *steps* on its segments: one step on a segment finds the sets that
+equal it there, and a second finds those that differ there by one shingle. By the pigeonhole principle it meets every
+partner. The steps are spent where the index lists are shortest, and candidates are verified on their whole sets.
 
 Most sets have ``d + 1`` segments that no other set has, so their steps cost nothing and find nothing. The one-deletion
 neighbourhoods, which are as large as the corpus, are built only for the others.
@@ -17,13 +17,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapharbor.llm import arrays
 from snapharbor.llm.batches import Output, columns, map_batches, map_groups
-from snapharbor.llm.corpus import KEY, KEY_SCHEMA, keyed_bytes, keyed_rows, store
+from snapharbor.llm.corpus import KEY, KEY_SCHEMA, keyed_bytes, keyed_rows, store, total
 from snapharbor.llm.linking import LAST_PLACE, PAIR, Judge, all_links, group_roots, node_number
+from snapharbor.llm.sieve import has_company, sieve
 from snapharbor.llm.texts import Texts, spaced_words
 from snapharbor.operators.keyed import lookup
 
@@ -71,7 +72,7 @@ class SimilarTexts(NamedTuple):
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Per row: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id reachable by links) and ``component_size``.
+    """Per row: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id that links reach), ``component_size``.
 
     Words are the runs between ASCII white space, with A to Z in lower case. A text with fewer words than a shingle has
     its whole sequence as one. A null or wordless text has none and is linked with nothing. Repeated rows are copies of
@@ -93,7 +94,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """
     grouped = _grouped(docs, similarity)
     keepers = store(grouped.where((F.col("n_shingles") == 0) | (F.struct(*KEY) == F.col("keeper"))).select(*KEY))
-    return keyed_rows(docs).dropDuplicates(KEY).join(keepers, KEY, "left_semi").select("row.*")
+    return keyed_rows(docs).join(keepers, KEY, "left_semi").dropDuplicates(KEY).select("row.*")
 
 
 def similar_texts(docs: DataFrame, similarity: Similarity = Similarity()) -> SimilarTexts:
@@ -123,47 +124,46 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _distinct_sets(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
     """Each row's set, and each distinct set with a node number and whether its steps can all be spent for free."""
-    schema = f"{KEY_SCHEMA}, doc_id long, n_shingles long, set_hash long, set_check long, own_steps int, lower_steps int"
+    counts = ["n_shingles", "own_slack", "lower_slack"]
+    schema = ", ".join([KEY_SCHEMA, *(f"{name} long" for name in ("doc_id", *_SET, *counts))])
     texts = keyed_bytes(docs, F.col("doc_id").cast("long"))
     profiles = store(map_batches(texts, _profile_sets, schema, similarity=similarity))
 
     # An owner is a set's hash, which is even, plus one in the band below its own.
-    segments = map_batches(texts.select("text"), _owned_segments, "signature long, owner long", similarity=similarity)
-    owners = segments.groupBy("signature").agg(F.min("owner").alias("owner"), F.max("owner").alias("last_owner"))
+    owned, n_segments = partial(_owned_segments, similarity=similarity), total(profiles, "n_shingles")
+    shared = sieve(texts.select("text"), owned, "signature long, owner long", n_segments, has_company, distinct=True)
     is_lower = F.col("owner").bitwiseAND(1) == 1
-    free = (
-        owners.where("owner = last_owner")
-        .groupBy(F.col("owner").bitwiseAND(-2).alias("set_hash"))
-        .agg(F.count_if(~is_lower).alias("own_free"), F.count_if(is_lower).alias("lower_free"))
+    n_shared = shared.groupBy(F.col("owner").bitwiseAND(-2).alias("set_hash")).agg(
+        F.count_if(~is_lower).alias("own_shared"), F.count_if(is_lower).alias("lower_shared")
     )
 
     distinct = (
         profiles.where("n_shingles > 0")
-        .groupBy(*_SET, "n_shingles", "own_steps", "lower_steps")
+        .groupBy(*_SET, *counts)
         .agg(F.min("doc_id").alias("class_id"), F.min(F.struct(*KEY)).alias("first"), F.count("*").alias("copies"))
     )
-    owns_its_hash = F.count("*").over(Window.partitionBy("set_hash")) == 1
-    is_free = F.expr("own_free >= own_steps AND lower_free >= lower_steps") & owns_its_hash
-    oddness = F.least(F.col("own_free") / F.col("n_shingles"), F.lit(1))
-    sets = distinct.join(free, "set_hash", "left").fillna(0, ["own_free", "lower_free"]).withColumn("is_free", is_free)
+    sets = distinct.join(n_shared, "set_hash", "left").fillna(0, ["own_shared", "lower_shared"])
+    is_free = F.expr("own_shared <= own_slack AND lower_shared <= lower_slack AS is_free")
+    # The more of its segments a set shares, the nearer it is to the centre of its group.
+    oddness = F.expr("1 - least(greatest(own_shared - own_slack, 0) / n_shingles, 1)")
     node = node_number(oddness * LAST_PLACE).alias("node")
-    return profiles, store(sets.select(*_SET, "class_id", "first", "copies", "is_free", node))
+    return profiles, store(sets.select(*_SET, "class_id", "first", "copies", is_free, node))
 
 
 def _candidates(docs: DataFrame, sets: DataFrame, similarity: Similarity) -> tuple[DataFrame, Judge]:
     """Index the sets that are not free, and let each spend its steps."""
-    texts = keyed_bytes(docs).dropDuplicates(KEY).join(sets.where("NOT is_free").select("first.*", "node"), KEY)
+    texts = keyed_bytes(docs).join(sets.where("NOT is_free").select("first.*", "node"), KEY).dropDuplicates(KEY)
     schema = "node long, shingles binary, size long, bitmap array<long>"
     shingled = store(map_batches(texts, _list_shingles, schema, similarity=similarity))
 
     schema = "signature long, node long, is_own boolean, spare int, segment int, is_whole boolean, is_empty boolean"
-    entries = map_batches(shingled.select("node", "shingles"), _index_entries, schema, similarity=similarity)
+    indexed = partial(_index_entries, similarity=similarity)
+    entries = store(sieve(shingled.select("node", "shingles"), indexed, schema, 2 * total(shingled, "size"), _can_meet))
     lists = entries.groupBy("signature").agg(
         F.count_if(F.expr("is_own AND is_whole")).alias("n_whole"),
         F.count_if(F.expr("is_own AND NOT is_whole")).alias("n_deleted"),
-        F.expr("count(*) > 1 AND bool_or(is_whole) AND bool_or(is_own)").alias("is_shared"),
     )
-    hits = lookup(entries, lists.where("is_shared").drop("is_shared"), ["signature"], "inner")
+    hits = lookup(entries, lists, ["signature"], "inner")
     schema = "bucket long, node long, probes boolean, listed boolean"
     members = store(map_groups(hits, ["node", "is_own"], _spend_steps, schema))
 
@@ -186,7 +186,7 @@ def _verify(shingled: DataFrame, percent: int, candidates: DataFrame) -> DataFra
 
 
 class _Segments(NamedTuple):
-    """The sets in ``rows``, each cut into ``counts`` segments. ``slots`` numbers the segment of each of ``shingles``."""
+    """The sets in ``rows``, each cut into ``counts`` segments. ``slots`` has the segment of each shingle."""
 
     rows: np.ndarray
     counts: np.ndarray
@@ -239,12 +239,16 @@ def _set_hashes(shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def _profile_sets(batch: pa.RecordBatch, similarity: Similarity) -> Output:
+    """A set's slack in a band is the number of filled segments that it can share and still have enough of its own."""
     shingles, offsets = _shingle_sets(batch["text"], similarity.shingle_words)
     sizes = np.diff(offsets)
-    _, lower = _bands(sizes, similarity)
+    own, lower = _bands(sizes, similarity)
+    slacks = -similarity.steps_for_any_partner(sizes), -np.where(lower, similarity.steps(sizes, lower), 0)
+    for slack, tops in zip(slacks, (own, lower)):
+        cut = _segments(shingles, offsets, tops, similarity)
+        slack[cut.rows] += arrays.sums(cut.sizes > 0, arrays.offsets_of(cut.counts))
     identity = _set_hashes(shingles, offsets), arrays.sums(arrays.mix(shingles), offsets)
-    steps = similarity.steps_for_any_partner(sizes), np.where(lower, similarity.steps(sizes, lower), 0)
-    yield batch["doc"], batch["tag"], batch["doc_id"], sizes, *identity, *steps
+    yield batch["doc"], batch["tag"], batch["doc_id"], *identity, sizes, *slacks
 
 
 def _owned_segments(batch: pa.RecordBatch, similarity: Similarity) -> Output:
@@ -290,6 +294,11 @@ def _index_entries(batch: pa.RecordBatch, similarity: Similarity) -> Output:
         yield deletions, *(column[cut.slots] for column in about), np.zeros(len(deletions), bool), emptied
 
 
+def _can_meet(entries: np.ndarray, runs: np.ndarray) -> np.ndarray:
+    """Entries with one signature meet only if one of them is a whole segment and one is in its own band."""
+    return has_company(entries, runs) & np.all([arrays.sums(entries[name], runs) for name in ("is_whole", "is_own")], 0)
+
+
 def _spend_steps(hits: pa.RecordBatch) -> Output:
     """Let each set give up its ``spare`` dearest steps, and list the buckets that it probes with the others.
 

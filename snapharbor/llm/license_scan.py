@@ -1,8 +1,8 @@
 """Find license wording in documents by patience alignment with templates.
 
 Words that occur exactly once in both a passage and a template are anchors. The longest subsequence of anchors that
-increases on both sides is aligned, and the gaps between them are aligned in the same way, since a word that is common in
-the whole is often unique in a gap. Coverage is the share of the template's words that end up aligned.
+increases on both sides is aligned, and the gaps between them are aligned in the same way, since a word that is common
+in the whole is often unique in a gap. Coverage is the share of the template's words that end up aligned.
 
 The templates travel with the task and each document is scanned where it lies, so there is no shuffle.
 """
@@ -57,8 +57,8 @@ def patience_align(passage: Sequence[Hashable], template: Sequence[Hashable]) ->
         here, there = gaps.pop()
         if not (here and there):
             continue
-        unique_there = _unique_words(template, there)
-        anchors = [(at, unique_there[word]) for word, at in _unique_words(passage, here).items() if word in unique_there]
+        unique_here, unique_there = _unique_words(passage, here), _unique_words(template, there)
+        anchors = [(at, unique_there[word]) for word, at in unique_here.items() if word in unique_there]
         # The end that touches an aligned word goes first, so that a match does not stray into the text around it.
         ends = [(here[side], there[side]) for side in ((-1, 0) if here.start == 0 else (0, -1))]
         chain = _longest_increasing(anchors) or [(i, j) for i, j in ends if passage[i] == template[j]][:1]

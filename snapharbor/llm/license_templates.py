@@ -89,7 +89,9 @@ TEMPLATES = (
         for spdx, terms, marks, name in _NAMES
         if name.startswith("GNU")
     ),
-    *dict.fromkeys(Template(spdx, terms, f"spdx {spdx}", f"SPDX-License-Identifier: {spdx}") for spdx, terms, *_ in _NAMES),
+    *dict.fromkeys(
+        Template(spdx, terms, f"spdx {spdx}", f"SPDX-License-Identifier: {spdx}") for spdx, terms, *_ in _NAMES
+    ),
     *(
         Template(f"CC-{code}-{version}", terms, f"{name} {version}", f"{name} {version}")
         for code, spelled, terms in _CREATIVE_COMMONS

@@ -40,23 +40,22 @@ def node_number(place: Column) -> Column:
 def group_roots(members: DataFrame, judge: Judge) -> DataFrame:
     """The connected groups under all verified links, as ``node`` and ``root``. A root itself gets no row.
 
-    Each node is first tried against the leaders of its buckets, which connects most of a group of copies with one pair
-    per node. After that, only nodes under different leaders are compared. A pair that is left out is already connected,
-    so the groups are exactly those that comparing all candidates would give.
+    Each node is first tried against the leaders of its buckets, which connects most of a group of copies with a few
+    pairs per node. After that, only nodes that are not yet connected are compared, so the groups are exactly those that
+    comparing all candidates would give.
     """
     sharing = _shared_buckets(members)
     tried = _pairs(sharing.where(F.col("probes") & (F.col("node") != F.col("leader"))), "node", "leader")
-    first_links = store(judge.verify(tried))
+    first_roots = component_roots(judge.verify(tried).select(*PAIR))
 
-    leaders = first_links.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("party"))
-    in_parties = lookup(sharing, leaders, ["node"]).withColumn("party", F.coalesce("party", "node"))
+    in_parties = lookup(sharing, first_roots, ["node"]).withColumn("party", F.coalesce("root", "node"))
     parties = in_parties.groupBy("bucket", "party").agg(F.count("*").alias("n"))
     divided = parties.groupBy("bucket").agg(F.max(F.struct("n", "party")).alias("top"), F.count("*").alias("n_parties"))
     largest = divided.where("n_parties > 1").select("bucket", F.col("top.party").alias("largest"))
     unsettled = lookup(in_parties, largest, ["bucket"], "inner").withColumn("is_inside", F.expr("party = largest"))
 
-    further_links = store(judge.verify(_across_parties(unsettled, judge).join(tried, PAIR, "left_anti")))
-    return component_roots(first_links.unionByName(further_links).select(*PAIR))
+    further_links = store(judge.verify(_across_parties(unsettled, judge).join(tried, PAIR, "left_anti")).select(*PAIR))
+    return first_roots if further_links.isEmpty() else component_roots(first_roots.union(further_links))
 
 
 def all_links(members: DataFrame, judge: Judge) -> DataFrame:

@@ -38,11 +38,11 @@ class Layout(NamedTuple):
 
 
 def pack_pieces(pieces: DataFrame, max_tokens: int) -> DataFrame:
-    """Give each piece a ``sequence_id`` and an ``offset``, so that sequences are gapless and at most ``max_tokens`` long.
+    """Give each piece a ``sequence_id`` and an ``offset``, in gapless sequences of at most ``max_tokens``.
 
     ``pieces`` needs ``doc_id``, ``piece`` and a ``length`` from 1 to ``max_tokens``; any other length is an error. Its
-    columns are returned too, except an earlier ``sequence_id`` or ``offset``. Pieces of equal length take their slots in
-    the order of document and piece. Repeated rows each get a slot.
+    columns are returned too, except an earlier ``sequence_id`` or ``offset``. Pieces of equal length take their slots
+    in the order of document and piece. Repeated rows each get a slot.
     """
     if not 0 < max_tokens <= MAX_SEQUENCE_TOKENS:
         raise ValueError(f"a sequence holds from 1 to {MAX_SEQUENCE_TOKENS} tokens")
@@ -69,9 +69,10 @@ def pack_pieces(pieces: DataFrame, max_tokens: int) -> DataFrame:
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """Per ``sequence_id``: its pieces' ``ids`` joined, and their ``doc_ids`` and ``offsets`` for attention masks."""
-    listed = packed.groupBy("sequence_id").agg(F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces"))
-    ids = F.aggregate("pieces.ids", F.lit(b""), lambda joined, more: F.concat(joined, more))
-    return listed.select("sequence_id", ids.alias("ids"), F.col("pieces.doc_id").alias("doc_ids"), F.col("pieces.offset").alias("offsets"))
+    in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
+    listed = packed.groupBy("sequence_id").agg(in_order.alias("pieces"))
+    joined = listed.withColumn("ids", F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)))
+    return joined.selectExpr("sequence_id", "ids", "pieces.doc_id AS doc_ids", "pieces.offset AS offsets")
 
 
 def plan_layouts(histogram: np.ndarray) -> list[Layout]:

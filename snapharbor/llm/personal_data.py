@@ -89,56 +89,52 @@ def _is_issuable_ssn(match: Column) -> Column:
     return ~match.rlike("^(000|666|9)|-00-|-0000$")
 
 
-_PHONE_WORDS = ("call", "fax", "mobile", "phone", "tel", "telefon", "teléfono", "téléphone")
-
 _IBAN_FORMS = "|".join(
     f"(?:{'|'.join(countries.split())})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}"
     for length, countries in IBAN_COUNTRIES.items()
 )
 
+_EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
+_IP = r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"
+_CARD = r"[0-9](?:[ -]?[0-9])++"
+_PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
+_IBAN = rf"(?=[A-Z]{{2}}[0-9])\b(?:{_IBAN_FORMS})\b"
+_SSN = r"(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])"
+# An area code and up to four groups of digits, which do not continue another number.
+_LOCAL_PHONE = (
+    r"(?=[(0-9])(?<![\w+)-])(?<![0-9)][ .])"
+    r"(?:\([0-9]{2,5}\) ?|[0-9]{2,5}[ ./-])[0-9]{2,8}(?:[ .-][0-9]{2,8}){0,3}+\b"
+)
+
+_CARD_WORDS = ("amex", "card", "carte", "kreditkarte", "mastercard", "tarjeta", "visa")
+_PHONE_WORDS = ("call", "fax", "mobile", "phone", "tel", "telefon", "teléfono", "téléphone")
+
 RECOGNIZERS = (
-    Recognizer(
-        "email",
-        r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
-        F.isnotnull,
-        85,
-        ("contact", "correo", "courriel", "email", "mail"),
-        certain=True,
-        cue="@",
-    ),
-    Recognizer("ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", _is_ip, 60, ("address", "client", "host", "ip"), certain=True),
-    Recognizer(
-        "card",
-        r"[0-9](?:[ -]?[0-9])++",
-        _is_card,
-        70,
-        ("amex", "card", "carte", "kreditkarte", "mastercard", "tarjeta", "visa"),
-        certain=True,
-    ),
-    Recognizer("phone", r"\+[0-9][ ().0-9-]+[0-9]", _is_phone, 65, _PHONE_WORDS, certain=True),
-    Recognizer("iban", rf"\b(?=[A-Z]{{2}}[0-9])(?:{_IBAN_FORMS})\b", passes_mod_97, 90, ("account", "bank", "iban", "konto")),
-    Recognizer("ssn", r"(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])", _is_issuable_ssn, 40, ("social security", "ssn")),
-    Recognizer(
-        "local_phone",
-        r"(?=[(0-9])(?<![\w+)-])(?<![0-9)][ .])(?:\([0-9]{2,5}\) ?|[0-9]{2,5}[ ./-])[0-9]{2,8}(?:[ .-][0-9]{2,8}){0,3}+\b",
-        _is_phone,
-        30,
-        _PHONE_WORDS,
-    ),
+    Recognizer("email", _EMAIL, F.isnotnull, 85, ("contact", "correo", "email", "mail"), certain=True, cue="@"),
+    Recognizer("ip", _IP, _is_ip, 60, ("address", "client", "host", "ip"), certain=True),
+    Recognizer("card", _CARD, _is_card, 70, _CARD_WORDS, certain=True),
+    Recognizer("phone", _PHONE, _is_phone, 65, _PHONE_WORDS, certain=True),
+    Recognizer("iban", _IBAN, passes_mod_97, 90, ("account", "bank", "iban", "konto")),
+    Recognizer("ssn", _SSN, _is_issuable_ssn, 40, ("social security", "ssn")),
+    Recognizer("local_phone", _LOCAL_PHONE, _is_phone, 30, _PHONE_WORDS),
 )
 
 
-def find_personal_data(docs: DataFrame, recognizers: Sequence[Recognizer] = RECOGNIZERS, min_score: int = 50) -> DataFrame:
+def find_personal_data(
+    docs: DataFrame, recognizers: Sequence[Recognizer] = RECOGNIZERS, min_score: int = 50
+) -> DataFrame:
     """Per row: ``doc_id`` and ``spans``, each with ``start``, ``end``, ``kind`` and ``score``.
 
-    Positions are code points from 0, and the end is exclusive. Each kind takes its leftmost matches that do not overlap,
-    and an invalid match is dropped without a second try. Spans of different kinds may overlap. They are ordered by
-    start, and ties by the order of ``recognizers``. A null or empty text has an empty list.
+    Positions are code points from 0, and the end is exclusive. Each kind takes its leftmost matches that do not
+    overlap, and an invalid match is dropped without a second try. Spans of different kinds may overlap. They are
+    ordered by start, and ties by the order of ``recognizers``. A null or empty text has an empty list.
     """
     return docs.select("doc_id", _spans(recognizers, min_score).alias("spans"))
 
 
-def redact_personal_data(docs: DataFrame, recognizers: Sequence[Recognizer] = RECOGNIZERS, min_score: int = 50) -> DataFrame:
+def redact_personal_data(
+    docs: DataFrame, recognizers: Sequence[Recognizer] = RECOGNIZERS, min_score: int = 50
+) -> DataFrame:
     """The input with each span of ``find_personal_data`` replaced by ``[KIND]``. A null text stays null.
 
     A span that lies within an earlier one leaves no mark of its own.
@@ -199,9 +195,12 @@ def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Col
 
     def reach_back(so_far: Column, level: Column) -> Column:
         reach = F.pow(2, level).cast("int")
-        return F.transform(so_far, lambda value, at: F.when(at >= reach, combine(so_far[at - reach], value)).otherwise(value))
+        return F.transform(so_far, lambda own, at: F.when(at >= reach, combine(so_far[at - reach], own)).otherwise(own))
+
+    def all_passes(first: Column) -> Column:
+        return F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(first) + 1))), first, reach_back)
 
-    return let(values, lambda bound: F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(bound) + 1))), bound, reach_back))
+    return let(values, all_passes)
 
 
 def _redacted(spans: Column) -> Column:
@@ -209,13 +208,15 @@ def _redacted(spans: Column) -> Column:
 
     def rewrite(wide: Column, reached: Column) -> Column:
         def between(start: Column, stop: Column) -> Column:
-            return F.decode(F.concat(F.lit(BOM_UTF32_BE), F.substring(wide, 4 * start + 1, 4 * (stop - start))), "UTF-32")
+            cut = F.substring(wide, 4 * start + 1, 4 * (stop - start))
+            return F.decode(F.concat(F.lit(BOM_UTF32_BE), cut), "UTF-32")
 
         def up_to_end_of(span: Column, at: Column) -> Column:
-            done = F.zeroifnull(F.get(reached, at - 1))
-            return F.when(span.end > done, F.concat(between(done, span.start), F.lit("["), F.upper(span.kind), F.lit("]")))
+            done, mark = F.zeroifnull(F.get(reached, at - 1)), F.format_string("[%s]", F.upper(span.kind))
+            return F.when(span.end > done, F.concat(between(done, span.start), mark))
 
-        return F.concat(F.array_join(F.transform(spans, up_to_end_of), ""), between(F.array_max(reached), F.length(text())))
+        rest = between(F.array_max(reached), F.length(text()))
+        return F.concat(F.array_join(F.transform(spans, up_to_end_of), ""), rest)
 
     ends = _running(F.transform(spans, lambda span: span.end), F.greatest)
     return let(F.encode(text(), "UTF-32"), lambda wide: let(ends, lambda reached: rewrite(wide, reached)))

@@ -64,8 +64,8 @@ def quality_report(docs: DataFrame, rules: Sequence[Rule] = RULES, sample_rows:
     """Per row: ``doc_id``, the ``COUNTS``, ``base_failed`` by the ``BASE_RULES``, and ``kept`` by those and ``rules``.
 
     Words are the runs between ASCII white space, and ``word_chars`` counts their code points. ``n_symbols`` counts the
-    characters ``#*$%&|<>``, ``n_dup_lines`` the lines with a word that equal an earlier line, and ``n_repeat_words`` the
-    words in three-word windows that occur more than once. A null or empty text has all counts 0 and is not kept.
+    characters ``#*$%&|<>``, ``n_dup_lines`` the lines with a word that equal an earlier line, and ``n_repeat_words``
+    the words in three-word windows that occur more than once. A null or empty text has all counts 0 and is not kept.
     """
     ordered = order_rules(estimate_rules(docs, rules, sample_rows))
     counts = _on_measures(lambda measures: F.struct(*(getattr(measures, name).alias(name) for name in COUNTS)))
@@ -77,7 +77,7 @@ def quality_report(docs: DataFrame, rules: Sequence[Rule] = RULES, sample_rows:
 
 
 def estimate_rules(docs: DataFrame, rules: Sequence[Rule], sample_rows: int = SAMPLE_ROWS) -> list[RuleEstimate]:
-    """Run every rule on about ``sample_rows`` random rows, reading the executor's clock between one rule and the next."""
+    """Run every rule on about ``sample_rows`` random rows, reading the executor's clock between the rules."""
 
     def trial(measures: Measures) -> Column:
         verdicts = [F.lit(False), *(rule.rejects(measures) for rule in rules)]
@@ -135,11 +135,12 @@ def _n_repeat_words(words: Column) -> Column:
     """Sorting brings equal windows side by side, so a long text costs n log n and needs no shuffle."""
     n_windows = F.size(words) - 2
     triples = F.arrays_zip(*(F.slice(words, first, n_windows) for first in (1, 2, 3)))
-    windows = F.sort_array(F.transform(triples, lambda triple, at: F.struct(F.xxhash64(triple).alias("hash"), at.alias("at"))))
+    windows = F.transform(triples, lambda triple, at: F.struct(F.xxhash64(triple).alias("hash"), at.alias("at")))
 
     def covered(ordered: Column) -> Column:
         twins = F.filter(F.sequence(F.lit(1), n_windows - 1), lambda i: ordered[i].hash == ordered[i - 1].hash)
-        places = F.transform(twins, lambda i: F.array(*(ordered[i - back].at + on for back in (0, 1) for on in (0, 1, 2))))
+        steps = [(back, ahead) for back in (0, 1) for ahead in (0, 1, 2)]
+        places = F.transform(twins, lambda i: F.array(*(ordered[i - back].at + ahead for back, ahead in steps)))
         return F.size(F.array_distinct(F.flatten(places)))
 
-    return let(windows, covered)
+    return let(F.sort_array(windows), covered)

@@ -9,6 +9,8 @@ goes to the block of the smallest seed of its windows. No other block can hold a
 what a parse against all blocks would. A passage whose seed occurs nowhere else is not moved at all.
 """
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -17,10 +19,10 @@ from pyspark.sql import functions as F
 
 from snapharbor.llm import arrays
 from snapharbor.llm.batches import Output, columns, keys, map_batches, nest, unnest
-from snapharbor.llm.corpus import KEY_SCHEMA, keyed_bytes, store
+from snapharbor.llm.corpus import KEY_SCHEMA, keyed_bytes, total
 from snapharbor.llm.passages import MAX_PASSAGES_PER_KEY, as_words, repeated_spans, with_spans
+from snapharbor.llm.sieve import counts_twice, sieve
 from snapharbor.llm.texts import spaced_words
-from snapharbor.operators.keyed import lookup
 
 _SEED_WORDS = 8
 
@@ -37,10 +39,11 @@ def remove_repeated_words(docs: DataFrame, window: int = 35, max_passages: int =
     Returns per row ``doc_id``, ``n_words``, ``n_removed``, the removed ``spans`` in words, and ``kept_text``: the other
     words joined by one space. ``max_passages`` bounds a task's memory and never changes the result.
     """
-    schema = f"{KEY_SCHEMA}, first int, n_windows int, key long, n_seeds int"
-    stretches = store(map_batches(keyed_bytes(docs), _seeded_stretches, schema, window=window))
-    shared = stretches.groupBy("key").agg(F.sum("n_seeds").alias("n")).where("n > 1").select("key")
-    suspects = lookup(stretches, shared, ["key"], "left_semi")
+    schema = f"key long, {KEY_SCHEMA}, first int, n_windows int, n_seeds int"
+    # A word takes at least two bytes with its space, and the smallest of n seeds changes about twice in n windows.
+    n_stretches = total(docs, F.octet_length("text")) // max(window - _SEED_WORDS, 1)
+    seeded = partial(_seeded_stretches, window=window)
+    suspects = sieve(keyed_bytes(docs), seeded, schema, n_stretches, counts_twice("n_seeds"))
     spans = repeated_spans(docs, suspects, window, as_words, _long_factors, max_passages)
 
     schema = "doc_id long, n_words long, n_removed long, spans array<struct<start int, end int>>, kept_text binary"
@@ -93,7 +96,7 @@ def _seeded_stretches(batch: pa.RecordBatch, window: int) -> Output:
     merged = arrays.run_offsets(runs.row, key, first // _STRETCH_WINDOWS)
     lead = merged[:-1]
     n_windows = arrays.sums(runs.stop - runs.first, merged)
-    yield *keys(batch, runs.row[lead]), first[lead], n_windows, key[lead], np.diff(merged)
+    yield key[lead], *keys(batch, runs.row[lead]), first[lead], n_windows, np.diff(merged)
 
 
 def _long_factors(block: pa.RecordBatch, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

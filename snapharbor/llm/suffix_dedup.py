@@ -4,9 +4,9 @@ See Dementiev, Kärkkäinen, Mehnert and Sanders, "Better External Memory Suffix
 byte would shuffle a hundred times the corpus, so suffixes start only at *anchors*: places that the surrounding bytes
 select, and that copies therefore share. The text from one anchor to the end of the next is a *phrase*.
 
-1. Each suffix is ranked by its first phrase.
-2. Spark sorts the pairs of a suffix's rank and the rank ``offset`` phrases on, and reranks; the offset doubles. A suffix
-   leaves once its rank is unique, or once its tied prefix has passed the threshold and so is a repeat.
+1. Each suffix is ranked by the hash of its first phrase.
+2. Spark sorts the pairs of a suffix's rank and the rank ``offset`` phrases on, and reranks; the offset doubles. A
+   suffix leaves once its rank is unique, or once its tied prefix has passed the threshold and so is a repeat.
 3. Repeats do not end at anchors. Every string of threshold length has a *core* of whole phrases, which two overlapping
    ranks name. Where a core is tied and its strings are not yet known to repeat, the suffixes with that core are
    compared on the bytes around it. That makes the ends exact to the byte.
@@ -22,18 +22,22 @@ from pyspark.sql import functions as F
 
 from snapharbor.llm import arrays, batches
 from snapharbor.llm.batches import Output, columns, from_records, keys, map_batches, map_groups, nest, to_records
-from snapharbor.llm.corpus import KEY, KEY_SCHEMA, keyed_bytes, store
+from snapharbor.llm.corpus import KEY, KEY_SCHEMA, keyed_bytes, store, total
 from snapharbor.llm.passages import MAX_PASSAGES_PER_KEY, as_bytes, repeated_spans, with_spans
+from snapharbor.llm.sieve import counts_twice, sieve
 from snapharbor.llm.texts import Texts
 from snapharbor.operators.keyed import lookup
 
 _ANCHOR_BYTES = 16
 
+# No suffix has this rank: the first ranks are even, and later ones are not negative.
+_UNIQUE = -1
+
 # Strings with the same core that start within this many bytes are compared as one passage.
 _STRETCH_BYTES = 256
 
 # ``repeats`` consecutive suffixes from ``phrase`` on share the row, as they do in periodic text.
-_PAIRS = f"{KEY_SCHEMA}, phrase int, repeats int, n_bytes int, rank long, next_rank long"
+_SUFFIX = f"{KEY_SCHEMA}, phrase int, repeats int, n_bytes int"
 
 # An anchor is the first window that picks it, and its place. A phrase is its length and hash.
 _ANCHOR, _PHRASE = "<i4,<i4", "<i4,<u8"
@@ -56,18 +60,20 @@ def remove_repeated_bytes(docs: DataFrame, threshold: int = 200, max_passages: i
     schema = f"{KEY_SCHEMA}, size int, anchors binary, phrases binary"
     parsed = store(map_batches(keyed_bytes(docs), _parse_phrases, schema, threshold=threshold))
 
-    levels = [_rerank(map_batches(parsed.select(*KEY, "phrases"), _first_pairs, _PAIRS), 0, threshold)]
+    n_phrases = 2 * total(parsed, "size") // (_anchor_window(threshold) - _ANCHOR_BYTES)
+    ranked = sieve(parsed.drop("anchors"), _first_ranks, f"rank long, {_SUFFIX}", n_phrases, counts_twice("repeats"))
+    levels = [_by_text(ranked, 0, threshold)]
     while not (unfinished := levels[-1].where("goes_on")).isEmpty():
-        pairs = map_batches(unfinished, _doubled_pairs, _PAIRS, threshold=threshold)
-        levels.append(_rerank(pairs, len(levels), threshold))
+        pairs = map_batches(unfinished, _doubled_pairs, f"front long, back long, {_SUFFIX}", threshold=threshold)
+        levels.append(_by_text(_rerank(pairs), len(levels), threshold))
 
     ties = reduce(DataFrame.union, levels).groupBy(*KEY).agg(F.listagg("ties").alias("ties"))
     schema = (
         f"{KEY_SCHEMA}, spans array<struct<start int, end int>>,"
         " cores array<struct<first int, n_windows int, key long, is_open boolean>>"
     )
-    ranked = parsed.drop("phrases").join(ties, KEY).dropDuplicates(KEY)
-    repeats = store(map_batches(ranked, _read_repeats, schema, threshold=threshold))
+    tied_texts = parsed.drop("phrases").join(ties, KEY).dropDuplicates(KEY)
+    repeats = store(map_batches(tied_texts, _read_repeats, schema, threshold=threshold))
 
     cores = repeats.select(*KEY, F.inline("cores"))
     at_ends = lookup(cores, cores.where("is_open").select("key").distinct(), ["key"], "left_semi")
@@ -78,17 +84,21 @@ def remove_repeated_bytes(docs: DataFrame, threshold: int = 200, max_passages: i
     return map_batches(with_spans(docs, spans), _remove_bytes, schema)
 
 
-def _rerank(pairs: DataFrame, level: int, threshold: int) -> DataFrame:
-    """Sort the rank pairs that occur more than once, and list per text its suffixes with their place in that order.
+def _rerank(pairs: DataFrame) -> DataFrame:
+    """Sort the rank pairs that occur more than once, and give their suffixes their place in that order as ``rank``.
 
     Equal pairs are counted before the shuffle, so a prefix that a third of the corpus shares is one row of the sort.
     """
-    pair = ["rank", "next_rank"]
+    pair = ["front", "back"]
     tied = pairs.groupBy(*pair).agg(F.sum("repeats").alias("n")).where("n > 1")
-    new_ranks = tied.orderBy(*pair).select(*pair, F.monotonically_increasing_id().alias("new_rank"))
-    reranked = pairs.join(new_ranks, pair).drop(*pair)
+    ranks = tied.orderBy(*pair).select(*pair, F.monotonically_increasing_id().alias("rank"))
+    return pairs.join(ranks, pair).drop(*pair)
+
+
+def _by_text(ranked: DataFrame, level: int, threshold: int) -> DataFrame:
+    """List each text's tied suffixes in order of position, which puts each beside the one it is paired with next."""
     schema = f"{KEY_SCHEMA}, ties binary, goes_on boolean, has_twin boolean"
-    return store(map_groups(reranked, KEY, _list_ties, schema, level=level, threshold=threshold))
+    return store(map_groups(ranked, KEY, _list_ties, schema, level=level, threshold=threshold))
 
 
 def _anchor_window(threshold: int) -> int:
@@ -111,19 +121,19 @@ def _parse_phrases(batch: pa.RecordBatch, threshold: int) -> Output:
         batch["tag"],
         np.diff(texts.offsets),
         to_records(row, len(batch), _ANCHOR, first - texts.offsets[row], at - texts.offsets[row]),
-        to_records(row[inner], len(batch), _PHRASE, end - start, texts.hashes(start, end)),
+        to_records(row[inner], len(batch), _PHRASE, end - start, texts.hashes(start, end) << 1),
     )
 
 
-def _first_pairs(batch: pa.RecordBatch) -> Output:
+def _first_ranks(batch: pa.RecordBatch) -> Output:
     row, n_bytes, name = from_records(batch["phrases"], _PHRASE)
-    yield _pair_rows(batch, row, arrays.ranges(0, np.bincount(row)), n_bytes, name, np.zeros_like(name))
+    yield _suffix_rows(batch, row, arrays.ranges(0, np.bincount(row)), n_bytes, name)
 
 
 def _doubled_pairs(batch: pa.RecordBatch, threshold: int) -> Output:
     """Rows that repeat both id and text share one list of ties, so their pairs are given twice."""
     for texts in (batch, batch.filter(batch["has_twin"])):
-        yield _pair_rows(texts, *_extend(texts["ties"], threshold))
+        yield _suffix_rows(texts, *_extend(texts["ties"], threshold))
 
 
 def _extend(ties: pa.Array, threshold: int) -> tuple[np.ndarray, ...]:
@@ -144,14 +154,16 @@ def _suffixes(ties: pa.Array) -> tuple[np.ndarray, ...]:
     return row[entry], level[entry], arrays.ranges(phrase, repeats), n_bytes[entry], rank[entry]
 
 
-def _pair_rows(batch: pa.RecordBatch, row: np.ndarray, phrase: np.ndarray, *pair: np.ndarray) -> tuple:
-    runs = arrays.run_offsets(row, phrase - np.arange(len(phrase)), *pair)
+def _suffix_rows(batch: pa.RecordBatch, row: np.ndarray, phrase: np.ndarray, *about: np.ndarray) -> tuple:
+    """Rows of ranks and ``_SUFFIX``. ``about`` is each suffix's prefix length, then its ranks."""
+    n_bytes, *ranks = about
+    runs = arrays.run_offsets(row, phrase - np.arange(len(phrase)), *about)
     lead = runs[:-1]
-    return *keys(batch, row[lead]), phrase[lead], np.diff(runs), *(column[lead] for column in pair)
+    return *(rank[lead] for rank in ranks), *keys(batch, row[lead]), phrase[lead], np.diff(runs), n_bytes[lead]
 
 
 def _list_ties(batch: pa.RecordBatch, level: int, threshold: int) -> Output:
-    phrase, repeats, n_bytes, rank = columns(batch, "phrase", "repeats", "n_bytes", "new_rank")
+    phrase, repeats, n_bytes, rank = columns(batch, "phrase", "repeats", "n_bytes", "rank")
     texts = arrays.run_offsets(*columns(batch, *KEY))
     row = arrays.owners(np.diff(texts))
     _, entry = np.unique((row << 32) + phrase, return_index=True)
@@ -203,11 +215,11 @@ def _name_cores(
     """Name the phrases between two anchors by the ranks at both their ends, and say whether both ranks are tied."""
     n_phrases = last - first
     core_level = np.log2(n_phrases).astype(np.int64)
-    ranks = np.full((max(level.max(), core_level.max(initial=0)) + 1, n_anchors), -1)
+    ranks = np.full((max(level.max(), core_level.max(initial=0)) + 1, n_anchors), _UNIQUE)
     ranks[level, anchor] = rank
     front, back = ranks[core_level, first], ranks[core_level, last - (1 << core_level)]
     key = arrays.mix(arrays.mix(arrays.mix(front) + back.view(np.uint64)) + n_phrases.view(np.uint64))
-    return key, (front >= 0) & (back >= 0)
+    return key, (front != _UNIQUE) & (back != _UNIQUE)
 
 
 def _tied_strings(block: pa.RecordBatch, threshold: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -50,7 +50,7 @@ class Texts:
 
 
 class Words(NamedTuple):
-    """Word ``j`` is the bytes ``starts[j]`` to ``ends[j]``. Text ``i`` has words ``offsets[i]`` to ``offsets[i + 1]``."""
+    """Word ``j`` is bytes ``starts[j]`` to ``ends[j]``. Text ``i`` has words ``offsets[i]`` to ``offsets[i + 1]``."""
 
     texts: Texts
     starts: np.ndarray

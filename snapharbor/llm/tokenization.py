@@ -30,8 +30,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, max_tokens:
     """Per piece: ``doc_id``, ``piece`` from 0, its ``start`` in the document, its ``length``, and its ``ids``.
 
     A document is its text's ids without special tokens, then ``end_id``; a null or empty text is that id alone. Only a
-    document longer than ``max_tokens`` is cut, and only its first piece is shorter. ``ids`` holds little-endian unsigned
-    32-bit numbers. The tokenizer's JSON file is read where the job starts and is sent to the executors.
+    document longer than ``max_tokens`` is cut, and only its first piece is shorter. ``ids`` holds little-endian
+    unsigned 32-bit numbers. The tokenizer's JSON file is read where the job starts and is sent to the executors.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     encode = _encode_distinct_words if _splits_at_spaces(json.loads(definition)) else _encode_whole_texts
@@ -62,7 +62,7 @@ def _splits_at_spaces(definition: dict) -> bool:
     added = definition["added_tokens"]
     return (
         definition["normalizer"] is None
-        and (splitter.get("type"), splitter.get("use_regex"), splitter.get("add_prefix_space")) == ("ByteLevel", True, False)
+        and splitter.items() >= {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}.items()
         and model["type"] == "BPE"
         and not any(map(model.get, ("dropout", "unk_token", "continuing_subword_prefix", "end_of_word_suffix")))
         and all(token["content"].isascii() and " " not in token["content"] for token in added)

@@ -2,7 +2,8 @@
 
 Reputation is an empirical-Bayes estimate of a host's share of bad pages. Each level has a beta prior centred on the
 level above it: the whole web, the public suffix, the registered domain, the host. How much a prior weighs is estimated
-from how much siblings differ. A host with few labels thus inherits its domain's reputation, and one with many has its own.
+from how much siblings differ. A host with few labels thus inherits its domain's reputation, and one with many has its
+own.
 """
 
 from collections.abc import Sequence
@@ -45,9 +46,10 @@ def judge_urls(
     """Per row of ``pages``: ``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``bad_share``, ``bad_share_floor``.
 
     ``outcomes`` has the ``url`` and ``is_bad`` of labelled pages; rows that lack a host or a label are ignored. The
-    longest rule that fits decides, and on a tie the first. Without one, a page is blocked if the lower posterior bound of
-    its host's bad share, ``z_score`` deviations out, exceeds ``max_bad_share``. A url that is null or has no ``://`` has
-    an empty host and path, and the reputation of the whole web. Repeated rows are judged alike; other columns are ignored.
+    longest rule that fits decides, and on a tie the first. Without one, a page is blocked if the lower posterior bound
+    of its host's bad share, ``z_score`` deviations out, exceeds ``max_bad_share``. A url that is null or has no ``://``
+    has an empty host and path, and the reputation of the whole web. Repeated rows are judged alike; other columns are
+    ignored.
     """
     located = pages.select("page_id", url_host("url").alias("host"), url_path("url").alias("path"))
     reputation = store(host_reputation(located.select("host"), outcomes, suffixes))
@@ -94,7 +96,7 @@ def host_reputation(hosts: DataFrame, outcomes: DataFrame, suffixes: Sequence[st
 
 
 def _ancestors(host: Column, suffixes: Sequence[str]) -> dict[str, Column]:
-    """The public suffix and registered domain. User, port and a final dot do not count; an address is its own domain."""
+    """The public suffix and registered domain. User, port and final dot are ignored. An address stands alone."""
     name = F.regexp_replace(host, r"(?s)^.*@|\.?(:[0-9]*)?\z", "")
     suffix, domain = (F.substring_index(name, ".", -labels) for labels in (1, 2))
     for labels in sorted({listed.count(".") + 1 for listed in suffixes}):

@@ -21,7 +21,7 @@ def corpus(spark: SparkSession, docs: Docs, id_name: str = "doc_id") -> DataFram
     """The documents in a few partitions, with extra columns of clashing names."""
     ids, texts = [doc_id for doc_id, _ in docs], [text for _, text in docs]
     table = pa.table({id_name: pa.array(ids, pa.int64()), "text": pa.array(texts, pa.string())})
-    extra = (F.lit(name if number % 2 else None).cast("string").alias(name) for number, name in enumerate(CLASHING_NAMES))
+    extra = (F.lit(name if at % 2 else None).cast("string").alias(name) for at, name in enumerate(CLASHING_NAMES))
     return spark.createDataFrame(table).repartition(3).select("*", *extra)
 
 
@@ -57,7 +57,8 @@ def odd_corpus(seed: int) -> Docs:
         long + long[500:540],
     ]
     texts = [" ".join(words) for words in word_lists]
-    texts += [None, None, "", " \t\r\n\x0b\x0c", "x" * 200, "y" * 201, "z" * 3000, "한글🙂" * 60, "a\x00 a", "no\u00a0break"]
+    texts += [None, None, "", " \t\r\n\x0b\x0c", "x" * 200, "y" * 201, "z" * 3000]
+    texts += ["한글🙂" * 60, "a\x00 a", "no\u00a0break"]
     texts += ["\n\t ".join(originals[6]) + "\r\n", " ".join(originals[7]).upper()]
     twin, others = " ".join(prose(rng, 70)), [" ".join(prose(rng, 60)) for _ in range(4)]
     return [*enumerate(texts), (900, twin), (900, twin), *zip((901, 901, None, None), others), (-(2**63), texts[10])]

@@ -33,11 +33,13 @@ def test_the_alignment_matches_the_cell_by_cell_recurrence(item, passage):
 def test_seeding_finds_what_aligning_all_pairs_does(spark, block_bytes):
     rng = random.Random(0)
     items = [prose(rng, rng.randint(14, 45)) for _ in range(20)]
-    texts = [prose(rng, 15) + edited(rng, item, len(item) * fifths // 20) + prose(rng, 15) for item in items for fifths in (0, 2, 4)]
+    copies = [edited(rng, item, len(item) * percent // 100) for item in items for percent in (0, 10, 20)]
+    texts = [prose(rng, 15) + copy + prose(rng, 15) for copy in copies]
     texts += [prose(rng, 20) + item[:5] + prose(rng, 20) for item in items]
     expected = []
     for doc_id, words in enumerate(texts):
-        similarity, item_id = max((cell_by_cell(item, words) / (MATCH * len(item)), at) for at, item in enumerate(items))
+        scores = [cell_by_cell(item, words) / (MATCH * len(item)) for item in items]
+        similarity, item_id = max(scores), scores.index(max(scores))
         expected.append((doc_id, item_id, similarity) if similarity >= 0.5 else (doc_id, None, None))
     docs, benchmark = (list(enumerate(map(" ".join, word_lists))) for word_lists in (texts, items))
     found = find_leaks(corpus(spark, docs), corpus(spark, benchmark, "item_id"), block_bytes=block_bytes)
@@ -56,11 +58,12 @@ def test_an_item_that_leaked_everywhere_is_found_but_a_common_phrase_is_not(spar
 def test_odd_rows_have_their_stated_results(spark):
     rng = random.Random(2)
     item, unnamed, long = (" ".join(prose(rng, size)).replace("ß", "s") for size in (20, 20, 100_000))
-    benchmark = corpus(spark, [(5, item), (5, item), (4, item), (None, unnamed), (6, None), (7, "too short")], "item_id")
-    shouted = item.upper().replace(" ", "!\n")
-    docs = corpus(spark, [(1, None), (2, ""), (3, "too short"), (None, shouted), (5, f"{long} {item}"), *[(6, unnamed)] * 2])
+    items = [(5, item), (5, item), (4, item), (None, unnamed), (6, None), (7, "too short")]
+    leaked = [(None, item.upper().replace(" ", "!\n")), (5, f"{long} {item}"), (6, unnamed), (6, unnamed)]
+    docs, benchmark = corpus(spark, [(1, None), (2, ""), (3, "too short"), *leaked]), corpus(spark, items, "item_id")
     expected = [(doc_id, False, 0, None, None, None, None) for doc_id in (1, 2, 3)]
-    expected += [(None, True, 2, 4, 1.0, 0, 20), (5, True, 2, 4, 1.0, 100_000, 100_020), *[(6, True, 1, None, 1.0, 0, 20)] * 2]
+    expected += [(None, True, 2, 4, 1.0, 0, 20), (5, True, 2, 4, 1.0, 100_000, 100_020)]
+    expected += [(6, True, 1, None, 1.0, 0, 20)] * 2
     assert_same_rows(find_leaks(docs, benchmark), expected)
     assert find_leaks(corpus(spark, []), benchmark).count() == 0
     for useless in ([], [(1, None)]):

@@ -13,7 +13,10 @@ from tests.llm.corpora import components, corpus, edited, odd_corpus, prose, rea
 
 def shingle_sets(docs, width):
     word_lists = [tuple((text or "").encode().lower().split()) for _, text in docs]
-    return [frozenset(words[at : at + width] for at in range(max(len(words) - width, 0) + 1) if words) for words in word_lists]
+    return [
+        frozenset(words[at : at + width] for at in range(max(len(words) - width, 0) + 1) if words)
+        for words in word_lists
+    ]
 
 
 def is_linked(one, other, percent):
@@ -42,7 +45,8 @@ def borderline_corpus():
 @pytest.mark.parametrize("similarity", [Similarity(), Similarity(percent=50, shingle_words=2)])
 def test_groups_match_all_pairs(spark, similarity):
     docs = odd_corpus(3) + borderline_corpus()
-    assert_same_rows(near_duplicate_groups(corpus(spark, docs), similarity), list(groups_by_all_pairs(docs, similarity)))
+    expected = list(groups_by_all_pairs(docs, similarity))
+    assert_same_rows(near_duplicate_groups(corpus(spark, docs), similarity), expected)
 
 
 def test_the_join_lists_every_link_between_different_sets(spark):

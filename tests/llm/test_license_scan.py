@@ -13,7 +13,7 @@ from tests.llm.corpora import corpus, prose, read_docs
 
 
 def scanned(spark, docs):
-    return [(doc_id, ",".join(licenses), terms) for doc_id, licenses, terms, _ in rows(scan_licenses(corpus(spark, docs)))]
+    return [(doc_id, ",".join(names), terms) for doc_id, names, terms, _ in rows(scan_licenses(corpus(spark, docs)))]
 
 
 @given(st.permutations(range(9)))

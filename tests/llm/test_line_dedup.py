@@ -43,7 +43,7 @@ def by_all_pairs(docs):
 
     groups = components(len(places), [pair for pair in combinations(range(len(places)), 2) if is_linked(*pair)])
     firsts = {places[min(group)][:2] for group in groups}
-    kept = [(doc_id, [line for at, line in enumerate(text.split("\n")) if (doc_id, at) in firsts]) for doc_id, text in docs]
+    kept = [(own, [line for at, line in enumerate(text.split("\n")) if (own, at) in firsts]) for own, text in docs]
     return [(doc_id, "\n".join(lines)) for doc_id, lines in kept if lines]
 
 

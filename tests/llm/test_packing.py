@@ -42,7 +42,8 @@ def sequence_lengths(packed):
 @pytest.mark.parametrize("name", [queries.TOKENIZER_FILE, "word_bpe_49k.json"])
 def test_pieces_hold_the_ids_of_the_whole_text(spark, name):
     rng = random.Random(0)
-    parts = [" ", " ", " ", "\n", "\t", "\u00a0", "\u2003", "\x85", "\x1f", "the", "'s", "'", "12", "é", "한", "🙂", ".", "<|endoftext|>"]
+    parts = [" ", " ", " ", "\n", "\t", "\u00a0", "\u2003", "\x85", "\x1f"]
+    parts += ["the", "'s", "'", "12", "é", "한", "🙂", ".", "<|endoftext|>"]
     docs = [(at, "".join(rng.choices(parts, k=rng.randint(0, 30)))) for at in range(1500)]
     docs += [(None, None), (1, "twin"), (1, "twin"), (2, " ".join(prose(rng, 80_000)))]
     pieces = token_pieces(corpus(spark, docs), tokenizer_file(name), 2, 16)
@@ -98,7 +99,8 @@ def test_extra_columns_are_kept_and_impossible_lengths_refused(spark):
 
 def test_the_query_packs_all_documents_almost_without_waste(spark, sample_dir):
     packed = queries.packed_documents(spark, sample_dir)
-    expected = [(*piece, zlib.crc32(ids)) for *piece, ids in plain_pieces(read_docs(sample_dir), tokenizer_file(), 1024)]
+    pieces = plain_pieces(read_docs(sample_dir), tokenizer_file(), 1024)
+    expected = [(*piece, zlib.crc32(ids)) for *piece, ids in pieces]
     assert_same_rows(packed.drop("sequence_id", "offset"), expected)
     lengths = sequence_lengths(packed)
     assert max(lengths) == 1024 and sum(lengths) > 0.98 * 1024 * len(lengths)

@@ -12,7 +12,8 @@ from tests.llm.corpora import corpus, read_docs
 
 def is_card(match):
     digits = [int(digit) for digit in reversed(re.findall("[0-9]", match))]
-    return 12 <= len(digits) <= 19 and sum(digits[::2] + [sum(divmod(2 * digit, 10)) for digit in digits[1::2]]) % 10 == 0
+    doubled = [sum(divmod(2 * digit, 10)) for digit in digits[1::2]]
+    return 12 <= len(digits) <= 19 and sum(digits[::2] + doubled) % 10 == 0
 
 
 PLAIN = {
@@ -24,7 +25,12 @@ PLAIN = {
 
 
 def plain_spans(text):
-    found = [(kind, *m.span()) for kind, (pattern, valid) in PLAIN.items() for m in re.finditer(pattern, text or "") if valid(m[0])]
+    found = [
+        (kind, *match.span())
+        for kind, (pattern, is_valid) in PLAIN.items()
+        for match in re.finditer(pattern, text or "")
+        if is_valid(match[0])
+    ]
     return tuple(sorted(found, key=lambda span: span[1]))
 
 
@@ -34,7 +40,8 @@ def spans_in(spark, texts):
 
 def test_the_certain_kinds_match_plain_regular_expressions(spark):
     rng = random.Random(0)
-    parts = ["a@b.cd", "_x", "@", ".", " ", "-", "+", "1.2.3.4", "0" * 12, "256", "4111 1111 1111 1111", "+1 (555) 555-0100", "🙂", "é", "\n"]
+    parts = ["a@b.cd", "_x", "@", ".", " ", "-", "+", "1.2.3.4", "0" * 12, "256"]
+    parts += ["4111 1111 1111 1111", "+1 (555) 555-0100", "🙂", "é", "\n"]
     docs = [(at, "".join(rng.choices(parts, k=rng.randint(0, 12)))) for at in range(1500)]
     docs += [(None, "a@b.cd_e@f.gh"), (1, None), (2, "1.2.3.99999999999"), (2, "1.2.3.99999999999")]
     found = [
@@ -58,7 +65,8 @@ def test_checksums_and_context_decide_the_further_kinds(spark):
         "invoice 4111111111111111": [("card", 35)],
         "visa 4111111111111112": [],
     }
-    assert [[(span["kind"], span["score"]) for span in spans] for spans in spans_in(spark, list(cases))] == list(cases.values())
+    found = spans_in(spark, list(cases))
+    assert [[(span["kind"], span["score"]) for span in spans] for spans in found] == list(cases.values())
 
 
 def test_very_long_runs_and_very_many_spans_are_handled(spark):

@@ -6,7 +6,16 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from snapharbor.llm import queries
-from snapharbor.llm.quality import RULES, Rule, RuleEstimate, estimate_rules, is_rejected, keep_good_documents, order_rules, quality_report
+from snapharbor.llm.quality import (
+    RULES,
+    Rule,
+    RuleEstimate,
+    estimate_rules,
+    is_rejected,
+    keep_good_documents,
+    order_rules,
+    quality_report,
+)
 from tests.helpers import assert_same_rows, final_plan
 from tests.llm.corpora import by_sql, corpus, odd_corpus, prose, words_of
 
@@ -22,7 +31,8 @@ def counts(text):
 
 
 def test_the_counts_match_their_definitions(spark):
-    docs = odd_corpus(1) + list(enumerate(["a\n \n \na\na \na\r\n<b>|&", "a a a", "a a a a", "a b c a b c", "ab c d a bc d"], 500))
+    texts = ["a\n \n \na\na \na\r\n<b>|&", "a a a", "a a a a", "a b c a b c", "ab c d a bc d"]
+    docs = odd_corpus(1) + list(enumerate(texts, 500))
     report = quality_report(corpus(spark, docs))
     assert_same_rows(report.drop("kept"), [(doc_id, *counts(text)) for doc_id, text in docs])
     assert report.where("base_failed AND kept").count() == 0
@@ -70,8 +80,9 @@ def test_the_query_matches_its_sql_without_python_or_a_shuffle(spark, sample_dir
     assert not any(step in final_plan(report) for step in ("Exchange", "Python", "Arrow"))
 
 
-def test_the_verdicts_agree_with_the_labels(spark, large_dir):
-    labelled = queries.document_quality(spark, large_dir).join(spark.read.parquet(f"{large_dir}/labels.parquet"), "doc_id")
+def test_the_verdicts_agree_with_the_labels(spark, sample_dir):
+    labels = spark.read.parquet(f"{sample_dir}/labels.parquet")
+    labelled = queries.document_quality(spark, sample_dir).join(labels, "doc_id")
     kept = F.avg(F.when(~F.col("base_failed"), F.col("kept").cast("int")))
     shares = dict(labelled.groupBy("quality").agg(kept).collect())
     assert shares[1] > 0.995 and shares[0] < 0.05

@@ -9,14 +9,15 @@ from tests.helpers import assert_same_rows, rows
 
 
 def judged(spark, urls, outcomes, rules=()):
-    pages = spark.createDataFrame([(at, url, "x", "y") for at, url in urls], "page_id long, url string, host string, weight string")
+    schema = "page_id long, url string, host string, weight string"
+    pages = spark.createDataFrame([(at, url, "x", "y") for at, url in urls], schema)
     return judge_urls(pages, spark.createDataFrame(outcomes, "url string, is_bad boolean"), rules)
 
 
 def by_plain_rules(url):
     parts = re.search("://([^/?#]*)([^?#]*)", url or "")
     host, path = (parts[1].encode().lower().decode(), parts[2]) if parts else ("", "")
-    fitting = [rule for rule in queries.URL_RULES if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)]
+    fitting = [one for one in queries.URL_RULES if f".{host}".endswith(f".{one.host}") and path.startswith(one.path)]
     rule = max(fitting, key=lambda one: len(one.host + one.path), default=None)
     return host, path, rule and rule.host + rule.path, rule.verdict if rule else "allow"
 
@@ -34,7 +35,7 @@ def test_the_longest_fitting_rule_decides(spark):
         *[(None, url, "", "", None, "allow") for url in (None, None, "", "example.com/en/")],
     ]
     result = judged(spark, [case[:2] for case in cases], [], queries.URL_RULES)
-    assert_same_rows(result.select("page_id", "host", "path", "rule", "verdict"), [(at, *rest) for at, _, *rest in cases])
+    assert_same_rows(result.drop("bad_share", "bad_share_floor"), [(at, *rest) for at, _, *rest in cases])
 
 
 def uniform_domains():
