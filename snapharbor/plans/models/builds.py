@@ -1,5 +1,6 @@
 """Group characters into build types by how their stats are distributed."""
 
+import logging
 import math
 
 from pyspark.sql import Column, DataFrame
@@ -10,10 +11,11 @@ from snapharbor.operators.replies import REPLY_ORDER, character_objects
 from snapharbor.plans.details.profiles import STAT_ENDPOINT, with_stats
 from snapharbor.session import materialize
 
+log = logging.getLogger(__name__)
+
 BUILD_STATS = ("strength", "agility", "intellect", "luck")
 SHARES = tuple(f"{stat}_share" for stat in BUILD_STATS)
 
-_MAX_STEPS = 20
 _TOLERANCE = 1e-6
 
 Centres = dict[int, tuple[float, ...]]
@@ -28,22 +30,24 @@ def stat_shares(replies: DataFrame) -> DataFrame:
     return latest_per_key(stats, ["ocid"], order).where(total > 0).select("ocid", *shares)
 
 
-def cluster_builds(shares: DataFrame) -> DataFrame:
+def cluster_builds(shares: DataFrame, max_steps: int = 20) -> DataFrame:
     """Add each character's ``cluster`` and its ``distance`` from that cluster's mean.
 
     This is k-means, started from the grouping by largest share. MLlib's version starts at random; this start makes the
     result repeatable and never worse than that grouping, and keeps cluster n close to the nth stat. Each step is one
-    aggregation that returns at most four rows.
+    aggregation that returns at most four rows. A fit that has not settled within ``max_steps`` is used and logged.
     """
     points = materialize(shares)
     largest = F.array_position(F.array(*SHARES), F.greatest(*SHARES)).cast("int") - 1
     assigned = points.withColumn("cluster", largest)
     previous, centres = {}, _means(assigned)
-    for _ in range(_MAX_STEPS):
+    for _ in range(max_steps):
         if all(name in previous and math.dist(centres[name], previous[name]) < _TOLERANCE for name in centres):
             break
         assigned = points.withColumn("cluster", _nearest(centres))
         previous, centres = centres, _means(assigned)
+    else:
+        log.warning("the build types had not settled after %d steps", max_steps)
     own = [F.when(F.col("cluster") == cluster, _squared_distance(centre)) for cluster, centre in centres.items()]
     return assigned.withColumn("distance", F.sqrt(F.coalesce(*own, F.lit(0.0))))
 

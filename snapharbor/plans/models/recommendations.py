@@ -5,6 +5,7 @@ that holds it, blended with its share among all accounts. Each segment has a *ch
 Nothing here pairs accounts or achievements with one another, or gathers an account's achievements in one place.
 """
 
+import logging
 import math
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -18,6 +19,8 @@ from snapharbor.operators.keyed import broadcast_if_small, lookup
 from snapharbor.operators.running import with_position
 from snapharbor.session import materialize
 
+log = logging.getLogger(__name__)
+
 PLACES = 5
 SEGMENTS = 8
 MIN_HELD_TO_HIDE = 3
@@ -27,8 +30,6 @@ _POPULARITY = SEGMENTS
 
 _SEGMENT_WEIGHT = 0.75
 _MAX_TERMS = 1 << 16
-_HASHED_FEATURES = 1 << 9
-_MAX_STEPS = 10
 _SEED = 7
 
 
@@ -47,17 +48,20 @@ def hide_one(held: DataFrame) -> tuple[DataFrame, DataFrame]:
     return held.join(hidden, list(ACHIEVEMENTS.key), "left_anti"), hidden
 
 
-def recommend(held: DataFrame) -> DataFrame:
+def recommend(held: DataFrame, n_features: int = 512, max_steps: int = 10) -> DataFrame:
     """For each account of ``held``, one row per ``place`` with an ``achievement_id`` and its ``affinity``.
 
     The segments first have to prove themselves by recovering achievements that were hidden from them. Unless they beat
-    plain popularity by two standard deviations, popularity is used.
+    plain popularity by two standard deviations, popularity is used, as it is for no more accounts than segments. They
+    are fitted on achievements hashed into ``n_features``, in up to ``max_steps``. Falling back and not settling are
+    logged.
     """
     held = materialize(held)
     accounts = _accounts(held)
-    if segments := _proven_segments(held):
+    if segments := _proven_segments(held, n_features, max_steps):
         accounts = segments.transform(accounts)
     else:
+        log.info("no segments beat plain popularity, which is used instead")
         accounts = accounts.withColumn("segment", F.lit(_POPULARITY))
     segmented = _with_segment(held, accounts)
     return _picks(segmented, _charts(segmented)).drop("segment")
@@ -69,12 +73,12 @@ def _accounts(held: DataFrame) -> DataFrame:
     return held.groupBy("account_id").agg(F.count("*").alias("held"), terms.alias("terms"))
 
 
-def _proven_segments(held: DataFrame) -> PipelineModel | None:
+def _proven_segments(held: DataFrame, n_features: int, max_steps: int) -> PipelineModel | None:
     remaining, hidden = hide_one(held)
     accounts = materialize(_accounts(remaining))
     if accounts.count() <= SEGMENTS:
         return None
-    segments = _learn_segments(accounts)
+    segments = _learn_segments(accounts, n_features, max_steps)
     trial = _with_segment(remaining, segments.transform(accounts))
     on_both_charts = trial.withColumn("segment", F.explode(F.array("segment", F.lit(_POPULARITY))))
     recovered = _picks(on_both_charts, _charts(trial)).join(hidden, list(ACHIEVEMENTS.key))
@@ -85,22 +89,25 @@ def _proven_segments(held: DataFrame) -> PipelineModel | None:
     return segments if wins - losses > 2 * math.sqrt(wins + losses) else None
 
 
-def _learn_segments(accounts: DataFrame) -> PipelineModel:
+def _learn_segments(accounts: DataFrame, n_features: int, max_steps: int) -> PipelineModel:
     """Cluster accounts by the direction of their achievements, in which those that nearly all hold count little.
 
     Two similar accounts may share no achievement at all, which would leave k-means stuck wherever it starts. So it
     works on the principal components, in which achievements that tend to go together count alike.
     """
     stages = [
-        HashingTF(inputCol="terms", outputCol="counts", numFeatures=_HASHED_FEATURES),
+        HashingTF(inputCol="terms", outputCol="counts", numFeatures=n_features),
         IDF(inputCol="counts", outputCol="weights"),
         Normalizer(inputCol="weights", outputCol="direction"),
         PCA(inputCol="direction", outputCol="components", k=SEGMENTS),
         Normalizer(inputCol="components", outputCol="features"),
         # The block solver fails when there are fewer different accounts than segments.
-        KMeans(k=SEGMENTS, maxIter=_MAX_STEPS, seed=_SEED, solver="row", predictionCol="segment"),
+        KMeans(k=SEGMENTS, maxIter=max_steps, seed=_SEED, solver="row", predictionCol="segment"),
     ]
-    return Pipeline(stages=stages).fit(accounts)
+    segments = Pipeline(stages=stages).fit(accounts)
+    if segments.stages[-1].summary.numIter >= max_steps:
+        log.warning("the segments had not settled after %d steps", max_steps)
+    return segments
 
 
 def _with_segment(held: DataFrame, accounts: DataFrame) -> DataFrame:
