@@ -7,6 +7,7 @@ from snapharbor.domain import SKILL_ENDPOINT, SKILL_GRADES
 from snapharbor.functions.json_values import is_json
 
 HTTP_OK = 200
+HTTP_FORBIDDEN = 403
 HTTP_THROTTLED = 429
 HTTP_SERVER_ERROR = 500
 

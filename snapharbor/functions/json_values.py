@@ -4,14 +4,16 @@ Spark's parser stops after the first value, so it accepts ``{} junk``, and its c
 must be exactly one JSON value, and a field of the wrong type reads as null without spoiling its neighbours.
 """
 
+import secrets
 from itertools import chain
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A text is parsed as the first item of an array whose second item is this mark. If the text holds more or less than
-# one value, the parse fails or the mark ends up elsewhere.
-_END_MARK = "end-5f0c2b7e"
+# A text is parsed as the middle item of an array, between two equal marks. If the text holds more or less than one
+# value, the parse fails or something else ends up third. The mark is a hash of the text under this secret, so no text
+# can bring its own.
+_MARK_SECRET = secrets.randbits(63)
 
 # The type names that Spark reports for a parsed value, and the JSON type of each.
 _JSON_TYPES = {
@@ -27,22 +29,27 @@ _JSON_TYPES = {
 
 
 def parse_framed(text: Column) -> Column:
-    """Parse ``text`` together with the end mark; ``unframe`` takes the value out."""
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+    """Parse ``text`` between its marks; ``unframe`` takes the value out."""
+    mark = _mark(text)
+    return F.try_parse_json(F.concat(F.lit('["'), mark, F.lit('",'), text, F.lit(',"'), mark, F.lit('"]')))
 
 
 def unframe(framed: Column) -> Column:
     """The parsed value, or null if the text was not exactly one JSON value."""
-    return F.when(_ends_at_mark(framed), F.try_variant_get(framed, "$[0]", "variant"))
+    return F.when(_ends_at_mark(framed), F.try_variant_get(framed, "$[1]", "variant"))
 
 
 def is_json(text: Column) -> Column:
     """Whether ``text`` is exactly one JSON value. Never null."""
-    return _ends_at_mark(parse_framed(text))
+    return F.try_variant_get(parse_framed(text), "$[2]", "string").eqNullSafe(_mark(text))
+
+
+def _mark(text: Column) -> Column:
+    return F.xxhash64(F.lit(_MARK_SECRET), text).cast("string")
 
 
 def _ends_at_mark(framed: Column) -> Column:
-    return F.try_variant_get(framed, "$[1]", "string").eqNullSafe(_END_MARK)
+    return F.try_variant_get(framed, "$[2]", "string") == F.try_variant_get(framed, "$[0]", "string")
 
 
 def json_type(value: Column) -> Column:

@@ -37,6 +37,7 @@ def test_only_exactly_one_value_is_valid(spark):
     valid = ["null", " 1 ", '"a"', "{}\r\n", "[1e2,-0]", '{"a":1,"a":2}', "[" * 500 + "]" * 500]
     invalid = [None, "", " ", "{} x", "{}{}", "1 2", "1,2", "1,0]", "1],[2", "[1]]", "[1,]", '{"a":1,}', "NaN", "01"]
     invalid += ["{'a':1}", '"a\tb"', '"open', "\ufeff{}", "/**/1", "tru", '"a","b":1']
+    invalid += ['[1],"end",[2]', '1,"end"]', "1,null", '1,"0"] junk']
     expected = [True] * len(valid) + [False] * len(invalid)
     assert evaluate(spark, valid + invalid, json_values.is_json(F.col("text"))) == expected
     assert evaluate(spark, valid + invalid, F.col("document").isNotNull()) == expected
