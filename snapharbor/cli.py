@@ -6,22 +6,24 @@ import os
 import sys
 import uuid
 from collections.abc import Sequence
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
 from snapharbor.domain import CHARACTERS, DATASETS
+from snapharbor.plans.backfill.names import characters_in_database
 from snapharbor.plans.backfill.retries import requeue_failures
 from snapharbor.plans.backfill.specs import SPEC_SCHEMA, SpecError, publish_specs
-from snapharbor.plans.collection.jobs import collect_snapshots, run_snapshot_flow
+from snapharbor.plans.collection.jobs import collect_snapshots, collect_to_database, daily_replies, run_snapshot_flow
 from snapharbor.plans.ledger.jobs import apply_changes
 from snapharbor.plans.promotion.jobs import promote, resume_promotion
-from snapharbor.plans.staging.jobs import LoadError, stage_load, stage_pending
+from snapharbor.plans.promotion.rollback import roll_back
+from snapharbor.plans.staging.jobs import LoadError, stage_in_database, stage_load, stage_pending
 from snapharbor.plans.staging.upkeep import compact_warehouse
 from snapharbor.registry import all_queries, parse_options
 from snapharbor.session import build_session
 from snapharbor.sources.api import RecordedApi
-from snapharbor.sources.database import Database
+from snapharbor.sources.database import SETTINGS_PREFIX, Database
 from snapharbor.sources.inputs import has_table
 from snapharbor.sources.landing import ObjectFolder
 from snapharbor.sources.live_api import LiveApi
@@ -32,6 +34,8 @@ from snapharbor.views import create_views
 
 API_KEY_VARIABLE = "SNAPHARBOR_API_KEY"
 
+_SEOUL = timezone(timedelta(hours=9))
+
 _DATA_DIR_HELP = "a folder with one <table>.parquet per input table, or catalog:<database>"
 
 Arguments = argparse.Namespace
@@ -71,18 +75,29 @@ def _import_objects(spark: SparkSession, args: Arguments) -> None:
 
 def _collect(spark: SparkSession, args: Arguments) -> None:
     """Land the daily snapshots and record each attempt in the ledger."""
-    collect_snapshots(Warehouse(spark, args.warehouse), _snapshot_replies(spark, args))
+    warehouse, replies = Warehouse(spark, args.warehouse), _snapshot_replies(spark, args)
+    if args.ledger_table:
+        collect_to_database(warehouse, replies, _database(spark), args.ledger_table)
+    else:
+        collect_snapshots(warehouse, replies)
 
 
 def _stage_load(spark: SparkSession, args: Arguments) -> None:
     """Stage one load, given its id."""
-    store = ObjectFolder(spark, args.store) if args.store else None
-    stage_load(Warehouse(spark, args.warehouse), args.load_id, store, database=Database.configured(spark))
+    warehouse, store = Warehouse(spark, args.warehouse), ObjectFolder(spark, args.store) if args.store else None
+    if args.ledger_table:
+        stage_in_database(warehouse.landing, _database(spark), args.ledger_table, args.load_id)
+    else:
+        stage_load(warehouse, args.load_id, store, database=Database.configured(spark))
 
 
 def _stage(spark: SparkSession, args: Arguments) -> None:
     """Stage all READY loads."""
-    stage_pending(Warehouse(spark, args.warehouse), DATASETS.get(args.dataset), database=Database.configured(spark))
+    warehouse = Warehouse(spark, args.warehouse)
+    if args.ledger_table:
+        stage_in_database(warehouse.landing, _database(spark), args.ledger_table)
+    else:
+        stage_pending(warehouse, DATASETS.get(args.dataset), database=Database.configured(spark))
 
 
 def _promote(spark: SparkSession, args: Arguments) -> None:
@@ -92,6 +107,13 @@ def _promote(spark: SparkSession, args: Arguments) -> None:
     promote(warehouse)
 
 
+def _roll_back(spark: SparkSession, args: Arguments) -> None:
+    """Withdraw promoted loads from the targets, and restore what they had replaced."""
+    warehouse, withdrawn = Warehouse(spark, args.warehouse), spark.read.parquet(args.loads)
+    for dataset in DATASETS.values():
+        roll_back(warehouse, dataset, withdrawn)
+
+
 def _snapshots(spark: SparkSession, args: Arguments) -> None:
     """Collect, stage and promote in one run."""
     run_snapshot_flow(Warehouse(spark, args.warehouse), _snapshot_replies(spark, args))
@@ -105,7 +127,10 @@ def _publish(spark: SparkSession, args: Arguments) -> None:
     else:
         typed = (args.run_id, args.names, args.from_date, args.to_date, args.endpoints, datetime.now(UTC))
         specs = spark.createDataFrame([typed], SPEC_SCHEMA)
-    characters = warehouse.target(CHARACTERS).read()
+    if args.names_table:
+        characters = characters_in_database(spark, _database(spark), args.names_table, args.split_on)
+    else:
+        characters = warehouse.target(CHARACTERS).read()
     publish_specs(warehouse, specs, characters, _queue(warehouse, args), strict=not args.specs)
 
 
@@ -159,12 +184,21 @@ def _deliver(result: DataFrame, args: Arguments) -> None:
 
 
 def _snapshot_replies(spark: SparkSession, args: Arguments) -> DataFrame:
-    if args.replies:
+    if args.replies and not (args.collectors or args.date):
         replies = spark.read.parquet(args.replies)
         return replies.where(replies.data_name.isin(args.endpoint)) if args.endpoint else replies
     endpoints = args.endpoint or [dataset.endpoint for dataset in DATASETS.values()]
-    collections = spark.createDataFrame([(args.bucket, name) for name in endpoints], ["bucket_name", "data_name"])
-    return _live_api(args).fetch_snapshots(collections)
+    if args.collectors:
+        listed = spark.read.parquet(args.collectors)
+        collectors = listed.where(listed.data_name.isin(endpoints))
+    else:
+        collectors = spark.createDataFrame([(args.bucket, name) for name in endpoints], ["bucket_name", "data_name"])
+    source = spark.read.parquet(args.replies) if args.replies else _live_api(args)
+    return daily_replies(collectors, args.date or [datetime.now(_SEOUL).date()], source)
+
+
+def _database(spark: SparkSession) -> Database:
+    return Database.configured(spark) or sys.exit(f"error: a table in a database needs {SETTINGS_PREFIX}url")
 
 
 def _live_api(args: Arguments) -> LiveApi:
@@ -184,10 +218,11 @@ def _parser() -> argparse.ArgumentParser:
     for name, run, option_groups in (
         ("import", _import, [_warehouse_option, _data_option]),
         ("import-objects", _import_objects, [_warehouse_option, _bucket_options]),
-        ("collect", _collect, [_warehouse_option, _api_options, _collection_options]),
+        ("collect", _collect, [_warehouse_option, _api_options, _collection_options, _ledger_option]),
         ("stage-load", _stage_load, [_warehouse_option, _load_options]),
         ("stage", _stage, [_warehouse_option, _dataset_option]),
         ("promote", _promote, [_warehouse_option]),
+        ("roll-back", _roll_back, [_warehouse_option, _loads_option]),
         ("snapshots", _snapshots, [_warehouse_option, _api_options, _collection_options]),
         ("publish", _publish, [_warehouse_option, _spec_options, _queue_options]),
         ("consume", _consume, [_warehouse_option, _queue_options, _api_options]),
@@ -223,17 +258,31 @@ def _bucket_options(command: argparse.ArgumentParser) -> None:
 
 
 def _dataset_option(command: argparse.ArgumentParser) -> None:
-    command.add_argument("--dataset", choices=DATASETS, help="stage only this dataset")
+    scope = command.add_mutually_exclusive_group()
+    scope.add_argument("--dataset", choices=DATASETS, help="stage only this dataset")
+    _ledger_option(scope)
+
+
+def _ledger_option(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--ledger-table", help="use this table of the configured database as the ledger")
+
+
+def _loads_option(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--loads", required=True, help="a Parquet table with the uuid of each load")
 
 
 def _load_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--load-id", required=True, help="the load's uuid in the ledger")
-    command.add_argument("--store", help="the root of a store with one JSON file per path, such as s3a://")
+    place = command.add_mutually_exclusive_group()
+    place.add_argument("--store", help="the root of a store with one JSON file per path, such as s3a://")
+    _ledger_option(place)
 
 
 def _collection_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--endpoint", action="append", help="collect only this endpoint; may be repeated")
     command.add_argument("--bucket", default="snapshots", help="the collector's name, with which its paths begin")
+    command.add_argument("--collectors", help="a Parquet table of bucket_name and data_name, in place of --bucket")
+    command.add_argument("--date", type=date.fromisoformat, action="append", help="a logical day; today by default")
 
 
 def _api_options(command: argparse.ArgumentParser) -> None:
@@ -252,6 +301,8 @@ def _spec_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--to-date", help="its last day; today by default")
     command.add_argument("--endpoints", help="its comma-separated endpoints; all by default")
     command.add_argument("--run-id", default=f"manual-{uuid.uuid4()}", help="its id; a new one by default")
+    command.add_argument("--names-table", help="look names up in this table of the configured database")
+    command.add_argument("--split-on", help="an evenly spread number column of that table, to read it in parallel")
 
 
 def _queue_options(command: argparse.ArgumentParser) -> None:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_ROWS = 200_000
-MAX_BROADCAST_HASHES = 1_000_000
+MAX_BROADCAST_HASHES = 2_000_000
 
 MIN_HOT_ROWS = 10_000
 _MAX_HOT_KEYS = 100

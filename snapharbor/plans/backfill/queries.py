@@ -12,11 +12,13 @@ from snapharbor.plans.backfill import names, planning, specs
 from snapharbor.plans.backfill.retries import MAX_ATTEMPTS, call_until_settled, requeue_failures
 from snapharbor.session import materialize
 from snapharbor.sources.api import REPLY_SCHEMA, REQUEST_SCHEMA, RecordedAttempts
+from snapharbor.sources.database import SLOT, Database, with_slot
 from snapharbor.sources.inputs import read_endpoints, read_table, read_tables
 from snapharbor.sources.live_api import LiveApi
-from snapharbor.sources.queues import FileQueue
+from snapharbor.sources.queues import FileQueue, replay_queue
 from snapharbor.sources.tables import TableSpec
 from snapharbor.sources.warehouse import Warehouse
+from snapharbor.streaming.drain import drain
 
 # A placeholder address and a fixed day, so that a run without arguments is repeatable.
 DEFAULT_BASE_URL = "https://api.game.invalid/v1/"
@@ -50,6 +52,23 @@ def publish_backfill_requests(
     return valid_messages(queue.read()).select("run_id", seq, F.col("msg_key").cast("string"), *MESSAGE_KEY)
 
 
+def publish_backfill_from_database(
+    spark: SparkSession,
+    data_dir: str,
+    queue_folder: str | None = None,
+    database: Database | None = None,
+    table: str = "target_characters",
+) -> DataFrame:
+    """Publish the specifications with names looked up in a database, and account for every run and character."""
+    warehouse, database = Warehouse(spark), database or Database.of_session(spark)
+    queue = FileQueue(spark, queue_folder) if queue_folder else warehouse.queue()
+    typed, characters = _specs_and_characters(spark, data_dir)
+    database.create(with_slot(characters), table)
+    known = names.characters_in_database(spark, database, table, SLOT)
+    specs.publish_specs(warehouse, typed, known, queue, read_endpoints(spark, data_dir))
+    return specs.run_outcomes(valid_messages(queue.read()), warehouse.table(specs.REJECTED_SPECS).read())
+
+
 def merge_backfill_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge overlapping specifications per name and endpoint, so that no day is fetched twice."""
     return specs.merged_ranges(read_table(spark, data_dir, "backfill_specs"), read_endpoints(spark, data_dir))
@@ -79,10 +98,20 @@ def build_request_urls(
     return calls.select("partition_id", "msg_offset", "call_no", "skill_grade", url)
 
 
-def fetch_live_api_paced(spark: SparkSession, data_dir: str, api: LiveApi, folder: str | None = None) -> DataFrame:
-    """Make every queued call against the live API at its pace, and return the stored replies, failures included."""
-    calls = expand_calls(valid_messages(read_table(spark, data_dir, "request_queue")))
-    return Warehouse(spark, folder).table(LIVE_REPLIES).append(api.answer(calls.drop("msg_key", "msg_value")))
+def fetch_live_api_paced(
+    spark: SparkSession, data_dir: str, api: LiveApi, folder: str | None = None, messages_per_consumer: int = 1_000
+) -> DataFrame:
+    """Make every queued call against the live API at its pace, and return the stored replies, failures included.
+
+    Replies are stored after ``messages_per_consumer`` messages for each consumer. A run with the same ``folder`` goes
+    on from there, so a stop repeats at most one such batch of calls.
+    """
+    warehouse = Warehouse(spark, folder)
+    replies = warehouse.table(LIVE_REPLIES)
+    messages = replay_queue(spark, data_dir, warehouse.path("spool"), messages_per_consumer * api.consumers)
+    calls = expand_calls(valid_messages(messages)).drop("msg_key", "msg_value")
+    drain(warehouse, "live_fetch", calls, lambda batch, label: replies.append(api.answer(batch), label))
+    return replies.read()
 
 
 def quarantine_bad_messages(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

@@ -13,7 +13,7 @@ from snapharbor.operators.replies import request_outcomes
 from snapharbor.session import materialize
 from snapharbor.sources.api import REPLY_SCHEMA, REQUEST_SCHEMA, Api
 from snapharbor.sources.queues import Queue
-from snapharbor.sources.tables import TableSpec, distinct_rows
+from snapharbor.sources.tables import TableSpec, append_new
 from snapharbor.sources.warehouse import Warehouse
 
 MAX_ATTEMPTS = 5
@@ -22,7 +22,6 @@ ATTEMPTS = TableSpec("call_attempts", f"{REQUEST_SCHEMA}, attempt int, {REPLY_SC
 DEAD_LETTERS = TableSpec(
     "dead_letters",
     f"{REQUEST_SCHEMA}, outcome string, attempts bigint, http_status int, called_at timestamp",
-    merge=distinct_rows,
 )
 
 
@@ -38,7 +37,7 @@ def requeue_failures(warehouse: Warehouse, replies: DataFrame, queue: Queue, run
 
     as_dead_letter = {"replies": "attempts", "last_status": "http_status", "last_called_at": "called_at"}
     refused = unsettled.where(~is_due).withColumnsRenamed(as_dead_letter).withColumn("outcome", F.lit("refused"))
-    warehouse.keyed_table(DEAD_LETTERS).upsert(refused)
+    append_new(warehouse.table(DEAD_LETTERS), refused)
 
     headers = {
         "due_requests": F.count("*"),
@@ -74,7 +73,7 @@ def call_until_settled(
 
     attempts = reduce(DataFrame.union, stored)
     lost = attempts.where(F.col("outcome").isin("refused", "gave_up")).withColumnRenamed("attempt", "attempts")
-    warehouse.keyed_table(DEAD_LETTERS).upsert(lost)
+    append_new(warehouse.table(DEAD_LETTERS), lost)
     answered_attempt = F.when(F.col("call_id").isNotNull(), F.col("attempt"))
     return attempts.groupBy(*REQUEST_KEY).agg(
         F.max("outcome").alias("outcome"),

@@ -3,11 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapharbor.domain import ACHIEVEMENTS, CHARACTERS, FAIL, READY
+from snapharbor.domain import ACHIEVEMENTS, CHARACTERS, DATASETS, FAIL, READY
+from snapharbor.functions.calls import HTTP_FORBIDDEN, status_in_failure_text
 from snapharbor.functions.json_text import record_count
+from snapharbor.functions.naming import path_bucket
 from snapharbor.operators.targets import key_first
-from snapharbor.plans.collection.jobs import collect_snapshots, run_snapshot_flow
-from snapharbor.sources.inputs import read_for_parsing
+from snapharbor.plans.collection.erasure import ERASED_BY, erase_buckets
+from snapharbor.plans.collection.jobs import collect_snapshots, collect_to_database, daily_replies, run_snapshot_flow
+from snapharbor.sources.database import Database
+from snapharbor.sources.inputs import read_table, read_tables
 from snapharbor.sources.warehouse import Warehouse
 
 
@@ -16,7 +20,7 @@ def collect_character_lists(
 ) -> DataFrame:
     """Collect the daily character lists. One row per attempt: its ledger entry and whether the store kept it."""
     warehouse = Warehouse(spark, folder)
-    attempts = collect_snapshots(warehouse, read_for_parsing(spark, data_dir, "snapshot_replies"), endpoint)
+    attempts = collect_snapshots(warehouse, read_table(spark, data_dir, "snapshot_replies"), endpoint)
     sizes = attempts.select("reply_id", "uuid", record_count(F.col("body")).alias("records"))
     kept = warehouse.landing.objects().select("reply_id", F.lit(True).alias("is_stored"))
     return (
@@ -32,7 +36,7 @@ def collect_user_achievements(
 ) -> DataFrame:
     """Collect the daily achievements. One row per path: its attempts and the document that the store now holds."""
     warehouse = Warehouse(spark, folder)
-    collect_snapshots(warehouse, read_for_parsing(spark, data_dir, "snapshot_replies"), endpoint)
+    collect_snapshots(warehouse, read_table(spark, data_dir, "snapshot_replies"), endpoint)
     loads = warehouse.ledger.current().where(F.col("data_name") == endpoint)
     attempts = loads.groupBy("source_path").agg(
         F.count_if(F.col("status") == READY).alias("ready_rows"),
@@ -52,5 +56,30 @@ def collect_user_achievements(
 def snapshots_to_target(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Collect, stage and promote all snapshot replies in one run, and return the new character target."""
     warehouse = Warehouse.starting_from(spark, data_dir, "target_characters", "target_achievements", folder=folder)
-    run_snapshot_flow(warehouse, read_for_parsing(spark, data_dir, "snapshot_replies"))
+    run_snapshot_flow(warehouse, read_table(spark, data_dir, "snapshot_replies"))
     return key_first(warehouse.target(CHARACTERS).read(), CHARACTERS).drop("load_id")
+
+
+def run_daily_collection(
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    database: Database | None = None,
+    table: str = "collection_ledger",
+) -> DataFrame:
+    """Collect for every known collector and every day that has replies, and return the ledger from its database."""
+    ledger, replies = read_tables(spark, data_dir, "load_ledger", "snapshot_replies")
+    known = ledger.where(F.col("data_name").isin([dataset.endpoint for dataset in DATASETS.values()]))
+    collectors = known.select(path_bucket("source_path").alias("bucket_name"), "data_name")
+    days = [day for (day,) in replies.select("logical_date").distinct().collect()]
+    database = database or Database.of_session(spark)
+    collect_to_database(Warehouse(spark, folder), daily_replies(collectors, days, replies), database, table)
+    return database.read_by_id(spark, table, "uuid")
+
+
+def erase_collector_data(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Erase all data of the collectors that the API has refused as forbidden, and count each table's rows by day."""
+    sources = dict(zip(ERASED_BY, read_tables(spark, data_dir, *ERASED_BY)))
+    refused = sources["load_ledger"].where(status_in_failure_text("msg") == HTTP_FORBIDDEN)
+    buckets = refused.select(path_bucket("source_path").alias("bucket_name"))
+    return erase_buckets(Warehouse(spark, folder), sources, buckets)

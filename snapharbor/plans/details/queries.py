@@ -6,14 +6,14 @@ from pyspark.sql import functions as F
 from snapharbor.functions.naming import table_name
 from snapharbor.operators.replies import enriched_documents, good_replies
 from snapharbor.plans.details import jobs, profiles, structure
-from snapharbor.sources.inputs import read_endpoints, read_for_parsing, read_table
+from snapharbor.sources.inputs import read_endpoints, read_table
 from snapharbor.sources.tables import TableSpec
 from snapharbor.sources.warehouse import Warehouse
 
 
 def enrich_detail_replies(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Reprocess all recorded replies. One row per stored document, and one with ``record_no`` 0 per failure."""
-    documents, failures = jobs.reprocess_replies(Warehouse(spark, folder), _replies_to_parse(spark, data_dir))
+    documents, failures = jobs.reprocess_replies(Warehouse(spark, folder), _replies(spark, data_dir))
     documents = documents.select("call_id", "record_no", "table_nm", "doc_ocid", "doc_date", "fields", "document")
     failures = failures.withColumns({"record_no": F.lit(0), "table_nm": table_name("data_nm")})
     failures = failures.select("call_id", "record_no", "table_nm", "failure")
@@ -29,19 +29,19 @@ def upsert_detail_documents(
         jobs.upsert_documents(warehouse, replies.where(F.col("call_id") <= int(cut)))
         replies = replies.where(F.col("call_id") > int(cut))
     jobs.upsert_documents(warehouse, replies)
-    return warehouse.keyed_table(jobs.CURRENT_DOCUMENTS).read()
+    return warehouse.table(jobs.CURRENT_DOCUMENTS).read()
 
 
 def build_typed_endpoint_tables(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Store each catalog endpoint's documents as a typed table. One row per stored column, with how often it is set."""
-    warehouse, replies = Warehouse(spark, folder), _replies_to_parse(spark, data_dir)
+    warehouse, replies = Warehouse(spark, folder), _replies(spark, data_dir)
     documents = warehouse.table(jobs.DOCUMENTS).replace(enriched_documents(good_replies(replies)))
     return structure.column_fill(spark, jobs.store_typed(warehouse, documents, read_endpoints(spark, data_dir)))
 
 
 def detail_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every endpoint's fields, to spot those that appear, vanish or change type over time."""
-    return structure.field_profile(_replies_to_parse(spark, data_dir))
+    return structure.field_profile(_replies(spark, data_dir))
 
 
 def flatten_document_leaves(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +51,7 @@ def flatten_document_leaves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Only the real changes: each character's daily documents collapsed into versions with a first and last day."""
-    return structure.content_versions(_replies_to_parse(spark, data_dir))
+    return structure.content_versions(_replies(spark, data_dir))
 
 
 def character_daily_profile(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -88,7 +88,3 @@ def top_characters_per_world(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _replies(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "detail_replies")
-
-
-def _replies_to_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_for_parsing(spark, data_dir, "detail_replies")

@@ -10,13 +10,13 @@ from snapharbor.operators.keyed import any_null
 from snapharbor.operators.targets import RECENCY, newest_rows
 from snapharbor.session import materialize, run_together
 from snapharbor.sources.ledger import rows_of_loads
-from snapharbor.sources.tables import KeyedTable, TableSpec, distinct_rows
+from snapharbor.sources.tables import Table, TableSpec, append_new
 from snapharbor.sources.warehouse import Warehouse
 
 
-def quarantine(warehouse: Warehouse, dataset: Dataset) -> KeyedTable:
+def quarantine(warehouse: Warehouse, dataset: Dataset) -> Table:
     """The distinct rows that could not be promoted because their key holds a null."""
-    return warehouse.keyed_table(TableSpec(f"quarantine_{dataset.name}", dataset.schema, merge=distinct_rows))
+    return warehouse.table(TableSpec(f"quarantine_{dataset.name}", dataset.schema))
 
 
 def promote(warehouse: Warehouse, recency: Sequence[str] = RECENCY) -> None:
@@ -45,9 +45,15 @@ def _merge_and_close(warehouse: Warehouse, claimed: DataFrame, recency: Sequence
 
 
 def _merge(warehouse: Warehouse, dataset: Dataset, claimed: DataFrame, recency: Sequence[str]) -> None:
-    """Write the target anew: daily snapshots touch nearly every key, so there is little to gain from patching it."""
+    """Write the target anew, unless no claimed load has a row for it. Staging is read once.
+
+    Daily snapshots touch nearly every key, so there is little to gain from patching the target.
+    """
+    staged = materialize(rows_of_loads(warehouse.staging(dataset).read(), claimed).drop("copies"))
+    if staged.isEmpty():
+        return
     target = warehouse.target(dataset)
-    staged = rows_of_loads(warehouse.staging(dataset).read(), claimed).drop("copies")
-    version, candidates = target.version, target.read_unmerged().unionByName(staged)
-    quarantine(warehouse, dataset).upsert(candidates.where(any_null(dataset.key)))
+    version, candidates = target.version, warehouse.target_candidates(dataset).unionByName(staged)
+    # A target that was written here has no null keys.
+    append_new(quarantine(warehouse, dataset), (staged if version else candidates).where(any_null(dataset.key)))
     target.replace(newest_rows(candidates, dataset, recency), based_on=version)

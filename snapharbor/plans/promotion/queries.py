@@ -3,10 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapharbor.domain import ACHIEVEMENTS, CHARACTERS, DONE, STAGING, Dataset
+from snapharbor.domain import ACHIEVEMENTS, CHARACTERS, DATASETS, DONE, STAGING, Dataset
+from snapharbor.functions.naming import path_bucket
+from snapharbor.operators.keyed import lookup
 from snapharbor.operators.targets import key_first
 from snapharbor.plans.promotion.changes import SYNCED_CHARACTERS, change_feed, merge_with_deletes, target_findings
 from snapharbor.plans.promotion.jobs import promote, resume_promotion
+from snapharbor.plans.promotion.rollback import roll_back
 from snapharbor.sources.inputs import read_tables
 from snapharbor.sources.ledger import rows_of_loads
 from snapharbor.sources.warehouse import Warehouse
@@ -34,6 +37,16 @@ def restart_promotion_after_stop(spark: SparkSession, data_dir: str, folder: str
     return loads.fillna({"resumed": False, "character_rows": 0, "achievement_rows": 0})
 
 
+def roll_back_promoted_loads(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Withdraw each collector's latest promoted character lists, and show what becomes of every character."""
+    warehouse = Warehouse.starting_from(spark, data_dir, "load_ledger", *_tables_of(CHARACTERS), folder=folder)
+    (ledger,) = read_tables(spark, data_dir, "load_ledger")
+    done = ledger.where((F.col("status") == DONE) & (F.col("data_name") == CHARACTERS.endpoint))
+    done = done.withColumn("bucket_name", path_bucket("source_path"))
+    last_days = done.groupBy("bucket_name").agg(F.max("date_info").alias("date_info"))
+    return roll_back(warehouse, CHARACTERS, lookup(done, last_days, last_days.columns, "left_semi"))
+
+
 def promotion_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview what promoting the STAGING loads would do to each character. No table changes."""
     return change_feed(*_target_and_staged_rows(spark, data_dir, STAGING))
@@ -54,7 +67,9 @@ def sync_characters_with_deletes(spark: SparkSession, data_dir: str, folder: str
 
 
 def _promote(spark: SparkSession, data_dir: str, folder: str | None, dataset: Dataset) -> DataFrame:
-    warehouse = Warehouse.starting_from(spark, data_dir, "load_ledger", *_tables_of(dataset), folder=folder)
+    """Promotion closes the loads of all datasets, so a ledger that outlives the query needs all of them merged."""
+    inputs = [name for merged in (DATASETS.values() if folder else [dataset]) for name in _tables_of(merged)]
+    warehouse = Warehouse.starting_from(spark, data_dir, "load_ledger", *inputs, folder=folder)
     promote(warehouse)
     return key_first(warehouse.target(dataset).read(), dataset)
 

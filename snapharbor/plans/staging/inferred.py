@@ -29,7 +29,7 @@ def stage_inferred(warehouse: Warehouse) -> dict[str, DataFrame]:
     """
     ready = materialize(warehouse.ledger.with_status(READY))
     loads = open_latest_loads(ready, warehouse.landing).where(F.col("reason").isNull())
-    loads = materialize(loads.withColumnRenamed("uuid", "load_id"))
+    loads = loads.withColumnRenamed("uuid", "load_id")
     jobs = (partial(_stage_dataset, wide_staging(warehouse, dataset), loads, dataset) for dataset in DATASETS.values())
     return dict(zip(DATASETS, run_together(warehouse.spark, jobs)))
 

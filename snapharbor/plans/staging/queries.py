@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 from snapharbor.domain import ACHIEVEMENTS, CHARACTERS, DATASETS, READY
 from snapharbor.functions.json_values import is_json
 from snapharbor.operators.inference import union_inferred, unnest_structs
+from snapharbor.operators.keyed import latest_per_key, lookup
+from snapharbor.plans.ledger.jobs import copy_ledger_to_database
 from snapharbor.plans.staging import audits, upkeep
+from snapharbor.plans.staging.database_tables import field_values
 from snapharbor.plans.staging.inferred import stage_inferred
-from snapharbor.plans.staging.jobs import STAGING_LOG, stage_load, stage_pending
+from snapharbor.plans.staging.jobs import STAGING_LOG, stage_in_database, stage_load, stage_pending
 from snapharbor.session import scratch_folder
-from snapharbor.sources.database import Database
+from snapharbor.sources.database import SLOT, Database, with_slot
 from snapharbor.sources.inputs import read_table, read_tables
 from snapharbor.sources.landing import ObjectFolder
 from snapharbor.sources.ledger import load_ids
@@ -37,38 +40,44 @@ def stage_one_load(spark: SparkSession, data_dir: str, folder: str | None = None
 
 def _largest_pending_load(ledger: DataFrame, objects: DataFrame) -> Row | None:
     pending = ledger.where((F.col("status") == READY) & (F.col("data_name") == CHARACTERS.endpoint))
+    candidates = objects.join(pending.groupBy("source_path").agg(F.min("uuid").alias("uuid")), "source_path")
+    # As a column and not a filter, the check stays behind the join and parses only pending objects.
     body = F.col("body")
-    arrays = objects.where(body.rlike(r"\A\s*\[") & is_json(body)).select("source_path", F.length(body).alias("size"))
-    candidates = pending.groupBy("source_path").agg(F.min("uuid").alias("uuid")).join(arrays, "source_path")
-    return candidates.orderBy(F.desc("size"), "uuid").first()
+    size = F.when(body.rlike(r"\A\s*\[") & is_json(body), F.length(body)).alias("size")
+    largest = candidates.select("source_path", "uuid", size).orderBy(F.desc("size"), "uuid").first()
+    return largest if largest and largest.size else None
+
+
+def _with_pending_objects(spark: SparkSession, data_dir: str, folder: str | None, *inputs: str) -> Warehouse:
+    warehouse = Warehouse.starting_from(spark, data_dir, "load_ledger", *inputs, folder=folder)
+    return warehouse.land_pending(read_table(spark, data_dir, "landed_objects"))
 
 
 def stage_pending_loads(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Stage every READY load. One row per load in the ledger afterwards, with what became of those that were tried."""
-    warehouse = Warehouse.starting_from(spark, data_dir, "load_ledger", "landed_objects", folder=folder)
+    warehouse = _with_pending_objects(spark, data_dir, folder)
     stage_pending(warehouse)
-    outcomes = warehouse.keyed_table(STAGING_LOG).read().drop("tried_at")
+    outcomes = latest_per_key(warehouse.table(STAGING_LOG).read(), ["uuid"], ["tried_at"]).drop("tried_at")
     return warehouse.ledger.current().select("uuid", "status").join(outcomes, "uuid", "left")
 
 
 def stage_pending_characters(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Stage the pending character lists: which characters each account owns on each day."""
-    warehouse = Warehouse.starting_from(spark, data_dir, "load_ledger", "landed_objects", folder=folder)
+    warehouse = _with_pending_objects(spark, data_dir, folder)
     stage_pending(warehouse, only=CHARACTERS)
     return warehouse.staging(CHARACTERS).read().select("load_id", "date_info", *_CHARACTER_COLUMNS)
 
 
 def stage_pending_achievements(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Stage the pending achievement snapshots: which achievements each account holds on each day."""
-    warehouse = Warehouse.starting_from(spark, data_dir, "load_ledger", "landed_objects", folder=folder)
+    warehouse = _with_pending_objects(spark, data_dir, folder)
     stage_pending(warehouse, only=ACHIEVEMENTS)
     return warehouse.staging(ACHIEVEMENTS).read().select("load_id", "date_info", *ACHIEVEMENTS.value_columns)
 
 
 def restart_staging_after_stop(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Stage characters over what a stopped run left behind, and count each load's rows before and after."""
-    inputs = ("load_ledger", "landed_objects", "staged_characters")
-    warehouse = Warehouse.starting_from(spark, data_dir, *inputs, folder=folder)
+    warehouse = _with_pending_objects(spark, data_dir, folder, "staged_characters")
     staging = warehouse.staging(CHARACTERS)
     was_ready = load_ids(warehouse.ledger.with_status(READY)).withColumn("was_ready", F.lit(True))
     before = staging.read().groupBy("load_id").agg(F.count("*").alias("rows_before"))
@@ -86,7 +95,7 @@ def restart_staging_after_stop(spark: SparkSession, data_dir: str, folder: str |
 
 def stage_with_inferred_schema(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Stage pending snapshots with every field they hold. The rows of both datasets, nested fields as columns."""
-    warehouse = Warehouse.starting_from(spark, data_dir, "load_ledger", "landed_objects", folder=folder)
+    warehouse = _with_pending_objects(spark, data_dir, folder)
     tables = [
         unnest_structs(rows, taken=["dataset"]).select(F.lit(name).alias("dataset"), "*")
         for name, rows in stage_inferred(warehouse).items()
@@ -94,6 +103,23 @@ def stage_with_inferred_schema(spark: SparkSession, data_dir: str, folder: str |
     return union_inferred(tables)
 
 
+def stage_all_fields_to_database(
+    spark: SparkSession, data_dir: str, database: Database | None = None, table: str = "staging_ledger"
+) -> DataFrame:
+    """Stage the pending loads of a ledger in a database with all their fields. One row per stored element and field."""
+    database = database or Database.of_session(spark)
+    if not database.has_table(spark, table):
+        copy_ledger_to_database(read_table(spark, data_dir, "load_ledger"), database, table)
+    stage_in_database(_with_pending_objects(spark, data_dir, None).landing, database, table)
+    stored = (
+        field_values(spark, database, dataset).withColumn("staging_table", F.lit(dataset.staging_table))
+        for dataset in DATASETS.values()
+    )
+    statuses = database.read_by_id(spark, table, "uuid").select(F.col("uuid").alias("load_id"), "status")
+    values = lookup(reduce(DataFrame.union, stored), statuses, ["load_id"])
+    return values.select("load_id", "status", "staging_table", "account_id", "field", "value")
+
+
 def append_staging_to_database(
     spark: SparkSession, data_dir: str, database: Database | None = None, first_recent_day: str = "20240210"
 ) -> DataFrame:
@@ -105,8 +131,8 @@ def append_staging_to_database(
     staged = read_table(spark, data_dir, "staged_characters")
     is_recent = F.col("date_info") >= first_recent_day
     for rows in (staged.where(~is_recent), staged.where(is_recent)):
-        database.append(rows, CHARACTERS.staging_table)
-    stored = database.read(spark, CHARACTERS.staging_table, split_on="loaded_at")
+        database.append(with_slot(rows), CHARACTERS.staging_table)
+    stored = database.read(spark, CHARACTERS.staging_table, SLOT)
     return stored.select(*_CHARACTER_COLUMNS, "date_info", "load_id", "loaded_at")
 
 

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from snapharbor.domain import DATASETS, DONE, Dataset
 from snapharbor.functions.naming import path_parts
-from snapharbor.operators.keyed import split_lookup
-from snapharbor.sources.ledger import rows_of_loads
+from snapharbor.operators.keyed import lookup, split_lookup
+from snapharbor.sources.ledger import load_ids, rows_of_loads
 from snapharbor.sources.tables import Table, TableSpec
 from snapharbor.sources.warehouse import Warehouse
 
@@ -25,14 +25,14 @@ def staging_archive(warehouse: Warehouse, dataset: Dataset) -> Table:
 def compact_staging_table(warehouse: Warehouse, dataset: Dataset) -> DataFrame:
     """Move the rows of DONE loads to the archive, merge the copies that retries appended, and return the new staging.
 
-    The archive is written first, under the label of the staging version it came from, and only loads that it really
-    holds leave staging. A run that stops in between therefore loses no row, and its restart archives none twice.
+    The archive is written first, and skips what it holds already, by load and time of staging. A run that stops in
+    between therefore loses no row, and a later one archives none twice, whatever was staged meanwhile.
     """
-    staging = warehouse.staging(dataset)
-    version, rows = staging.version, staging.read()
-    promoted = rows_of_loads(rows, warehouse.ledger.with_status(DONE))
-    archived = staging_archive(warehouse, dataset).append(promoted, label=f"staging-{version}")
-    remaining = split_lookup(rows, archived.select("load_id").distinct(), ["load_id"], "left_anti")
+    staging, archive = warehouse.staging(dataset), staging_archive(warehouse, dataset)
+    version, rows, done = staging.version, staging.read(), warehouse.ledger.with_status(DONE)
+    stamp = ["load_id", "loaded_at"]
+    archive.append(lookup(rows_of_loads(rows, done), archive.read().select(*stamp).distinct(), stamp, "left_anti"))
+    remaining = split_lookup(rows, load_ids(done), ["load_id"], "left_anti")
     merged = remaining.groupBy("load_id", "date_info", *dataset.value_columns).agg(
         F.min("loaded_at").alias("loaded_at"), F.sum("copies").alias("copies")
     )
@@ -43,7 +43,7 @@ def compact_warehouse(warehouse: Warehouse) -> list[str]:
     """Compact staging and the ledger. Returns the folders that they and the targets and store no longer need."""
     staged = [dataset for dataset in DATASETS.values() if warehouse.staging(dataset).exists()]
     if warehouse.ledger.table.exists():
-        warehouse.ledger.table.compact()
+        warehouse.ledger.compact()
     for dataset in staged:
         compact_staging_table(warehouse, dataset)
     per_dataset = [table(dataset) for dataset in DATASETS.values() for table in (warehouse.staging, warehouse.target)]

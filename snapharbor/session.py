@@ -22,6 +22,8 @@ REQUIRED_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Split the partition of a hot join key even if a later step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # JSON compresses so well, and files take so long to create, that few shuffled bytes can still be much work.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
 }
 
 # Defaults for a session that is started here. No result depends on them.

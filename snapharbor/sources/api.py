@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from snapharbor.domain import REQUEST_KEY
 from snapharbor.operators.keyed import latest_per_key, lookup, narrow_to_batch, split_lookup
 from snapharbor.operators.replies import REPLY_ORDER
-from snapharbor.session import materialize
+from snapharbor.session import scratch_folder
+from snapharbor.sources.tables import Table, TableSpec
 
 REQUEST_SCHEMA = "ocid string, request_date date, data_nm string, skill_grade string"
 REPLY_SCHEMA = (
@@ -28,14 +29,19 @@ class Api(Protocol):
 
 
 class RecordedApi:
-    """Answers each call with its request's latest recorded reply, to reprocess without spending API budget."""
+    """Answers each call with its request's latest recorded reply, to reprocess without spending API budget.
+
+    The replies are filed once by the week that they ask about. A batch reads only its own weeks, and shuffles only the
+    replies to its own requests.
+    """
 
     def __init__(self, replies: DataFrame):
-        latest = latest_per_key(replies.select(*REQUEST_KEY, *REPLY_COLUMNS), REQUEST_KEY, REPLY_ORDER)
-        self._answers = materialize(latest)
+        self._week = F.trunc("request_date", "week").alias("week")
+        self._replies = _filed_by("week", replies.select(*REQUEST_KEY, *REPLY_COLUMNS, self._week))
 
     def answer(self, calls: DataFrame) -> DataFrame:
-        answers = narrow_to_batch(self._answers, calls, REQUEST_KEY)
+        asked_for = _answers_for(calls.select(*REQUEST_KEY, self._week), self._replies).drop("week")
+        answers = latest_per_key(asked_for, REQUEST_KEY, REPLY_ORDER)
         return _explain_unanswered(split_lookup(calls, answers, REQUEST_KEY))
 
 
@@ -48,10 +54,21 @@ class RecordedAttempts:
     def __init__(self, replies: DataFrame, max_attempts: int):
         attempt = F.row_number().over(Window.partitionBy(*REQUEST_KEY).orderBy(*REPLY_ORDER))
         numbered = replies.select(*REQUEST_KEY, *REPLY_COLUMNS, attempt.alias("attempt"))
-        self._answers = materialize(numbered.where(F.col("attempt") <= max_attempts))
+        self._answers = _filed_by("attempt", numbered.where(F.col("attempt") <= max_attempts))
 
     def answer(self, calls: DataFrame) -> DataFrame:
-        return _explain_unanswered(lookup(calls, self._answers, [*REQUEST_KEY, "attempt"]))
+        return _explain_unanswered(lookup(calls, _answers_for(calls, self._answers), [*REQUEST_KEY, "attempt"]))
+
+
+def _filed_by(column: str, answers: DataFrame) -> Table:
+    spec = TableSpec.like(answers, "answers", partition_by=(column,), rebalance=True)
+    table = Table(answers.sparkSession, scratch_folder(answers.sparkSession), spec)
+    table.append(answers)
+    return table
+
+
+def _answers_for(calls: DataFrame, answers: Table) -> DataFrame:
+    return narrow_to_batch(answers.read().where(answers.is_in(answers.partitions_of(calls))), calls, REQUEST_KEY)
 
 
 def _explain_unanswered(replies: DataFrame) -> DataFrame:

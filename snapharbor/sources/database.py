@@ -1,7 +1,10 @@
 """Read and write tables of a relational database over JDBC."""
 
-from collections.abc import Mapping
+import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +15,11 @@ from snapharbor.sources import files
 
 SETTINGS_PREFIX = "spark.snapharbor.jdbc."
 
+# A text type that every database can compare. Some cannot compare the one that Spark picks by itself.
+ID_TYPE = "VARCHAR(1024)"
+
+SLOT = "slot"
+
 _NESTED_TYPES = (ArrayType, MapType, StructType, VariantType)
 _ROWS_PER_TRANSFER = 10_000
 
@@ -47,36 +55,100 @@ class Database:
             raise RuntimeError(f"set {SETTINGS_PREFIX}url to a database that all executors can reach")
         return cls(f"jdbc:derby:{location.removeprefix('file:')};create=true")
 
-    def append(self, rows: DataFrame, table: str) -> None:
-        """Add rows to ``table``, creating it if it is missing.
+    def append(self, rows: DataFrame, table: str, column_types: str | None = None) -> None:
+        """Add rows to ``table``. If it is missing, it is created, with ``column_types`` in place of the default ones.
 
         Nested values are stored as JSON text. Each connection commits its own rows, so a write is at-least-once.
         """
-        self._writer(rows, table).mode("append").save()
+        self._writer(rows, table, column_types).mode("append").save()
 
-    def create(self, rows: DataFrame, table: str, column_types: str) -> None:
-        """Like ``append``, but ``table`` must be new, and ``column_types`` take the place of the default types."""
-        self._writer(rows, table).option("createTableColumnTypes", column_types).save()
+    def create(self, rows: DataFrame, table: str, column_types: str | None = None) -> None:
+        """Like ``append``, but ``table`` must be new."""
+        self._writer(rows, table, column_types).save()
 
-    def read(self, spark: SparkSession, table: str, split_on: str) -> DataFrame:
-        """Read ``table`` over parallel connections, each taking a range of the number or time column ``split_on``.
+    def read(self, spark: SparkSession, table: str, split_on: str | None = None) -> DataFrame:
+        """Read ``table``, over parallel connections if an evenly spread number column such as ``SLOT`` is given.
 
         Filters and column choices on the result are sent to the database.
         """
-        ends = spark.read.format("jdbc").options(
-            **self._options(query=f'SELECT MIN("{split_on}") AS low, MAX("{split_on}") AS high FROM {table}')
-        )
-        low, high = ends.load().toDF("low", "high").selectExpr("CAST(low AS string)", "CAST(high AS string)").first()
         reader = spark.read.format("jdbc").options(**self._options(dbtable=table))
-        if low is not None:
-            reader.options(partitionColumn=split_on, lowerBound=low, upperBound=high, numPartitions=self.connections)
-        return reader.load()
-
-    def _writer(self, rows: DataFrame, table: str) -> DataFrameWriter:
+        if split_on:
+            query = f'SELECT MIN("{split_on}") AS low, MAX("{split_on}") AS high FROM {table}'
+            ends = spark.read.format("jdbc").options(**self._options(query=query)).load().toDF("low", "high")
+            low, high = ends.selectExpr("CAST(low AS string)", "CAST(high AS string)").first()
+            if low is not None:
+                reader.options(partitionColumn=split_on, lowerBound=low, upperBound=high)
+        return reader.load(numPartitions=self.connections)
+
+    def read_by_id(self, spark: SparkSession, table: str, id_column: str) -> DataFrame:
+        """``read`` with each connection taking a range of a non-null text id, of equal size for hexadecimal ids."""
+        cuts = [f"'{256 * part // self.connections:02x}'" for part in range(1, self.connections)]
+        below = ["1 = 0", *(f'"{id_column}" < {cut}' for cut in cuts), "1 = 1"]
+        ranges = [f"NOT ({lower}) AND {upper}" for lower, upper in pairwise(below)]
+        properties = {name: str(value) for name, value in self._options().items()}
+        return spark.read.jdbc(self.url, table, predicates=ranges, properties=properties)
+
+    def has_table(self, spark: SparkSession, table: str) -> bool:
+        with self._connection(spark, table) as (_, options, connection):
+            return _jdbc_class(spark, "JdbcUtils").tableExists(connection, options)
+
+    def add_columns(self, spark: SparkSession, table: str, schema: StructType) -> None:
+        """Give ``table`` the columns of ``schema`` that it lacks."""
+        present = self.read(spark, table).columns
+        with self._connection(spark, table) as (dialect, _, connection), closing(connection.createStatement()) as sql:
+            for column in (column for column in schema if column.name not in present):
+                spark_type = spark._jsparkSession.parseDataType(column.dataType.json())
+                own_type = _jdbc_class(spark, "JdbcUtils").getJdbcType(spark_type, dialect).databaseTypeDefinition()
+                sql.executeUpdate(dialect.getAddColumnQuery(table, column.name, own_type))
+
+    def update(self, changes: DataFrame, table: str) -> None:
+        """In one statement, set the other columns of ``changes`` in the rows that its first, unique column names."""
+        key, *names = changes.columns
+        match = f'FROM {{uploaded}} given WHERE given."{key}" = {table}."{key}"'
+        settings = ", ".join(f'"{name}" = (SELECT given."{name}" {match})' for name in names)
+        self._execute_with(changes, f"UPDATE {table} SET {settings} WHERE EXISTS (SELECT 1 {match})")
+
+    def delete(self, ids: DataFrame, table: str) -> None:
+        """In one statement, delete the rows that have one of the values of the only column of ``ids``."""
+        (key,) = ids.columns
+        self._execute_with(ids, f'DELETE FROM {table} WHERE "{key}" IN (SELECT "{key}" FROM {{uploaded}})')
+
+    def _execute_with(self, rows: DataFrame, statement: str) -> None:
+        """Upload ``rows`` from the executors into a table of their own, run ``statement`` on it, and drop it again."""
+        uploaded = f"uploaded_{uuid.uuid4().hex}"
+        self.create(rows, uploaded, ", ".join(f"{name} {ID_TYPE}" for name, kind in rows.dtypes if kind == "string"))
+        with self._connection(rows.sparkSession, uploaded) as (*_, opened), closing(opened.createStatement()) as sql:
+            try:
+                sql.executeUpdate(f'CREATE INDEX {uploaded}_key ON {uploaded} ("{rows.columns[0]}")')
+                sql.executeUpdate(statement.format(uploaded=uploaded))
+            finally:
+                sql.executeUpdate(f"DROP TABLE {uploaded}")
+
+    @contextmanager
+    def _connection(self, spark: SparkSession, table: str) -> Iterator[tuple]:
+        """Spark's dialect, options and connection for this database, for the statements that its writer lacks."""
+        settings = {name: str(value) for name, value in self._options(dbtable=table).items()}
+        options = _jdbc_class(spark, "JdbcOptionsInWrite")(spark._jvm.PythonUtils.toScalaMap(settings))
+        dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+        with closing(dialect.createConnectionFactory(options).apply(-1)) as connection:
+            yield dialect, options, connection
+
+    def _writer(self, rows: DataFrame, table: str, column_types: str | None) -> DataFrameWriter:
         nested = [column.name for column in rows.schema if isinstance(column.dataType, _NESTED_TYPES)]
         writer = rows.withColumns({name: F.to_json(name) for name in nested}).write.format("jdbc")
+        if column_types:
+            writer.option("createTableColumnTypes", column_types)
         return writer.options(**self._options(dbtable=table, numPartitions=self.connections))
 
     def _options(self, **specific: object) -> dict[str, object]:
         transfer = {"batchsize": _ROWS_PER_TRANSFER, "fetchsize": _ROWS_PER_TRANSFER}
         return {"url": self.url, **transfer, **self.options, **specific}
+
+
+def with_slot(rows: DataFrame) -> DataFrame:
+    """Add ``SLOT``, a number that is spread evenly whatever the rows hold, for readers to split the table on."""
+    return rows.withColumn(SLOT, F.pmod(F.hash(F.monotonically_increasing_id()), F.lit(1 << 16)))
+
+
+def _jdbc_class(spark: SparkSession, name: str):
+    return getattr(spark._jvm, f"org.apache.spark.sql.execution.datasources.jdbc.{name}")

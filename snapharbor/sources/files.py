@@ -1,12 +1,15 @@
 """The few folder operations that the DataFrame API lacks, on any file system that Spark can reach."""
 
+import uuid
 from contextlib import closing
 
 from pyspark.sql import SparkSession
 
+_PUBLISHED_FILE = "note.json"
+
 
 def _resolve(spark: SparkSession, path: str):
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
@@ -29,11 +32,6 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(hadoop_path))
 
 
-def size_in_bytes(spark: SparkSession, folder: str) -> int:
-    file_system, hadoop_path = _resolve(spark, folder)
-    return file_system.getContentSummary(hadoop_path).getLength()
-
-
 def make_folder(spark: SparkSession, folder: str) -> None:
     file_system, hadoop_path = _resolve(spark, folder)
     file_system.mkdirs(hadoop_path)
@@ -46,7 +44,7 @@ def move(spark: SparkSession, source: str, destination: str) -> None:
 
 
 def create_file(spark: SparkSession, path: str, text: str = "") -> None:
-    """Create a small file that does not exist yet. An empty one appears all at once on every file system."""
+    """Create a small file that does not exist yet."""
     file_system, hadoop_path = _resolve(spark, path)
     with closing(file_system.create(hadoop_path, False)) as stream:
         stream.write(text.encode())
@@ -57,3 +55,23 @@ def read_file(spark: SparkSession, path: str) -> str:
     file_system, hadoop_path = _resolve(spark, path)
     with closing(file_system.open(hadoop_path)) as stream:
         return bytes(stream.readAllBytes()).decode()
+
+
+def publish(spark: SparkSession, path: str, text: str) -> bool:
+    """Make a text that no one else has appear at ``path``, whole and at once. False if another was there first.
+
+    A folder that holds the text is renamed to ``path``. If that exists, the folder ends up inside it and harms nothing.
+    On a store whose renames are not atomic, only one job may publish at a time.
+    """
+    draft = f"{path}-draft-{uuid.uuid4().hex}"
+    create_file(spark, f"{draft}/{_PUBLISHED_FILE}", text)
+    move(spark, draft, path)
+    return read_published(spark, path) == text
+
+
+def is_published(spark: SparkSession, path: str) -> bool:
+    return exists(spark, f"{path}/{_PUBLISHED_FILE}")
+
+
+def read_published(spark: SparkSession, path: str) -> str:
+    return read_file(spark, f"{path}/{_PUBLISHED_FILE}")

@@ -12,9 +12,6 @@ from snapharbor.sources import files
 CATALOG_PREFIX = "catalog:"
 MAX_CATALOG_ENDPOINTS = 10_000
 
-# By default, Spark gives no scan task less than this many bytes of a file.
-_MIN_SPLIT_BYTES = 4 << 20
-
 
 def table_path(data_dir: str, name: str) -> str | None:
     """Where a table's files lie, or None if that is left to the catalog."""
@@ -36,18 +33,6 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """``read_table`` for a job that takes every JSON body apart.
-
-    JSON compresses so well that a table too small to give each core a split can still be long work for one. Such a
-    table is dealt out to all cores. A larger one is read as it lies, without a shuffle.
-    """
-    rows, path = read_table(spark, data_dir, name), table_path(data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    leaves_cores_idle = path and files.size_in_bytes(spark, path) < cores * _MIN_SPLIT_BYTES
-    return rows.repartition(cores) if leaves_cores_idle else rows
-
-
 def read_endpoints(spark: SparkSession, data_dir: str) -> list[str]:
     """The endpoint catalog in its order. It is configuration, so its size is checked and it becomes a plain list."""
     catalog = read_table(spark, data_dir, "endpoint_catalog").orderBy("catalog_no").take(MAX_CATALOG_ENDPOINTS + 1)

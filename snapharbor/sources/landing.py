@@ -6,6 +6,7 @@ snapshot, as collectors that upload objects one by one do. Both give rows of ``s
 
 import re
 import uuid
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from snapharbor.functions.naming import path_dataset, path_parts
 from snapharbor.operators.keyed import latest_per_key
 from snapharbor.session import no_rows
 from snapharbor.sources import files
-from snapharbor.sources.tables import KeyedTable, TableSpec
+from snapharbor.sources.tables import Table, TableSpec, merge_into
 
 _OBJECT_COLUMNS = ("source_path", "modified_at", "body")
 _FOLDERS = ("dataset", "day")
@@ -31,11 +32,10 @@ _LANDING = TableSpec(
     "source_path string, modified_at timestamp, reply_id bigint, body string, dataset string, day string",
     partition_by=_FOLDERS,
     rebalance=True,
-    merge=lambda rows: latest_per_key(rows, [*_FOLDERS, "source_path"], ["modified_at", "reply_id"]),
 )
 
 
-class _JsonLinesTable(KeyedTable):
+class _JsonLinesTable(Table):
     """Stores each object as one line of JSON: ``{"source_path": ..., "modified_at": ..., "body": <the document>}``.
 
     A body that cannot stand in such a line as it is, because it is cut short or spans lines, goes into ``text`` as a
@@ -65,11 +65,15 @@ class LandingStore:
 
     def put(self, objects: DataFrame) -> None:
         """Land objects, each replacing an older one of its path. An optional ``reply_id`` decides at equal times."""
-        self.table.upsert(_as_stored(objects))
+        latest = partial(latest_per_key, key=[*_FOLDERS, "source_path"], order=["modified_at", "reply_id"])
+        merge_into(self.table, _as_stored(objects), latest)
 
     def copy_from(self, objects: DataFrame) -> None:
-        """``put`` for the objects of another store. It holds each path once, which saves a shuffle of all bodies."""
-        self.table.upsert_unique(_as_stored(objects))
+        """``put`` for the objects of another store. It holds each path once, so a first copy needs no merge."""
+        if self.table.exists():
+            self.put(objects)
+        else:
+            self.table.append(_as_stored(objects), based_on=0)
 
     def objects(self) -> DataFrame:
         """Every path's object, with the ``reply_id`` it came from."""

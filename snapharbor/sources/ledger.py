@@ -5,13 +5,12 @@ from pyspark.sql import functions as F
 
 from snapharbor.domain import PROCESSING, STAGING
 from snapharbor.operators.keyed import is_small, latest_per_key, split_lookup
-from snapharbor.sources.tables import KeyedTable, TableSpec
+from snapharbor.sources.tables import ConcurrentWriteError, Table, TableSpec
 
 LEDGER = TableSpec(
     "load_ledger",
     "uuid string, data_name string, date_info string, source_path string, status string, msg string, "
     "update_date timestamp, revision bigint",
-    merge=lambda rows: latest_per_key(rows, ["uuid"], ["revision"]),
 )
 
 
@@ -22,35 +21,51 @@ class Ledger:
     that changes loads is one write: all its loads change, or none.
     """
 
-    def __init__(self, table: KeyedTable):
+    def __init__(self, table: Table):
         self.table = table
 
     def current(self) -> DataFrame:
-        """Only the loads changed since the last compaction are merged. Filters reach the scan of all the others."""
-        settled, changed = self.table.read_split()
-        return settled if changed is None else settled.join(changed, "uuid", "left_anti").union(LEDGER.merge(changed))
+        """Each load's latest revision. Filters reach the scan of the loads that have never changed."""
+        rows = self.table.read()
+        if not self.table.version:
+            return rows
+        changed = rows.where("revision > 0")
+        unchanged = rows.where("revision = 0").join(changed, "uuid", "left_anti")
+        return unchanged.union(latest_per_key(changed, ["uuid"], ["revision"]))
 
     def with_status(self, status: str) -> DataFrame:
         return self.current().where(F.col("status") == status)
 
     def record(self, loads: DataFrame) -> None:
         """Add new loads, each with an id of its own. One that is known already keeps the state it has reached."""
-        self.table.upsert_unique(first_revision(loads).join(self.table.read_unmerged(), "uuid", "left_anti"))
+        version = self.table.version
+        self.table.append(first_revision(loads).join(self.table.read(), "uuid", "left_anti"), based_on=version)
 
     def set_status(self, loads: DataFrame, status: Column | str, at: Column | None = None) -> DataFrame:
-        """Move rows of ``current`` to ``status``, now unless ``at`` is given, and return them as stored."""
+        """Move rows of ``current`` to ``status``, now unless ``at`` is given, and return them as stored.
+
+        Raises ``ConcurrentWriteError`` and changes nothing if one of the loads has changed since its row was read.
+        """
+        version, seen = self.table.version, loads.select("uuid", F.col("revision").alias("seen"))
+        if version and seen.join(self.table.read(), "uuid").where("revision > 0 AND revision > seen").first():
+            raise ConcurrentWriteError("a load has changed since it was read; run the job again")
         changes = {
             "status": F.lit(status),
             "update_date": F.current_timestamp() if at is None else at,
             "revision": F.col("revision") + 1,
         }
-        return self.table.upsert_unique(loads.withColumns(changes))
+        return self.table.append(loads.withColumns(changes), based_on=version)
 
     def claim(self, at: Column | None = None) -> DataFrame | None:
         """Move every STAGING load to PROCESSING and return those loads. With none, write nothing and return None."""
         staged = self.with_status(STAGING)
         return None if staged.isEmpty() else self.set_status(staged, PROCESSING, at)
 
+    def compact(self) -> None:
+        """Keep only each load's latest revision."""
+        version = self.table.version
+        self.table.replace(self.current(), based_on=version)
+
 
 def first_revision(loads: DataFrame) -> DataFrame:
     """Plain ledger rows in the form in which the ledger stores them."""

@@ -12,13 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapharbor.sources import files
-from snapharbor.sources.replay import MAX_FILES_PER_BATCH, MAX_ROWS_PER_FILE, stream_folder
+from snapharbor.sources.replay import replay_table, stream_folder
 
 QUEUE_SCHEMA = (
     "partition_id bigint, msg_offset bigint, published_at timestamp, msg_key binary, msg_value binary, "
     "headers map<string,string>"
 )
 
+# The most messages in one batch of a consumer, unless it is told otherwise.
+MESSAGES_PER_BATCH = 100_000
+_FILES_PER_BATCH = 8
+
 # Spark numbers the rows of one task within this range.
 _OFFSETS_PER_SEGMENT = 1 << 33
 
@@ -35,14 +39,14 @@ class Queue(Protocol):
 class FileQueue:
     """A queue in a folder of Parquet files. Each publish adds one numbered segment.
 
-    A batch holds at most ``messages_per_file`` times ``files_per_batch`` messages. The defaults suit reprocessing on a
-    large cluster; at the live API's pace, batches should be small so that little is fetched again after a stop.
+    A batch holds at most ``messages_per_file`` times ``files_per_batch`` messages. The defaults suit reprocessing;
+    at the live API's pace, batches should be small so that little is fetched again after a stop.
     """
 
     spark: SparkSession
     path: str
-    messages_per_file: int = MAX_ROWS_PER_FILE
-    files_per_batch: int = MAX_FILES_PER_BATCH
+    messages_per_file: int = MESSAGES_PER_BATCH // _FILES_PER_BATCH
+    files_per_batch: int = _FILES_PER_BATCH
 
     def publish(self, messages: DataFrame) -> None:
         """Each writing task fills a queue partition of its own, with offsets above those of all earlier segments."""
@@ -81,7 +85,7 @@ class KafkaQueue:
     bootstrap_servers: str
     topic: str
     partitions: int = 1
-    messages_per_batch: int = 100_000
+    messages_per_batch: int = MESSAGES_PER_BATCH
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def publish(self, messages: DataFrame) -> None:
@@ -103,6 +107,11 @@ class KafkaQueue:
         return {"kafka.bootstrap.servers": self.bootstrap_servers, **self.options}
 
 
+def replay_queue(spark: SparkSession, data_dir: str, spool_folder: str, messages_per_batch: int) -> DataFrame:
+    """The input table ``request_queue`` as a stream. A longer queue gives more batches, not larger ones."""
+    return replay_table(spark, data_dir, "request_queue", spool_folder, batches=1, max_rows=messages_per_batch)
+
+
 def to_kafka_records(messages: DataFrame, partitions: int) -> DataFrame:
     """Messages in the connector's columns. All share one key, so the partition is chosen from the value instead."""
     headers = F.map_entries(F.col("headers").cast("map<string,binary>"))

@@ -1,22 +1,22 @@
 """Read stored rows as a stream, in batches of bounded size."""
 
+import json
 import math
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from snapharbor.sources import files
 from snapharbor.sources.inputs import read_table, table_path
 
-MAX_FILES_PER_BATCH = 2_000
-MAX_ROWS_PER_FILE = 1_000_000
+MAX_ROWS_PER_BATCH = 100_000_000
 MIN_REPLAY_BATCHES = 2
 
 
-def stream_folder(
-    spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int = MAX_FILES_PER_BATCH
-) -> DataFrame:
+def stream_folder(spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int) -> DataFrame:
     """The Parquet files under ``folder`` as a stream, oldest first."""
     reader = spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
     return reader.parquet(folder)
@@ -29,39 +29,44 @@ def replay_table(
     spool_folder: str,
     batches: int = MIN_REPLAY_BATCHES,
     without: Sequence[str] = (),
+    max_rows: int = MAX_ROWS_PER_BATCH,
 ) -> DataFrame:
-    """An input table, ``without`` some columns, as a stream of at least ``batches`` batches if it has that many rows.
+    """An input table, ``without`` some columns, as a stream in which no batch has more than ``max_rows`` rows.
 
-    A batch is a number of whole files. A table with enough files is streamed where it lies; any other is first split
-    into files under ``spool_folder``, once, so that a restarted stream finds the same files again.
+    There are at least ``batches`` batches if there are that many rows. A batch is a number of whole files. A table
+    whose files allow that is streamed where it lies; any other is first split into files under ``spool_folder``, once,
+    so that a restarted stream finds the same files again.
     """
-    rows = read_table(spark, data_dir, name).drop(*without)
-    folder = table_path(data_dir, name)
-    if folder is None or _count_files(spark, folder) < batches:
-        folder = _spool(rows, f"{spool_folder}/{name}", batches * spark.sparkContext.defaultParallelism)
-    return stream_folder(spark, folder, rows.schema, _files_per_batch(_count_files(spark, folder), batches))
+    rows, folder = read_table(spark, data_dir, name).drop(*without), table_path(data_dir, name)
+    n_files = _count_files(spark, folder) if folder else 0
+    if n_files < max(batches, 2) or (rows_per_file := _largest_file(rows, folder)) > max_rows:
+        batch_rows = min(math.ceil(rows.count() / batches), max_rows)
+        rows_per_file = max(batch_rows // spark.sparkContext.defaultParallelism, 1)
+        folder, rows_per_file = _spool(rows, f"{spool_folder}/{name}", rows_per_file)
+        n_files = _count_files(spark, folder)
+    files_per_batch = min(_even_share(n_files, batches), max_rows // rows_per_file)
+    return stream_folder(spark, folder, rows.schema, max(files_per_batch, 1))
 
 
-def _files_per_batch(count: int, batches: int) -> int:
-    """An even share, rounded up to avoid a last batch of leftovers unless that would leave too few batches."""
+def _even_share(count: int, batches: int) -> int:
+    """Rounded up to avoid a last batch of leftovers, unless that would leave too few batches."""
     share = math.ceil(count / batches)
-    if share * (batches - 1) >= count:
-        share -= 1
-    return min(max(share, 1), MAX_FILES_PER_BATCH)
-
-
-def _spool(rows: DataFrame, parent: str, pieces: int) -> str:
-    """The folder under ``parent`` that holds ``rows`` in about ``pieces`` files. A half-written one is passed over."""
-    spark = rows.sparkSession
-    attempts = [f"{parent}/{name}" for name in files.list_names(spark, parent)]
-    for folder in attempts:
-        if files.exists(spark, f"{folder}/_complete"):
-            return folder
-    folder = f"{parent}/attempt-{len(attempts)}"
-    rows_per_file = min(math.ceil(rows.count() / pieces), MAX_ROWS_PER_FILE)
-    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
-    files.create_file(spark, f"{folder}/_complete")
-    return folder
+    return share - 1 if share * (batches - 1) >= count else share
+
+
+def _largest_file(rows: DataFrame, folder: str) -> int:
+    sizes = rows.sparkSession.read.schema(rows.schema).parquet(folder).groupBy("_metadata.file_path").count()
+    return sizes.agg(F.max("count")).first()[0] or 1
+
+
+def _spool(rows: DataFrame, parent: str, rows_per_file: int) -> tuple[str, int]:
+    """The folder under ``parent`` that holds ``rows``, and its rows per file. A half-written one is passed over."""
+    spark, note = rows.sparkSession, f"{parent}/complete"
+    if not files.is_published(spark, note):
+        folder = f"{parent}/{uuid.uuid4().hex}"
+        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
+        files.publish(spark, note, json.dumps([folder, rows_per_file]))
+    return tuple(json.loads(files.read_published(spark, note)))
 
 
 def _count_files(spark: SparkSession, folder: str) -> int:

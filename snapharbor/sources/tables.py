@@ -1,37 +1,32 @@
-"""Parquet tables whose writes appear all at once.
+"""Parquet tables whose writes appear all at once: write a new folder, then publish it.
 
-Every write goes to a new folder, ``write-id=<id>``, and counts only once a marker in ``_commits`` names it. A reader
-therefore sees the table before or after a write, never a mix, and a job that stops midway leaves nothing visible.
-Nothing is renamed, overwritten or deleted, so this also holds on object stores.
-
-Jobs may append to a table at the same time. A replacement is refused if the table changes while it is being written.
+Spark writes to ``write-id=<id>``. The folder counts once the note ``_commits/<version>`` names it among the current
+ones. A reader therefore sees the table before or after a write, never a mix, and a job that stops midway leaves nothing
+visible. Only one note can take a version, so of two jobs that write at the same moment, one is refused.
 """
 
-import re
+import json
 import uuid
-from collections.abc import Callable, Mapping
-from contextlib import suppress
-from dataclasses import dataclass
+from bisect import bisect_left
+from collections.abc import Callable, Collection, Mapping
+from dataclasses import asdict, dataclass, field
 from functools import partial
-from typing import NamedTuple
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from snapharbor.session import no_rows, run_together, temporary_settings
+from snapharbor.session import no_rows, run_together
 from snapharbor.sources import files
 
-_APPEND, _REPLACE = "append", "replace"
 _WRITE_COLUMN = "write-id"
 
-# Creating a file takes time however little it holds, so even a small write to many folders is shared among tasks.
-_MANY_FOLDERS_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
+# Spark's folder name for a null or empty partition value.
+_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
-# After every so many upserts, a keyed table is rewritten if they have added this share to its size. Going by size keeps
-# the total cost of rewriting proportional to what is written, even for a table that grows for years.
-UPSERTS_PER_SIZE_CHECK = 16
-GROWTH_BEFORE_COMPACTION = 0.25
+# The values of a table's partition columns as text, with null as empty.
+Partition = tuple[str, ...]
 
 
 @dataclass(frozen=True)
@@ -39,14 +34,13 @@ class TableSpec:
     """The definition of a stored table.
 
     ``rebalance`` gathers each partition's rows into well-sized files, splitting large partitions over many tasks. It
-    costs a shuffle, which pays off when there are many partitions. ``merge`` makes the table a ``KeyedTable``.
+    costs a shuffle, which pays off when there are many partitions.
     """
 
     name: str
     schema: str
     partition_by: tuple[str, ...] = ()
     rebalance: bool = False
-    merge: Callable[[DataFrame], DataFrame] | None = None
 
     @classmethod
     def like(cls, rows: DataFrame, name: str, **layout) -> "TableSpec":
@@ -55,18 +49,17 @@ class TableSpec:
 
 
 class ConcurrentWriteError(RuntimeError):
-    """A replacement was refused because it would have discarded another job's write."""
-
+    """A write was refused because another job has changed what it was based on. Nothing of it is visible."""
 
-class _Commit(NamedTuple):
-    number: str
-    kind: str
-    label: str
-    write_id: str
 
+@dataclass
+class _Note:
+    """The current folders, what has replaced the initial rows, and the last batch and folder of each stream."""
 
-def _last_replacement(commits: list[_Commit]) -> int | None:
-    return max((index for index, commit in enumerate(commits) if commit.kind == _REPLACE), default=None)
+    folders: list[str] = field(default_factory=list)
+    has_initial_rows: bool = True
+    replaced_initial_partitions: list[Partition] = field(default_factory=list)
+    last_batches: dict[str, tuple[str, str]] = field(default_factory=dict)
 
 
 class Table:
@@ -78,11 +71,21 @@ class Table:
         self.spec = spec
         self.schema = StructType.fromDDL(spec.schema)
         self._initial = initial
+        self._known_version = 0
 
     @property
     def version(self) -> int:
-        """The number of writes so far."""
-        return len(self._commits())
+        """The number of writes so far, found by bisection so that the history is never listed."""
+
+        def is_unused(version: int) -> bool:
+            return not files.is_published(self.spark, self._note_path(version))
+
+        step = 1
+        while not is_unused(self._known_version + step):
+            self._known_version, step = self._known_version + step, 2 * step
+        in_doubt = range(self._known_version + 1, self._known_version + step)
+        self._known_version += bisect_left(in_doubt, True, key=is_unused)
+        return self._known_version
 
     def exists(self) -> bool:
         """Whether the table was given initial rows or has been written."""
@@ -90,63 +93,94 @@ class Table:
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the result."""
-        return self._read(*self._live_parts())
-
-    def append(self, rows: DataFrame, label: str = "") -> DataFrame:
-        """Add ``rows`` and return them as stored.
-
-        A ``label`` is written only once: appending under it again stores nothing and returns the earlier rows.
+        note = self._note(self.version)
+        if self._initial is None or not note.has_initial_rows:
+            return self._scan(note.folders)
+        initial = self._conform(self._initial)
+        if note.replaced_initial_partitions:
+            initial = initial.where(~self.is_in(note.replaced_initial_partitions))
+        return initial.union(self._scan(note.folders)) if note.folders else initial
+
+    def partitions_of(self, rows: DataFrame) -> list[Partition]:
+        """The partitions that ``rows`` fall into. There are no more of them than folders that the rows would fill."""
+        return [tuple(values) for (values,) in rows.select(self._partition()).distinct().collect()]
+
+    def is_in(self, partitions: Collection[Partition]) -> Column:
+        """A condition with which a scan skips all other partitions."""
+        return self._partition().isin([F.lit(list(partition)) for partition in partitions])
+
+    def append(self, rows: DataFrame, label: str = "", based_on: int | None = None) -> DataFrame:
+        """Add ``rows`` and return them as stored. See ``replace`` on ``based_on``.
+
+        A ``label`` is ``<stream>-<batch>``. Repeating a stream's last batch stores nothing and returns its earlier
+        rows.
         """
-        if not re.fullmatch(r"[\w-]*", label):
-            raise ValueError(f"a label may hold only letters, digits, '_' and '-': {label!r}")
-        earlier = [commit for commit in self._commits() if commit.label == label] if label else []
-        return self._scan(earlier or [self._commit(self._write(rows), _APPEND, label)])
-
-    def replace(self, rows: DataFrame, based_on: int | None = None) -> DataFrame:
-        """Make ``rows`` the table's whole content, and return them as stored.
+        stream = label.rpartition("-")[0]
+        if label:
+            last_label, folder = self._note(self.version).last_batches.get(stream, ("", ""))
+            if label == last_label:
+                return self._scan([folder])
+        folder = self._write(rows)
+        version = self.version if based_on is None else based_on
+        note = self._note(version)
+        if label:
+            note.last_batches[stream] = label, folder
+        return self._publish(version, note, folder)
+
+    def replace(
+        self, rows: DataFrame, based_on: int | None = None, partitions: Collection[Partition] | None = None
+    ) -> DataFrame:
+        """Put ``rows`` in place of the whole table, or of only these ``partitions``, and return them as stored.
 
         If they are computed from this table, ``based_on`` is its ``version`` from before it was read.
         """
-        based_on = self.version if based_on is None else based_on
-        write_id = self._write(rows)
-        if self.version != based_on:
-            raise ConcurrentWriteError(f"{self.spec.name} has changed since version {based_on}; run the job again")
-        return self._scan([self._commit(write_id, _REPLACE, after=based_on)])
+        version = self.version if based_on is None else based_on
+        note = self._note(version)
+        if partitions is None:
+            note.folders, note.has_initial_rows = [], False
+        else:
+            note.folders = [kept for folder in note.folders for kept in self._without(folder, set(partitions))]
+            if self._initial is not None:
+                note.replaced_initial_partitions = sorted({*map(tuple, note.replaced_initial_partitions), *partitions})
+        return self._publish(version, note, self._write(rows))
 
     def obsolete_folders(self) -> list[str]:
-        """The folders of writes that were replaced. They can be deleted once no reader has an old version open."""
-        commits = self._commits()
-        return [self._folder(commit.write_id) for commit in commits[: _last_replacement(commits) or 0]]
-
-    def _commits(self) -> list[_Commit]:
-        """The writes in order. An append that raced a replacement for its number follows it, and so is not lost."""
-        commits = (_Commit(*name.split(".")) for name in files.list_names(self.spark, f"{self.path}/_commits"))
-        return sorted(commits, key=lambda commit: (commit.number, commit.kind == _APPEND))
-
-    def _live_parts(self) -> tuple[DataFrame | None, list[_Commit]]:
-        """The initial rows and the writes that no later replacement has made obsolete."""
-        commits = self._commits()
-        start = _last_replacement(commits)
-        return (self._initial, commits) if start is None else (None, commits[start:])
-
-    def _folder(self, write_id: str) -> str:
-        return f"{self.path}/{_WRITE_COLUMN}={write_id}"
+        """The write folders that are not current. They can be deleted once no job is reading or writing the table."""
+        current = {folder.partition("/")[0] for folder in self._note(self.version).folders}
+        written = (name for name in files.list_names(self.spark, self.path) if name.startswith(_WRITE_COLUMN))
+        return [f"{self.path}/{name}" for name in written if name not in current]
+
+    def _note_path(self, version: int) -> str:
+        return f"{self.path}/_commits/{version:010d}"
+
+    def _note(self, version: int) -> _Note:
+        return _Note(**json.loads(files.read_published(self.spark, self._note_path(version)))) if version else _Note()
+
+    def _publish(self, version: int, note: _Note, folder: str) -> DataFrame:
+        note.folders.append(folder)
+        if not files.publish(self.spark, self._note_path(version + 1), json.dumps(asdict(note))):
+            raise ConcurrentWriteError(f"{self.spec.name} has changed since version {version}; run the job again")
+        return self._scan([folder])
+
+    def _partition(self) -> Column:
+        return F.array(*(F.coalesce(F.col(name).cast("string"), F.lit("")) for name in self.spec.partition_by))
+
+    def _without(self, folder: str, partitions: set[Partition]) -> list[str]:
+        """``folder`` itself if it holds none of ``partitions``, and otherwise its other subfolders."""
+        values = (name.partition("=")[2] for name in folder.split("/")[1:])
+        partition = tuple("" if value == _NO_VALUE else unquote(value) for value in values)
+        if len(partition) == len(self.spec.partition_by):
+            return [] if partition in partitions else [folder]
+        inner = [f"{folder}/{name}" for name in files.list_names(self.spark, f"{self.path}/{folder}") if "=" in name]
+        kept = [kept for subfolder in inner for kept in self._without(subfolder, partitions)]
+        return [folder] if kept and kept == inner else kept
 
     def _write(self, rows: DataFrame) -> str:
-        write_id = uuid.uuid4().hex
-        rows, folder = self._conform(rows), self._folder(write_id)
+        rows, folder = self._conform(rows), f"{_WRITE_COLUMN}={uuid.uuid4().hex}"
         if self.spec.rebalance:
-            with temporary_settings(self.spark, _MANY_FOLDERS_SETTINGS):
-                self._write_files(rows.hint("rebalance", *self.spec.partition_by), folder)
-        else:
-            self._write_files(rows, folder)
-        return write_id
-
-    def _commit(self, write_id: str, kind: str, label: str = "", after: int | None = None) -> _Commit:
-        number = (self.version if after is None else after) + 1
-        commit = _Commit(f"{number:010d}", kind, label, write_id)
-        files.create_file(self.spark, f"{self.path}/_commits/{'.'.join(commit)}")
-        return commit
+            rows = rows.hint("rebalance", *self.spec.partition_by)
+        self._write_files(rows, f"{self.path}/{folder}")
+        return folder
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         """The table's columns of ``rows``, in the table's order and types."""
@@ -159,16 +193,11 @@ class Table:
     def _read_files(self, folders: list[str], schema: StructType) -> DataFrame:
         return self.spark.read.load(folders, "parquet", schema, basePath=self.path)
 
-    def _read(self, initial: DataFrame | None, commits: list[_Commit]) -> DataFrame:
-        if initial is None:
-            return self._scan(commits)
-        return self._conform(initial).union(self._scan(commits)) if commits else self._conform(initial)
-
-    def _scan(self, commits: list[_Commit]) -> DataFrame:
-        if not commits:
+    def _scan(self, folders: list[str]) -> DataFrame:
+        if not folders:
             return no_rows(self.spark, self.schema)
-        folders = [self._folder(commit.write_id) for commit in commits]
-        rows = self._read_files(folders, StructType([*self.schema, StructField(_WRITE_COLUMN, StringType())]))
+        paths = [f"{self.path}/{folder}" for folder in folders]
+        rows = self._read_files(paths, StructType([*self.schema, StructField(_WRITE_COLUMN, StringType())]))
         # Spark reads an empty partition value back as null, so it is restored where the column cannot be null.
         for name in self.spec.partition_by:
             if not self.schema[name].nullable:
@@ -176,56 +205,19 @@ class Table:
         return rows.select(*self.schema.names)
 
 
-class KeyedTable(Table):
-    """A table with one row per key, as decided by its spec's ``merge``.
+def merge_into(table: Table, rows: DataFrame, one_per_key: Callable[[DataFrame], DataFrame]) -> None:
+    """Upsert: write the partitions that ``rows`` touch anew, as ``one_per_key`` of their old and new rows."""
+    version, rows = table.version, rows.select(*table.schema.names)
+    if table.spec.partition_by and table.exists():
+        touched = table.partitions_of(rows)
+        table.replace(one_per_key(table.read().where(table.is_in(touched)).union(rows)), version, touched)
+    else:
+        table.replace(one_per_key(table.read().union(rows)), version)
 
-    ``merge`` must give the same result however its input is ordered or split. An upsert can then store just its own
-    rows and leave the merge to readers, so that its cost follows the batch and not the table.
-    """
 
-    def read(self) -> DataFrame:
-        initial, commits = self._live_parts()
-        rows = self._read(initial, commits)
-        return rows if initial is None and len(commits) <= 1 else self.spec.merge(rows).select(*rows.columns)
-
-    def read_unmerged(self) -> DataFrame:
-        """Every stored row, including those that ``merge`` would discard."""
-        return super().read()
-
-    def read_split(self) -> tuple[DataFrame, DataFrame | None]:
-        """The oldest part of the table, which is usually most of it, and the unmerged rows written since, if any."""
-        initial, commits = self._live_parts()
-        oldest, later = (commits[:1], commits[1:]) if initial is None else ([], commits)
-        return self._read(initial, oldest), self._scan(later) if later else None
-
-    def upsert(self, rows: DataFrame, label: str = "") -> DataFrame:
-        """Merge a batch that is small beside the table, and return the batch as stored. See ``append`` on labels."""
-        return self.upsert_unique(self.spec.merge(self._conform(rows)), label)
-
-    def upsert_unique(self, rows: DataFrame, label: str = "") -> DataFrame:
-        """``upsert`` for a batch that has one row per key already, and so needs no shuffle."""
-        stored = self.append(rows, label)
-        if self._is_due_for_compaction():
-            with suppress(ConcurrentWriteError):
-                self.compact()
-        return stored
-
-    def compact(self) -> DataFrame:
-        """Store the merged table, so that reading it needs no shuffle."""
-        version = self.version
-        return self.replace(self.read(), based_on=version)
-
-    def _is_due_for_compaction(self) -> bool:
-        _, commits = self._live_parts()
-        if len(commits) % UPSERTS_PER_SIZE_CHECK:
-            return False
-        oldest, *later = (files.size_in_bytes(self.spark, self._folder(commit.write_id)) for commit in commits)
-        return sum(later) >= oldest * GROWTH_BEFORE_COMPACTION
-
-
-def distinct_rows(rows: DataFrame) -> DataFrame:
-    """The ``merge`` of a table whose key is the whole row, so that a repeated job adds nothing to it."""
-    return rows.distinct()
+def append_new(table: Table, rows: DataFrame) -> None:
+    """Append the distinct ``rows`` that the table lacks, so that a repeated job adds nothing."""
+    table.append(rows.select(*table.schema.names).subtract(table.read()))
 
 
 def append_all(writes: Mapping[Table, DataFrame], label: str = "") -> list[DataFrame]:

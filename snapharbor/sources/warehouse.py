@@ -1,19 +1,19 @@
 """The folder that holds everything the jobs store."""
 
 from collections.abc import Mapping
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapharbor.domain import DATASETS, Dataset
+from snapharbor.domain import DATASETS, READY, Dataset
+from snapharbor.operators.keyed import broadcast_if_small
 from snapharbor.operators.targets import newest_rows
 from snapharbor.session import prepare, scratch_folder
 from snapharbor.sources.inputs import read_table
 from snapharbor.sources.landing import LandingStore
 from snapharbor.sources.ledger import LEDGER, Ledger, first_revision
 from snapharbor.sources.queues import FileQueue
-from snapharbor.sources.tables import KeyedTable, Table, TableSpec
+from snapharbor.sources.tables import Table, TableSpec
 
 ADOPTABLE_TABLES = (
     "load_ledger",
@@ -49,6 +49,12 @@ class Warehouse:
             warehouse.landing.copy_from(landed_objects)
         return warehouse
 
+    def land_pending(self, objects: DataFrame) -> "Warehouse":
+        """Copy from another store only the ``objects`` that READY loads need, and return this warehouse."""
+        paths = self.ledger.with_status(READY).select("source_path")
+        self.landing.copy_from(objects.join(broadcast_if_small(paths), "source_path", "left_semi"))
+        return self
+
     def import_initial_rows(self) -> None:
         """Copy the tables that were taken over into the folder, after which it can be opened without them."""
         per_dataset = [table(dataset) for dataset in DATASETS.values() for table in (self.staging, self.target)]
@@ -62,28 +68,35 @@ class Warehouse:
     def table(self, spec: TableSpec) -> Table:
         return Table(self.spark, self.path(spec.name), spec, self._initial.get(spec.name))
 
-    def keyed_table(self, spec: TableSpec) -> KeyedTable:
-        return KeyedTable(self.spark, self.path(spec.name), spec, self._initial.get(spec.name))
-
     def queue(self, name: str = "request_queue") -> FileQueue:
         return FileQueue(self.spark, self.path(name))
 
     @property
     def ledger(self) -> Ledger:
-        return Ledger(self.keyed_table(LEDGER))
+        return Ledger(self.table(LEDGER))
 
     @property
     def landing(self) -> LandingStore:
         return LandingStore(self.spark, self.path("landing"))
 
     def staging(self, dataset: Dataset) -> Table:
-        """The dataset's append-only staging table. ``copies`` is above 1 where compaction has merged equal rows."""
-        return self.table(TableSpec(dataset.staging_table, f"{dataset.schema}, copies bigint"))
+        """The dataset's staging table, by day. ``copies`` is above 1 where compaction has merged equal rows."""
+        schema = f"{dataset.schema}, copies bigint"
+        return self.table(TableSpec(dataset.staging_table, schema, partition_by=("date_info",), rebalance=True))
 
-    def target(self, dataset: Dataset) -> KeyedTable:
+    def target(self, dataset: Dataset) -> Table:
         """The dataset's target table, with the newest row of each key."""
-        merge = partial(newest_rows, dataset=dataset)
-        return self.keyed_table(TableSpec(f"target_{dataset.subject}", dataset.schema, merge=merge))
+        spec = _target_spec(dataset)
+        adopted = self._initial.get(spec.name)
+        return Table(self.spark, self.path(spec.name), spec, None if adopted is None else newest_rows(adopted, dataset))
+
+    def target_candidates(self, dataset: Dataset) -> DataFrame:
+        """The target as it is stored. One that was taken over may still hold null and repeated keys."""
+        return self.table(_target_spec(dataset)).read()
+
+
+def _target_spec(dataset: Dataset) -> TableSpec:
+    return TableSpec(f"target_{dataset.subject}", dataset.schema)
 
 
 def single_copies(staged: DataFrame) -> DataFrame:

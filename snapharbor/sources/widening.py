@@ -24,8 +24,8 @@ class WideningTable(Table):
         super().__init__(spark, path, TableSpec(path.rpartition("/")[2], fixed_columns))
         self._fixed = self.schema
         self._shape = StructType()
-        if commits := self._commits():
-            shape = files.read_file(spark, f"{self._folder(commits[-1].write_id)}/{_SHAPE_FILE}")
+        if folders := self._note(self.version).folders:
+            shape = files.read_file(spark, f"{path}/{folders[-1]}/{_SHAPE_FILE}")
             self._widen_to(StructType.fromJson(json.loads(shape)))
 
     def append_records(self, records: DataFrame, shape: StructType) -> None:

@@ -9,11 +9,9 @@ from snapharbor.sources.tables import TableSpec
 from snapharbor.sources.warehouse import Warehouse
 from snapharbor.streaming.drain import drain
 
-# A period's counts only grow, so its row with the most calls is the newest.
 CALL_HEALTH = TableSpec(
     "call_health",
     "data_nm string, period_start timestamp, calls bigint, failed bigint, throttled bigint, mean_elapsed_ms double",
-    merge=lambda periods: latest_per_key(periods, ["data_nm", "period_start"], ["calls"]),
 )
 
 
@@ -31,6 +29,11 @@ def track_call_health(warehouse: Warehouse, replies: DataFrame) -> None:
         F.avg("elapsed_ms").alias("mean_elapsed_ms"),
     )
     updates = periods.withColumn("period_start", F.col("window.start"))
-    health = warehouse.keyed_table(CALL_HEALTH)
+    health = warehouse.table(CALL_HEALTH)
     # A repeated batch must run in full to rebuild Spark's state, so it is not skipped by its label.
-    drain(warehouse, "call_health", updates, lambda batch, _: health.upsert_unique(batch), output_mode="update")
+    drain(warehouse, "call_health", updates, lambda batch, _: health.append(batch), output_mode="update")
+
+
+def current_health(warehouse: Warehouse) -> DataFrame:
+    """Each period's latest figures. Its counts only grow, so those are the ones with the most calls."""
+    return latest_per_key(warehouse.table(CALL_HEALTH).read(), ["data_nm", "period_start"], ["calls"])

@@ -4,7 +4,7 @@ A stream-stream join would pair every message of a busy request with each of its
 up on a message. Here both streams go into one journal, and a message takes the next reply in its request's timeline.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapharbor.domain import MESSAGE_KEY
@@ -18,45 +18,50 @@ from snapharbor.streaming.drain import drain
 
 TIMEOUT_MICROS = 600 * MICROS_PER_SECOND
 
+_MICROS_PER_DAY = 86_400 * MICROS_PER_SECOND
 _MESSAGE_ID = ("partition_id", "msg_offset")
 
 # ``at`` is in microseconds since 1970. A message has a partition and an offset; a reply has a call id.
 TRAFFIC_JOURNAL = TableSpec(
     "traffic_journal",
     "ocid string, request_date date, data_nm string, at bigint, "
-    "partition_id bigint, msg_offset bigint, call_id bigint, http_status int",
+    "partition_id bigint, msg_offset bigint, call_id bigint, http_status int, day bigint",
+    partition_by=("day",),
+    rebalance=True,
 )
 FIRST_REPLIES = TableSpec(
     "first_replies",
     "partition_id bigint, msg_offset bigint, at bigint, reply struct<at: bigint, call_id: bigint, http_status: int>",
-    merge=lambda matches: matches.groupBy(*_MESSAGE_ID, "at").agg(F.min("reply").alias("reply")),
 )
 
 
 def track_lag(warehouse: Warehouse, messages: DataFrame, replies: DataFrame) -> None:
     """Keep each message's earliest reply within the timeout in ``FIRST_REPLIES``.
 
-    A batch can only affect journal rows of its own requests that lie within the timeout of its own rows, so the rest
-    need not be matched again. Of a message's old and new match, the earlier one stays.
+    A batch can only affect journal rows of its own requests that lie within the timeout of its own rows, so only
+    those days are read. Of a message's old and new match, the earlier one stays.
     """
     asked = valid_messages(messages).select(*MESSAGE_KEY, F.unix_micros("published_at").alias("at"), *_MESSAGE_ID)
     answered = replies.select(*MESSAGE_KEY, F.unix_micros("called_at").alias("at"), "call_id", "http_status")
     events = asked.unionByName(answered, allowMissingColumns=True).where(F.col("ocid").isNotNull())
     journal = warehouse.table(TRAFFIC_JOURNAL)
 
+    def day_after(micros: int) -> Column:
+        return F.call_function("div", F.col("at") + micros, F.lit(_MICROS_PER_DAY))
+
     def store_batch(batch: DataFrame, label: str) -> None:
-        new = journal.append(batch, label)
-        reach = new.agg(F.min("at") - TIMEOUT_MICROS, F.max("at") + TIMEOUT_MICROS).first()
-        nearby = journal.read().where(F.col("at").between(*reach))
+        new = journal.append(batch.withColumn("day", day_after(0)), label)
+        reach = new.select(F.explode(F.array(day_after(-TIMEOUT_MICROS), day_after(TIMEOUT_MICROS))).alias("day"))
+        nearby = journal.read().where(journal.is_in(journal.partitions_of(reach)))
         affected = narrow_to_batch(nearby, new, MESSAGE_KEY)
-        warehouse.keyed_table(FIRST_REPLIES).upsert_unique(_with_first_reply(affected), label)
+        warehouse.table(FIRST_REPLIES).append(_with_first_reply(affected), label)
 
     drain(warehouse, "lag", events, store_batch)
 
 
 def message_lags(warehouse: Warehouse) -> DataFrame:
     """One row per message with its first reply and the wait for it, or ``timed_out`` while it has none."""
-    matches = warehouse.keyed_table(FIRST_REPLIES).read()
+    matches = warehouse.table(FIRST_REPLIES).read().groupBy(*_MESSAGE_ID, "at").agg(F.min("reply").alias("reply"))
     lag_ms = F.floor((F.col("reply.at") - F.col("at")) / 1_000).alias("lag_ms")
     timed_out = F.col("reply").isNull().alias("timed_out")
     return matches.select(*_MESSAGE_ID, "reply.call_id", "reply.http_status", lag_ms, timed_out)

@@ -17,15 +17,18 @@ from snapharbor.plans.backfill.specs import publish_specs
 from snapharbor.session import materialize, run_together
 from snapharbor.sources.api import RecordedApi
 from snapharbor.sources.inputs import read_endpoints, read_table, read_tables
+from snapharbor.sources.queues import MESSAGES_PER_BATCH, replay_queue
 from snapharbor.sources.replay import replay_table
 from snapharbor.sources.warehouse import Warehouse
 from snapharbor.streaming import call_health, consumer, dedup, lag, sessions, snapshots, transitions
 
 
-def consume_request_queue(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def consume_request_queue(
+    spark: SparkSession, data_dir: str, folder: str | None = None, messages_per_batch: int = MESSAGES_PER_BATCH
+) -> DataFrame:
     """Drain the request queue against the recorded replies. One row per message and stored document."""
     warehouse = Warehouse(spark, folder)
-    open_queue = partial(_replay, warehouse, data_dir, "request_queue")
+    open_queue = partial(replay_queue, spark, data_dir, warehouse.path("spool"), messages_per_batch)
     messages, api = run_together(spark, [open_queue, partial(_recorded_api, spark, data_dir)])
     consumer.consume(warehouse, messages, api)
     documents = warehouse.table(consumer.CONSUMER_DOCUMENTS).read()
@@ -70,7 +73,7 @@ def stream_promote_characters(spark: SparkSession, data_dir: str, folder: str |
     """Upsert the staged characters into the target as they stream in, and return the final target."""
     warehouse = Warehouse.starting_from(spark, data_dir, "target_characters", folder=folder)
     snapshots.promote_rows(warehouse, CHARACTERS, _replay(warehouse, data_dir, "staged_characters"))
-    return key_first(warehouse.target(CHARACTERS).compact(), CHARACTERS)
+    return key_first(warehouse.target(CHARACTERS).read(), CHARACTERS)
 
 
 def stream_ledger_transitions(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -98,7 +101,7 @@ def stream_call_health(spark: SparkSession, data_dir: str, folder: str | None =
     """Each endpoint's calls, failures, throttling and mean latency per hour, for hours starting every 15 minutes."""
     warehouse = Warehouse(spark, folder)
     call_health.track_call_health(warehouse, _replay(warehouse, data_dir, "detail_replies"))
-    return warehouse.keyed_table(call_health.CALL_HEALTH).read()
+    return call_health.current_health(warehouse)
 
 
 def stream_match_requests_to_replies(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

@@ -23,13 +23,12 @@ _TOTALS = {"messages": F.sum, "commit_offset": F.max}
 
 def _merge_slots(slots: DataFrame) -> DataFrame:
     slot = F.col("start") - F.pmod("start", F.lit(_SLOT_MICROS))
-    return slots.groupBy("partition_id", slot.alias("slot")).agg(*interval_totals(_TOTALS))
+    return slots.groupBy("partition_id", slot.alias("slot")).agg(*interval_totals(_TOTALS)).drop("slot")
 
 
 ACTIVITY_SLOTS = TableSpec(
     "activity_slots",
     "partition_id bigint, start bigint, end bigint, messages bigint, commit_offset bigint",
-    merge=_merge_slots,
 )
 
 
@@ -37,13 +36,14 @@ def track_activity(warehouse: Warehouse, messages: DataFrame) -> None:
     """Add a stream of messages, valid or not, to ``ACTIVITY_SLOTS``."""
     instant = F.unix_micros("published_at")
     activity = messages.select("partition_id", instant, instant, F.lit(1), F.col("msg_offset") + 1)
-    slots = warehouse.keyed_table(ACTIVITY_SLOTS)
-    drain(warehouse, "sessions", activity.toDF(*slots.schema.names), slots.upsert)
+    slots = warehouse.table(ACTIVITY_SLOTS)
+    activity = activity.toDF(*slots.schema.names)
+    drain(warehouse, "sessions", activity, lambda batch, label: slots.append(_merge_slots(batch), label))
 
 
 def current_sessions(warehouse: Warehouse) -> DataFrame:
     """The sessions so far, including each partition's open one."""
-    slots = warehouse.keyed_table(ACTIVITY_SLOTS).read()
+    slots = _merge_slots(warehouse.table(ACTIVITY_SLOTS).read())
     sessions = merge_intervals_in_blocks(
         slots, ["partition_id"], max_gap=_SLOT_MICROS - 1, totals=_TOTALS, block_width=_SLOTS_PER_BLOCK * _SLOT_MICROS
     )

@@ -1,18 +1,18 @@
 """The snapshot flow as streams: stage objects as they land, and promote rows as they are staged."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snapharbor.domain import DATASETS, Dataset
+from snapharbor.domain import DATASETS, STAGING, Dataset
 from snapharbor.functions.dates import compact_day, parse_compact_day, seoul_day
 from snapharbor.functions.naming import path_dataset, stable_id
-from snapharbor.operators.json_rows import with_json
-from snapharbor.operators.snapshots import count_accounts, count_elements
+from snapharbor.operators.snapshots import count_accounts, count_elements, parse_snapshots
+from snapharbor.operators.targets import newest_rows
 from snapharbor.plans.staging.jobs import staged_rows
-from snapharbor.session import materialize
-from snapharbor.sources.tables import TableSpec, append_all
+from snapharbor.sources.tables import TableSpec, append_all, merge_into
 from snapharbor.sources.warehouse import Warehouse
 from snapharbor.streaming.drain import drain
 
@@ -26,38 +26,47 @@ QUARANTINED_OBJECTS = TableSpec(
 
 
 def stage_objects(warehouse: Warehouse, objects: DataFrame) -> None:
-    """Flatten each object of the stream into its dataset's staging table, or quarantine it, and log the outcome."""
+    """Flatten each object of the stream into its dataset's staging table, or quarantine it, and log the outcome.
+
+    Each staged object then enters the ledger as a STAGING load, so that promotion takes it.
+    """
     counts = {"rows_staged": _for_own_dataset(count_elements), "accounts": _for_own_dataset(count_accounts)}
+    endpoint = _for_own_dataset(lambda _, dataset: F.lit(dataset.endpoint))
 
     def store_batch(batch: DataFrame, label: str) -> None:
-        loads = materialize(batch)
+        loads = _as_loads(batch)
         writes = {warehouse.table(QUARANTINED_OBJECTS): loads.where(F.col("outcome") != STAGED)}
         for dataset in DATASETS.values():
             writes[warehouse.staging(dataset)] = staged_rows(loads.where(_is_staged_as(dataset)), dataset)
         append_all(writes, label)
+        entry = {"data_name": endpoint, "status": F.lit(STAGING), "msg": F.lit(""), "update_date": F.now()}
+        warehouse.ledger.record(loads.where(F.col("outcome") == STAGED).withColumns(entry))
         warehouse.table(OBJECT_LOG).append(loads.withColumns(counts), label)
 
-    drain(warehouse, "stage_objects", _as_loads(objects), store_batch)
+    drain(warehouse, "stage_objects", objects, store_batch)
 
 
 def promote_rows(warehouse: Warehouse, dataset: Dataset, staged: DataFrame) -> None:
-    """Upsert a stream of staged rows into the dataset's target. A batch's cost follows its size, not the target's."""
-    drain(warehouse, f"promote_{dataset.subject}", staged, warehouse.target(dataset).upsert)
+    """Upsert a stream of staged rows into the dataset's target. Merging a batch again changes nothing."""
+    target, newest = warehouse.target(dataset), partial(newest_rows, dataset=dataset)
+    drain(warehouse, f"promote_{dataset.subject}", staged, lambda batch, _: merge_into(target, batch, newest))
 
 
 def _as_loads(objects: DataFrame) -> DataFrame:
     """Without a ledger, the path names an object's dataset and day. If it names no day, the day of landing counts."""
     named_day = parse_compact_day(F.regexp_extract("source_path", r"/(\d{8})[^/]*\z", 1))
-    loads = with_json(objects, F.col("body")).withColumns(
+    dataset = path_dataset(F.col("source_path"))
+    unknown_body = F.when(dataset.isin(*DATASETS), None).otherwise(F.col("body"))
+    loads = parse_snapshots(objects.withColumn("unknown_body", unknown_body)).withColumns(
         {
-            "dataset": path_dataset(F.col("source_path")),
+            "dataset": dataset,
             "uuid": stable_id("source_path", F.unix_micros("modified_at")),
             "date_info": compact_day(F.coalesce(named_day, seoul_day("modified_at"))),
         }
     )
-    if_known = F.when(F.col("document").isNull(), "bad_json").otherwise(STAGED)
-    loads = loads.withColumn("outcome", F.when(F.col("dataset").isin(*DATASETS), if_known).otherwise("unknown_dataset"))
-    return loads.withColumn("body", F.when(F.col("outcome") != STAGED, F.col("body")))
+    if_known = F.coalesce("flaw", F.lit(STAGED))
+    outcome = F.when(F.col("dataset").isin(*DATASETS), if_known).otherwise("unknown_dataset")
+    return loads.withColumns({"outcome": outcome, "body": F.coalesce("body", "unknown_body")})
 
 
 def _is_staged_as(dataset: Dataset) -> Column:

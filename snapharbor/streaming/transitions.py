@@ -15,12 +15,11 @@ from snapharbor.streaming.drain import drain
 
 LEGAL_TRANSITIONS = (*pairwise((*OPEN_STATUSES, DONE)), *((status, FAIL) for status in OPEN_STATUSES))
 
-CHANGE_JOURNAL = TableSpec("change_journal", CHANGE_SCHEMA)
-# Of two states of one load, the one that has met more changes is the newer.
+_JOURNAL_BUCKETS = 32
+
+CHANGE_JOURNAL = TableSpec("change_journal", f"{CHANGE_SCHEMA}, bucket int", partition_by=("bucket",), rebalance=True)
 LOAD_STATES = TableSpec(
-    "load_states",
-    "uuid string, status string, update_date timestamp, accepted bigint, changes bigint",
-    merge=lambda states: latest_per_key(states, ["uuid"], ["changes"]),
+    "load_states", "uuid string, status string, update_date timestamp, accepted bigint, changes bigint"
 )
 
 
@@ -32,18 +31,20 @@ def track_transitions(warehouse: Warehouse, changes: DataFrame) -> None:
     journal = warehouse.table(CHANGE_JOURNAL)
 
     def store_batch(batch: DataFrame, label: str) -> None:
-        new = journal.append(batch, label)
-        history = materialize(narrow_to_batch(journal.read(), new, ["uuid"]).distinct())
+        new = journal.append(batch.withColumn("bucket", F.pmod(F.hash("uuid"), F.lit(_JOURNAL_BUCKETS))), label)
+        own_buckets = journal.read().where(journal.is_in(journal.partitions_of(new)))
+        history = materialize(narrow_to_batch(own_buckets, new, ["uuid"]).distinct())
         loads = narrow_to_batch(warehouse.ledger.current(), new, ["uuid"])
-        warehouse.keyed_table(LOAD_STATES).upsert_unique(replay_changes(loads, history), label)
+        warehouse.table(LOAD_STATES).append(replay_changes(loads, history), label)
 
     drain(warehouse, "transitions", changes, store_batch)
 
 
 def current_states(warehouse: Warehouse) -> DataFrame:
     """Every load's state, with the numbers of changes that it has accepted and refused."""
-    tracked = warehouse.keyed_table(LOAD_STATES).read_unmerged()
-    states = LOAD_STATES.merge(_starting_states(warehouse.ledger.current()).unionByName(tracked))
+    known = _starting_states(warehouse.ledger.current()).unionByName(warehouse.table(LOAD_STATES).read())
+    # Of two states of one load, the one that has met more changes is the newer.
+    states = latest_per_key(known, ["uuid"], ["changes"])
     return states.withColumn("refused", F.col("changes") - F.col("accepted")).drop("changes")
 
 

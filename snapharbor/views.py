@@ -43,9 +43,9 @@ def _input_tables(warehouse: Warehouse) -> dict[str, DataFrame]:
 
 def _outcome_tables(warehouse: Warehouse) -> dict[str, DataFrame]:
     """The fetched documents, and everything that the jobs have set aside."""
+    set_aside = (CONSUMER_REJECTS, REJECTED_SPECS, REFUSED_CHANGES, DEAD_LETTERS)
     tables = (
-        *map(warehouse.table, (CONSUMER_DOCUMENTS, CONSUMER_CALLS, CONSUMER_REJECTS, REJECTED_SPECS)),
-        *map(warehouse.keyed_table, (STAGING_LOG, REFUSED_CHANGES, DEAD_LETTERS)),
+        *map(warehouse.table, (CONSUMER_DOCUMENTS, CONSUMER_CALLS, STAGING_LOG, *set_aside)),
         *(quarantine(warehouse, dataset) for dataset in DATASETS.values()),
     )
     return {table.spec.name: table.read() for table in tables}

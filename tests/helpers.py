@@ -67,15 +67,15 @@ def stop_after_commit(table: str, version: int):
 
 @contextmanager
 def _stop_at_marker(marker: str, create_first: bool):
-    create_file = files.create_file
+    publish = files.publish
 
-    def create_or_stop(spark: SparkSession, path: str, *text: str) -> None:
-        if create_first or marker not in path:
-            create_file(spark, path, *text)
+    def publish_or_stop(spark: SparkSession, path: str, text: str) -> bool:
+        is_published = (create_first or marker not in path) and publish(spark, path, text)
         if marker in path:
             raise RuntimeError("stopped by the test")
+        return is_published
 
-    with patch.object(files, "create_file", create_or_stop), pytest.raises(Exception, match="stopped by the test"):
+    with patch.object(files, "publish", publish_or_stop), pytest.raises(Exception, match="stopped by the test"):
         yield
 
 

@@ -98,7 +98,7 @@ def test_requeueing_dead_letters_only_final_failures(spark, warehouse):
     )
     requeue_failures(warehouse, replies, warehouse.queue())
     assert_same_rows(valid_messages(warehouse.queue().read()).select("ocid"), [("due",), ("cut",)])
-    letters = warehouse.keyed_table(DEAD_LETTERS).read()
+    letters = warehouse.table(DEAD_LETTERS).read()
     assert_same_rows(letters.select("ocid", "attempts", "http_status"), [("final", 2, 404)])
 
 
@@ -108,7 +108,7 @@ def test_retrying_calls_again_only_after_a_passing_failure(spark, warehouse):
     settled = call_until_settled(warehouse, requests, RecordedAttempts(replies, 3), max_attempts=3)
     lost = [("down", "gave_up", 3), ("refused", "refused", 1)]
     assert_same_rows(settled.select("ocid", "outcome", "attempts"), [("late", "succeeded", 2), *lost])
-    assert_same_rows(warehouse.keyed_table(DEAD_LETTERS).read().select("ocid", "outcome", "attempts"), lost)
+    assert_same_rows(warehouse.table(DEAD_LETTERS).read().select("ocid", "outcome", "attempts"), lost)
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
@@ -128,7 +128,7 @@ def test_late_repeated_and_stopped_batches_never_displace_the_current_document(s
         upsert_documents(warehouse, replies.where(F.col("call_id").isin(call_ids)))
     with stop_before_commit(CURRENT_DOCUMENTS.name):
         upsert_documents(warehouse, replies)
-    current = warehouse.keyed_table(CURRENT_DOCUMENTS).read()
+    current = warehouse.table(CURRENT_DOCUMENTS).read()
     assert_same_rows(current.select("body", "first_called_at"), [('"second"', NOON)])
     assert list(Path(warehouse.folder).glob("current_documents/*/data_nm=character%2Fbasic"))
 

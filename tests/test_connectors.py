@@ -12,7 +12,8 @@ import requests
 from pyspark import cloudpickle
 
 from snapharbor.domain import CHARACTERS
-from snapharbor.plans.collection.jobs import collect_snapshots
+from snapharbor.plans.backfill.queries import fetch_live_api_paced
+from snapharbor.plans.collection.jobs import collect_snapshots, daily_replies
 from snapharbor.plans.ledger.jobs import copy_ledger_to_database, pending_loads_in_database
 from snapharbor.plans.monitoring.health import pace_audit
 from snapharbor.plans.staging.jobs import stage_pending
@@ -20,7 +21,8 @@ from snapharbor.sources.api import REQUEST_SCHEMA
 from snapharbor.sources.database import Database
 from snapharbor.sources.http_client import Clock, PacedClient, http_transport
 from snapharbor.sources.live_api import LiveApi
-from tests.helpers import assert_same_rows, final_plan, frame, rows
+from tests import awkward_tables
+from tests.helpers import assert_same_rows, final_plan, frame, rows, stop_after_commit
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -56,6 +58,17 @@ def test_live_calls_keep_the_pace_and_record_failures_without_the_key(spark, api
     assert KEY not in f"{outcomes} {api}"
 
 
+def test_a_stopped_fetch_goes_on_without_repeating_stored_calls(spark, api, tmp_path):
+    message = b'{"character_name":"o","date":"2024-02-01","data_nm":"character/basic"}'
+    queue = [(0, offset, awkward_tables.SEOUL_MIDNIGHT, None, message) for offset in range(4)]
+    arguments = spark, awkward_tables.write(tmp_path / "input", {"request_queue": queue}), api, str(tmp_path), 1
+    with stop_after_commit("live_replies", version=1):
+        fetch_live_api_paced(*arguments)
+    stopped_at = datetime.now(UTC)
+    offsets, times = zip(*rows(fetch_live_api_paced(*arguments).select("msg_offset", "called_at")))
+    assert sorted(offsets) == [0, 1, 2, 3] and sum(at < stopped_at for at in times) == 2
+
+
 def test_slow_replies_do_not_lower_the_pace():
     def slow(url, headers):
         time.sleep(0.5)
@@ -85,11 +98,11 @@ def test_the_http_transport_sends_the_key_and_follows_no_redirect(monkeypatch):
 
 def test_a_live_snapshot_is_landed_and_staged_into_a_database(spark, warehouse, api):
     collections = frame(spark, "bucket_name string, data_name string", [("b", CHARACTERS.endpoint)])
-    collect_snapshots(warehouse, api.fetch_snapshots(collections))
+    collect_snapshots(warehouse, daily_replies(collections, [date(2024, 2, 29)], api))
     database = Database.of_session(spark)
     stage_pending(warehouse, CHARACTERS, database=database)
     stored = database.read(spark, CHARACTERS.staging_table, split_on="loaded_at")
-    assert_same_rows(stored.select("account_id", "ocid", "date_info"), [("a", "별", "20240301")])
+    assert_same_rows(stored.select("account_id", "ocid", "date_info"), [("a", "별", "20240229")])
 
 
 def test_the_database_filters_and_prunes_and_no_password_shows(spark):

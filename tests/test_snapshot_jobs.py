@@ -9,15 +9,17 @@ import pytest
 from snapharbor.domain import ACHIEVEMENTS, CHARACTERS
 from snapharbor.plain_sql import plain_sql
 from snapharbor.plans.collection.jobs import collect_snapshots, run_snapshot_flow
-from snapharbor.plans.collection.queries import collect_user_achievements
+from snapharbor.plans.collection.queries import collect_user_achievements, erase_collector_data
 from snapharbor.plans.ledger.jobs import REFUSED_CHANGES, apply_changes
 from snapharbor.plans.promotion.changes import merge_with_deletes
 from snapharbor.plans.promotion.jobs import promote, quarantine, resume_promotion
+from snapharbor.plans.promotion.queries import promote_achievements, promote_characters, roll_back_promoted_loads
 from snapharbor.plans.staging.inferred import stage_inferred
 from snapharbor.plans.staging.jobs import LoadError, stage_load, stage_pending
 from snapharbor.plans.staging.queries import stage_with_inferred_schema
 from snapharbor.plans.staging.upkeep import compact_staging_table, staging_archive
 from snapharbor.sources.landing import ObjectFolder
+from snapharbor.sources.tables import ConcurrentWriteError
 from snapharbor.sources.warehouse import Warehouse
 from tests import awkward_tables
 from tests.helpers import assert_same_rows, commits, final_plan, frame, rows, run_sql, stop_before_commit
@@ -246,7 +248,7 @@ def test_changes_that_do_not_match_exactly_one_load_are_set_aside(spark, warehou
     for _ in range(2):
         apply_changes(warehouse, frame(spark, "status_changes", changes))
         assert statuses(warehouse) == {"u1": "READY", "twice": "READY"}
-        assert_same_rows(warehouse.keyed_table(REFUSED_CHANGES).read(), changes[2:])
+        assert_same_rows(warehouse.table(REFUSED_CHANGES).read(), changes[2:])
 
 
 def test_compaction_that_stops_midway_loses_no_row_and_archives_none_twice(warehouse_with):
@@ -254,7 +256,84 @@ def test_compaction_that_stops_midway_loses_no_row_and_archives_none_twice(wareh
     warehouse = warehouse_with(load_ledger=[load("done", "DONE")], staged_characters=staged)
     with stop_before_commit(CHARACTERS.staging_table):
         compact_staging_table(warehouse, CHARACTERS)
-    assert warehouse.staging(CHARACTERS).read().count() == 5
+    staging = warehouse.staging(CHARACTERS)
+    assert staging.read().count() == 5
+    staging.append(staging.read().where("load_id = 'open'"))
     for _ in range(2):
-        assert_same_rows(compact_staging_table(warehouse, CHARACTERS).select("ocid", "copies"), [("o2", 3)])
+        assert_same_rows(compact_staging_table(warehouse, CHARACTERS).select("ocid", "copies"), [("o2", 6)])
         assert staging_archive(warehouse, CHARACTERS).read().count() == 2
+
+
+def test_valid_snapshots_beyond_the_parsers_limits_are_landed_and_staged(spark, warehouse):
+    extras = {"long": json.dumps("x" * 21_000_000), "deep": "[" * 1000 + "]" * 1000, "broken": "[" * 1000 + "}" * 1000}
+    bodies = {name: f'{{"all":[{{"character_list":[{{"ocid":"{name}","x":{x}}}]}}]}}' for name, x in extras.items()}
+    replies = [reply(number, body, bucket=name) for number, (name, body) in enumerate(bodies.items())]
+    collect_snapshots(warehouse, frame(spark, "snapshot_replies", replies))
+    stage_pending(warehouse, CHARACTERS)
+    assert sorted(statuses(warehouse).values()) == ["FAIL", "STAGING", "STAGING"]
+    assert_same_rows(warehouse.staging(CHARACTERS).read().select("ocid"), [("long",), ("deep",)])
+
+
+def test_a_status_change_from_a_stale_view_is_refused(warehouse_with):
+    warehouse = warehouse_with(load_ledger=[load("u1", "STAGING")])
+    view = warehouse.ledger.current()
+    warehouse.ledger.set_status(view, "PROCESSING")
+    with pytest.raises(ConcurrentWriteError):
+        warehouse.ledger.set_status(view, "FAIL")
+    assert statuses(warehouse) == {"u1": "PROCESSING"}
+
+
+def test_staging_and_promotion_touch_only_the_objects_days_and_datasets_in_hand(spark, warehouse_with):
+    warehouse = warehouse_with(
+        load_ledger=[load("u1", "READY"), load("u0", "DONE", "other")],
+        staged_characters=[character("left over", "x", "u1"), character("kept", "k", "u0", "20240229")],
+        staged_achievements=[],
+    )
+    warehouse.import_initial_rows()
+    warehouse.land_pending(frame(spark, "landed_objects", [(PATH, roster("x"), NOON), ("other", "[]", NOON)]))
+    assert rows(warehouse.landing.objects().select("source_path")) == [(PATH,)]
+
+    before = set(warehouse.staging(CHARACTERS).read().inputFiles())
+    stage_load(warehouse, "u1")
+    staged = warehouse.staging(CHARACTERS).read()
+    assert [Path(file).parent.name for file in before & set(staged.inputFiles())] == ["date_info=20240229"]
+    assert_same_rows(staged.select("ocid"), [("kept",), ("x",)])
+
+    promote(warehouse)
+    assert (warehouse.target(CHARACTERS).version, warehouse.target(ACHIEVEMENTS).version) == (1, 0)
+
+
+def test_promoting_one_dataset_in_a_lasting_folder_loses_none_of_the_other(spark, sample_dir, tmp_path):
+    promote_characters(spark, sample_dir, str(tmp_path))
+    expected = run_sql(sample_dir, plain_sql("promote_achievements"))
+    assert_same_rows(promote_achievements(spark, sample_dir, str(tmp_path)), expected)
+
+
+def test_a_rollback_restores_older_rows_and_changes_nothing_the_second_time(spark, warehouse, tmp_path):
+    tables = {
+        "load_ledger": [load("bad", "DONE"), ("good", CHARACTERS.endpoint, "20240229", PATH, "DONE", "", NOON)],
+        "staged_characters": [character(ocid, "before", "good", "20240229") for ocid in ("o1", "o3")],
+        "target_characters": [*(character(ocid, "x", "bad") for ocid in ("o1", "o2")), character("o3", "k", "u", "1")],
+    }
+    data_dir = awkward_tables.write(tmp_path / "input", tables)
+    outcomes = roll_back_promoted_loads(spark, data_dir, warehouse.folder).select("action", "character_name")
+    assert_same_rows(outcomes, [("restored", "before"), ("removed", None), ("kept", "k")])
+    assert statuses(warehouse) == {"bad": "FAIL"}
+    written = commits(warehouse)
+    roll_back_promoted_loads(spark, data_dir, warehouse.folder)
+    assert commits(warehouse) == written
+
+
+def test_an_erasure_that_stops_still_finds_the_replies_of_erased_characters(spark, warehouse, tmp_path):
+    asked = [(1, ocid, NOON.date(), "a/b", None, "k", NOON, 1, 200, "{}", None) for ocid in ("gone", "moved", None)]
+    tables = {
+        "load_ledger": [("u1", CHARACTERS.endpoint, "20240301", PATH, "FAIL", "API request failed: 403, no", NOON)],
+        "staged_characters": [character("moved", "x", "u1"), character("gone", "same account", "u2")],
+        "target_characters": [("other account", *character("moved", "x", "u3")[1:])],
+        "detail_replies": asked,
+    }
+    data_dir = awkward_tables.write(tmp_path / "input", tables)
+    with stop_before_commit("retained_detail_replies"):
+        erase_collector_data(spark, data_dir, warehouse.folder)
+    report = erase_collector_data(spark, data_dir, warehouse.folder).drop("day")
+    assert_same_rows(report, [("target_characters", 0, 1), ("detail_replies", 1, 2)])

@@ -1,21 +1,24 @@
 """Streams give the same result after a stop in mid-batch, whatever the order and the cut of their input."""
 
 import random
+import re
 from functools import partial
 from pathlib import Path
 
 import pytest
 
+from snapharbor.domain import CHARACTERS, REQUEST_KEY
 from snapharbor.operators.messages import valid_messages
 from snapharbor.plain_sql import plain_sql
+from snapharbor.plans.promotion.jobs import promote
 from snapharbor.sources.api import NO_REPLY, RecordedApi
 from snapharbor.sources.inputs import read_table
-from snapharbor.sources.queues import FileQueue
+from snapharbor.sources.queues import FileQueue, replay_queue
 from snapharbor.sources.replay import replay_table
 from snapharbor.streaming import consumer, dedup, queries
 from snapharbor.streaming.drain import drain
 from tests import awkward_tables
-from tests.helpers import assert_same_rows, commits, run_sql, stop_after_commit, stop_before_commit
+from tests.helpers import assert_same_rows, commits, final_plan, run_sql, stop_after_commit, stop_before_commit
 
 
 @pytest.fixture(scope="module")
@@ -41,6 +44,8 @@ def shuffled_dir(tmp_path_factory):
 )
 def test_a_restart_loses_nothing_and_doubles_nothing(spark, shuffled_dir, tmp_path, name, last_table_written):
     run = partial(getattr(queries, name), spark, shuffled_dir, str(tmp_path))
+    if name == "consume_request_queue":
+        run = partial(run, messages_per_batch=read_table(spark, shuffled_dir, "request_queue").count() * 2 // 3)
     with stop_before_commit(last_table_written):
         run()
     with stop_after_commit(last_table_written, version=2):
@@ -83,3 +88,27 @@ def test_a_table_of_many_files_is_streamed_without_a_copy(spark, warehouse, tmp_
     drain(warehouse, "numbers", numbers, lambda batch, _: sizes.append(batch.count()))
     assert sizes == expected
     assert not Path(warehouse.path("spool")).exists()
+
+
+def test_a_longer_queue_gives_more_batches_and_not_larger_ones(spark, warehouse, tmp_path):
+    for length in (40, 400):
+        spark.range(length, numPartitions=2).write.parquet(f"{tmp_path}/{length}/request_queue.parquet")
+        sizes = []
+        messages = replay_queue(spark, f"{tmp_path}/{length}", warehouse.path(f"spool{length}"), messages_per_batch=40)
+        drain(warehouse, f"queue{length}", messages, lambda batch, _, sizes=sizes: sizes.append(batch.count()))
+        assert sizes == [40] * (length // 40)
+
+
+def test_a_batch_reads_only_its_own_part_of_the_recorded_replies(spark, awkward_dir):
+    replies = read_table(spark, awkward_dir, "detail_replies")
+    calls = spark.createDataFrame(replies.select(*REQUEST_KEY).limit(1).toArrow())
+    plan = final_plan(RecordedApi(replies).answer(calls))
+    assert re.search(r"PartitionFilters: .*week", plan) and "BroadcastHashJoin LeftSemi" in plan
+
+
+def test_streamed_snapshots_are_promoted(spark, warehouse, tmp_path):
+    landed = ("b/character/list/20240301_data.json", '{"character_list":[{"ocid":"o"}]}', awkward_tables.SEOUL_MIDNIGHT)
+    data_dir = awkward_tables.write(tmp_path / "input", {"landed_objects": [landed]})
+    queries.stream_stage_landed_objects(spark, data_dir, warehouse.folder)
+    promote(warehouse)
+    assert_same_rows(warehouse.target(CHARACTERS).read().select("ocid"), [("o",)])

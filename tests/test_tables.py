@@ -1,21 +1,21 @@
 """Stored tables: whole writes, idempotent labels, merging by key, and widening."""
 
 import json
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
-from snapharbor.operators import inference
 from snapharbor.operators.inference import as_members, infer_shapes, union_inferred, unnest_structs
 from snapharbor.operators.keyed import latest_per_key
 from snapharbor.sources import files, tables
-from snapharbor.sources.tables import Table, TableSpec
+from snapharbor.sources.tables import Table, TableSpec, merge_into
 from snapharbor.sources.widening import WideningTable
 from tests.helpers import assert_same_rows, frame, stop_before_commit
 
 SCHEMA = "key string, version int"
 PLAIN = TableSpec("plain", SCHEMA)
-KEYED = TableSpec("keyed", SCHEMA, merge=lambda rows: latest_per_key(rows, ["key"], ["version"]))
+KEYED = TableSpec("keyed", SCHEMA, partition_by=("key",))
 
 
 def test_a_reader_keeps_the_version_that_it_opened(spark, tmp_path):
@@ -43,24 +43,32 @@ def test_a_replacement_never_discards_a_write_that_it_has_not_seen(spark, wareho
     table.append(frame(spark, SCHEMA, [("b", 1)]))
     with pytest.raises(tables.ConcurrentWriteError):
         table.replace(stale, based_on=version)
-    assert table.obsolete_folders() == []
+    assert len(table.obsolete_folders()) == 1
 
     assert_same_rows(table.replace(table.read()), [("a", 1), ("b", 1)])
-    assert len(table.obsolete_folders()) == 2
+    assert len(table.obsolete_folders()) == 3
     assert not any(folder in file for folder in table.obsolete_folders() for file in table.read().inputFiles())
 
 
-def test_an_append_in_the_last_instant_before_a_replacement_survives_it(spark, warehouse, monkeypatch):
-    table, create_file = warehouse.table(PLAIN), files.create_file
+@pytest.mark.parametrize("other_write", [Table.append, Table.replace])
+def test_a_write_in_the_last_instant_before_a_replacement_survives_it(spark, warehouse, monkeypatch, other_write):
+    def let_another_job_in_first(*note):
+        monkeypatch.undo()
+        other_write(warehouse.table(PLAIN), frame(spark, SCHEMA, [("b", 1)]))
+        return files.publish(*note)
+
+    monkeypatch.setattr(files, "publish", let_another_job_in_first)
+    with pytest.raises(tables.ConcurrentWriteError):
+        warehouse.table(PLAIN).replace(frame(spark, SCHEMA, [("a", 1)]))
+    assert_same_rows(warehouse.table(PLAIN).read(), [("b", 1)])
 
-    def let_another_job_in_first(spark, marker):
-        if ".replace." in marker:
-            table.append(frame(spark, SCHEMA, [("b", 1)]))
-        create_file(spark, marker)
 
-    monkeypatch.setattr(files, "create_file", let_another_job_in_first)
-    table.replace(frame(spark, SCHEMA, [("a", 1)]))
-    assert_same_rows(table.read(), [("a", 1), ("b", 1)])
+@pytest.mark.parametrize("n_writes", [0, 1, 2, 7, 8, 100])
+def test_opening_a_table_does_not_list_its_history(spark, tmp_path, monkeypatch, n_writes):
+    for version in range(1, n_writes + 1):
+        files.publish(spark, f"{tmp_path}/_commits/{version:010d}", "{}")
+    monkeypatch.delattr(files, "list_names")
+    assert Table(spark, str(tmp_path), PLAIN).version == n_writes
 
 
 def test_a_label_is_written_once(spark, warehouse):
@@ -68,8 +76,10 @@ def test_a_label_is_written_once(spark, warehouse):
     table.append(frame(spark, SCHEMA, [("a", 1)]), label="batch-0")
     assert_same_rows(table.append(frame(spark, SCHEMA, [("b", 1)]), label="batch-0"), [("a", 1)])
     assert_same_rows(table.read(), [("a", 1)])
-    with pytest.raises(ValueError, match="label"):
-        table.append(table.read(), label="../elsewhere")
+    table.replace(table.read())
+    table.append(frame(spark, SCHEMA, [("c", 1)]), label="batch-0")
+    table.append(frame(spark, SCHEMA, [("d", 1)]), label="batch-1")
+    assert_same_rows(table.read(), [("a", 1), ("d", 1)])
 
 
 def test_odd_partition_values_come_back_unchanged(spark, warehouse):
@@ -78,23 +88,15 @@ def test_odd_partition_values_come_back_unchanged(spark, warehouse):
     assert_same_rows(table.append(frame(spark, SCHEMA, listed)), listed)
 
 
-def test_upserts_merge_by_key_before_and_after_compaction(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(tables, "UPSERTS_PER_SIZE_CHECK", 3)
-    table = warehouse.keyed_table(KEYED)
-    table.upsert(frame(spark, SCHEMA, [("a", 2), ("a", 1), ("b", 1)]), label="first")
-    table.upsert(frame(spark, SCHEMA, [("a", 1), ("b", 2)]))
-    assert_same_rows(table.read(), [("a", 2), ("b", 2)])
-    table.upsert(frame(spark, SCHEMA, [("c", 1)]))
-    table.upsert(frame(spark, SCHEMA, [("d", 1)]), label="first")
-    assert_same_rows(table.read_unmerged(), [("a", 2), ("b", 2), ("c", 1)])
+def test_a_merge_stores_one_row_per_key_and_leaves_other_partitions_alone(spark, tmp_path):
+    table = Table(spark, str(tmp_path), KEYED, initial=frame(spark, SCHEMA, [("a/b", 2), ("old", 1)]))
 
+    def merge(*listed):
+        merge_into(table, frame(spark, SCHEMA, list(listed)), lambda rows: latest_per_key(rows, ["key"], ["version"]))
+        return {file for file in table.read().inputFiles() if "key=c" in file}
 
-def test_small_upserts_do_not_rewrite_a_large_table(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(tables, "UPSERTS_PER_SIZE_CHECK", 2)
-    table = warehouse.keyed_table(KEYED)
-    table.upsert(spark.range(5_000).selectExpr("md5(string(id)) AS key", "1 AS version"))
-    table.upsert(frame(spark, SCHEMA, [("a", 1)]))
-    assert table.obsolete_folders() == []
+    assert merge(("a/b", 1), (None, 1), ("c", 1)) == merge((None, 2), ("a/b", 0)) != set()
+    assert_same_rows(table.read(), [("a/b", 2), ("old", 1), (None, 2), ("c", 1)])
 
 
 def add_records(spark, path, records):
@@ -113,7 +115,7 @@ def test_new_fields_widen_a_table_without_rewriting_it(spark, tmp_path):
         {"id": 2, "items": None, "name": None},
         {"id": 3, "items": [{"a": None, "b": True}], "name": "x"},
     ]
-    assert not list(tmp_path.glob("_commits/*replace*"))
+    assert WideningTable(spark, str(tmp_path), "id int").obsolete_folders() == []
 
 
 def test_changed_types_widen_a_table_without_losing_values(spark, tmp_path):
@@ -138,15 +140,27 @@ def test_nested_keys_that_differ_only_in_case_stay_apart(spark, tmp_path):
     assert (first["x"], second["x"]) == ({"Name": None, "name_2": "a"}, {"Name": "b", "name_2": None})
 
 
-def test_keys_beyond_the_limit_on_columns_are_kept_as_json(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(inference, "MAX_INFERRED_FIELDS", 2)
-    monkeypatch.setattr(inference, "MAX_DESCRIPTION_LENGTH", 25)
-    records = {1: {"n": 1, "by_id": {"k1": 1}, "k1": [True], "k2": None}, 2: {"n": 2, "by_id": {"k2": 2}}, 3: {}}
-    assert add_records(spark, tmp_path, records) == [
-        {"id": 1, "n": 1, "by_id": '{"k1":1}', "_other_keys": '{"k1":[true],"k2":null}'},
-        {"id": 2, "n": 2, "by_id": '{"k2":2}', "_other_keys": None},
-        {"id": 3, "n": None, "by_id": None, "_other_keys": None},
-    ]
+def shape_of(spark, texts, **options):
+    parsed = frame(spark, "text string", [(text,) for text in texts]).select(F.parse_json("text").alias("record"))
+    records = parsed.select(as_members(F.col("record")).alias("members"), F.lit("all").alias("group"))
+    return infer_shapes(records, "group", **options)["all"]
+
+
+def test_every_key_is_typed_however_many_and_however_deep(spark):
+    wide = {f"k{number}": number for number in range(1500)}
+    record = json.dumps({**wide, "nested": dict(list(wide.items())[:450]), "by_id": {"k1": 1}})
+    shape = shape_of(spark, [record, '{"deep":' * 9 + "[true]" + "}" * 9], as_text=["by_id"])
+    kinds = {field.name: field.dataType.simpleString() for field in shape}
+    assert {kinds[key] for key in wide} == {"bigint"} and kinds["nested"].count("bigint") == 450
+    assert (kinds["by_id"], kinds["deep"]) == ("string", "struct<deep:" * 8 + "array<boolean>" + ">" * 8)
+
+
+def test_numbers_keep_their_digits_and_their_type_however_they_are_batched(spark, tmp_path):
+    records = {1: {"long": 12345678901234567891, "mixed": 2**60 + 1}, 2: {"long": 0.5, "mixed": 1e30}}
+    add_records(spark, tmp_path / "apart", {1: records[1]})
+    stored = add_records(spark, tmp_path / "apart", {2: records[2]})
+    assert stored == add_records(spark, tmp_path / "together", records)
+    assert stored[0] == {"id": 1, "long": Decimal(12345678901234567891), "mixed": str(2**60 + 1)}
 
 
 def test_inferred_tables_unite_under_flat_columns(spark):
