@@ -140,7 +140,8 @@ def redact_personal_data(
     A span that lies within an earlier one leaves no mark of its own.
     """
     redacted = let(
-        _spans(recognizers, min_score), lambda spans: F.when(F.size(spans) > 0, _redacted(spans)).otherwise(F.col("text"))
+        _spans(recognizers, min_score),
+        lambda spans: F.when(F.size(spans) > 0, _redacted(spans)).otherwise(F.col("text")),
     )
     return docs.withColumn("text", redacted)
 

@@ -31,7 +31,7 @@ def by_counting(sequences, width):
 
 
 def with_plain_spans(result):
-    return [(*counts, tuple((span["start"], span["end"]) for span in spans), kept) for *counts, spans, kept in rows(result)]
+    return [(*counts, tuple(tuple(span.values()) for span in spans), kept) for *counts, spans, kept in rows(result)]
 
 
 @pytest.mark.parametrize("window, max_passages", [(35, 20_000), (35, 2), (4, 20_000)])
