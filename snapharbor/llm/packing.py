@@ -4,7 +4,7 @@ Only the histogram of piece lengths decides the plan, so planning costs the same
 
 1. List the patterns of up to three lengths that fill a sequence exactly.
 2. Fit how often to repeat each, so that together they use each length as often as it occurs.
-3. Round the repeats, and pack the pieces that are left by best fit, longest first.
+3. Round the repeats down, and pack the pieces that are left by best fit, longest first.
 
 Spark then numbers the pieces of each length, and each piece looks up the slot with its number.
 """
@@ -26,6 +26,7 @@ from snapharbor.operators.running import with_position
 MAX_SEQUENCE_TOKENS = 8192
 
 _MAX_SWEEPS, _STEPS_PER_SWEEP = 200, 50
+_TOLERANCE = 0.01
 
 _SLOT_COLUMNS = ("slot_length", "first_number", "stop_number", "first_sequence", "per_sequence", "first_offset")
 
@@ -78,12 +79,12 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 def plan_layouts(histogram: np.ndarray) -> list[Layout]:
     """Layouts that hold exactly ``histogram[length]`` pieces of each length. The last length fills a sequence."""
     patterns = exact_patterns(histogram)
-    repeats = fit_repeats(patterns, histogram)
+    repeats = (fit_repeats(patterns, histogram) + _TOLERANCE).astype(np.int64)
     left, layouts = histogram.tolist(), []
     # Long pieces have the fewest partners, so their patterns are served first where the fit asks for too many.
-    for at in np.flatnonzero(repeats >= 0.5)[::-1]:
+    for at in np.flatnonzero(repeats)[::-1]:
         contents = Counter(length for length in patterns[at].tolist() if length)
-        possible = min(round(repeats[at]), *(left[length] // count for length, count in contents.items()))
+        possible = min(int(repeats[at]), *(left[length] // count for length, count in contents.items()))
         if possible:
             layouts.append(Layout(possible, tuple(contents.items())))
             for length, count in contents.items():
@@ -116,7 +117,7 @@ def fit_repeats(patterns: np.ndarray, histogram: np.ndarray) -> np.ndarray:
     for _ in range(_MAX_SWEEPS):
         repeats[active] = _descend(patterns[active], repeats[active], histogram)
         gain = sum(_unused(patterns[active], repeats[active], histogram)[patterns.T])
-        if max(gain.max(), -gain[repeats > 0].min(initial=0)) < 0.01:
+        if max(gain.max(), -gain[repeats > 0].min(initial=0)) < _TOLERANCE:
             break
         is_best = gain == np.repeat(np.maximum.reduceat(gain, families[:-1]), np.diff(families))
         best = np.flatnonzero(is_best & (gain > 0))
