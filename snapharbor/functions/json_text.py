@@ -1,5 +1,7 @@
 """Expressions on text that is already known to be valid JSON."""
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,6 +18,11 @@ _ESCAPE = r"(?i)(\\ud[89ab]..\\ud[c-f]..|\\u(?!00[0-7]|d[89a-f]))|(\\\\?)"
 _DOUBLE_SPELLING = r"-?\d+\.(?:0|\d+E-?\d+)"
 _DOUBLE_DECIMALS = 340
 
+# Spark holds a number with an exponent or over 38 digits as a double. Group 1 is the text up to the next such number.
+_INEXACT = r"-?(?:[\d.]++[eE][-+]?\d++|[\d.]{39,}+)"
+_UP_TO_INEXACT = rf'(?s)\G((?:{_STRING}|[^-\d"]++|(?!{_INEXACT})[-\d.]++)*+)({_INEXACT})'
+_NUMBER_TAG = secrets.token_hex(8)
+
 
 def record_count(text: Column) -> Column:
     """The length of an array, and 1 for any other JSON."""
@@ -58,6 +65,16 @@ def unescape_non_ascii(text: Column) -> Column:
     return F.when(text.contains("\\u"), F.array_join(F.transform(pieces, decode), "")).otherwise(text)
 
 
+def quote_inexact_numbers(text: Column) -> Column:
+    """``text`` with the numbers that parsing would round turned into tagged strings, or null if it has none."""
+    return F.when(text.rlike(_UP_TO_INEXACT), F.regexp_replace(text, _UP_TO_INEXACT, f'$1"{_NUMBER_TAG}$2"'))
+
+
+def unquote_inexact_numbers(printed: Column) -> Column:
+    """Give the numbers of ``quote_inexact_numbers`` their own spelling back."""
+    return F.regexp_replace(printed, f'"{_NUMBER_TAG}([^"]*)"', "$1")
+
+
 def plain_numbers(printed: Column) -> Column:
     """Respell the numbers in the output of ``to_json``, so that ``1e2``, ``100.0`` and ``100`` all read ``100``.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from snapharbor.domain import REQUEST_KEY
 from snapharbor.functions.calls import HTTP_OK, is_good_reply
 from snapharbor.functions.dates import midnight_stamp, seoul_day
-from snapharbor.functions.json_text import prepend_members
+from snapharbor.functions.json_text import prepend_members, quote_inexact_numbers, unquote_inexact_numbers
 from snapharbor.functions.json_values import is_object, keys_of, members_at, records_of, string_at, value_at
 from snapharbor.functions.naming import table_name
 from snapharbor.operators.json_rows import once, with_json
@@ -62,7 +62,8 @@ def enriched_documents(replies: DataFrame) -> DataFrame:
 
     The API leaves the id out of its documents and gives today's a null date. So the requested ocid is set, and a null
     date becomes the day of the call; an absent date stays absent. Each row gets ``record_no``, ``table_nm``, the record
-    as JSON text in ``document``, and that record's ``doc_ocid``, ``doc_date`` and number of ``fields``.
+    as JSON text in ``document``, and that record's ``doc_ocid``, ``doc_date`` and number of ``fields``. A reply
+    without a document gives one row without a record.
     """
     record, holds_object = F.col("_record"), F.col("_keys").isNotNull()
     new_ocid, new_date = F.col("_set.ocid"), F.col("_set.date")
@@ -78,20 +79,31 @@ def enriched_documents(replies: DataFrame) -> DataFrame:
         "doc_ocid": F.coalesce(new_ocid, string_at(record, "$.ocid")),
         "doc_date": F.coalesce(new_date, string_at(record, "$.date")),
         "fields": F.array_size("_keys") + gains_key.cast("bigint"),
-        "document": F.when(holds_object, enriched).otherwise(F.to_json(record)),
+        "document": F.when(holds_object, enriched).otherwise(unquote_inexact_numbers(F.to_json(_printable()))),
     }
     document = F.col("document")
     return (
         replies.withColumn("_text", F.when(is_object(document), F.col("body")))
-        .select("*", F.posexplode(records_of(document)).alias("record_no", "_record"))
+        .withColumn("_exact", F.when(F.isnull("_text") & document.isNotNull(), records_of(_exactly(F.col("body")))))
+        .select("*", F.posexplode(F.coalesce(records_of(document), F.array(document))).alias("record_no", "_record"))
+        .withColumn("_exact", F.get("_exact", "record_no"))
         .withColumn("_keys", once(keys_of(record)))
         .withColumn("_set", once(to_set))
         .withColumn("_kept", _kept_members())
         .withColumns(columns)
-        .drop("body", "_text", "_record", "_keys", "_set", "_kept")
+        .drop("body", "_text", "_exact", "_record", "_keys", "_set", "_kept")
     )
 
 
+def _exactly(text: Column) -> Column:
+    return F.parse_json(quote_inexact_numbers(text))
+
+
+def _printable() -> Column:
+    """``_record`` in a form that printing does not change. Only a body with an inexact number is parsed again."""
+    return F.coalesce("_exact", _exactly(F.col("_text")), "_record")
+
+
 def _kept_members() -> Column:
     """The text of the object ``_record`` without the keys that have a value in ``_set``.
 
@@ -104,10 +116,10 @@ def _kept_members() -> Column:
         text.isNull() | sets_ocid & F.array_contains("_keys", "ocid") | sets_date & ~text.rlike(_LEADING_NULL_DATE)
     )
     other_members = F.map_filter(
-        members_at(F.col("_record")), lambda key, _: ~(sets_ocid & (key == "ocid") | sets_date & (key == "date"))
+        members_at(_printable()), lambda key, _: ~(sets_ocid & (key == "ocid") | sets_date & (key == "date"))
     )
     return (
-        F.when(must_print, F.to_json(other_members))
+        F.when(must_print, unquote_inexact_numbers(F.to_json(other_members)))
         .when(sets_date, F.regexp_replace(text, _LEADING_NULL_DATE, "{"))
         .otherwise(text)
     )

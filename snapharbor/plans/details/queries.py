@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapharbor.functions.naming import table_name
-from snapharbor.operators.replies import enriched_documents, good_replies
 from snapharbor.plans.details import jobs, profiles, structure
 from snapharbor.sources.inputs import read_endpoints, read_table
 from snapharbor.sources.tables import TableSpec
@@ -35,7 +34,7 @@ def upsert_detail_documents(
 def build_typed_endpoint_tables(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Store each catalog endpoint's documents as a typed table. One row per stored column, with how often it is set."""
     warehouse, replies = Warehouse(spark, folder), _replies(spark, data_dir)
-    documents = warehouse.table(jobs.DOCUMENTS).replace(enriched_documents(good_replies(replies)))
+    documents, _ = jobs.reprocess_replies(warehouse, replies)
     return structure.column_fill(spark, jobs.store_typed(warehouse, documents, read_endpoints(spark, data_dir)))
 
 

@@ -119,7 +119,7 @@ def test_reprocessed_replies_match_their_sql_and_their_own_documents(spark, requ
     for text, *described in rows(result.select(["document", "fields", "doc_ocid", "doc_date"]).drop_null()):
         document = json.loads(text, object_pairs_hook=list)
         assert [len(document), dict(document)["ocid"], dict(document)["date"]] == described
-    assert list(tmp_path.glob("documents/*/table_nm=character_item-equipment/*.parquet"))
+    assert list(tmp_path.glob("documents/*/outcome=stored/table_nm=character_item-equipment/*.parquet"))
 
 
 def test_late_repeated_and_stopped_batches_never_displace_the_current_document(spark, warehouse):

@@ -128,3 +128,14 @@ def test_enrichment_changes_only_the_id_and_a_null_date(spark, values):
         for record_no, record in enumerate(json.loads(body if body.startswith("[") else f"[{body}]"), start=1)
     }
     assert {(call_id, record_no): json.loads(text) for call_id, record_no, text in rows(stored)} == expected
+
+
+def test_enrichment_keeps_numbers_that_a_double_cannot_hold(spark):
+    numbers = f'"a":[1e999,-{"1" * 45},true,-2.5,"1e5"]'
+    replies = frame(
+        spark,
+        "body string, ocid string, data_nm string, called_at timestamp, http_status int",
+        [(body, "o", "a/b", None, 200) for body in (f'{{"ocid":1e2,{numbers}}}', f"[{{{numbers}}},1E-999]")],
+    )
+    stored = enriched_documents(good_replies(replies)).select("document")
+    assert_same_rows(stored, [(f'{{"ocid":"o",{numbers}}}',)] * 2 + [("1E-999",)])
