@@ -5,7 +5,6 @@ cut into blocks. Hashes that differ in few bits agree on most blocks, so lines a
 must agree (Manku, Jain and Das Sarma, 2007). Candidates are verified by edit similarity, counted in words.
 """
 
-from collections.abc import Callable
 from functools import partial
 from itertools import combinations
 
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 
 from snapharbor.llm.corpus import KEY, keyed, keyed_rows, let, store, text
 from snapharbor.llm.linking import LAST_PLACE, PAIR, Judge, group_roots, node_number
-from snapharbor.operators.keyed import broadcast_if_small, lookup
+from snapharbor.operators.keyed import lookup
 
 # Unrelated lines differ in about half of the 64 bits. Beyond this many, blocks agree only by chance.
 CHANCE_DISTANCE = 12
@@ -43,15 +42,18 @@ def remove_repeated_lines(
     distinct = occurrences.groupBy(*_LINE, "n_words").agg(F.min(place).alias("place"), F.count("*").alias("copies"))
     lines = store(distinct.withColumn("node", node_number(LAST_PLACE - F.least("copies", F.lit(LAST_PLACE)))))
 
-    outlined = lines.select("node", "place", F.struct("simhash", "n_words").alias("outline"))
-    may_link = partial(_may_link, min_similarity=min_similarity)
-    judge = Judge(outlined.drop("place"), may_link, partial(_verify, docs, outlined, may_link, min_similarity))
-    roots = group_roots(_block_members(lines, max_distance, n_blocks), judge)
-
-    grouped = lines.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    groups = grouped.groupBy("root").agg(F.min("place").alias("kept"), F.sum("copies").alias("n")).where("n > 1")
-    keepers = lookup(grouped.select(*_LINE, "root"), groups, ["root"], "inner")
-    removed = occurrences.join(keepers, _LINE).where(place != F.col("kept"))
+    members = store(_block_members(lines, max_distance, n_blocks))
+    candidates = store(_with_text(docs, lines.join(members, "node", "left_semi")))
+    outlines = candidates.select("node", F.struct("simhash", "n_words").alias("outline"), "line")
+    may_link, verify = partial(_may_link, min_similarity), partial(_verify, outlines, min_similarity)
+    roots = group_roots(members, Judge(outlines.drop("line"), may_link, verify))
+
+    grouped = candidates.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    firsts = grouped.groupBy("root").agg(F.min("place").alias("place"))
+    similar = lookup(grouped.select(*_LINE, "root"), firsts, ["root"], "inner").drop("root")
+    repeated = lines.where("copies > 1").select(*similar.columns)
+    keepers = similar.union(repeated).groupBy(*_LINE).agg(F.min("place").alias("kept"))
+    removed = lookup(occurrences, keepers, _LINE, "inner").where(place != F.col("kept"))
     return _without_lines(docs, store(removed.groupBy(*KEY).agg(F.collect_list("line_no").alias("removed"))))
 
 
@@ -90,44 +92,44 @@ def _words(line: Column) -> Column:
 
 
 def _block_members(lines: DataFrame, max_distance: int, n_blocks: int) -> DataFrame:
+    """The lines that share a join key with another. Two that meet by chance, as most do, are left out at once."""
     masks = block_masks(max_distance, n_blocks)
     buckets = F.array(*(F.xxhash64(F.lit(mask), F.col("simhash").bitwiseAND(mask)) for mask in masks))
-    return lines.select(F.explode(buckets).alias("bucket"), "node").withColumns({"probes": F.lit(True), "listed": F.lit(True)})
+    # Each line becomes many rows, so the lines are first dealt out to as many tasks as the texts would fill.
+    n_tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    members = lines.select("node", "simhash").repartition(n_tasks, "node").withColumn("bucket", F.explode(buckets))
+    is_shared = F.expr(f"count(*) > 2 OR count(*) = 2 AND bit_count(bit_xor(simhash)) <= {CHANCE_DISTANCE}")
+    shared = members.groupBy("bucket").agg(is_shared.alias("is_shared")).where("is_shared").select("bucket")
+    sharing = lookup(members.drop("simhash"), shared.hint("shuffle_hash"), ["bucket"], "left_semi")
+    return sharing.withColumns({"probes": F.lit(True), "listed": F.lit(True)})
+
+
+def _with_text(docs: DataFrame, lines: DataFrame) -> DataFrame:
+    """Add to each of ``lines`` the ``line`` that stands at its ``place``."""
+    wanted = lines.groupBy("place.doc", "place.tag").agg(F.collect_list(F.struct("*")).alias("wanted"))
+
+    def picked(own_lines: Column) -> Column:
+        return F.transform("wanted", lambda one: one.withField("line", own_lines[one.place.line_no]))
+
+    return keyed(docs, "text").join(wanted, KEY).select(F.inline(let(F.split("text", "\n"), picked)))
 
 
-def _allowed_edits(one: Column, other: Column, min_similarity: float) -> Column:
+def _allowed_edits(min_similarity: float, one: Column, other: Column) -> Column:
     return F.floor(F.greatest(one.n_words, other.n_words) * (1 - min_similarity) + 1e-9).cast("int")
 
 
-def _may_link(one: Column, other: Column, min_similarity: float) -> Column:
+def _may_link(min_similarity: float, one: Column, other: Column) -> Column:
     is_close = F.bit_count(one.simhash.bitwiseXOR(other.simhash)) <= CHANCE_DISTANCE
-    return is_close & (F.abs(one.n_words - other.n_words) <= _allowed_edits(one, other, min_similarity))
+    return is_close & (F.abs(one.n_words - other.n_words) <= _allowed_edits(min_similarity, one, other))
 
 
-def _verify(
-    docs: DataFrame, lines: DataFrame, may_link: Callable, min_similarity: float, candidates: DataFrame
-) -> DataFrame:
-    """The candidates that are similar enough. Only their lines are read again."""
+def _verify(lines: DataFrame, min_similarity: float, pairs: DataFrame) -> DataFrame:
     for end in PAIR:
-        candidates = candidates.join(lines.toDF(end, f"{end}_place", f"{end}_outline"), end)
+        pairs = pairs.join(lines.toDF(end, f"{end}_outline", f"{end}_line"), end)
     outlines = F.col("low_outline"), F.col("high_outline")
-    close = store(candidates.where(may_link(*outlines)))
-
-    places = close.select(F.inline(F.array("low_place", "high_place")))
-    wanted = broadcast_if_small(places).groupBy(*KEY).agg(F.collect_set("line_no").alias("wanted"))
-    picked = let(
-        F.split("text", "\n"),
-        lambda all_lines: F.transform("wanted", lambda at: F.struct(at.alias("line_no"), all_lines[at].alias("line"))),
-    )
-    texts = keyed(docs, "text").join(broadcast_if_small(places.select(*KEY)), KEY, "left_semi")
-    read = texts.join(wanted, KEY).select(*KEY, F.inline(picked))
-    spelled = store(read.select(F.struct(*KEY, "line_no").alias("place"), _one_letter_per_word("line").alias("letters")))
-
-    for end in PAIR:
-        close = close.join(spelled.toDF(f"{end}_place", f"{end}_letters"), f"{end}_place")
-    allowed = _allowed_edits(*outlines, min_similarity)
-    edits = F.call_function("levenshtein", F.col("low_letters"), F.col("high_letters"), allowed)
-    return close.where(edits >= 0).select(*PAIR)
+    letters = (_one_letter_per_word(f"{end}_line") for end in PAIR)
+    edits = F.call_function("levenshtein", *letters, _allowed_edits(min_similarity, *outlines))
+    return pairs.where(F.when(_may_link(min_similarity, *outlines), edits) >= 0).select(*PAIR)
 
 
 def _one_letter_per_word(line: str) -> Column:
