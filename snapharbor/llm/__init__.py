@@ -3,9 +3,13 @@
 A corpus is a DataFrame with an integer ``doc_id`` and a string ``text``. Unless an operator says otherwise:
 
 * A null text is an empty text, and a null id is carried through like any other.
+* A text of any length is processed whole.
 * Every row gets a result of its own, also if it repeats an id or a whole row.
 * Other columns never clash with an operator's. Reports leave them out; filters return them unchanged.
 * An empty corpus gives an empty result with the usual columns.
+
+Operators read a corpus more than once, and a task that is run again must meet its rows in the same order. Pass a stored
+table, or one that ``corpus.store`` has written, and not the direct result of a join or an aggregation.
 """
 
 import sys

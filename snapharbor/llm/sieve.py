@@ -43,7 +43,8 @@ def sieve(
 
     ``schema`` has fields of fixed width, of which the first is the 64-bit hash. ``n_records`` estimates their total and
     sets the number of ranges. If ``distinct``, equal records alone are not company, and copies may be left out. A hot
-    hash sends only a few records of each sort to its range, so it overloads no task.
+    hash sends only a few records of each sort to its range, so it overloads no task. Which ones depends on the order
+    of ``rows``, so they must come from a stored table, where a repeated task finds the same order.
     """
     spark_schema = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(spark_schema)
