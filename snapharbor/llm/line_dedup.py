@@ -8,7 +8,7 @@ must agree (Manku, Jain and Das Sarma, 2007). Candidates are verified by edit si
 from functools import partial
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapharbor.llm.corpus import KEY, keyed, keyed_rows, let, store, text
@@ -18,7 +18,13 @@ from snapharbor.operators.keyed import lookup
 # Unrelated lines differ in about half of the 64 bits. Beyond this many, blocks agree only by chance.
 CHANCE_DISTANCE = 12
 
+_SMALL_BUCKET = 64
+
+# The votes of a shorter line fit into 15 bits, even if lower case makes it half as long again.
+_LONG_LINE_BYTES = 20_000
+
 _LINE = ["digest", "simhash"]
+_OUTLINE = ["simhash", "n_words"]
 
 
 def remove_repeated_lines(
@@ -42,9 +48,9 @@ def remove_repeated_lines(
     distinct = occurrences.groupBy(*_LINE, "n_words").agg(F.min(place).alias("place"), F.count("*").alias("copies"))
     lines = store(distinct.withColumn("node", node_number(LAST_PLACE - F.least("copies", F.lit(LAST_PLACE)))))
 
-    members = store(_block_members(lines, max_distance, n_blocks))
+    members = store(_block_members(lines, block_masks(max_distance, n_blocks), min_similarity))
     candidates = store(_with_text(docs, lines.join(members, "node", "left_semi")))
-    outlines = candidates.select("node", F.struct("simhash", "n_words").alias("outline"), "line")
+    outlines = candidates.select("node", F.struct(*_OUTLINE).alias("outline"), "line")
     may_link, verify = partial(_may_link, min_similarity), partial(_verify, outlines, min_similarity)
     roots = group_roots(members, Judge(outlines.drop("line"), may_link, verify))
 
@@ -54,16 +60,23 @@ def remove_repeated_lines(
     repeated = lines.where("copies > 1").select(*similar.columns)
     keepers = similar.union(repeated).groupBy(*_LINE).agg(F.min("place").alias("kept"))
     removed = lookup(occurrences, keepers, _LINE, "inner").where(place != F.col("kept"))
-    return _without_lines(docs, store(removed.groupBy(*KEY).agg(F.collect_list("line_no").alias("removed"))))
+    return _without_lines(docs, store(removed.groupBy(*KEY).agg(F.collect_set("line_no").alias("removed"))))
 
 
 def hash_lines(docs: DataFrame) -> DataFrame:
     """Each line with a word: its document key, ``line_no``, ``n_words``, ``simhash`` and a ``digest`` of its words.
 
-    A word's vote counts by its length, so that stop words do not make all lines alike. Each sum holds the votes for two
-    bits, one in each half.
+    A word's vote counts by its length, so that stop words do not make all lines alike. Only the rare long lines need
+    wide counters for their votes; the hash is the same either way.
     """
-    lines = keyed(docs, F.posexplode(F.split(text(), "\n")).alias("line_no", "line"))
+    may_have_long_line = F.octet_length("text") >= _LONG_LINE_BYTES
+    is_long = F.octet_length("line") >= _LONG_LINE_BYTES
+    return _count_votes(docs, ~is_long, 16).union(_count_votes(docs.where(may_have_long_line), is_long, 32))
+
+
+def _count_votes(docs: DataFrame, is_wanted: Column, width: int) -> DataFrame:
+    """Each 64-bit sum holds the counters of several bits side by side, each ``width`` bits wide."""
+    lines = keyed(docs, F.posexplode(F.split(text(), "\n")).alias("line_no", "line")).where(is_wanted)
     worded = lines.select(*KEY, "line_no", _words(F.col("line")).alias("words"))
     line = [*KEY, "line_no", "n_words", "digest"]
     votes = (
@@ -72,11 +85,11 @@ def hash_lines(docs: DataFrame) -> DataFrame:
         .where(F.isnotnull("word"))
         .select(*line, F.xxhash64("word").alias("hash"), F.octet_length("word").cast("long").alias("weight"))
     )
-    both_halves = (1 << 32) + 1
-    sums = [F.expr(f"sum((shiftright(hash, {bit}) & {both_halves}) * weight) AS votes{bit}") for bit in range(32)]
-    # With the bias added, a sum reaches bit 30 exactly if it holds the majority.
-    bias = F.expr(f"({(1 << 30) - 1} - sum(weight) DIV 2) * {both_halves} AS bias")
-    bits = " | ".join(f"shiftleft(shiftright(votes{bit} + bias, 30) & {both_halves}, {bit})" for bit in range(32))
+    ones, top = sum(1 << bit for bit in range(0, 64, width)), width - 2
+    sums = [F.expr(f"sum((shiftright(hash, {bit}) & {ones}) * weight) AS votes{bit}") for bit in range(width)]
+    # With the bias added, a counter reaches bit ``top`` exactly if it holds the majority.
+    bias = F.expr(f"({(1 << top) - 1} - sum(weight) DIV 2) * {ones} AS bias")
+    bits = " | ".join(f"shiftleft(shiftright(votes{bit} + bias, {top}) & {ones}, {bit})" for bit in range(width))
     return votes.groupBy(*line).agg(bias, *sums).select(*line, F.expr(bits).alias("simhash"))
 
 
@@ -91,17 +104,21 @@ def _words(line: Column) -> Column:
     return F.array_remove(F.split(F.lower(line), r"[^\p{L}\p{M}\p{N}]+"), "")
 
 
-def _block_members(lines: DataFrame, max_distance: int, n_blocks: int) -> DataFrame:
-    """The lines that share a join key with another. Two that meet by chance, as most do, are left out at once."""
-    masks = block_masks(max_distance, n_blocks)
+def _block_members(lines: DataFrame, masks: list[int], min_similarity: float) -> DataFrame:
+    """The lines that share a join key with another. In a small bucket, those that do so by chance are left out."""
     buckets = F.array(*(F.xxhash64(F.lit(mask), F.col("simhash").bitwiseAND(mask)) for mask in masks))
     # Each line becomes many rows, so the lines are first dealt out to as many tasks as the texts would fill.
     n_tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    members = lines.select("node", "simhash").repartition(n_tasks, "node").withColumn("bucket", F.explode(buckets))
-    is_shared = F.expr(f"count(*) > 2 OR count(*) = 2 AND bit_count(bit_xor(simhash)) <= {CHANCE_DISTANCE}")
-    shared = members.groupBy("bucket").agg(is_shared.alias("is_shared")).where("is_shared").select("bucket")
-    sharing = lookup(members.drop("simhash"), shared.hint("shuffle_hash"), ["bucket"], "left_semi")
-    return sharing.withColumns({"probes": F.lit(True), "listed": F.lit(True)})
+    members = lines.select("node", *_OUTLINE).repartition(n_tasks, "node").withColumn("bucket", F.explode(buckets))
+    counted = members.groupBy("bucket").agg(F.count("*").alias("size"), F.bit_xor("simhash").alias("differing"))
+    shared = counted.where(f"size > 2 OR size = 2 AND bit_count(differing) <= {CHANCE_DISTANCE}").drop("differing")
+    sharing = lookup(members, shared.hint("shuffle_hash"), ["bucket"], "inner")
+
+    is_large, outline = F.col("size") > _SMALL_BUCKET, F.struct(*_OUTLINE)
+    company = F.collect_list(outline).over(Window.partitionBy("bucket", F.when(is_large, F.col("node"))))
+    n_close = F.size(F.filter("company", lambda other: _may_link(min_similarity, outline, other)))
+    close = sharing.withColumn("company", company).where(is_large | (n_close > 1))
+    return close.select("bucket", "node", F.lit(True).alias("probes"), F.lit(True).alias("listed"))
 
 
 def _with_text(docs: DataFrame, lines: DataFrame) -> DataFrame:
@@ -111,7 +128,8 @@ def _with_text(docs: DataFrame, lines: DataFrame) -> DataFrame:
     def picked(own_lines: Column) -> Column:
         return F.transform("wanted", lambda one: one.withField("line", own_lines[one.place.line_no]))
 
-    return keyed(docs, "text").join(wanted, KEY).select(F.inline(let(F.split("text", "\n"), picked)))
+    texts = keyed(docs, "text").join(wanted.hint("shuffle_hash"), KEY)
+    return texts.select(F.inline(let(F.split("text", "\n"), picked)))
 
 
 def _allowed_edits(min_similarity: float, one: Column, other: Column) -> Column:
@@ -148,4 +166,4 @@ def _without_lines(docs: DataFrame, removed: DataFrame) -> DataFrame:
     rewritten = F.col("row").withField("text", let(F.split("row.text", "\n"), remaining))
     unless_emptied = F.filter(F.array(rewritten), lambda row: row.text.rlike(r"[\p{L}\p{M}\p{N}]"))
     rows = F.when(F.isnull("removed"), F.array("row")).otherwise(unless_emptied)
-    return keyed_rows(docs).join(removed, KEY, "left").select(F.inline(rows))
+    return keyed_rows(docs).join(removed.hint("shuffle_hash"), KEY, "left").select(F.inline(rows))

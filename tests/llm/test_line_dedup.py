@@ -81,7 +81,7 @@ def test_odd_rows_have_their_stated_results(spark):
 
 
 def test_the_hash_is_the_weighted_majority_of_the_words(spark):
-    lines = [" ".join(prose(random.Random(size), size)) for size in (1, 2, 3, 40, 10_000)] + ["a", "a b"]
+    lines = [" ".join(prose(random.Random(size), size)) for size in (1, 2, 3, 40, 2_300, 10_000)] + ["a", "a b"]
     hashed = hash_lines(corpus(spark, [(1, "\n".join([*lines, "", "?"]))]))
     assert_same_rows(hashed.select("line_no", "simhash"), list(enumerate(simhash(line.split()) for line in lines)))
 
