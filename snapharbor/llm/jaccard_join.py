@@ -94,7 +94,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """
     grouped = _grouped(docs, similarity)
     keepers = store(grouped.where((F.col("n_shingles") == 0) | (F.struct(*KEY) == F.col("keeper"))).select(*KEY))
-    return keyed_rows(docs).join(keepers, KEY, "left_semi").dropDuplicates(KEY).select("row.*")
+    return keyed_rows(docs).join(keepers.hint("merge"), KEY, "left_semi").dropDuplicates(KEY).select("row.*")
 
 
 def similar_texts(docs: DataFrame, similarity: Similarity = Similarity()) -> SimilarTexts:
