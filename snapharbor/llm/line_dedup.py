@@ -23,6 +23,9 @@ _SMALL_BUCKET = 64
 # The votes of a shorter line fit into 15 bits, even if lower case makes it half as long again.
 _LONG_LINE_BYTES = 20_000
 
+# Finding a line's counters costs more than adding a vote to them, so this many words vote together.
+_WORDS_PER_BALLOT = 6
+
 _LINE = ["digest", "simhash"]
 _OUTLINE = ["simhash", "n_words"]
 
@@ -76,17 +79,26 @@ def hash_lines(docs: DataFrame) -> DataFrame:
 
 def _count_votes(docs: DataFrame, is_wanted: Column, width: int) -> DataFrame:
     """Each 64-bit sum holds the counters of several bits side by side, each ``width`` bits wide."""
-    lines = keyed(docs, F.posexplode(F.split(text(), "\n")).alias("line_no", "line")).where(is_wanted)
-    worded = lines.select(*KEY, "line_no", _words(F.col("line")).alias("words"))
-    line = [*KEY, "line_no", "n_words", "digest"]
+    # The key hashes the whole text, so it is computed before the text becomes many rows.
+    lines = keyed(docs, "text").select(*KEY, F.posexplode_outer(F.split(text(), "\n")).alias("line_no", "line"))
+    worded = lines.where(is_wanted).select(*KEY, "line_no", _words(F.col("line")).alias("words"))
+    line, seats = [*KEY, "line_no", "n_words", "digest"], range(_WORDS_PER_BALLOT)
+    starts = F.expr(f"IF(n_words > 0, sequence(0, n_words - 1, {_WORDS_PER_BALLOT}), NULL)")
     votes = (
         worded.withColumns({"n_words": F.size("words"), "digest": F.xxhash64("words")})
-        .select(*line, F.explode_outer("words").alias("word"))
-        .where(F.isnotnull("word"))
-        .select(*line, F.xxhash64("word").alias("hash"), F.octet_length("word").cast("long").alias("weight"))
+        .withColumn("start", F.explode_outer(starts))
+        .where(F.isnotnull("start"))
+        .selectExpr(*line, *(f"coalesce(get(words, start + {seat}), '') AS word{seat}" for seat in seats))
+        .withColumns({f"hash{seat}": F.xxhash64(f"word{seat}") for seat in seats})
+        .withColumns({f"weight{seat}": F.octet_length(f"word{seat}").cast("long") for seat in seats})
+        .withColumn("weight", F.expr(" + ".join(f"weight{seat}" for seat in seats)))
     )
     ones, top = sum(1 << bit for bit in range(0, 64, width)), width - 2
-    sums = [F.expr(f"sum((shiftright(hash, {bit}) & {ones}) * weight) AS votes{bit}") for bit in range(width)]
+
+    def ballot(bit: int) -> str:
+        return " + ".join(f"(shiftright(hash{seat}, {bit}) & {ones}) * weight{seat}" for seat in seats)
+
+    sums = [F.expr(f"sum({ballot(bit)}) AS votes{bit}") for bit in range(width)]
     # With the bias added, a counter reaches bit ``top`` exactly if it holds the majority.
     bias = F.expr(f"({(1 << top) - 1} - sum(weight) DIV 2) * {ones} AS bias")
     bits = " | ".join(f"shiftleft(shiftright(votes{bit} + bias, {top}) & {ones}, {bit})" for bit in range(width))
