@@ -6,19 +6,21 @@ must agree (Manku, Jain and Das Sarma, 2007). Candidates are verified by edit si
 """
 
 from functools import partial
-from itertools import combinations
+from itertools import combinations, groupby
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapharbor.llm.corpus import KEY, keyed, keyed_rows, let, store, text
 from snapharbor.llm.linking import LAST_PLACE, PAIR, Judge, group_roots, node_number
-from snapharbor.operators.keyed import lookup
+from snapharbor.operators.keyed import find_hot_keys, lookup
+from snapharbor.session import temporary_settings
 
 # Unrelated lines differ in about half of the 64 bits. Beyond this many, blocks agree only by chance.
 CHANCE_DISTANCE = 12
 
-_SMALL_BUCKET = 64
+# Rows that are partitioned by cell need no second shuffle to be joined on cell and bucket.
+_JOIN_WITHIN_CELLS = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
 
 # The votes of a shorter line fit into 15 bits, even if lower case makes it half as long again.
 _LONG_LINE_BYTES = 20_000
@@ -51,7 +53,8 @@ def remove_repeated_lines(
     distinct = occurrences.groupBy(*_LINE, "n_words").agg(F.min(place).alias("place"), F.count("*").alias("copies"))
     lines = store(distinct.withColumn("node", node_number(LAST_PLACE - F.least("copies", F.lit(LAST_PLACE)))))
 
-    members = store(_block_members(lines, block_masks(max_distance, n_blocks), min_similarity))
+    with temporary_settings(docs.sparkSession, _JOIN_WITHIN_CELLS):
+        members = store(_block_members(lines, _masks_by_cell(max_distance, n_blocks), min_similarity))
     candidates = store(_with_text(docs, lines.join(members, "node", "left_semi")))
     outlines = candidates.select("node", F.struct(*_OUTLINE).alias("outline"), "line")
     may_link, verify = partial(_may_link, min_similarity), partial(_verify, outlines, min_similarity)
@@ -62,7 +65,7 @@ def remove_repeated_lines(
     similar = lookup(grouped.select(*_LINE, "root"), firsts, ["root"], "inner").drop("root")
     repeated = lines.where("copies > 1").select(*similar.columns)
     keepers = similar.union(repeated).groupBy(*_LINE).agg(F.min("place").alias("kept"))
-    removed = lookup(occurrences, keepers, _LINE, "inner").where(place != F.col("kept"))
+    removed = lookup(occurrences, keepers.hint("shuffle_hash"), _LINE, "inner").where(place != F.col("kept"))
     return _without_lines(docs, store(removed.groupBy(*KEY).agg(F.collect_set("line_no").alias("removed"))))
 
 
@@ -107,30 +110,51 @@ def _count_votes(docs: DataFrame, is_wanted: Column, width: int) -> DataFrame:
 
 def block_masks(max_distance: int, n_blocks: int) -> list[int]:
     """One signed 64-bit mask for each choice of blocks. Hashes within ``max_distance`` are equal under one of them."""
-    blocks = [sum(1 << bit for bit in range(first, 64, n_blocks)) for first in range(n_blocks)]
-    masks = map(sum, combinations(blocks, n_blocks - max_distance))
-    return [mask - (mask >> 63 << 64) for mask in masks]
+    return [mask for masks in _masks_by_cell(max_distance, n_blocks).values() for mask in masks]
+
+
+def _masks_by_cell(max_distance: int, n_blocks: int) -> dict[int, list[int]]:
+    """``block_masks``, grouped under the mask of their leading blocks."""
+
+    def mask_of(blocks: tuple[int, ...]) -> int:
+        mask = sum(1 << bit for bit in range(64) if bit % n_blocks in blocks)
+        return mask - (mask >> 63 << 64)
+
+    by_lead = groupby(combinations(range(n_blocks), n_blocks - max_distance), key=lambda choice: choice[:-1] or choice)
+    return {mask_of(lead): list(map(mask_of, choices)) for lead, choices in by_lead}
 
 
 def _words(line: Column) -> Column:
     return F.array_remove(F.split(F.lower(line), r"[^\p{L}\p{M}\p{N}]+"), "")
 
 
-def _block_members(lines: DataFrame, masks: list[int], min_similarity: float) -> DataFrame:
-    """The lines that share a join key with another. In a small bucket, those that do so by chance are left out."""
-    buckets = F.array(*(F.xxhash64(F.lit(mask), F.col("simhash").bitwiseAND(mask)) for mask in masks))
-    # Each line becomes many rows, so the lines are first dealt out to as many tasks as the texts would fill.
-    n_tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    members = lines.select("node", *_OUTLINE).repartition(n_tasks, "node").withColumn("bucket", F.explode(buckets))
-    counted = members.groupBy("bucket").agg(F.count("*").alias("size"), F.bit_xor("simhash").alias("differing"))
-    shared = counted.where(f"size > 2 OR size = 2 AND bit_count(differing) <= {CHANCE_DISTANCE}").drop("differing")
-    sharing = lookup(members, shared.hint("shuffle_hash"), ["bucket"], "inner")
-
-    is_large, outline = F.col("size") > _SMALL_BUCKET, F.struct(*_OUTLINE)
-    company = F.collect_list(outline).over(Window.partitionBy("bucket", F.when(is_large, F.col("node"))))
-    n_close = F.size(F.filter("company", lambda other: _may_link(min_similarity, outline, other)))
-    close = sharing.withColumn("company", company).where(is_large | (n_close > 1))
-    return close.select("bucket", "node", F.lit(True).alias("probes"), F.lit(True).alias("listed"))
+def _block_members(lines: DataFrame, masks: dict[int, list[int]], min_similarity: float) -> DataFrame:
+    """The lines that may have a partner under a join key, with that ``bucket``.
+
+    The buckets whose leading blocks are equal form a cell. A line crosses the shuffle once per cell and is copied into
+    its buckets afterwards. The lines of a hot cell stay where they are and are all kept, for ``group_roots`` to split.
+    """
+
+    def masked(mask: int) -> Column:
+        return F.xxhash64(F.lit(mask), F.col("simhash").bitwiseAND(mask))
+
+    cells = lines.select("node", *_OUTLINE, F.posexplode(F.array(*map(masked, masks))).alias("lead", "cell"))
+    own = (F.when(F.col("lead") == lead, F.array(*map(masked, group))) for lead, group in enumerate(masks.values()))
+    bucket = F.explode_outer(F.coalesce(*own)).alias("bucket")
+    hot_cells = find_hot_keys(cells, ["cell"])
+    is_hot = F.lit(False) if hot_cells is None else hot_cells
+    gathered = cells.where(~is_hot).repartition("cell").select("cell", bucket, "node", *_OUTLINE)
+    members = _with_company(gathered, min_similarity).union(cells.where(is_hot).select(bucket, "node"))
+    return members.withColumns({"probes": F.lit(True), "listed": F.lit(True)})
+
+
+def _with_company(members: DataFrame, min_similarity: float) -> DataFrame:
+    """The members that may link with another of their bucket. Each search ends at the first such partner."""
+    others = members.toDF(*(f"other_{name}" for name in members.columns))
+    other_outline = F.struct(*(F.col(f"other_{name}").alias(name) for name in _OUTLINE))
+    meet = F.expr("cell = other_cell AND bucket = other_bucket AND node != other_node")
+    is_partner = meet & _may_link(min_similarity, F.struct(*_OUTLINE), other_outline)
+    return members.join(others.hint("shuffle_hash"), is_partner, "left_semi").select("bucket", "node")
 
 
 def _with_text(docs: DataFrame, lines: DataFrame) -> DataFrame:
