@@ -181,16 +181,52 @@ def _verify(lines: DataFrame, min_similarity: float, pairs: DataFrame) -> DataFr
     for end in PAIR:
         pairs = pairs.join(lines.toDF(end, f"{end}_outline", f"{end}_line"), end)
     outlines = F.col("low_outline"), F.col("high_outline")
-    letters = (_one_letter_per_word(f"{end}_line") for end in PAIR)
-    edits = F.call_function("levenshtein", *letters, _allowed_edits(min_similarity, *outlines))
-    return pairs.where(F.when(_may_link(min_similarity, *outlines), edits) >= 0).select(*PAIR)
+    is_similar = is_within_edits(F.col("low_line"), F.col("high_line"), _allowed_edits(min_similarity, *outlines))
+    return pairs.where(F.when(_may_link(min_similarity, *outlines), is_similar)).select(*PAIR)
 
 
-def _one_letter_per_word(line: str) -> Column:
+def is_within_edits(one: Column, other: Column, allowed: Column) -> Column:
+    """Whether two lines are at most ``allowed`` word edits apart.
+
+    Counting edits is quadratic. The common start and end never change the count and are cut off first. Most pairs are
+    then settled by a bound: the positions that differ are enough edits, and each word of one line alone needs one.
+    """
+
+    def judge(words: Column) -> Column:
+        n_differing = F.size(F.array_remove(F.zip_with(words[0], words[1], lambda a, b: a.eqNullSafe(b)), True))
+        n_unshared = F.size(F.array_except(words[0], words[1]))
+        edits = F.call_function("levenshtein", _one_letter_per_word(words[0]), _one_letter_per_word(words[1]), allowed)
+        return F.when(n_differing <= allowed, True).when(n_unshared > allowed, False).otherwise(edits >= 0)
+
+    rests = let(F.array(one.cast("binary"), other.cast("binary")), partial(_without_common_edge, True))
+    middles = let(rests, partial(_without_common_edge, False))
+    return let(F.transform(middles, lambda middle: _words(middle.cast("string"))), judge)
+
+
+def _without_common_edge(at_start: bool, pair: Column) -> Column:
+    """Cut what two lines, given as bytes, share at their start or else at their end. No word is cut in two."""
+    shorter = F.least(F.length(pair[0]), F.length(pair[1]))
+
+    def edge(line: Column, size: Column) -> Column:
+        return F.substring(line, 1 if at_start else -size, size)
+
+    def grown(size: Column, power: Column) -> Column:
+        trial = size + F.call_function("shiftleft", F.lit(1), power)
+        return F.when((trial <= shorter) & (edge(pair[0], trial) == edge(pair[1], trial)), trial).otherwise(size)
+
+    def up_to_space(size: Column) -> Column:
+        return size - F.octet_length(F.substring_index(edge(pair[0], size).cast("string"), " ", -1 if at_start else 1))
+
+    def rest(size: Column) -> Column:
+        return F.transform(pair, lambda line: F.substring(line, size + 1 if at_start else 1, F.length(line) - size))
+
+    powers = F.sequence(F.log2(shorter + 1).cast("int"), F.lit(0), F.lit(-1))
+    return let(F.aggregate(powers, F.lit(0), grown, up_to_space), rest)
+
+
+def _one_letter_per_word(words: Column) -> Column:
     """Hash each word to one of the million code points above U+FFFF, so that ``levenshtein`` counts words."""
-    code_points = F.transform(
-        _words(F.col(line)), lambda word: F.lpad(F.hex(F.pmod(F.xxhash64(word), 1 << 20) + (1 << 16)), 8, "0")
-    )
+    code_points = F.transform(words, lambda word: F.lpad(F.hex(F.pmod(F.xxhash64(word), 1 << 20) + (1 << 16)), 8, "0"))
     return F.decode(F.unhex(F.array_join(code_points, "")), "UTF-32")
 
 

@@ -4,11 +4,14 @@ import random
 import re
 from itertools import combinations
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from snapharbor.llm.line_dedup import CHANCE_DISTANCE, block_masks, hash_lines, remove_repeated_lines
+from snapharbor.llm import line_dedup
+from snapharbor.llm.line_dedup import CHANCE_DISTANCE, block_masks, hash_lines, is_within_edits, remove_repeated_lines
 from tests.helpers import assert_same_rows
 from tests.llm.corpora import components, corpus, edited, prose
 
@@ -47,7 +50,10 @@ def by_all_pairs(docs):
     return [(doc_id, "\n".join(lines)) for doc_id, lines in kept if lines]
 
 
-def test_removal_matches_all_pairs(spark):
+@pytest.mark.parametrize("has_hot_cells", [False, True])
+def test_removal_matches_all_pairs(spark, monkeypatch, has_hot_cells):
+    if has_hot_cells:
+        monkeypatch.setattr(line_dedup, "find_hot_keys", lambda rows, key: F.col("cell") % 2 == 0)
     rng = random.Random(4)
     origins = [prose(rng, size) for size in (2, 6, 15, 30, 50, 50, 80)]
     lines = [edited(rng, rng.choice(origins), rng.randint(0, 3)) or ["word"] for _ in range(240)]
@@ -86,6 +92,21 @@ def test_the_hash_is_the_weighted_majority_of_the_words(spark):
     assert_same_rows(hashed.select("line_no", "simhash"), list(enumerate(simhash(line.split()) for line in lines)))
 
 
+def test_the_shortcuts_agree_with_counting_every_edit(spark):
+    rng = random.Random(2)
+    # Words that start or end with the same bytes, so that a common edge may stop inside a word or a character.
+    pieces = ["a", "ab", "é", "è", "ĩ", "B", " ", " ", " ", ","]
+
+    def scrap():
+        return "".join(rng.choices(pieces, k=rng.randint(0, 12)))
+
+    pairs = [(start + scrap() + end, start + scrap() + end) for start, end in ((scrap(), scrap()) for _ in range(800))]
+    cases = [(*pair, allowed, word_edits(*map(normalised, pair)) <= allowed) for pair in pairs for allowed in range(5)]
+    judged = spark.createDataFrame(cases, "one string, other string, allowed int, expected boolean")
+    verdict = is_within_edits(F.col("one"), F.col("other"), F.col("allowed"))
+    assert judged.where(~verdict.eqNullSafe(F.col("expected"))).collect() == []
+
+
 @given(st.sets(st.integers(0, 63), max_size=3), st.integers(4, 8))
 def test_hashes_within_the_distance_share_a_join_key(flipped, n_blocks):
     assert not all(sum(1 << bit for bit in flipped) & mask for mask in block_masks(3, n_blocks))
