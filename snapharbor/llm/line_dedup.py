@@ -125,7 +125,8 @@ def _masks_by_cell(max_distance: int, n_blocks: int) -> dict[int, list[int]]:
 
 
 def _words(line: Column) -> Column:
-    return F.array_remove(F.split(F.lower(line), r"[^\p{L}\p{M}\p{N}]+"), "")
+    # The run of letters in the middle changes no match, but is tested faster than the whole class.
+    return F.regexp_extract_all(F.lower(line), F.lit(r"[\p{L}\p{M}\p{N}]\p{L}*[\p{L}\p{M}\p{N}]*"), 0)
 
 
 def _block_members(lines: DataFrame, masks: dict[int, list[int]], min_similarity: float) -> DataFrame:
