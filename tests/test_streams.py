@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 
 from snapharbor.domain import CHARACTERS, REQUEST_KEY
+from snapharbor.operators.keyed import narrow_to_batch
 from snapharbor.operators.messages import valid_messages
 from snapharbor.plain_sql import plain_sql
 from snapharbor.plans.promotion.jobs import promote
@@ -15,7 +16,7 @@ from snapharbor.sources.api import NO_REPLY, RecordedApi
 from snapharbor.sources.inputs import read_table
 from snapharbor.sources.queues import FileQueue, replay_queue
 from snapharbor.sources.replay import replay_table
-from snapharbor.streaming import consumer, dedup, queries
+from snapharbor.streaming import consumer, dedup, lag, queries, transitions
 from snapharbor.streaming.drain import drain
 from tests import awkward_tables
 from tests.helpers import assert_same_rows, commits, final_plan, run_sql, stop_after_commit, stop_before_commit
@@ -106,6 +107,29 @@ def test_a_batch_reads_only_its_own_part_of_the_recorded_replies(spark, awkward_
     assert re.search(r"PartitionFilters: .*week", plan) and "BroadcastHashJoin LeftSemi" in plan
 
 
+@pytest.mark.parametrize(
+    ("module", "query", "partition"),
+    [
+        (transitions, queries.stream_ledger_transitions, "bucket"),
+        (lag, queries.stream_match_requests_to_replies, "day"),
+    ],
+)
+def test_a_batch_reads_only_its_own_part_of_the_journal(spark, shuffled_dir, monkeypatch, module, query, partition):
+    plans = []
+
+    def watched(table, batch, key):
+        narrowed = narrow_to_batch(table, batch, key)
+        if partition in table.columns:
+            plans.append(final_plan(narrowed))
+        return narrowed
+
+    monkeypatch.setattr(module, "narrow_to_batch", watched)
+    query(spark, shuffled_dir)
+    assert len(plans) >= 2
+    for plan in plans:
+        assert re.search(rf"PartitionFilters: .*{partition}", plan) and "BroadcastHashJoin LeftSemi" in plan
+
+
 def test_streamed_snapshots_are_promoted(spark, warehouse, tmp_path):
     landed = ("b/character/list/20240301_data.json", '{"character_list":[{"ocid":"o"}]}', awkward_tables.SEOUL_MIDNIGHT)
     data_dir = awkward_tables.write(tmp_path / "input", {"landed_objects": [landed]})
