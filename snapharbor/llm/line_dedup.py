@@ -7,6 +7,7 @@ must agree (Manku, Jain and Das Sarma, 2007). Candidates are verified by edit si
 
 from functools import partial
 from itertools import combinations, groupby
+from string import ascii_lowercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +29,9 @@ _LONG_LINE_BYTES = 20_000
 # Finding a line's counters costs more than adding a vote to them, so this many words vote together.
 _WORDS_PER_BALLOT = 6
 
+# Words with only spaces between them. The listed letters change no match, but are tested faster than the whole class.
+_PHRASE = r"[\p{L}\p{M}\p{N}]" f"[{ascii_lowercase} ]*" r"[\p{L}\p{M}\p{N} ]*"
+
 _LINE = ["digest", "simhash"]
 _OUTLINE = ["simhash", "n_words"]
 
@@ -85,13 +89,13 @@ def _count_votes(docs: DataFrame, is_wanted: Column, width: int) -> DataFrame:
     # The key hashes the whole text, so it is computed before the text becomes many rows.
     lines = keyed(docs, "text").select(*KEY, F.posexplode_outer(F.split(text(), "\n")).alias("line_no", "line"))
     worded = lines.where(is_wanted).select(*KEY, "line_no", _words(F.col("line")).alias("words"))
-    line, seats = [*KEY, "line_no", "n_words", "digest"], range(_WORDS_PER_BALLOT)
+    line, seats = [*KEY, "line_no", "n_words"], range(_WORDS_PER_BALLOT)
     starts = F.expr(f"IF(n_words > 0, sequence(0, n_words - 1, {_WORDS_PER_BALLOT}), NULL)")
     votes = (
-        worded.withColumns({"n_words": F.size("words"), "digest": F.xxhash64("words")})
+        worded.withColumn("n_words", F.size("words"))
         .withColumn("start", F.explode_outer(starts))
         .where(F.isnotnull("start"))
-        .selectExpr(*line, *(f"coalesce(get(words, start + {seat}), '') AS word{seat}" for seat in seats))
+        .selectExpr(*line, "start", *(f"coalesce(get(words, start + {seat}), '') AS word{seat}" for seat in seats))
         .withColumns({f"hash{seat}": F.xxhash64(f"word{seat}") for seat in seats})
         .withColumns({f"weight{seat}": F.octet_length(f"word{seat}").cast("long") for seat in seats})
         .withColumn("weight", F.expr(" + ".join(f"weight{seat}" for seat in seats)))
@@ -105,7 +109,8 @@ def _count_votes(docs: DataFrame, is_wanted: Column, width: int) -> DataFrame:
     # With the bias added, a counter reaches bit ``top`` exactly if it holds the majority.
     bias = F.expr(f"({(1 << top) - 1} - sum(weight) DIV 2) * {ones} AS bias")
     bits = " | ".join(f"shiftleft(shiftright(votes{bit} + bias, {top}) & {ones}, {bit})" for bit in range(width))
-    return votes.groupBy(*line).agg(bias, *sums).select(*line, F.expr(bits).alias("simhash"))
+    digest = F.bit_xor(F.xxhash64("start", *(f"hash{seat}" for seat in seats))).alias("digest")
+    return votes.groupBy(*line).agg(digest, bias, *sums).select(*line, "digest", F.expr(bits).alias("simhash"))
 
 
 def block_masks(max_distance: int, n_blocks: int) -> list[int]:
@@ -125,8 +130,9 @@ def _masks_by_cell(max_distance: int, n_blocks: int) -> dict[int, list[int]]:
 
 
 def _words(line: Column) -> Column:
-    # The run of letters in the middle changes no match, but is tested faster than the whole class.
-    return F.regexp_extract_all(F.lower(line), F.lit(r"[\p{L}\p{M}\p{N}]\p{L}*[\p{L}\p{M}\p{N}]*"), 0)
+    """The lower-case runs of letters and digits. A match costs more than a split, so each takes a whole phrase."""
+    phrases = F.regexp_extract_all(F.lower(line), F.lit(_PHRASE), 0)
+    return F.array_remove(F.split(F.concat_ws(" ", phrases), " "), "")
 
 
 def _block_members(lines: DataFrame, masks: dict[int, list[int]], min_similarity: float) -> DataFrame:
