@@ -145,7 +145,8 @@ def _block_members(lines: DataFrame, masks: dict[int, list[int]], min_similarity
     def masked(mask: int) -> Column:
         return F.xxhash64(F.lit(mask), F.col("simhash").bitwiseAND(mask))
 
-    cells = lines.select("node", *_OUTLINE, F.posexplode(F.array(*map(masked, masks))).alias("lead", "cell"))
+    own_cells = F.array(*(F.hash(masked(lead)) for lead in masks))
+    cells = lines.select("node", *_OUTLINE, F.posexplode(own_cells).alias("lead", "cell"))
     own = (F.when(F.col("lead") == lead, F.array(*map(masked, group))) for lead, group in enumerate(masks.values()))
     bucket = F.explode_outer(F.coalesce(*own)).alias("bucket")
     hot_cells = find_hot_keys(cells, ["cell"])
@@ -156,10 +157,15 @@ def _block_members(lines: DataFrame, masks: dict[int, list[int]], min_similarity
 
 
 def _with_company(members: DataFrame, min_similarity: float) -> DataFrame:
-    """The members that may link with another of their bucket. Each search ends at the first such partner."""
+    """The members that may link with another of their bucket. Each search ends at the first such partner.
+
+    The join keys are two 32-bit numbers, which Spark packs into one and looks up in its faster kind of hash table. If
+    two buckets get the same keys, a member may be kept in vain, but none is lost.
+    """
+    members = members.withColumn("slot", F.hash("bucket"))
     others = members.toDF(*(f"other_{name}" for name in members.columns))
     other_outline = F.struct(*(F.col(f"other_{name}").alias(name) for name in _OUTLINE))
-    meet = F.expr("cell = other_cell AND bucket = other_bucket AND node != other_node")
+    meet = F.expr("cell = other_cell AND slot = other_slot AND node != other_node")
     is_partner = meet & _may_link(min_similarity, F.struct(*_OUTLINE), other_outline)
     return members.join(others.hint("shuffle_hash"), is_partner, "left_semi").select("bucket", "node")
 
