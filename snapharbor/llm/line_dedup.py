@@ -34,6 +34,7 @@ _PHRASE = r"[\p{L}\p{M}\p{N}]" f"[{ascii_lowercase} ]*" r"[\p{L}\p{M}\p{N} ]*"
 
 _LINE = ["digest", "simhash"]
 _OUTLINE = ["simhash", "n_words"]
+_PLACE = [*KEY, "line_no"]
 
 
 def remove_repeated_lines(
@@ -53,8 +54,9 @@ def remove_repeated_lines(
     if not 0 <= max_distance < n_blocks or max_distance > CHANCE_DISTANCE:
         raise ValueError(f"max_distance must be below n_blocks and at most {CHANCE_DISTANCE}")
     occurrences = store(hash_lines(docs))
-    place = F.struct(*KEY, "line_no")
-    distinct = occurrences.groupBy(*_LINE, "n_words").agg(F.min(place).alias("place"), F.count("*").alias("copies"))
+    # Any occurrence can supply a line's text, and unlike the earliest it is found without sorting.
+    some_place = F.struct(*(F.first(name).alias(name) for name in _PLACE))
+    distinct = occurrences.groupBy(*_LINE, "n_words").agg(some_place.alias("place"), F.count("*").alias("copies"))
     lines = store(distinct.withColumn("node", node_number(LAST_PLACE - F.least("copies", F.lit(LAST_PLACE)))))
 
     with temporary_settings(docs.sparkSession, _JOIN_WITHIN_CELLS):
@@ -64,13 +66,10 @@ def remove_repeated_lines(
     may_link, verify = partial(_may_link, min_similarity), partial(_verify, outlines, min_similarity)
     roots = group_roots(members, Judge(outlines.drop("line"), may_link, verify))
 
-    grouped = candidates.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    firsts = grouped.groupBy("root").agg(F.min("place").alias("place"))
-    similar = lookup(grouped.select(*_LINE, "root"), firsts, ["root"], "inner").drop("root")
-    repeated = lines.where("copies > 1").select(*similar.columns)
-    keepers = similar.union(repeated).groupBy(*_LINE).agg(F.min("place").alias("kept"))
-    removed = lookup(occurrences, keepers.hint("shuffle_hash"), _LINE, "inner").where(place != F.col("kept"))
-    return _without_lines(docs, store(removed.groupBy(*KEY).agg(F.collect_set("line_no").alias("removed"))))
+    repeated = lines.where("copies > 1").select(*_LINE, "node")
+    in_question = repeated.union(candidates.where("copies = 1").select(*_LINE, "node"))
+    groups = in_question.join(roots, "node", "left").select(*_LINE, F.coalesce("root", "node").alias("root"))
+    return _without_lines(docs, store(_later_occurrences(occurrences, groups)))
 
 
 def hash_lines(docs: DataFrame) -> DataFrame:
@@ -243,6 +242,15 @@ def _one_letter_per_word(words: Column) -> Column:
     return F.decode(F.unhex(F.array_join(code_points, "")), "UTF-32")
 
 
+def _later_occurrences(occurrences: DataFrame, groups: DataFrame) -> DataFrame:
+    """Per document, as ``removed``, the numbers of its lines that are not the first of their group."""
+    grouped = store(lookup(occurrences, groups.hint("shuffle_hash"), _LINE, "inner").select(*_PLACE, "root"))
+    place = F.struct(*_PLACE)
+    firsts = grouped.groupBy("root").agg(F.min(place).alias("first"))
+    later = lookup(grouped, firsts.hint("shuffle_hash"), ["root"], "inner", place != F.col("first"))
+    return later.groupBy(*KEY).agg(F.collect_set("line_no").alias("removed"))
+
+
 def _without_lines(docs: DataFrame, removed: DataFrame) -> DataFrame:
     def remaining(lines: Column) -> Column:
         numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed")
