@@ -13,6 +13,7 @@ HTTP_SERVER_ERROR = 500
 
 # The ledger's error format and the length of its message column.
 STATUS_ERROR_PREFIX = "API request failed: "
+INVALID_JSON = "invalid JSON"
 MAX_ERROR_LENGTH = 2000
 
 ALL_GRADE_BITS = (1 << len(SKILL_GRADES)) - 1
@@ -57,7 +58,7 @@ def failure_text() -> Column:
     status_error = F.concat(F.lit(STATUS_ERROR_PREFIX), status, F.lit(", "), F.coalesce("body", F.lit("")))
     message = (
         F.when(status.isNull(), F.coalesce("error_text", F.lit("")))
-        .when(status == HTTP_OK, "invalid JSON")
+        .when(status == HTTP_OK, INVALID_JSON)
         .otherwise(status_error)
     )
     return F.substring(message, 1, MAX_ERROR_LENGTH)

@@ -23,10 +23,22 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _FIRST_KEY = re.compile(r'\s*\{\s*"(?:[^"\\]++|\\.)*+"\s*:', re.DOTALL)
 _MAX_VARIANT_BYTES = 128 << 20
 
+# Spark walks a value by recursion, so a much deeper one would overflow a task's stack and end the whole job.
+_MAX_VARIANT_DEPTH = 2_000
+
 
 class _WideBuilder(VariantBuilder):
     """PySpark's builder has offsets of three bytes, and so stops at an eighth of what Spark can read."""
 
+    _depth = 0
+
+    def _process_parsed_json(self, parsed: object) -> None:
+        if self._depth > _MAX_VARIANT_DEPTH:
+            raise RecursionError("too deep for one Spark value")
+        self._depth += 1
+        super()._process_parsed_json(parsed)
+        self._depth -= 1
+
     def _get_integer_size(self, value: int) -> int:
         return max(-(-value.bit_length() // 8), 1)
 
@@ -45,7 +57,7 @@ def unwrapped_if_valid(text: Column) -> Column:
 
 
 def parse_outsize(text: Column) -> Column:
-    """Valid JSON of any depth or string length as a variant. Null if it is malformed or too large for one value."""
+    """Valid JSON of any string length as a variant. Null if it is malformed, or too large or deep for one value."""
     return F.udf(_as_variant, VariantType(), useArrow=False)(text)
 
 

@@ -6,17 +6,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapharbor.domain import REQUEST_KEY
-from snapharbor.functions.calls import HTTP_OK, is_good_reply
+from snapharbor.functions.calls import HTTP_OK, INVALID_JSON, is_good_reply
 from snapharbor.functions.dates import midnight_stamp, seoul_day
 from snapharbor.functions.json_text import prepend_members, quote_inexact_numbers, unquote_inexact_numbers
 from snapharbor.functions.json_values import is_object, keys_of, members_at, records_of, string_at, value_at
 from snapharbor.functions.naming import table_name
+from snapharbor.functions.outsize_json import may_be_outsize, parse_outsize, unwrapped_if_valid
 from snapharbor.operators.json_rows import once, with_json
 from snapharbor.operators.keyed import latest_per_key
 
 # Replies are ordered by time. Call ids do not follow time and only break ties.
 REPLY_ORDER = ("called_at", "call_id")
 
+TOO_LARGE = "valid JSON, but too large for one value"
+
 _LEADING_NULL_DATE = r'\A\s*\{\s*"date"\s*:\s*null\s*,?'
 
 
@@ -25,6 +28,20 @@ def with_document(replies: DataFrame) -> DataFrame:
     return with_json(replies, F.when(F.col("http_status") == HTTP_OK, F.col("body")))
 
 
+def refused_body(has_failed: Column) -> Column:
+    """The body of a reply that ``has_failed``, if its size and not its syntax may be why. Null for all other rows."""
+    return F.when(has_failed & (F.col("http_status") == HTTP_OK) & may_be_outsize(F.col("body")), F.col("body"))
+
+
+def parsed_again(refused: DataFrame) -> DataFrame:
+    """Give the few replies with a ``refused_body`` the slow parser's ``document``, or else their ``failure``."""
+    body = F.col("body")
+    parsed = refused.withColumn("document", parse_outsize(F.coalesce(quote_inexact_numbers(body), body)))
+    is_valid = unwrapped_if_valid(body).isNotNull()
+    failure = F.when(~is_valid, INVALID_JSON).when(F.isnull("document"), TOO_LARGE)
+    return parsed.withColumn("failure", failure).withColumn("document", F.when(F.isnull("failure"), F.col("document")))
+
+
 def good_replies(replies: DataFrame) -> DataFrame:
     """The replies with status 200 and valid JSON, with their parsed ``document``."""
     parsed = with_json(replies.where(F.col("http_status") == HTTP_OK), F.col("body"))
@@ -96,7 +113,7 @@ def enriched_documents(replies: DataFrame) -> DataFrame:
 
 
 def _exactly(text: Column) -> Column:
-    return F.parse_json(quote_inexact_numbers(text))
+    return F.try_parse_json(quote_inexact_numbers(text))
 
 
 def _printable() -> Column:
