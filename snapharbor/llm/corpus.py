@@ -1,6 +1,7 @@
 """What the operators share on the Spark side: document keys, stored steps and a few column expressions."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,8 +48,24 @@ def store(rows: DataFrame) -> DataFrame:
     The table outlives any executor, and later steps read only the columns they need. The step's shuffle files are
     released as soon as it is written, so a long job needs local disk for one step at a time.
     """
-    spark = prepare(rows.sparkSession)
+    return _store_in(scratch_folder(rows.sparkSession), rows)
+
+
+@contextmanager
+def stored_briefly(rows: DataFrame) -> Iterator[DataFrame]:
+    """``store`` for a large table that only the enclosed block reads. The new folder made for it is then removed."""
+    spark = rows.sparkSession
     folder = scratch_folder(spark)
+    stored = _store_in(folder, rows)
+    try:
+        yield stored
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+
+
+def _store_in(folder: str, rows: DataFrame) -> DataFrame:
+    spark = prepare(rows.sparkSession)
     with temporary_settings(spark, _STEP_SETTINGS):
         rows.write.options(**_STEP_FORMAT).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)

@@ -1,70 +1,64 @@
 """Remove repeated and nearly repeated lines from a corpus, with DataFrame functions only.
 
-A line is normalised to its lower-case runs of letters and digits, and gets a 64-bit SimHash of those words. The hash is
-cut into blocks. Hashes that differ in few bits agree on most blocks, so lines are joined on each choice of blocks that
-must agree (Manku, Jain and Das Sarma, 2007). Candidates are verified by edit similarity, counted in words.
+A line is normalised to its lower-case runs of letters and digits. One word edit spoils at most four of its word
+4-grams, so if all lines order their 4-grams alike, two lines ``k`` edits apart share one of their first ``4k + 1``
+(Chaudhuri, Ganti and Kaushik, 2006). Lines are joined on those, rarest first, and verified by edit similarity in words.
 """
 
-from functools import partial
-from itertools import combinations, groupby
+from functools import partial, reduce
 from string import ascii_lowercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snapharbor.llm.corpus import KEY, keyed, keyed_rows, let, store, text
+from snapharbor.llm.corpus import KEY, keyed, keyed_rows, let, store, stored_briefly, text, total
 from snapharbor.llm.linking import LAST_PLACE, PAIR, Judge, group_roots, node_number
 from snapharbor.operators.keyed import find_hot_keys, lookup
-from snapharbor.session import temporary_settings
 
-# Unrelated lines differ in about half of the 64 bits. Beyond this many, blocks agree only by chance.
-CHANCE_DISTANCE = 12
+# One per word of an n-gram. They differ so that word order counts, and only a little so that all words weigh alike.
+_GRAM_FACTORS = (60, 61, 63, 67)
 
-# Rows that are partitioned by cell need no second shuffle to be joined on cell and bucket.
-_JOIN_WITHIN_CELLS = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
+# A word's code is a hash of this many bits, with the word's commonness above them.
+_HASH_BITS = 40
 
-# The votes of a shorter line fit into 15 bits, even if lower case makes it half as long again.
-_LONG_LINE_BYTES = 20_000
+# Commonness is estimated from so many documents, in so many counters. It decides the cost, never the result.
+_COUNTED_DOCUMENTS, _WORD_COUNTERS = 5_000, 1 << 14
 
-# Finding a line's counters costs more than adding a vote to them, so this many words vote together.
-_WORDS_PER_BALLOT = 6
+# Many join keys are shuffled in several passes, so that local disk holds only a share of them at a time.
+_KEYS_PER_PASS, _MAX_PASSES = 8_000_000, 6
 
 # Words with only spaces between them. The listed letters change no match, but are tested faster than the whole class.
 _PHRASE = r"[\p{L}\p{M}\p{N}]" f"[{ascii_lowercase} ]*" r"[\p{L}\p{M}\p{N} ]*"
 
-_LINE = ["digest", "simhash"]
-_OUTLINE = ["simhash", "n_words"]
+_LINE = ["digest", "sketch"]
+_OUTLINE = ["sketch", "n_words"]
 _PLACE = [*KEY, "line_no"]
+_WIDE_SKETCH = [f"sketch{part}" for part in range(8)]
 
 
-def remove_repeated_lines(
-    docs: DataFrame, min_similarity: float = 0.8, max_distance: int = 3, n_blocks: int = 5
-) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, min_similarity: float = 0.8) -> DataFrame:
     """Keep the first occurrence of each connected group of similar lines, by ``doc_id`` and then line number.
 
-    Two lines are linked if their hashes agree on all but ``max_distance`` of ``n_blocks`` blocks, lie within
-    ``CHANCE_DISTANCE``, and ``1 - word edits / words of the longer`` reaches ``min_similarity``. No pair within
-    ``max_distance`` bits is missed. The default join keys have 25 bits and suit up to a billion distinct lines; take 6
-    blocks (32 bits) or 8 (40 bits) beyond that.
+    Two lines are linked if ``1 - word edits / words of the longer`` reaches ``min_similarity``. No such pair is missed.
 
     Returns the input's columns with ``text`` rewritten. Lines without a letter or digit stay, so null and empty texts
     are unchanged. A document that loses all its other lines is dropped. A null id sorts as 0, a hash of the text breaks
     ties between equal ids, and rows that repeat both id and text are one document and are rewritten alike.
     """
-    if not 0 <= max_distance < n_blocks or max_distance > CHANCE_DISTANCE:
-        raise ValueError(f"max_distance must be below n_blocks and at most {CHANCE_DISTANCE}")
-    occurrences = store(hash_lines(docs))
-    # Any occurrence can supply a line's text, and unlike the earliest it is found without sorting.
-    some_place = F.struct(*(F.first(name).alias(name) for name in _PLACE))
-    distinct = occurrences.groupBy(*_LINE, "n_words").agg(some_place.alias("place"), F.count("*").alias("copies"))
-    lines = store(distinct.withColumn("node", node_number(LAST_PLACE - F.least("copies", F.lit(LAST_PLACE)))))
-
-    with temporary_settings(docs.sparkSession, _JOIN_WITHIN_CELLS):
-        members = store(_block_members(lines, _masks_by_cell(max_distance, n_blocks), min_similarity))
+    if not 0 < min_similarity <= 1:
+        raise ValueError("min_similarity must be above 0 and at most 1")
+    with stored_briefly(hash_lines(docs, min_similarity)) as hashed:
+        occurrences = store(hashed.drop("buckets"))
+        # Any occurrence can supply a line's text, and unlike the earliest it is found without sorting.
+        some_place = F.struct(*(F.first(name).alias(name) for name in _PLACE))
+        distinct = occurrences.groupBy(*_LINE, "n_words").agg(some_place.alias("place"), F.count("*").alias("copies"))
+        lines = store(distinct.withColumn("node", node_number(LAST_PLACE - F.least("copies", F.lit(LAST_PLACE)))))
+        members = _bucket_members(hashed, lines, min_similarity)
+
     candidates = store(_with_text(docs, lines.join(members, "node", "left_semi")))
     outlines = candidates.select("node", F.struct(*_OUTLINE).alias("outline"), "line")
-    may_link, verify = partial(_may_link, min_similarity), partial(_verify, outlines, min_similarity)
-    roots = group_roots(members, Judge(outlines.drop("line"), may_link, verify))
+    may_link, verify = partial(_may_link, min_similarity, _WIDE_SKETCH), partial(_verify, outlines, min_similarity)
+    roots = group_roots(members, Judge(store(_wide_outlines(candidates)), may_link, verify))
 
     repeated = lines.where("copies > 1").select(*_LINE, "node")
     in_question = repeated.union(candidates.where("copies = 1").select(*_LINE, "node"))
@@ -72,60 +66,64 @@ def remove_repeated_lines(
     return _without_lines(docs, store(_later_occurrences(occurrences, groups)))
 
 
-def hash_lines(docs: DataFrame) -> DataFrame:
-    """Each line with a word: its document key, ``line_no``, ``n_words``, ``simhash`` and a ``digest`` of its words.
+def hash_lines(docs: DataFrame, min_similarity: float) -> DataFrame:
+    """Each line with a word: its document key, ``line_no``, ``n_words``, ``digest``, ``sketch`` and ``buckets``.
 
-    A word's vote counts by its length, so that stop words do not make all lines alike. Only the rare long lines need
-    wide counters for their votes; the hash is the same either way.
+    Lines that reach ``min_similarity`` have a bucket in common. Each word flips one bit of the sketch.
     """
-    may_have_long_line = F.octet_length("text") >= _LONG_LINE_BYTES
-    is_long = F.octet_length("line") >= _LONG_LINE_BYTES
-    return _count_votes(docs, ~is_long, 16).union(_count_votes(docs.where(may_have_long_line), is_long, 32))
+    # Shorter n-grams are taken where the allowed edits could spoil all longer ones.
+    factors = [factor for size, factor in enumerate(_GRAM_FACTORS, 1) if size * (1 - min_similarity) <= 1]
+    levels = _commonness(docs)
+    level_of = F.split(F.lit(",".join(map(str, levels))), ",").cast("array<long>")
+    edge = F.array_repeat(F.lit(max(levels) << _HASH_BITS).cast("long"), len(factors) - 1)
+
+    def code(word: Column) -> Column:
+        own_hash = F.shiftrightunsigned(F.xxhash64(word), 64 - _HASH_BITS)
+        return F.shiftleft(level_of[_counter(word)], _HASH_BITS) + own_hash
+
+    def gram(at: Column) -> Column:
+        terms = (F.col("padded")[at + step] * factor for step, factor in enumerate(factors))
+        # An array that cannot hold a null is sorted much faster.
+        return F.coalesce(reduce(lambda one, other: one + other, terms), F.lit(0))
 
+    def flipped(bits: Column, own: Column) -> Column:
+        return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), own.bitwiseAND(63).cast("int")))
 
-def _count_votes(docs: DataFrame, is_wanted: Column, width: int) -> DataFrame:
-    """Each 64-bit sum holds the counters of several bits side by side, each ``width`` bits wide."""
     # The key hashes the whole text, so it is computed before the text becomes many rows.
     lines = keyed(docs, "text").select(*KEY, F.posexplode_outer(F.split(text(), "\n")).alias("line_no", "line"))
-    worded = lines.where(is_wanted).select(*KEY, "line_no", _words(F.col("line")).alias("words"))
-    line, seats = [*KEY, "line_no", "n_words"], range(_WORDS_PER_BALLOT)
-    starts = F.expr(f"IF(n_words > 0, sequence(0, n_words - 1, {_WORDS_PER_BALLOT}), NULL)")
-    votes = (
-        worded.withColumn("n_words", F.size("words"))
-        .withColumn("start", F.explode_outer(starts))
-        .where(F.isnotnull("start"))
-        .selectExpr(*line, "start", *(f"coalesce(get(words, start + {seat}), '') AS word{seat}" for seat in seats))
-        .withColumns({f"hash{seat}": F.xxhash64(f"word{seat}") for seat in seats})
-        .withColumns({f"weight{seat}": F.octet_length(f"word{seat}").cast("long") for seat in seats})
-        .withColumn("weight", F.expr(" + ".join(f"weight{seat}" for seat in seats)))
+    coded = (
+        lines.where(F.col("line").rlike(r"[\p{L}\p{M}\p{N}]"))
+        .select(*_PLACE, _words(F.col("line")).alias("words"))
+        .withColumns({"n_words": F.size("words"), "digest": F.xxhash64("words"), "codes": F.transform("words", code)})
+        .withColumn("padded", F.concat(edge, "codes", edge))
     )
-    ones, top = sum(1 << bit for bit in range(0, 64, width)), width - 2
+    sketch = F.aggregate("codes", F.lit(0).cast("long"), flipped)
+    grams = F.sort_array(F.transform(F.sequence(F.lit(0), F.size("padded") - len(factors)), gram))
+    buckets = F.array_distinct(F.slice(grams, 1, _most_spoilt(F.col("n_words"), len(factors), min_similarity) + 1))
+    return coded.select(*_PLACE, "n_words", "digest", sketch.alias("sketch"), buckets.alias("buckets"))
 
-    def ballot(bit: int) -> str:
-        return " + ".join(f"(shiftright(hash{seat}, {bit}) & {ones}) * weight{seat}" for seat in seats)
 
-    sums = [F.expr(f"sum({ballot(bit)}) AS votes{bit}") for bit in range(width)]
-    # With the bias added, a counter reaches bit ``top`` exactly if it holds the majority.
-    bias = F.expr(f"({(1 << top) - 1} - sum(weight) DIV 2) * {ones} AS bias")
-    bits = " | ".join(f"shiftleft(shiftright(votes{bit} + bias, {top}) & {ones}, {bit})" for bit in range(width))
-    digest = F.bit_xor(F.xxhash64("start", *(f"hash{seat}" for seat in seats))).alias("digest")
-    return votes.groupBy(*line).agg(digest, bias, *sums).select(*line, "digest", F.expr(bits).alias("simhash"))
+def _most_spoilt(n_words: Column, gram_words: int, min_similarity: float) -> Column:
+    """How many of a line's n-grams a similar line can lack.
 
-
-def block_masks(max_distance: int, n_blocks: int) -> list[int]:
-    """One signed 64-bit mask for each choice of blocks. Hashes within ``max_distance`` are equal under one of them."""
-    return [mask for masks in _masks_by_cell(max_distance, n_blocks).values() for mask in masks]
+    A longer partner is allowed more edits, but each word that it has more is an insertion, which spoils one n-gram
+    less. Each further edit takes at least ``gram_words`` more words, so only the first can raise the count.
+    """
+    edits = _allowed_edits(min_similarity, n_words)
+    longer = (gram_words * _allowed_edits(min_similarity, n_words + more) - more for more in range(1, gram_words + 1))
+    return F.greatest(gram_words * edits, *longer)
 
 
-def _masks_by_cell(max_distance: int, n_blocks: int) -> dict[int, list[int]]:
-    """``block_masks``, grouped under the mask of their leading blocks."""
+def _commonness(docs: DataFrame) -> list[int]:
+    """For each word counter, the logarithm of its count."""
+    some = docs.select("text").sample(min(1.0, _COUNTED_DOCUMENTS / max(docs.count(), 1)), seed=0)
+    words = some.select(F.explode(_words(text())).alias("word"))
+    counts = dict(words.groupBy(_counter(F.col("word"))).count().collect())
+    return [counts.get(counter, 0).bit_length() for counter in range(_WORD_COUNTERS)]
 
-    def mask_of(blocks: tuple[int, ...]) -> int:
-        mask = sum(1 << bit for bit in range(64) if bit % n_blocks in blocks)
-        return mask - (mask >> 63 << 64)
 
-    by_lead = groupby(combinations(range(n_blocks), n_blocks - max_distance), key=lambda choice: choice[:-1] or choice)
-    return {mask_of(lead): list(map(mask_of, choices)) for lead, choices in by_lead}
+def _counter(word: Column) -> Column:
+    return F.hash(word).bitwiseAND(_WORD_COUNTERS - 1)
 
 
 def _words(line: Column) -> Column:
@@ -134,38 +132,36 @@ def _words(line: Column) -> Column:
     return F.array_remove(F.split(F.concat_ws(" ", phrases), " "), "")
 
 
-def _block_members(lines: DataFrame, masks: dict[int, list[int]], min_similarity: float) -> DataFrame:
-    """The lines that may have a partner under a join key, with that ``bucket``.
+def _bucket_members(hashed: DataFrame, lines: DataFrame, min_similarity: float) -> DataFrame:
+    """The lines that may have a partner in one of their buckets, with that ``bucket``.
 
-    The buckets whose leading blocks are equal form a cell. A line crosses the shuffle once per cell and is copied into
-    its buckets afterwards. The lines of a hot cell stay where they are and are all kept, for ``group_roots`` to split.
+    The lines of a hot bucket stay where they are and are all kept, for ``group_roots`` to split.
     """
+    n_passes = min(total(hashed, F.size("buckets")) // _KEYS_PER_PASS + 1, _MAX_PASSES)
+    nodes = lines.select("place.*", "node").hint("shuffle_hash")
 
-    def masked(mask: int) -> Column:
-        return F.xxhash64(F.lit(mask), F.col("simhash").bitwiseAND(mask))
+    def members_of(buckets: Column) -> DataFrame:
+        numbered = hashed.withColumn("buckets", buckets).join(nodes, _PLACE)
+        return numbered.select(F.explode_outer("buckets").alias("bucket"), "node", *_OUTLINE)
 
-    own_cells = F.array(*(F.hash(masked(lead)) for lead in masks))
-    cells = lines.select("node", *_OUTLINE, F.posexplode(own_cells).alias("lead", "cell"))
-    own = (F.when(F.col("lead") == lead, F.array(*map(masked, group))) for lead, group in enumerate(masks.values()))
-    bucket = F.explode_outer(F.coalesce(*own)).alias("bucket")
-    hot_cells = find_hot_keys(cells, ["cell"])
-    is_hot = F.lit(False) if hot_cells is None else hot_cells
-    gathered = cells.where(~is_hot).repartition("cell").select("cell", bucket, "node", *_OUTLINE)
-    members = _with_company(gathered, min_similarity).union(cells.where(is_hot).select(bucket, "node"))
-    return members.withColumns({"probes": F.lit(True), "listed": F.lit(True)})
+    def in_pass(number: int) -> Column:
+        return F.filter("buckets", lambda bucket: bucket % n_passes == number)
 
+    hot = find_hot_keys(hashed.sample(1 / n_passes, seed=0).select(F.explode("buckets").alias("bucket")), ["bucket"])
+    is_hot = F.lit(False) if hot is None else hot
+    found = [_with_company(members_of(in_pass(number)).where(~is_hot), min_similarity) for number in range(n_passes)]
+    if hot is not None:
+        found.append(members_of(F.col("buckets")).where(hot).select("bucket", "node"))
+    return reduce(DataFrame.union, map(store, found)).withColumns({"probes": F.lit(True), "listed": F.lit(True)})
 
-def _with_company(members: DataFrame, min_similarity: float) -> DataFrame:
-    """The members that may link with another of their bucket. Each search ends at the first such partner.
 
-    The join keys are two 32-bit numbers, which Spark packs into one and looks up in its faster kind of hash table. If
-    two buckets get the same keys, a member may be kept in vain, but none is lost.
-    """
-    members = members.withColumn("slot", F.hash("bucket"))
+def _with_company(members: DataFrame, min_similarity: float) -> DataFrame:
+    """The members that may link with another of their bucket. Each search ends at the first such partner."""
+    members = members.repartition("bucket")
     others = members.toDF(*(f"other_{name}" for name in members.columns))
     other_outline = F.struct(*(F.col(f"other_{name}").alias(name) for name in _OUTLINE))
-    meet = F.expr("cell = other_cell AND slot = other_slot AND node != other_node")
-    is_partner = meet & _may_link(min_similarity, F.struct(*_OUTLINE), other_outline)
+    meet = F.expr("bucket = other_bucket AND node != other_node")
+    is_partner = meet & _may_link(min_similarity, ["sketch"], F.struct(*_OUTLINE), other_outline)
     return members.join(others.hint("shuffle_hash"), is_partner, "left_semi").select("bucket", "node")
 
 
@@ -180,21 +176,37 @@ def _with_text(docs: DataFrame, lines: DataFrame) -> DataFrame:
     return texts.select(F.inline(let(F.split("text", "\n"), picked)))
 
 
-def _allowed_edits(min_similarity: float, one: Column, other: Column) -> Column:
-    return F.floor(F.greatest(one.n_words, other.n_words) * (1 - min_similarity) + 1e-9).cast("int")
+def _wide_outlines(lines: DataFrame) -> DataFrame:
+    """Each line's length and a sketch of 512 bits, which also tells apart lines that are too long for one of 64."""
+    words = lines.select("node", "n_words", F.explode_outer(_words(F.col("line"))).alias("word"))
+    bits = words.withColumn("bit", F.pmod(F.hash("word"), 64 * len(_WIDE_SKETCH)))
+    flip = F.expr("shiftleft(1L, bit % 64)")
+    parts = (
+        F.bit_xor(F.when(F.shiftright("bit", 6) == part, flip).otherwise(0)).alias(name)
+        for part, name in enumerate(_WIDE_SKETCH)
+    )
+    return bits.groupBy("node", "n_words").agg(F.struct("n_words", *parts).alias("outline")).drop("n_words")
+
+
+def _allowed_edits(min_similarity: float, n_words: Column) -> Column:
+    return F.floor(n_words * (1 - min_similarity) + 1e-9).cast("int")
 
 
-def _may_link(min_similarity: float, one: Column, other: Column) -> Column:
-    is_close = F.bit_count(one.simhash.bitwiseXOR(other.simhash)) <= CHANCE_DISTANCE
-    return is_close & (F.abs(one.n_words - other.n_words) <= _allowed_edits(min_similarity, one, other))
+def _may_link(min_similarity: float, sketch: list[str], one: Column, other: Column) -> Column:
+    """Holds for all similar lines: a replaced word flips at most two bits of the sketch, and an added word one."""
+    allowed = _allowed_edits(min_similarity, F.greatest(one.n_words, other.n_words))
+    n_added = F.abs(one.n_words - other.n_words)
+    n_flipped = sum(F.bit_count(one[part].bitwiseXOR(other[part])) for part in sketch)
+    return (n_added <= allowed) & (n_flipped <= 2 * allowed - n_added)
 
 
 def _verify(lines: DataFrame, min_similarity: float, pairs: DataFrame) -> DataFrame:
     for end in PAIR:
         pairs = pairs.join(lines.toDF(end, f"{end}_outline", f"{end}_line"), end)
     outlines = F.col("low_outline"), F.col("high_outline")
-    is_similar = is_within_edits(F.col("low_line"), F.col("high_line"), _allowed_edits(min_similarity, *outlines))
-    return pairs.where(F.when(_may_link(min_similarity, *outlines), is_similar)).select(*PAIR)
+    allowed = _allowed_edits(min_similarity, F.greatest(*(outline.n_words for outline in outlines)))
+    is_similar = is_within_edits(F.col("low_line"), F.col("high_line"), allowed)
+    return pairs.where(F.when(_may_link(min_similarity, ["sketch"], *outlines), is_similar)).select(*PAIR)
 
 
 def is_within_edits(one: Column, other: Column, allowed: Column) -> Column:

@@ -5,13 +5,10 @@ import re
 from itertools import combinations
 
 import pytest
-from hypothesis import given
-from hypothesis import strategies as st
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
 
 from snapharbor.llm import line_dedup
-from snapharbor.llm.line_dedup import CHANCE_DISTANCE, block_masks, hash_lines, is_within_edits, remove_repeated_lines
+from snapharbor.llm.line_dedup import hash_lines, is_within_edits, remove_repeated_lines
 from tests.helpers import assert_same_rows
 from tests.llm.corpora import components, corpus, edited, prose
 
@@ -20,12 +17,6 @@ def normalised(line):
     return re.findall(r"[^\W_]+", line.lower())
 
 
-def simhash(words):
-    votes = [(xxh64_intdigest(word.encode(), seed=42), len(word.encode())) for word in words]
-    bits = sum(1 << bit for bit in range(64) if sum(size if own >> bit & 1 else -size for own, size in votes) > 0)
-    return bits - (bits >> 63 << 64)
-
-
 def word_edits(one, other):
     costs = list(range(len(other) + 1))
     for row, word in enumerate(one, 1):
@@ -37,12 +28,10 @@ def word_edits(one, other):
 
 def by_all_pairs(docs):
     places = [(doc_id, at, normalised(line)) for doc_id, text in docs for at, line in enumerate(text.split("\n"))]
-    hashes, masks = [simhash(words) for *_, words in places], block_masks(3, 5)
 
     def is_linked(a, b):
-        differing, one, other = (hashes[a] ^ hashes[b]) % 2**64, places[a][2], places[b][2]
-        is_candidate = differing.bit_count() <= CHANCE_DISTANCE and not all(differing & mask for mask in masks)
-        return is_candidate and 5 * word_edits(one, other) <= max(len(one), len(other))
+        one, other = places[a][2], places[b][2]
+        return not set(one).isdisjoint(other) and 5 * word_edits(one, other) <= max(len(one), len(other))
 
     groups = components(len(places), [pair for pair in combinations(range(len(places)), 2) if is_linked(*pair)])
     firsts = {places[min(group)][:2] for group in groups}
@@ -53,7 +42,8 @@ def by_all_pairs(docs):
 @pytest.mark.parametrize("has_hot_cells", [False, True])
 def test_removal_matches_all_pairs(spark, monkeypatch, has_hot_cells):
     if has_hot_cells:
-        monkeypatch.setattr(line_dedup, "find_hot_keys", lambda rows, key: F.col("cell") % 2 == 0)
+        monkeypatch.setattr(line_dedup, "find_hot_keys", lambda rows, key: F.col("bucket") % 2 == 0)
+        monkeypatch.setattr(line_dedup, "_KEYS_PER_PASS", 2_000)
     rng = random.Random(4)
     origins = [prose(rng, size) for size in (2, 6, 15, 30, 50, 50, 80)]
     lines = [edited(rng, rng.choice(origins), rng.randint(0, 3)) or ["word"] for _ in range(240)]
@@ -86,10 +76,16 @@ def test_odd_rows_have_their_stated_results(spark):
     assert_same_rows(result, corpus(spark, [(doc_id, text) for doc_id, _, text in before_and_after]))
 
 
-def test_the_hash_is_the_weighted_majority_of_the_words(spark):
-    lines = [" ".join(prose(random.Random(size), size)) for size in (1, 2, 3, 40, 2_300, 10_000)] + ["a", "a b"]
-    hashed = hash_lines(corpus(spark, [(1, "\n".join([*lines, "", "?"]))]))
-    assert_same_rows(hashed.select("line_no", "simhash"), list(enumerate(simhash(line.split()) for line in lines)))
+def test_lines_with_every_fifth_word_changed_are_removed_and_with_one_more_kept(spark):
+    rng = random.Random(5)
+    origins = [prose(rng, size) for size in (5, 6, 10, 15, 24, 50, 100, 400)]
+
+    def changed(words, *more):
+        return [prose(rng, 1)[0] if at % 5 == 4 or at in more else word for at, word in enumerate(words)]
+
+    versions = [origins, [changed(words) for words in origins], [changed(words, 0) for words in origins]]
+    docs = [(doc_id, "\n".join(map(" ".join, lines))) for doc_id, lines in enumerate(versions)]
+    assert_same_rows(remove_repeated_lines(corpus(spark, docs)).select("doc_id", "text"), docs[::2])
 
 
 def test_the_shortcuts_agree_with_counting_every_edit(spark):
@@ -107,9 +103,16 @@ def test_the_shortcuts_agree_with_counting_every_edit(spark):
     assert judged.where(~verdict.eqNullSafe(F.col("expected"))).collect() == []
 
 
-@given(st.sets(st.integers(0, 63), max_size=3), st.integers(4, 8))
-def test_hashes_within_the_distance_share_a_join_key(flipped, n_blocks):
-    assert not all(sum(1 << bit for bit in flipped) & mask for mask in block_masks(3, n_blocks))
+@pytest.mark.parametrize("percent", [30, 50, 67, 80, 90, 100])
+def test_similar_lines_share_a_join_key(spark, percent):
+    rng = random.Random(percent)
+    origins = [rng.choices(prose(rng, rng.choice([2, 5, 50])), k=rng.randint(1, 25)) for _ in range(2_000)]
+    pairs = [(words, edited(rng, words, rng.randint(0, len(words) * (100 - percent) // 70 + 1))) for words in origins]
+    similar = [pair for pair in pairs if 100 * word_edits(*pair) <= (100 - percent) * max(map(len, pair))]
+    docs = corpus(spark, [(doc_id, "\n".join(map(" ".join, pair))) for doc_id, pair in enumerate(similar)])
+    buckets = {(row.doc, row.line_no): set(row.buckets) for row in hash_lines(docs, percent / 100).collect()}
+    assert len(similar) > 500
+    assert [pair for doc_id, pair in enumerate(similar) if not buckets[doc_id, 0] & buckets[doc_id, 1]] == []
 
 
 def test_an_empty_corpus_stays_empty(spark):
