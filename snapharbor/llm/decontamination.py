@@ -41,13 +41,13 @@ class Leak:
     A passage is aligned if it shares two rare n-grams of ``seed_words`` words with the item, or a quarter of the item's
     n-grams of any frequency. The second way finds an item that is common only because it leaked so often. An n-gram is
     rare up to ``rare_share`` of the corpus's words. The alignment must score ``min_similarity`` of a perfect copy, or
-    as much as ``min_words`` words copied in a row.
+    as much as ``min_words`` words copied in a row, so that a fragment counts however long its item is.
     """
 
     seed_words: int = 3
     rare_share: float = 1e-6
     min_similarity: float = 0.5
-    min_words: int = 25
+    min_words: int = 8
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, leak: Leak = Leak(), block_bytes: int = BLOCK_BYTES) -> DataFrame:
