@@ -1,7 +1,7 @@
 """Find benchmark items in training documents, also where they were edited, by seeding and aligning.
 
-Word n-grams join documents to items. Those that are rare in the corpus are strong evidence, and the hits on nearby
-diagonals propose a passage. Smith-Waterman alignment of the passage with the whole item gives its score.
+Word n-grams join documents to items, and the hits on nearby diagonals propose a passage. Smith-Waterman alignment of
+the passage with the whole item gives its score.
 
 The benchmark is indexed in blocks of bounded size that are sent to the documents, so the corpus is never shuffled.
 """
@@ -38,14 +38,13 @@ _MAX_ITEMS_PER_SEED = 16
 class Leak:
     """What counts as a copy of an item.
 
-    A passage is aligned if it shares two rare n-grams of ``seed_words`` words with the item, or a quarter of the item's
-    n-grams of any frequency. The second way finds an item that is common only because it leaked so often. An n-gram is
-    rare up to ``rare_share`` of the corpus's words. The alignment must score ``min_similarity`` of a perfect copy, or
-    as much as ``min_words`` words copied in a row, so that a fragment counts however long its item is.
+    A passage is aligned if it shares two n-grams of ``seed_words`` words with the item, or one if the item has at most
+    four. How often they occur in the corpus does not matter, as an item may be common only because it leaked so often.
+    The alignment must score ``min_similarity`` of a perfect copy, or as much as ``min_words`` words copied in a row, so
+    that a fragment counts however long its item is.
     """
 
     seed_words: int = 3
-    rare_share: float = 1e-6
     min_similarity: float = 0.5
     min_words: int = 8
 
@@ -115,13 +114,12 @@ class _ItemIndex:
 
 
 def _matches(docs: DataFrame, benchmark: DataFrame, leak: Leak, block_bytes: int) -> DataFrame:
-    """Every passage that copies an item. Each block takes one pass to count its n-grams and one to align."""
+    """Every passage that copies an item. Each block takes one pass over the corpus."""
     texts = keyed(docs, F.make_valid_utf8(text()).alias("text"))
     found = [no_rows(docs.sparkSession, _MATCHES)]
     for items in _blocks(benchmark, block_bytes):
         index = _ItemIndex(items, leak.seed_words)
-        is_rare = _rare_grams(texts.select("text"), index, leak)
-        found.append(store(map_batches(texts, _align_passages, _MATCHES, index=index, is_rare=is_rare, leak=leak)))
+        found.append(store(map_batches(texts, _align_passages, _MATCHES, index=index, leak=leak)))
     return reduce(DataFrame.union, found)
 
 
@@ -134,15 +132,6 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
     return filter(len, (items.where(own_block == block).toArrow() for block in range(n_blocks)))
 
 
-def _rare_grams(texts: DataFrame, index: _ItemIndex, leak: Leak) -> np.ndarray:
-    """Count the block's n-grams in the whole corpus. The number after the last n-gram's counts all words."""
-    counted = map_batches(texts, _count_grams, "gram long, n long", index=index, leak=leak)
-    totals = counted.groupBy("gram").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(len(index.offsets), np.int64)
-    counts[totals["gram"].to_numpy()] = totals["n"].to_numpy()
-    return counts[:-1] <= 2 + leak.rare_share * counts[-1]
-
-
 def _hits(words: Words, hashes: np.ndarray, index: _ItemIndex, seed_words: int) -> tuple[np.ndarray, ...]:
     """The row, word number and n-gram number of each place where a text has one of the block's n-grams."""
     at, gram = index.grams.find(arrays.window_hashes(hashes, seed_words))
@@ -151,28 +140,20 @@ def _hits(words: Words, hashes: np.ndarray, index: _ItemIndex, seed_words: int)
     return row[is_inside], at[is_inside], gram[is_inside]
 
 
-def _count_grams(batch: pa.RecordBatch, index: _ItemIndex, leak: Leak) -> Output:
-    words = folded_words(batch["text"])
-    grams, counts = np.unique(_hits(words, words.hashes(), index, leak.seed_words)[2], return_counts=True)
-    yield np.append(grams, len(index.grams.hashes)), np.append(counts, words.offsets[-1])
-
-
-def _seeded_passages(
-    words: Words, hashes: np.ndarray, index: _ItemIndex, is_rare: np.ndarray, seed_words: int
-) -> tuple[np.ndarray, ...]:
+def _seeded_passages(words: Words, hashes: np.ndarray, index: _ItemIndex, seed_words: int) -> tuple[np.ndarray, ...]:
     """The row, item, first word and length of each passage with enough seeds."""
     row, at, gram = _hits(words, hashes, index, seed_words)
     n_entries = np.diff(index.offsets)[gram]
     hit, entry = arrays.owners(n_entries), arrays.ranges(index.offsets[gram], n_entries)
-    seeds = np.stack([row[hit], index.item[entry], at[hit] - index.at[entry], is_rare[gram[hit]]])
-    row, item, diagonal, rare = seeds[:, np.lexsort(seeds[2::-1])]
+    seeds = np.stack([row[hit], index.item[entry], at[hit] - index.at[entry]])
+    row, item, diagonal = seeds[:, np.lexsort(seeds[2::-1])]
 
     # Seeds chain up while their diagonals are close. A chain of many copies in a row is cut, to bound a passage.
     slack = index.lengths[item] // 2 + 2
     chains = arrays.run_offsets(row, item, np.cumsum(np.diff(diagonal, prepend=0) > slack))
     chain = arrays.owners(np.diff(chains))
     groups = arrays.run_offsets(chain, (diagonal - diagonal[chains[chain]]) // (4 * slack))
-    is_seeded = (arrays.sums(rare, groups) >= 2) | (4 * np.diff(groups) >= index.n_grams[item[groups[:-1]]])
+    is_seeded = (np.diff(groups) >= 2) | (index.n_grams[item[groups[:-1]]] <= 4)
     first, last = groups[:-1][is_seeded], groups[1:][is_seeded] - 1
 
     row, item = row[first], item[first]
@@ -181,10 +162,10 @@ def _seeded_passages(
     return row, item, start, stop - start
 
 
-def _align_passages(batch: pa.RecordBatch, index: _ItemIndex, is_rare: np.ndarray, leak: Leak) -> Output:
+def _align_passages(batch: pa.RecordBatch, index: _ItemIndex, leak: Leak) -> Output:
     words = folded_words(batch["text"])
     hashes = words.hashes()
-    passages = np.stack(_seeded_passages(words, hashes, index, is_rare, leak.seed_words))
+    passages = np.stack(_seeded_passages(words, hashes, index, leak.seed_words))
     passages = passages[:, np.argsort(-passages[3])]
     while passages.size:
         (row, item, start, length), passages = np.hsplit(passages, [_CELLS_PER_PASS // passages[3, 0] + 1])

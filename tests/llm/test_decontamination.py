@@ -55,6 +55,16 @@ def test_an_item_that_leaked_everywhere_is_found_but_a_common_phrase_is_not(spar
     assert_same_rows(kept, corpus(spark, docs[::2]))
 
 
+def test_edited_and_partial_copies_are_found_however_often_the_item_leaked(spark):
+    rng = random.Random(3)
+    short, long = prose(rng, 41), prose(rng, 120)
+    changed = [prose(rng, 1)[0] if at % 4 == 3 else word for at, word in enumerate(short)]
+    copies = [short, long] * 10 + [changed, long[40:65], long[:8]]
+    docs = [(at, " ".join(prose(rng, 10) + copy + prose(rng, 10))) for at, copy in enumerate([long[:7], *copies])]
+    kept = drop_leaks(corpus(spark, docs), corpus(spark, [(1, " ".join(short)), (2, " ".join(long))], "item_id"))
+    assert_same_rows(kept.select("doc_id", "text"), docs[:1])
+
+
 def test_odd_rows_have_their_stated_results(spark):
     rng = random.Random(2)
     item, unnamed, long = (" ".join(prose(rng, size)).replace("ß", "s") for size in (20, 20, 100_000))
