@@ -30,7 +30,8 @@ _MATCHES = f"{KEY_SCHEMA}, item_id long, score int, similarity double, start int
 
 _CELLS_PER_PASS = 1 << 16
 
-# An n-gram in more items than this is their common wording. It seeds only items that consist mostly of such.
+# An n-gram that the whole benchmark uses more often is its common wording, which is no sign of any one item. It seeds
+# only items that consist mostly of such, but counts in every alignment.
 _MAX_ITEMS_PER_SEED = 16
 
 
@@ -38,7 +39,7 @@ _MAX_ITEMS_PER_SEED = 16
 class Leak:
     """What counts as a copy of an item.
 
-    A passage is aligned if it shares two n-grams of ``seed_words`` words with the item, or one if the item has at most
+    A passage is aligned if it shares two seeds of ``seed_words`` words with the item, or one if the item has at most
     four. How often they occur in the corpus does not matter, as an item may be common only because it leaked so often.
     The alignment must score ``min_similarity`` of a perfect copy, or as much as ``min_words`` words copied in a row, so
     that a fragment counts however long its item is.
@@ -94,22 +95,24 @@ def smith_waterman(items: np.ndarray, passages: np.ndarray) -> tuple[np.ndarray,
 class _ItemIndex:
     """One block of items. N-gram ``g`` has entries ``offsets[g]`` to ``offsets[g + 1]`` of ``item`` and ``at``."""
 
-    def __init__(self, items: pa.Table, seed_words: int):
+    def __init__(self, items: pa.Table, common: pa.Table, seed_words: int):
         words = folded_words(items["text"].combine_chunks())
         self.ids, self.words, self.starts = items["item_id"].combine_chunks(), words.hashes(), words.offsets
         self.lengths = np.diff(words.offsets)
-        self.n_grams = np.maximum(self.lengths - seed_words + 1, 0)
-        item, at = arrays.owners(self.n_grams), arrays.ranges(0, self.n_grams)
-        hashes = arrays.window_hashes(self.words, seed_words)[self.starts[item] + at]
+        n_grams, item, at, hashes = _grams(words, seed_words)
         self.grams = arrays.HashSet(hashes)
 
         gram = self.grams.find(hashes)[1]
-        uses = np.bincount(gram)[gram]
-        middle = arrays.offsets_of(self.n_grams)[item] + self.n_grams[item] // 2
+        common_uses = np.zeros(len(self.grams.hashes), np.int64)
+        listed, own = self.grams.find(common["gram"].to_numpy().view(np.uint64))
+        common_uses[own] = common["uses"].to_numpy()[listed]
+        uses = common_uses[gram]
+        middle = arrays.offsets_of(n_grams)[item] + n_grams[item] // 2
         median_uses = uses[np.lexsort((uses, item))][middle]
         entries = np.flatnonzero(uses <= np.maximum(median_uses, _MAX_ITEMS_PER_SEED))
         entries = entries[np.argsort(gram[entries])]
         self.item, self.at = item[entries], at[entries]
+        self.n_seeds = np.bincount(self.item, minlength=len(items))
         self.offsets = arrays.offsets_of(np.bincount(gram[entries], minlength=len(self.grams.hashes)))
 
 
@@ -117,19 +120,42 @@ def _matches(docs: DataFrame, benchmark: DataFrame, leak: Leak, block_bytes: int
     """Every passage that copies an item. Each block takes one pass over the corpus."""
     texts = keyed(docs, F.make_valid_utf8(text()).alias("text"))
     found = [no_rows(docs.sparkSession, _MATCHES)]
-    for items in _blocks(benchmark, block_bytes):
-        index = _ItemIndex(items, leak.seed_words)
+    for items, common in _blocks(benchmark, leak.seed_words, block_bytes):
+        index = _ItemIndex(items, common, leak.seed_words)
         found.append(store(map_batches(texts, _align_passages, _MATCHES, index=index, leak=leak)))
     return reduce(DataFrame.union, found)
 
 
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
-    """The distinct items, hashed into as many blocks as their measured size needs."""
+def _blocks(benchmark: DataFrame, seed_words: int, block_bytes: int) -> Iterator[tuple[pa.Table, pa.Table]]:
+    """The distinct items, hashed into as many blocks as their measured size needs.
+
+    With each block comes its share of the common wording: each such ``gram`` and its ``uses`` in the whole benchmark.
+    """
     items = benchmark.select(F.col("item_id").cast("long"), F.make_valid_utf8(text()).alias("text")).distinct()
     n_bytes = items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0
     n_blocks = -(-n_bytes // block_bytes)
-    own_block = F.pmod(F.xxhash64("item_id", "text"), n_blocks)
-    return filter(len, (items.where(own_block == block).toArrow() for block in range(n_blocks)))
+    if not n_blocks:
+        return
+    items = items.withColumn("block", F.pmod(F.xxhash64("item_id", "text"), n_blocks))
+    grams = map_batches(items, _list_grams, "block long, gram long", seed_words=seed_words)
+    counted = grams.groupBy("gram").agg(F.count("*").alias("uses"), F.collect_set("block").alias("blocks"))
+    common = store(counted.where(F.col("uses") > _MAX_ITEMS_PER_SEED))
+    for block in range(n_blocks):
+        own_items = items.where(F.col("block") == block).toArrow()
+        if len(own_items):
+            yield own_items, common.where(F.array_contains("blocks", block)).drop("blocks").toArrow()
+
+
+def _grams(words: Words, seed_words: int) -> tuple[np.ndarray, ...]:
+    """How many n-grams each text has, and the row, word number and hash of each."""
+    n_grams = np.maximum(np.diff(words.offsets) - seed_words + 1, 0)
+    row, at = arrays.owners(n_grams), arrays.ranges(0, n_grams)
+    return n_grams, row, at, arrays.window_hashes(words.hashes(), seed_words)[words.offsets[row] + at]
+
+
+def _list_grams(batch: pa.RecordBatch, seed_words: int) -> Output:
+    _, row, _, hashes = _grams(folded_words(batch["text"]), seed_words)
+    yield batch["block"].take(row), hashes
 
 
 def _hits(words: Words, hashes: np.ndarray, index: _ItemIndex, seed_words: int) -> tuple[np.ndarray, ...]:
@@ -153,7 +179,7 @@ def _seeded_passages(words: Words, hashes: np.ndarray, index: _ItemIndex, seed_w
     chains = arrays.run_offsets(row, item, np.cumsum(np.diff(diagonal, prepend=0) > slack))
     chain = arrays.owners(np.diff(chains))
     groups = arrays.run_offsets(chain, (diagonal - diagonal[chains[chain]]) // (4 * slack))
-    is_seeded = (np.diff(groups) >= 2) | (index.n_grams[item[groups[:-1]]] <= 4)
+    is_seeded = (np.diff(groups) >= 2) | (index.n_seeds[item[groups[:-1]]] <= 4)
     first, last = groups[:-1][is_seeded], groups[1:][is_seeded] - 1
 
     row, item = row[first], item[first]

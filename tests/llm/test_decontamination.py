@@ -65,6 +65,18 @@ def test_edited_and_partial_copies_are_found_however_often_the_item_leaked(spark
     assert_same_rows(kept.select("doc_id", "text"), docs[:1])
 
 
+@pytest.mark.parametrize("block_bytes", [1 << 20, 2000])
+def test_common_wording_is_judged_alike_in_any_number_of_blocks(spark, block_bytes):
+    rng = random.Random(4)
+    opening = prose(rng, 10)
+    items = [opening + prose(rng, 12) for _ in range(20)] + [opening[:5] + prose(rng, 4)]
+    changed = [prose(rng, 1)[0] if at in (12, 15, 18, 21) else word for at, word in enumerate(items[7])]
+    texts = [prose(rng, 10) + copy + prose(rng, 10) for copy in (opening, changed, items[20][:6])]
+    docs, benchmark = (list(enumerate(map(" ".join, word_lists))) for word_lists in (texts, items))
+    found = find_leaks(corpus(spark, docs), corpus(spark, benchmark, "item_id"), block_bytes=block_bytes)
+    assert_same_rows(found.select("doc_id", "item_id"), [(0, None), (1, 7), (2, 20)])
+
+
 def test_odd_rows_have_their_stated_results(spark):
     rng = random.Random(2)
     item, unnamed, long = (" ".join(prose(rng, size)).replace("ß", "s") for size in (20, 20, 100_000))
