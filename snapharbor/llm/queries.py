@@ -111,11 +111,21 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_urls(pages, labelled.selectExpr("url", "quality = 0 OR toxic = 1 AS is_bad"), URL_RULES)
 
 
+def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Tokenize and pack ``docs``. Each piece keeps its ``ids``, ready for ``assemble_sequences``."""
+    return pack_pieces(_checked_pieces(docs, tokenizer_dir), SEQUENCE_TOKENS)
+
+
 def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Tokenize and pack ``docs``, with a checksum for each piece's ids. The folder defaults to TOKENIZER_DIR."""
+    """``packed_pieces`` with only the checksum of each piece's ids."""
+    return pack_pieces(_checked_pieces(docs, tokenizer_dir).drop("ids"), SEQUENCE_TOKENS)
+
+
+def _checked_pieces(docs: DataFrame, tokenizer_dir: str | None) -> DataFrame:
+    """Tokenize ``docs``, with a checksum for each piece's ids. The folder defaults to TOKENIZER_DIR."""
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     pieces = token_pieces(docs, tokenizer_file, END_OF_DOCUMENT_ID, SEQUENCE_TOKENS)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def with_fresh_length(docs: DataFrame) -> DataFrame:
