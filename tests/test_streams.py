@@ -9,10 +9,10 @@ import pytest
 
 from snapharbor.domain import CHARACTERS, REQUEST_KEY
 from snapharbor.operators.keyed import narrow_to_batch
-from snapharbor.operators.messages import valid_messages
+from snapharbor.operators.messages import expand_calls, valid_messages
 from snapharbor.plain_sql import plain_sql
 from snapharbor.plans.promotion.jobs import promote
-from snapharbor.sources.api import NO_REPLY, RecordedApi
+from snapharbor.sources.api import NO_REPLY, QUEUE_FILE, RecordedApi, RecordedBacklog, with_queue_file
 from snapharbor.sources.inputs import read_table
 from snapharbor.sources.queues import FileQueue, replay_queue
 from snapharbor.sources.replay import replay_table
@@ -136,3 +136,21 @@ def test_streamed_snapshots_are_promoted(spark, warehouse, tmp_path):
     queries.stream_stage_landed_objects(spark, data_dir, warehouse.folder)
     promote(warehouse)
     assert_same_rows(warehouse.target(CHARACTERS).read().select("ocid"), [("o",)])
+
+
+def test_a_backlog_is_matched_once_and_each_batch_reads_only_its_own_answers(spark, awkward_dir, tmp_path):
+    replies, messages = (read_table(spark, awkward_dir, name) for name in ("detail_replies", "request_queue"))
+    queue, readings = FileQueue(spark, str(tmp_path), messages_per_file=messages.count() // 2 + 1), []
+    api, by_week = RecordedBacklog(replies, lambda: readings.append(1) or queue.read()), RecordedApi(replies)
+    seen = set()
+    for delivery in (1, 2):
+        queue.deliver(messages.coalesce(1))
+        calls = expand_calls(valid_messages(with_queue_file(queue.read()))).drop("headers")
+        arrived = {row[0] for row in calls.select(QUEUE_FILE).distinct().collect()} - seen
+        for number in arrived:
+            plan = final_plan(api.answer(calls.where(calls[QUEUE_FILE] == number)))
+            assert re.search(rf"PartitionFilters: .*{number}", plan) and "detail_replies" not in plan
+        assert len(arrived) == 2 and len(readings) == delivery
+        seen |= arrived
+    assert_same_rows(api.answer(calls), by_week.answer(calls))
+    assert api.answer(calls.limit(0)).isEmpty()
