@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from snapharbor.llm import line_dedup
 from snapharbor.llm.line_dedup import hash_lines, is_within_edits, remove_repeated_lines
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, final_plan
 from tests.llm.corpora import components, corpus, edited, prose
 
 
@@ -117,3 +117,52 @@ def test_similar_lines_share_a_join_key(spark, percent):
 
 def test_an_empty_corpus_stays_empty(spark):
     assert remove_repeated_lines(corpus(spark, [])).count() == 0
+
+
+def test_a_line_sends_its_join_keys_through_one_shuffle_however_often_it_occurs(spark, monkeypatch):
+    passes, with_company = [], line_dedup._with_company
+
+    def watched(members, *settings):
+        found = with_company(members, *settings)
+        passes.append((members.count(), final_plan(found).partition("== Initial Plan ==")[0]))
+        return found
+
+    monkeypatch.setattr(line_dedup, "_with_company", watched)
+    words = prose(random.Random(6), 20)
+    docs = list(enumerate([" ".join(words)] * 50 + [" ".join(words[1:])]))
+    assert_same_rows(remove_repeated_lines(corpus(spark, docs)).select("doc_id", "text"), docs[:1])
+    ((n_keys, plan),) = passes
+    assert n_keys < 2 * len(words)
+    assert len(re.findall(r"- Exchange", plan)) == plan.count("ReusedExchange") == 1
+
+
+def test_long_lines_that_share_a_phrase_are_told_apart_without_their_text(spark, monkeypatch):
+    with_text, with_ends = [], line_dedup._with_ends
+
+    def watched(pairs, nodes):
+        with_text.extend([pairs.count()] if "letters" in nodes.columns else [])
+        return with_ends(pairs, nodes)
+
+    monkeypatch.setattr(line_dedup, "_with_ends", watched)
+    rng = random.Random(7)
+    phrase = prose(rng, 40)
+    lines = [phrase + prose(rng, size - 40) for size in (128, 2_048) for _ in range(8)]
+    # The copies are longer than their originals, so that they have wider sketches.
+    copies = [lines[0] + prose(rng, 32), lines[-1] + prose(rng, 512)]
+    docs = list(enumerate(map(" ".join, lines + copies)))
+    monkeypatch.setattr(line_dedup, "_commonness", lambda _: [0] * line_dedup._WORD_COUNTERS)
+    assert_same_rows(remove_repeated_lines(corpus(spark, docs)).select("doc_id", "text"), docs[: len(lines)])
+    assert sum(with_text) == len(copies)
+
+
+def test_pairs_that_are_verified_in_several_passes_are_all_judged(spark):
+    rng = random.Random(8)
+    origin = prose(rng, 20)
+    lines = [edited(rng, origin, n_edits) for n_edits in (0, 1, 2, 3, 4, 6, 9)]
+    nodes = [(node, len(words), " ".join(words)) for node, words in enumerate(lines)]
+    texts = line_dedup._with_letters(spark.createDataFrame(nodes, "node long, n_words int, line string"))
+    pairs = {(a, b): (lines[a], lines[b]) for a, b in combinations(range(len(lines)), 2)}
+    similar = [pair for pair, ends in pairs.items() if 5 * word_edits(*ends) <= max(map(len, ends))]
+    asked = spark.createDataFrame(list(pairs), "low long, high long")
+    assert 3 <= len(similar) < len(pairs)
+    assert_same_rows(line_dedup._verify(texts, line_dedup._fine_sketches(texts), 0.8, 50, asked), similar)
