@@ -11,9 +11,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from snapharbor.llm import queries
+from snapharbor.llm import packing, queries
 from snapharbor.llm.packing import assemble_sequences, best_fit, exact_patterns, fit_repeats, pack_pieces, plan_layouts
 from snapharbor.llm.tokenization import ID_TYPE, token_pieces
+from snapharbor.operators.running import with_position
 from tests.helpers import assert_same_rows, rows
 from tests.llm.corpora import corpus, prose, read_docs
 
@@ -104,3 +105,18 @@ def test_the_query_packs_all_documents_almost_without_waste(spark, sample_dir):
     assert_same_rows(packed.drop("sequence_id", "offset"), expected)
     lengths = sequence_lengths(packed)
     assert max(lengths) == 1024 and sum(lengths) > 0.98 * 1024 * len(lengths)
+
+
+def test_pieces_are_numbered_without_their_token_ids(spark, monkeypatch):
+    numbered = []
+
+    def watched(pieces, *order):
+        numbered.append(pieces.schema.simpleString())
+        return with_position(pieces, *order)
+
+    monkeypatch.setattr(packing, "with_position", watched)
+    pieces = [(1, 0, 3, b"a"), (1, 0, 3, b"a"), (1, 0, 3, b"b"), (None, 0, 5, b"c"), (None, 0, 2, b"d")]
+    packed = pack_pieces(spark.createDataFrame(pieces, "doc_id long, piece int, length long, ids binary"), 8)
+    assert_same_rows(packed.drop("sequence_id", "offset"), pieces)
+    assert sequence_lengths(packed) == [8, 8]
+    assert len(numbered) == 1 and "binary" not in numbered[0]
