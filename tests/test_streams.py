@@ -16,6 +16,7 @@ from snapharbor.sources.api import NO_REPLY, QUEUE_FILE, RecordedApi, RecordedBa
 from snapharbor.sources.inputs import read_table
 from snapharbor.sources.queues import FileQueue, replay_queue
 from snapharbor.sources.replay import replay_table
+from snapharbor.sources.warehouse import Warehouse
 from snapharbor.streaming import consumer, dedup, lag, queries, transitions
 from snapharbor.streaming.drain import drain
 from tests import awkward_tables
@@ -154,3 +155,13 @@ def test_a_backlog_is_matched_once_and_each_batch_reads_only_its_own_answers(spa
         seen |= arrived
     assert_same_rows(api.answer(calls), by_week.answer(calls))
     assert api.answer(calls.limit(0)).isEmpty()
+
+
+def test_messages_from_many_small_tasks_do_not_give_a_resumed_consumer_more_files(
+    spark, awkward_dir, tmp_path, monkeypatch
+):
+    halves, cores = queries._halves, spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(queries, "_halves", lambda queue: [half.repartition(4 * cores) for half in halves(queue)])
+    receipts = queries.resume_consumer_after_stop(spark, awkward_dir, str(tmp_path))
+    assert len(Warehouse(spark, str(tmp_path)).queue().read().inputFiles()) <= 2 * cores
+    assert_same_rows(receipts, run_sql(awkward_dir, plain_sql("resume_consumer_after_stop")))
