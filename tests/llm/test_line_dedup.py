@@ -166,3 +166,9 @@ def test_pairs_that_are_verified_in_several_passes_are_all_judged(spark):
     asked = spark.createDataFrame(list(pairs), "low long, high long")
     assert 3 <= len(similar) < len(pairs)
     assert_same_rows(line_dedup._verify(texts, line_dedup._fine_sketches(texts), 0.8, 50, asked), similar)
+
+
+def test_a_line_of_a_repeated_row_still_finds_its_near_copy(spark):
+    words = prose(random.Random(9), 30)
+    docs = [(1, " ".join(words)), (1, " ".join(words)), (2, " ".join(["changed", *words[1:]]))]
+    assert_same_rows(remove_repeated_lines(corpus(spark, docs)).select("doc_id", "text"), docs[:2])
