@@ -172,3 +172,22 @@ def test_a_line_of_a_repeated_row_still_finds_its_near_copy(spark):
     words = prose(random.Random(9), 30)
     docs = [(1, " ".join(words)), (1, " ".join(words)), (2, " ".join(["changed", *words[1:]]))]
     assert_same_rows(remove_repeated_lines(corpus(spark, docs)).select("doc_id", "text"), docs[:2])
+
+
+def test_lines_that_share_a_passage_and_just_miss_are_not_compared_in_all_pairs(spark, monkeypatch):
+    n_pairs, verify = [], line_dedup._verify
+
+    def watched(*arguments):
+        n_pairs.append(arguments[-1].count())
+        return verify(*arguments)
+
+    monkeypatch.setattr(line_dedup, "_verify", watched)
+    rng = random.Random(10)
+    passage = prose(rng, 20)
+    # A line of 26 words is allowed five edits, so one more word in the same place links two of them.
+    starts = [prose(rng, 6) for _ in range(200)] + [[*prose(rng, 5), passage[9]]]
+    linked = [[*prose(rng, at), starts[at][at], *prose(rng, 5 - at)] for at in range(6)]
+    linked.append([*prose(rng, 5), passage[9]])
+    docs = [(doc_id, " ".join(start + passage)) for doc_id, start in enumerate(starts + linked)]
+    assert_same_rows(remove_repeated_lines(corpus(spark, docs)).select("doc_id", "text"), docs[: len(starts)])
+    assert sum(n_pairs) < 5 * len(docs)
