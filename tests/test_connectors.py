@@ -3,15 +3,17 @@
 import io
 import sys
 import time
+from collections import Counter
 from datetime import UTC, date, datetime
 from itertools import pairwise
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 import requests
 from pyspark import cloudpickle
 
-from snapharbor.domain import CHARACTERS
+from snapharbor.domain import CHARACTERS, SKILL_GRADES
 from snapharbor.plans.backfill.queries import fetch_live_api_paced
 from snapharbor.plans.collection.jobs import collect_snapshots, daily_replies
 from snapharbor.plans.ledger.jobs import copy_ledger_to_database, pending_loads_in_database
@@ -69,6 +71,32 @@ def test_a_stopped_fetch_goes_on_without_repeating_stored_calls(spark, api, tmp_
     assert sorted(offsets) == [0, 1, 2, 3] and sum(at < stopped_at for at in times) == 2
 
 
+def test_many_turns_share_one_stream_batch_and_a_stop_among_them_repeats_none(spark, api, tmp_path):
+    message = b'{"character_name":"o","date":"2024-02-01","data_nm":"character/%s"}'
+    values = {0: message % b"skill", 1: b"no message", **{offset: message % b"basic" for offset in range(2, 7)}}
+    queue = [(0, offset, awkward_tables.SEOUL_MIDNIGHT, None, values[offset]) for offset in [*values, 6]]
+    arguments = spark, awkward_tables.write(tmp_path / "input", {"request_queue": queue}), api, str(tmp_path), 1
+    for version in (2, 4):
+        with stop_after_commit("live_replies", version):
+            fetch_live_api_paced(*arguments)
+    expected = [*((0, number + 1) for number in range(len(SKILL_GRADES))), *((at, 1) for at in (2, 3, 4, 5, 6, 6))]
+    assert_same_rows(fetch_live_api_paced(*arguments).select("msg_offset", "call_no"), expected)
+
+    assert len(list(tmp_path.glob("positions/live_fetch/offsets/[0-9]*"))) == 1
+    turns = [pq.read_table(folder).to_pydict() for folder in tmp_path.glob("live_replies/write-id=*")]
+    assert sorted(turn["call_no"].count(1) for turn in turns) == [1, 2, 2, 2]
+    assert all(max(Counter(turn["caller"]).values()) == (len(turn["caller"]) + 1) // 2 for turn in turns)
+
+
+@pytest.mark.parametrize("n_parts", [1, 2, 3])
+def test_dealt_calls_are_shuffled_unless_each_consumer_has_one_part(spark, api, tmp_path, n_parts):
+    calls = frame(spark, REQUEST_SCHEMA, [("o", TODAY, "character/basic", None)] * 6).coalesce(1)
+    calls.write.option("maxRecordsPerFile", 6 // n_parts).parquet(str(tmp_path / "calls"))
+    callers = api.answer(spark.read.parquet(str(tmp_path / "calls")), is_dealt=True).select("caller")
+    assert list(Counter(rows(callers)).values()) == [3, 3]
+    assert ("Exchange" in final_plan(callers)) == (n_parts != api.consumers)
+
+
 def test_slow_replies_do_not_lower_the_pace():
     def slow(url, headers):
         time.sleep(0.5)
