@@ -2,6 +2,7 @@
 
 import random
 from itertools import accumulate, pairwise, product
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -146,6 +147,21 @@ def test_components_settle_on_a_long_chain_a_star_and_a_cycle(spark):
     assert_same_rows(component_roots(frame(spark, "a int, b int", links)), expected)
 
 
+def test_components_of_a_small_graph_take_few_tasks_and_leave_few_shuffle_files(spark):
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+
+    def shuffle_files():
+        return {path for folder in folders for path in Path(folder).glob("*/shuffle_*.index")}
+
+    cores, before = spark.sparkContext.defaultParallelism, shuffle_files()
+    wide = {"spark.sql.shuffle.partitions": str(4 * cores), "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with temporary_settings(spark, {**wide, "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        roots = component_roots(frame(spark, "a int, b int", list(pairwise(range(9)))))
+    assert len(shuffle_files() - before) < 12 * cores
+    assert roots.rdd.getNumPartitions() == cores
+    assert_same_rows(roots, [(node, 0) for node in range(1, 9)])
+
+
 def test_near_match_finds_exactly_the_pairs_within_one_edit(spark):
     texts = ["".join(letters) for length in range(5) for letters in product("a별😀", repeat=length)]
 
