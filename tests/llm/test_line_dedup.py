@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from snapharbor.llm import line_dedup
+from snapharbor.llm.corpus import store
 from snapharbor.llm.line_dedup import hash_lines, is_within_edits, remove_repeated_lines
 from tests.helpers import assert_same_rows, final_plan
 from tests.llm.corpora import components, corpus, edited, prose
@@ -191,3 +192,23 @@ def test_lines_that_share_a_passage_and_just_miss_are_not_compared_in_all_pairs(
     docs = [(doc_id, " ".join(start + passage)) for doc_id, start in enumerate(starts + linked)]
     assert_same_rows(remove_repeated_lines(corpus(spark, docs)).select("doc_id", "text"), docs[: len(starts)])
     assert sum(n_pairs) < 5 * len(docs)
+
+
+def test_each_pass_reads_only_its_own_join_keys(spark, monkeypatch):
+    passes = []
+
+    def watched(members, _):
+        passes.append(members.select("bucket", "node"))
+        return passes[-1]
+
+    monkeypatch.setattr(line_dedup, "_with_company", watched)
+    monkeypatch.setattr(line_dedup, "_KEYS_PER_PASS", 12)
+    # The lowest and highest key, and those at and around the bounds between the shares.
+    near_bounds = [(share << 32) // 10 - (1 << 31) + step for share in range(11) for step in (-1, 0, 1)][1:-2]
+    lines = spark.createDataFrame([(1, near_bounds[::-1]), (2, [7])], "node long, buckets array<int>")
+    stored = store(line_dedup._in_shares(lines.withColumns(dict.fromkeys(line_dedup._OUTLINE, F.lit(0)))))
+    found = line_dedup._bucket_members(stored, 0.8).select("bucket", "node")
+    assert_same_rows(found, [*((bucket, 1) for bucket in near_bounds), (7, 2)])
+    scanned = [re.search(r"FileScan parquet \[(.*?)\]", final_plan(members))[1] for members in passes]
+    assert len(passes) > 2
+    assert re.findall(r"buckets\d*", ",".join(scanned)) == line_dedup._SHARES
