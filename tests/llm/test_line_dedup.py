@@ -209,6 +209,6 @@ def test_each_pass_reads_only_its_own_join_keys(spark, monkeypatch):
     stored = store(line_dedup._in_shares(lines.withColumns(dict.fromkeys(line_dedup._OUTLINE, F.lit(0)))))
     found = line_dedup._bucket_members(stored, 0.8).select("bucket", "node")
     assert_same_rows(found, [*((bucket, 1) for bucket in near_bounds), (7, 2)])
-    scanned = [re.search(r"FileScan parquet \[(.*?)\]", final_plan(members))[1] for members in passes]
+    scanned = [re.search(r"ReadSchema: (.*)", final_plan(members))[1] for members in passes]
     assert len(passes) > 2
     assert re.findall(r"buckets\d*", ",".join(scanned)) == line_dedup._SHARES
